@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import fields
-from functools import partial
 from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.panel import Panel
-from tillcast.runtime import concurrently
+from tillcast.runtime import map_concurrently
 from tillcast.sources import files
 
 _DESCRIPTION = "model.json"
@@ -45,7 +44,7 @@ class FittedModel(ABC):
         """Store the model in a new folder. Its description is written last and marks it as complete."""
         values = {field.name: getattr(self, field.name) for field in fields(self)}
         tables = {name: value for name, value in values.items() if isinstance(value, DataFrame)}
-        concurrently(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+        map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
         description = {
             "kind": type(self).__name__,
             "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import metrics
 from tillcast.functions.arrays import array_mean, newest
-from tillcast.models.base import Forecaster
+from tillcast.models.base import FittedModel, Forecaster
 from tillcast.models.direct import WindowModel
 from tillcast.models.seasonal_naive import SeasonalNaive
 from tillcast.operators.folds import Fold, validation_rows
@@ -20,8 +19,9 @@ from tillcast.operators.profiling import union_all
 from tillcast.operators.series import unpack, until
 from tillcast.operators.windows import before_holdout, hold_out
 from tillcast.panel import CONTEXT, HORIZON, ROW_KEY, TARGET, WINDOWS, Panel
-from tillcast.runtime import concurrently
+from tillcast.runtime import map_concurrently
 
+BACKTEST_COLUMNS = (*ROW_KEY, "fold", TARGET, "is_holiday", "yhat")
 HOLDOUT_COLUMNS = (*ROW_KEY, "step", TARGET, "is_holiday", "yhat")
 
 
@@ -41,24 +41,30 @@ class WindowForecaster(Forecaster, Protocol):
 def backtest(forecaster: Forecaster, panel: Panel, folds: Sequence[Fold]) -> DataFrame:
     """Every validation row with its `fold`, its actual and the `yhat` of a model fitted on that fold's past alone.
 
-    The models get the validation rows without their sales, which are joined back afterwards. Folds are fitted side
-    by side; the seasonal baseline, being pure SQL, fits them all in one plan.
+    Folds are fitted side by side. The seasonal baseline, being pure SQL, even fits them all in one plan.
     """
+    if isinstance(forecaster, SeasonalNaive):
+        cutoff = F.coalesce(*(F.when(fold.validates(), fold.train_end) for fold in folds))
+        rows = validation_rows(unpack(panel.series), folds).withColumn("cutoff", cutoff)
+        return forecaster.fit_at(panel, [fold.train_end for fold in folds]).attach(rows).select(*BACKTEST_COLUMNS)
+    models = map_concurrently(panel.series.sparkSession, forecaster.fit, training_panels(panel, folds))
+    return score_folds(models, panel, folds)
+
+
+def training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
+    """What each fold may learn from."""
+    return [replace(panel, series=until(panel.series, fold.train_end)) for fold in folds]
+
+
+def score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
+    """Let each fold's model forecast its validation rows. It gets them without their sales, which are joined back."""
     actuals = validation_rows(unpack(panel.series), folds)
-    requests = actuals.select(*ROW_KEY, "is_holiday", "fold")
 
-    def forecast(fold: Fold) -> DataFrame:
-        model = forecaster.fit(replace(panel, series=until(panel.series, fold.train_end)))
-        return model.predict(requests.where(fold.validates()))
+    def forecast(model: FittedModel, fold: Fold) -> DataFrame:
+        return model.predict(actuals.where(fold.validates()).select(*ROW_KEY, "is_holiday")).select(*ROW_KEY, "yhat")
 
-    if isinstance(forecaster, SeasonalNaive):
-        cutoff = F.coalesce(*(F.when(fold.validates(), fold.train_end) for fold in folds))
-        model = forecaster.fit_at(panel, [fold.train_end for fold in folds])
-        scored = model.attach(actuals.withColumn("cutoff", cutoff))
-    else:
-        forecasts = union_all(concurrently(panel.series.sparkSession, *(partial(forecast, fold) for fold in folds)))
-        scored = actuals.join(forecasts.select(*ROW_KEY, "yhat").hint("merge"), list(ROW_KEY), "left")
-    return scored.select(*ROW_KEY, "fold", TARGET, "is_holiday", "yhat")
+    forecasts = union_all(map_concurrently(panel.series.sparkSession, forecast, models, folds))
+    return actuals.join(forecasts.hint("merge"), list(ROW_KEY), "left").select(*BACKTEST_COLUMNS)
 
 
 def horizon_holdout(forecaster: WindowForecaster, panel: Panel) -> DataFrame:

@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillcast.models.base import FittedModel
-from tillcast.models.recursion import Recursion
-from tillcast.operators.lags import rolling_statistics, row_lags
+from tillcast.models.recursion import Recursion, fill_gaps
+from tillcast.operators.lags import lag_names, rolling_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import unpack
-from tillcast.panel import SERIES, Panel
+from tillcast.operators.series import spread, unpack
+from tillcast.panel import Panel
+from tillcast.runtime import checkpoint
 
 DEFAULT_COEFFICIENTS = {"lag_1": 0.6, "lag_2": -0.1, "lag_52": 0.3, "rolling_mean_4": 0.2, "rolling_std_4": -0.1}
 DEFAULT_INTERCEPT = -200.0
@@ -31,9 +32,9 @@ class FixedLinear:
 
     def fit(self, panel: Panel) -> FixedLinearModel:
         """Take each feature's median over the history, or 0 if it never has a value."""
-        features = row_lags(self.lags) | rolling_statistics(self.windows)
-        rows = unpack(panel.series.repartition(*SERIES)).withColumns(features)
-        medians = dict.fromkeys(features, 0.0) | column_medians(rows, list(features))
+        features = [*lag_names(self.lags), *rolling_names(self.windows)]
+        lagged = checkpoint(with_lag_features(unpack(spread(panel.series)), self.lags, self.windows).select(*features))
+        medians = dict.fromkeys(features, 0.0) | column_medians(lagged, features)
         return FixedLinearModel(panel.series, medians, **self.settings())
 
     def settings(self) -> dict[str, Any]:
@@ -54,9 +55,10 @@ class FixedLinearModel(FittedModel):
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Forecast week by week, floored at zero. Series without history start from the medians."""
-        coefficients, intercept = self.coefficients, self.intercept
+        coefficients, intercept, medians = self.coefficients, self.intercept, self.medians
 
         def rule(features: Mapping[str, np.ndarray]) -> np.ndarray:
-            return sum(weight * features[name] for name, weight in coefficients.items()) + intercept
+            filled = fill_gaps(features, medians)
+            return sum(weight * filled[name] for name, weight in coefficients.items()) + intercept
 
-        return Recursion(rule, self.lags, self.windows, self.medians).forecast(self.history, requests, requests.columns)
+        return Recursion(rule, self.lags, self.windows).forecast(self.history, requests, requests.columns)

@@ -34,13 +34,12 @@ class Recursion:
     """How to roll a `rule` forward.
 
     The rule sees the request columns named in `known_features`, calendar lags, and rolling statistics of the rows
-    before the request. A lag or statistic that does not exist is taken from `fills`.
+    before the request. A lag or statistic that does not exist is NaN; see `fill_gaps`.
     """
 
     rule: Rule
     lags: Sequence[int]
     windows: Sequence[int]
-    fills: Mapping[str, float]
     known_features: Sequence[str] = ()
     floor: bool = True
 
@@ -98,7 +97,12 @@ class Recursion:
             earlier = rows[:, None] - np.arange(size, 0, -1)
             columns.extend(_mean_and_std(sales[np.where(earlier >= first_rows[:, None], earlier, -1)]))
         names = [*lag_names(self.lags), *rolling_names(self.windows)]
-        return {name: np.where(np.isnan(column), self.fills[name], column) for name, column in zip(names, columns)}
+        return dict(zip(names, columns, strict=True))
+
+
+def fill_gaps(features: Mapping[str, np.ndarray], fills: Mapping[str, float]) -> dict[str, np.ndarray]:
+    """The feature vectors with each NaN replaced by that feature's entry in `fills`, or by 0."""
+    return {name: np.where(np.isnan(values), fills.get(name, 0.0), values) for name, values in features.items()}
 
 
 def _slots(dates: pa.Array) -> np.ndarray:

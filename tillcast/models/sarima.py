@@ -1,4 +1,11 @@
-"""Seasonal ARIMA (1,1,1)(1,0,1) for one series, fitted by conditional sum of squares (Box and Jenkins 1970)."""
+"""Seasonal ARIMA (1,1,1)(1,0,1) for one series, fitted by conditional sum of squares (Box and Jenkins 1970).
+
+With B shifting a series by one row, the differences w and the shocks e are related by
+
+    (1 + a B)(1 + A B^season) w = (1 + m B)(1 + M B^season) e
+
+and a coefficient vector holds a, A, m and M in that order. Everything before the first row counts as zero.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +16,7 @@ import numpy as np
 
 from tillcast.panel import SEASON
 
-# The model is four factors (1 + c B^lag), where B shifts a series by one row: autoregressive, seasonal autoregressive,
-# moving average and seasonal moving average. Residuals are the differences times the first two, over the last two.
-STARTING_FACTORS = (0.0, -0.5, -0.5, 0.0)
-_EXPONENTS = (1, 1, -1, -1)
+STARTING_COEFFICIENTS = (0.0, -0.5, -0.5, 0.0)
 
 
 @dataclass(frozen=True)
@@ -31,51 +35,64 @@ class Sarima:
     def forecast(self, days: np.ndarray, values: np.ndarray, future_days: np.ndarray) -> np.ndarray:
         """Fit, then run the model forward with future shocks of zero."""
         differences = np.diff(values)
-        factors = self.fit(differences)
-        shocks = np.concatenate([self._residuals(differences, factors), np.zeros(len(future_days))])
-        extended = self._residuals(shocks, np.roll(factors, 2))
-        return values[-1] + np.cumsum(extended[len(differences) :])
+        autoregressive, moving_average = np.split(self.fit(differences), 2)
+        # Future differences of zero would imply these future shocks; the forecasts are the differences that cancel
+        # them. Only the horizon passes through the autoregressive inverse, which may be explosive.
+        padded = np.concatenate([differences, np.zeros(len(future_days))])
+        implied = self._times(self._over(padded, *moving_average), *autoregressive)[len(differences) :]
+        return values[-1] - np.cumsum(self._over(self._times(implied, *moving_average), *autoregressive))
 
     def fit(self, differences: np.ndarray) -> np.ndarray:
-        """The coefficients of the four factors, by Levenberg-Marquardt steps."""
-        factors, damping = np.array(STARTING_FACTORS), 0.01
+        """The coefficients that minimise the squared shocks, found by Levenberg-Marquardt steps."""
+        coefficients, damping = np.array(STARTING_COEFFICIENTS), 0.01
         if not differences.any():
-            return factors
+            return coefficients
         differences = differences / np.abs(differences).max()
-        residuals = self._residuals(differences, factors)
+        shocks, slopes = self._shocks_and_slopes(differences, coefficients)
         for _ in range(self.max_iterations):
-            terms = zip(_EXPONENTS, factors, self._lags, strict=True)
-            slopes = np.array([sign * _shift(_divide(residuals, factor, lag), lag) for sign, factor, lag in terms])
-            cost = residuals @ residuals
-            step = np.linalg.solve(slopes @ slopes.T + damping * cost * np.eye(len(factors)), -slopes @ residuals)
-            trial = self._residuals(differences, factors + step)
-            gain = 1 - trial @ trial / cost
+            cost = shocks @ shocks
+            step = np.linalg.solve(slopes @ slopes.T + damping * cost * np.eye(len(slopes)), -slopes @ shocks)
+            trial_shocks, trial_slopes = self._shocks_and_slopes(differences, coefficients + step)
+            gain = 1 - trial_shocks @ trial_shocks / cost
             if gain >= 0:
-                factors, residuals, damping = factors + step, trial, damping / 4
+                coefficients, shocks, slopes, damping = coefficients + step, trial_shocks, trial_slopes, damping / 4
                 if gain <= self.tolerance:
                     break
             else:
                 damping *= 8
-        return factors
+        return coefficients
 
-    @property
-    def _lags(self) -> tuple[int, ...]:
-        return 1, self.season, 1, self.season
+    def _shocks_and_slopes(self, differences: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shocks, and one row per coefficient with their derivatives by it."""
+        ar, seasonal_ar, ma, seasonal_ma = coefficients
+        smoothed = self._over(differences, ma, seasonal_ma)
+        shocks = self._times(smoothed, ar, seasonal_ar)
+        slopes = [
+            _shift(_multiply(smoothed, seasonal_ar, self.season), 1),
+            _shift(_multiply(smoothed, ar, 1), self.season),
+            -_shift(_divide(shocks, ma, 1), 1),
+            -_shift(_divide(shocks, seasonal_ma, self.season), self.season),
+        ]
+        return shocks, np.array(slopes)
 
-    def _residuals(self, series: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        for sign, factor, lag in zip(_EXPONENTS, factors, self._lags, strict=True):
-            series = series + factor * _shift(series, lag) if sign > 0 else _divide(series, factor, lag)
-        return series
+    def _times(self, series: np.ndarray, plain: float, seasonal: float) -> np.ndarray:
+        return _multiply(_multiply(series, plain, 1), seasonal, self.season)
+
+    def _over(self, series: np.ndarray, plain: float, seasonal: float) -> np.ndarray:
+        return _divide(_divide(series, plain, 1), seasonal, self.season)
 
 
 def _shift(series: np.ndarray, lag: int) -> np.ndarray:
     return np.concatenate([np.zeros(lag), series])[: len(series)]
 
 
-def _divide(series: np.ndarray, factor: float, lag: int) -> np.ndarray:
-    """The series over (1 + factor B^lag), taking everything before its start as zero."""
+def _multiply(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+    return series + coefficient * _shift(series, lag)
+
+
+def _divide(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+    """The inverse of `_multiply`, as a convolution with the geometric series of its factor."""
     response = np.zeros(len(series))
-    response[::lag] = -factor
     response[0] = 1.0
-    response[::lag] = np.cumprod(response[::lag])
+    response[lag::lag] = np.cumprod(np.full((len(series) - 1) // lag, -coefficient))
     return np.convolve(series, response)[: len(series)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_parts
 from tillcast.operators.joins import join_lookup
-from tillcast.operators.quantiles import column_medians, exact_medians, stack_columns
+from tillcast.operators.quantiles import column_medians, exact_quantiles, stack_columns
 from tillcast.panel import MARKDOWNS, MEASURES, STORE_TYPES
 from tillcast.runtime import checkpoint
 
@@ -23,8 +23,7 @@ ECONOMY = ("cpi", "unemployment")
 MEDIAN_FILLED = ("temperature", "fuel_price", *ECONOMY, "store_size")
 MISSING_FLAGS = tuple(f"{name}_missing" for name in MARKDOWNS)
 IMPUTED_COLUMNS = (*MEASURES, "store_size", *MISSING_FLAGS, "type_ordinal")
-
-_FREQUENCY = "sales_rows"
+FREQUENCY = "sales_rows"
 
 
 def join_covariates(
@@ -36,7 +35,7 @@ def join_covariates(
     have no holiday flag of their own take that of the covariates.
     """
     keys = _join_keys(match_holiday)
-    return _join_back(rows, _store_weeks(rows, covariates, stores, keys), keys)
+    return join_store_weeks(rows, _store_weeks(rows, covariates, stores, keys), keys)
 
 
 def join_lightly_filled(
@@ -45,8 +44,8 @@ def join_lightly_filled(
     """`join_covariates`, with 0 for missing markdowns and the overall median for missing cpi and unemployment."""
     keys = _join_keys(match_holiday)
     weeks = _store_weeks(rows, covariates, stores, keys)
-    fills = dict.fromkeys(MARKDOWNS, 0.0) | column_medians(weeks, ECONOMY, _FREQUENCY)
-    return _join_back(rows, weeks.fillna(fills), keys)
+    fills = dict.fromkeys(MARKDOWNS, 0.0) | column_medians(weeks, ECONOMY, FREQUENCY)
+    return join_store_weeks(rows, weeks.fillna(fills), keys)
 
 
 def light_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
@@ -57,32 +56,43 @@ def light_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) ->
 
 
 def join_imputed_by_store(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add `IMPUTED_COLUMNS` for training. A gap takes its store's median, else the median of all stores.
+    """Add `IMPUTED_COLUMNS` for training, as `imputed_store_weeks` fills them."""
+    return join_store_weeks(rows, imputed_store_weeks(rows, covariates, stores))
+
+
+def imputed_store_weeks(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+    """`IMPUTED_COLUMNS` per store and week of `rows`. A gap takes its store's median, else that of all stores.
 
     Both medians use only the values that were there before any filling.
     """
     weeks = _store_weeks(rows, covariates, stores, STORE_WEEK)
-    overall = column_medians(weeks, MEDIAN_FILLED, _FREQUENCY)
+    overall = column_medians(weeks, MEDIAN_FILLED, FREQUENCY)
     store = Window.partitionBy("store")
     fills = {
-        name: F.coalesce(name, F.percentile(name, 0.5, F.col(_FREQUENCY)).over(store), F.lit(overall.get(name)))
+        name: F.coalesce(name, F.percentile(name, 0.5, F.col(FREQUENCY)).over(store), F.lit(overall.get(name)))
         for name in MEDIAN_FILLED
     }
-    return _join_back(rows, _flag_and_encode(weeks.withColumns(fills)), STORE_WEEK)
+    return _flag_and_encode(weeks.withColumns(fills))
 
 
 def join_imputed_by_date(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
     """Add `IMPUTED_COLUMNS` for forecasting, where each date stands alone: a gap takes that date's median."""
     weeks = _store_weeks(rows, covariates, stores, STORE_WEEK)
-    cells = stack_columns(weeks, MEDIAN_FILLED, keep=["ds", _FREQUENCY])
+    cells = stack_columns(weeks, MEDIAN_FILLED, keep=["ds", FREQUENCY])
     medians = (
-        exact_medians(cells, ["ds", "column_no"], "value", _FREQUENCY)
+        exact_quantiles(cells, ["ds", "column_no"], "value", frequency=FREQUENCY)
         .groupBy("ds")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "median"))).alias("medians"))
     )
     fills = {name: F.coalesce(name, F.col("medians")[number]) for number, name in enumerate(MEDIAN_FILLED)}
     filled = join_lookup(weeks, checkpoint(medians), ["ds"]).withColumns(fills).drop("medians")
-    return _join_back(rows, _flag_and_encode(filled), STORE_WEEK)
+    return join_store_weeks(rows, _flag_and_encode(filled))
+
+
+def join_store_weeks(rows: DataFrame, weeks: DataFrame, keys: Sequence[str] = STORE_WEEK) -> DataFrame:
+    """Hand the columns of a table of store weeks back to the sales rows that it was made from."""
+    added = [name for name in weeks.columns if name not in (*keys, FREQUENCY)]
+    return join_lookup(rows, weeks.drop(FREQUENCY), keys).select(*rows.columns, *added)
 
 
 def type_ordinal(store_type: Column) -> Column:
@@ -98,7 +108,7 @@ def _store_weeks(rows: DataFrame, covariates: DataFrame, stores: DataFrame, keys
     """One row per value of `keys` in `rows`, with its number of rows, its covariates and its store's attributes."""
     if "is_holiday" in rows.columns and "is_holiday" not in keys:
         covariates = covariates.drop("is_holiday")
-    counted = rows.groupBy(*keys).agg(F.count("*").alias(_FREQUENCY))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias(FREQUENCY))
     return checkpoint(counted.join(covariates, list(keys), "left").join(stores, "store", "left"))
 
 
@@ -106,8 +116,3 @@ def _flag_and_encode(weeks: DataFrame) -> DataFrame:
     flags = {flag: F.isnull(name).cast("int") for flag, name in zip(MISSING_FLAGS, MARKDOWNS, strict=True)}
     encoded = weeks.withColumns(flags | {"type_ordinal": type_ordinal(F.col("store_type"))})
     return encoded.fillna(0.0, list(MARKDOWNS)).drop("store_type")
-
-
-def _join_back(rows: DataFrame, weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    added = [name for name in weeks.columns if name not in (*keys, _FREQUENCY)]
-    return join_lookup(rows, weeks.drop(_FREQUENCY), keys).select(*rows.columns, *added)

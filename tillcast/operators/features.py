@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from tillcast.functions.calendar import calendar_columns
-from tillcast.operators.covariates import MEDIAN_FILLED, join_imputed_by_date, join_imputed_by_store
+from tillcast.operators.covariates import (
+    FREQUENCY,
+    MEDIAN_FILLED,
+    imputed_store_weeks,
+    join_imputed_by_date,
+    join_imputed_by_store,
+    join_store_weeks,
+)
 from tillcast.operators.hierarchy import (
     ENCODED_COLUMNS,
     join_pooled_statistics,
@@ -23,60 +31,87 @@ from tillcast.operators.lags import (
     join_tail_statistics,
     lag_names,
     rolling_names,
-    rolling_statistics,
-    row_lags,
+    with_lag_features,
 )
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import unpack
-from tillcast.panel import LAGS, SERIES, TARGET, WINDOWS, Panel
-from tillcast.runtime import checkpoint
+from tillcast.operators.series import length, spread, unpack
+from tillcast.panel import LAGS, TARGET, WINDOWS, Panel
+from tillcast.runtime import checkpoint, concurrently
 
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """One fully filled row of `features` per history row, and the statistics that went into them."""
+    """One row of `features` per history row of `panel`, the statistics in them, and the medians that fill gaps."""
 
-    rows: DataFrame
-    features: list[str]
+    panel: Panel
+    lags: Sequence[int]
+    windows: Sequence[int]
+    unfilled: DataFrame
     medians: dict[str, float]
     pooled: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The matrix with every gap filled. A missing target stays null."""
+        return self.unfilled.fillna(self.medians)
+
+    @property
+    def features(self) -> list[str]:
+        """Every numeric or boolean column except the target. The keys count as plain numbers."""
+        usable = (field.name for field in self.unfilled.schema if isinstance(field.dataType, NumericType | BooleanType))
+        return [name for name in usable if name != TARGET]
 
-def training_matrix(panel: Panel, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> TrainingMatrix:
+
+def training_matrix(
+    panel: Panel, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS, by_calendar: bool = False
+) -> TrainingMatrix:
     """Build the 61 default features: keys, covariates, calendar, row lags, rolling and hierarchy statistics.
 
-    Statistics and medians come from `panel` alone, so cut a backtest's training part before calling this. A missing
-    feature takes its column's median, or 0 if there is none. A missing target stays null.
+    Statistics and medians come from `panel` alone, so cut a backtest's training part before calling this. Each
+    feature that can be missing gets its median over all history rows, or 0 if there is none. The three families of
+    such features are prepared side by side, each at its own grain rather than row by row.
+
+    `by_calendar` counts the lags in weeks instead of rows, as forecasting always does. The two differ after a gap.
     """
-    pooled = checkpoint(pooled_statistics(panel.series))
-    encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
-    lagged = unpack(encoded.repartition(*SERIES)).withColumns(row_lags(lags) | rolling_statistics(windows))
-    rows = base_features(lagged, panel.covariates, panel.stores)
 
-    may_be_missing = [*MEDIAN_FILLED, *lag_names(lags), *rolling_names(windows), *ENCODED_COLUMNS]
-    medians = dict.fromkeys(may_be_missing, 0.0) | column_medians(rows, may_be_missing)
-    return TrainingMatrix(rows.fillna(medians), feature_columns(rows), medians, pooled)
+    def from_sales() -> tuple[DataFrame, dict[str, float]]:
+        history = unpack(spread(with_series_statistics(panel.series)))
+        lagged = checkpoint(with_lag_features(history, lags, windows, by_calendar))
+        return lagged, _medians_or_zero(lagged, [*lag_names(lags), *rolling_names(windows)])
+
+    def from_hierarchy() -> tuple[DataFrame, dict[str, float]]:
+        pooled = checkpoint(pooled_statistics(panel.series))
+        encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
+        weighted = checkpoint(encoded.select(*ENCODED_COLUMNS, length().alias(FREQUENCY)))
+        return pooled, _medians_or_zero(weighted, ENCODED_COLUMNS, FREQUENCY)
+
+    def from_covariates() -> tuple[DataFrame, dict[str, float]]:
+        weeks = checkpoint(imputed_store_weeks(unpack(panel.series), panel.covariates, panel.stores))
+        return weeks, _medians_or_zero(weeks, MEDIAN_FILLED, FREQUENCY)
+
+    families = concurrently(panel.series.sparkSession, from_sales, from_hierarchy, from_covariates)
+    (lagged, pooled, weeks), medians = zip(*families, strict=True)
+    rows = join_store_weeks(join_pooled_statistics(lagged, pooled), weeks)
+    unfilled = rows.withColumns(calendar_columns(F.col("ds")))
+    return TrainingMatrix(panel, lags, windows, unfilled, dict(ChainMap(*medians)), pooled)
 
 
-def request_features(
-    requests: DataFrame, panel: Panel, pooled: DataFrame, medians: Mapping[str, float]
-) -> DataFrame:
+def request_features(requests: DataFrame, panel: Panel, pooled: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """The features of distinct requests that do not depend on earlier forecasts, filled with the training medians."""
     encoded = target_encode(requests, panel.series, pooled)
     rows = join_imputed_by_date(encoded, panel.covariates, panel.stores).withColumns(calendar_columns(F.col("ds")))
     return rows.fillna({name: median for name, median in medians.items() if name in rows.columns})
 
 
-def request_matrix(
-    requests: DataFrame, panel: Panel, matrix: TrainingMatrix, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
-) -> DataFrame:
+def request_matrix(requests: DataFrame, matrix: TrainingMatrix) -> DataFrame:
     """All of the matrix's features for each distinct request, from the history alone.
 
     This is what a model sees in the first forecast week of a series. In later weeks its own forecasts take the place
     of the medians that fill the short lags here.
     """
-    rows = join_tail_statistics(requests, panel.series, windows)
-    return request_features(join_calendar_lags(rows, panel.series, lags), panel, matrix.pooled, matrix.medians)
+    series = matrix.panel.series
+    rows = join_calendar_lags(join_tail_statistics(requests, series, matrix.windows), series, matrix.lags)
+    return request_features(rows, matrix.panel, matrix.pooled, matrix.medians)
 
 
 def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
@@ -84,7 +119,5 @@ def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) ->
     return join_imputed_by_store(rows, covariates, stores).withColumns(calendar_columns(F.col("ds")))
 
 
-def feature_columns(rows: DataFrame) -> list[str]:
-    """Every numeric or boolean column except the target. The keys count as plain numbers."""
-    usable = (field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType))
-    return [name for name in usable if name != TARGET]
+def _medians_or_zero(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:
+    return dict.fromkeys(columns, 0.0) | column_medians(rows, columns, frequency)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_mean, array_median
+from tillcast.functions.arrays import array_mean, array_median, array_sum
 from tillcast.functions.text import series_id
 from tillcast.operators.joins import join_lookup
-from tillcast.operators.quantiles import exact_medians
+from tillcast.operators.quantiles import exact_quantiles
 from tillcast.panel import SERIES, TARGET
 
 STATISTICS = ("mean", "median")
@@ -22,8 +22,9 @@ SKETCH_ACCURACY = 5000
 
 def with_series_statistics(series: DataFrame) -> DataFrame:
     """Add `store_dept_mean` and `store_dept_median` to packed series; null for a series without values."""
-    values = F.array_compact(TARGET)
-    return series.withColumns({"store_dept_mean": array_mean(values), "store_dept_median": array_median(values)})
+    values = F.col("_observed")
+    statistics = {"store_dept_mean": array_mean(values), "store_dept_median": array_median(values)}
+    return series.withColumn("_observed", F.array_compact(TARGET)).withColumns(statistics).drop("_observed")
 
 
 def pooled_statistics(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +32,8 @@ def pooled_statistics(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     `by` names further grouping columns, such as the cutoff of a backtest.
     """
-    return exact_medians(_pooled_values(series, by), [*by, "level", "member"], TARGET)
+    mean = F.sum("total") / F.sum(F.size(TARGET))
+    return exact_quantiles(_memberships(series, by), [*by, "level", "member"], TARGET, extras={"mean": mean})
 
 
 def join_pooled_statistics(rows: DataFrame, pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -69,17 +71,18 @@ def statistics_report(series: DataFrame) -> DataFrame:
 
 def approximate_medians(series: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Store, department and chain medians from mergeable sketches, in one scan instead of two."""
-    medians = _pooled_values(series).groupBy("level", "member").agg(
+    values = _memberships(series).withColumn(TARGET, F.explode(TARGET))
+    medians = values.groupBy("level", "member").agg(
         F.count("*").alias("value_count"), F.percentile_approx(TARGET, 0.5, accuracy).alias("approx_median")
     )
     return medians.select("level", _group_key(), "value_count", "approx_median")
 
 
-def _pooled_values(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every non-null value three times: under its store, its department and the chain."""
+def _memberships(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each series' non-null values and their `total` three times: under its store, its department and the chain."""
+    values = series.withColumn(TARGET, F.array_compact(TARGET)).withColumn("total", array_sum(F.col(TARGET)))
     members = F.create_map(F.lit("store"), "store", F.lit("dept"), "dept", F.lit("global"), F.lit(0))
-    groups = series.select(*by, F.explode(members).alias("level", "member"), TARGET)
-    return groups.withColumn(TARGET, F.explode(TARGET)).where(F.col(TARGET).isNotNull())
+    return values.select(*by, F.explode(members).alias("level", "member"), TARGET, "total")
 
 
 def _group_key() -> Column:

@@ -18,16 +18,24 @@ def join_lookup(
 ) -> DataFrame:
     """Left- or inner-join `lookup` to `rows` without ever sending a hot key to a single task.
 
-    The lookup is counted, unless the caller knows `lookup_rows`. It is broadcast if its rows times columns stay
-    within `spark.tillcast.broadcastCells`; beyond that both sides are shuffled and the hot keys are salted.
+    The lookup is broadcast if it `fits_broadcast`; beyond that both sides are shuffled and the hot keys are salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_CELLS)))
-    size = lookup.count() if lookup_rows is None else lookup_rows
-    if size * len(lookup.columns) <= limit:
+    if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def broadcast_if_small(side: DataFrame, row_count: int | None = None) -> DataFrame:
+    """One side of a join without hot keys, hinted for a broadcast if it `fits_broadcast` and for a shuffle if not."""
+    return F.broadcast(side) if fits_broadcast(side, row_count) else side.hint("merge")
+
+
+def fits_broadcast(side: DataFrame, row_count: int | None = None) -> bool:
+    """Whether rows times columns stay within `spark.tillcast.broadcastCells`. Rows are counted unless given."""
+    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_CELLS)))
+    return (side.count() if row_count is None else row_count) * len(side.columns) <= limit
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that spreads each key of `rows` over as many tasks as its share of the rows calls for.
 

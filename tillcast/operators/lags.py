@@ -47,6 +47,13 @@ def rolling_statistics(
     return dict(zip(rolling_names(windows), columns, strict=True))
 
 
+def with_lag_features(
+    rows: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS, by_calendar: bool = False
+) -> DataFrame:
+    """Distinct history rows with their `rolling_statistics` and their `row_lags`, or else `calendar_lags`."""
+    return rows.withColumns((calendar_lags if by_calendar else row_lags)(lags) | rolling_statistics(windows))
+
+
 def tail_statistics(values: Column, windows: Sequence[int] = WINDOWS) -> dict[str, Column]:
     """The `rolling_statistics` of the row that would follow the array `values`."""
     tails = [F.array_compact(newest(values, size)) for size in windows]

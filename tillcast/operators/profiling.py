@@ -60,12 +60,11 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column."""
     labels, cells = _numeric_cells(tables)
-    moments = cells.groupBy("column_no").agg(
-        *_count_and_range(), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value")
-    )
-    quartiles = exact_quantiles(cells, ["column_no"], "value", QUARTILES).select("column_no", *QUARTILES)
+    moments = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    extras = {name: aggregate("value") for name, aggregate in moments.items()}
+    summary = exact_quantiles(cells, ["column_no"], "value", QUARTILES, extras=extras)
     columns = ["value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
-    return _label(labels, moments.join(quartiles, "column_no"), columns).fillna({"value_count": 0})
+    return _label(labels, summary, columns).fillna({"value_count": 0})
 
 
 def approximate_column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,7 +85,7 @@ def integrity_report(rows: DataFrame, covariates: DataFrame, stores: DataFrame)
 
     `rows` is taken as stored. It is reduced to counts per store and week before anything is joined to it.
     """
-    keys = rows.groupBy(*ROW_KEY, "is_holiday").agg(F.count("*").alias("copies"))
+    keys = rows.groupBy(*ROW_KEY).agg(F.count("*").alias("copies"), F.max("is_holiday").alias("is_holiday"))
     weeks = keys.groupBy("store", "ds", "is_holiday").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("keys"), F.count_if(F.col("copies") > 1).alias("repeated")
     )
@@ -189,7 +188,7 @@ def _numeric_cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFram
     labels, cells = [], []
     for table, rows in tables.items():
         names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-        cells.append(stack_columns(rows, names).withColumn("column_no", F.col("column_no") + len(labels)))
+        cells.append(stack_columns(rows, names, first=len(labels)).withColumn("value", F.col("value").cast("double")))
         labels += [(number, table, name) for number, name in enumerate(names, len(labels))]
     values = union_all(cells).where(F.col("value").isNotNull())
     return small_frame(values.sparkSession, labels, "column_no int, table_name string, column_name string"), values

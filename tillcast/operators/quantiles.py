@@ -1,133 +1,155 @@
 """Exact quantiles of groups of any size.
 
 Spark's `median` and `percentile` gather all of a group's values in one task, which fails for a large store or the
-whole chain. Here each group is reduced to a histogram instead. Only the bins that hold a wanted rank are kept, and
-those are split again until each holds a single value. The scans aggregate before they shuffle, and a task never
-sees more of a group than its histogram or the contents of a few small bins.
+whole chain. So groups are counted first, and only those of at most `spark.tillcast.maxSortedValues` values are
+gathered and sorted.
+
+A larger group is never brought together. Its range is cut into bins, the values in each bin are counted where they
+lie, and only the bins that hold a wanted rank are kept. That narrows the search several thousandfold per scan, until
+the bins are small enough to list their values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillcast.operators.joins import join_lookup
 from tillcast.runtime import checkpoint
 
-# The first histogram is logarithmic, so it needs no prior knowledge of the range and has under 12,000 bins.
-BINS_PER_E_FOLD = 8
-# A bin of more rows than `MAX_BIN_ROWS` is cut into `SPLIT_WIDTH` equal parts before its values are listed.
-MAX_BIN_ROWS = 1_000_000
-SPLIT_WIDTH = 4096
+SORT_LIMIT_SETTING = "spark.tillcast.maxSortedValues"
+DEFAULT_SORT_LIMIT = 1_000_000
+BINS_PER_SCAN = 4096
+
+MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    quantiles: dict[str, float],
+    quantiles: Mapping[str, float] = MEDIAN,
     frequency: str | None = None,
-    max_bin_rows: int = MAX_BIN_ROWS,
+    extras: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group with a non-null value: `value_count`, `mean` and one column per entry of `quantiles`.
+    """Per group with a non-null value: `value_count`, one column per entry of `quantiles`, and any `extras`.
 
-    Quantile q is the sorted value at zero-based position q * (n - 1), interpolated linearly. `frequency` names a
-    column that says how many times each row counts. `keys` must not be null. `rows` is scanned twice, and once more
-    for every factor of several thousand by which a bin exceeds `max_bin_rows`.
+    Quantile q is the sorted value at zero-based position q * (n - 1), interpolated linearly. The column `value` holds
+    a number or, cheaper, an array of doubles per row. `frequency` names a column that says how many times each row
+    counts. `extras` are further aggregates of the rows with a value, taken in the same scans. Keys must not be null.
     """
-    values = rows.select(
-        *keys, F.col(value).cast("double").alias("_value"), (F.col(frequency) if frequency else F.lit(1)).alias("_times")
-    ).where(F.col("_value").isNotNull())
-    wanted = F.lit(False)
-    for quantile in quantiles.values():
-        wanted |= _holds(F.floor(_position(quantile))) | _holds(F.ceil(_position(quantile)))
-
-    bins = _first_bins(values, keys).where(wanted)
-    crowded = (F.col("_rows") > max_bin_rows) & (F.col("_low") < F.col("_high"))
-    crowded_bins = True
-    while crowded_bins:
-        bins = checkpoint(bins)
-        bin_count, crowded_bins = bins.agg(F.count("*"), F.count_if(crowded)).first()
-        bins = _split_bins(values, bins, bin_count, keys, crowded).where(wanted)
-
-    return bins.groupBy(*keys).agg(
-        F.max("value_count").alias("value_count"),
-        F.max("mean").alias("mean"),
-        *(_interpolate(quantile).alias(name) for name, quantile in quantiles.items()),
-    )
+    limit = int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+    chunks, gather = _as_chunks(rows, value, frequency)
+    totals = [F.sum(F.size("_values") * F.col("_times")).alias("value_count")]
+    totals += [aggregate.alias(name) for name, aggregate in (extras or {}).items()]
 
+    bounds = F.min(F.array_min("_values")).alias("_low"), F.max(F.array_max("_values")).alias("_high")
+    large = checkpoint(chunks.groupBy(*keys).agg(*totals, *bounds).where(F.col("value_count") > limit))
+    large_count = large.count()
+    if not large_count:
+        return _by_sorting(chunks.groupBy(*keys), gather, totals, quantiles)
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, frequency: str | None = None) -> DataFrame:
-    """`exact_quantiles` for the one column `median`."""
-    return exact_quantiles(rows, keys, value, {"median": 0.5}, frequency)
+    marked = join_lookup(chunks, large.select(*keys, "_low"), keys, lookup_rows=large_count)
+    of_small = _by_sorting(marked.where(F.isnull("_low")).groupBy(*keys), gather, totals, quantiles)
+    of_large = large.join(_by_narrowing(chunks, large, large_count, keys, quantiles, limit), list(keys))
+    return of_small.unionByName(of_large.drop("_low", "_high"))
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of `columns`: its position among them in `column_no`, and its `value` as a double."""
-    cells = F.array(*(F.col(name).cast("double") for name in columns))
-    return rows.select(*keep, F.posexplode(cells).alias("column_no", "value"))
+def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = (), first: int = 0) -> DataFrame:
+    """One row per cell of `columns`, as `value`, with the column's position counted from `first` as `column_no`."""
+    cells = rows.select(*keep, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    return cells.withColumn("column_no", F.col("column_no") + first)
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:
-    """The exact median of each column that has a value, all found in the same scans."""
+    """The exact median of each column, packed or not, that has a value. All are found in the same scans."""
     cells = stack_columns(rows, columns, [frequency] if frequency else [])
-    medians = exact_medians(cells, ["column_no"], "value", frequency)
+    medians = exact_quantiles(cells, ["column_no"], "value", frequency=frequency)
     return {columns[row.column_no]: row.median for row in medians.collect()}
 
 
-def _first_bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value = F.col("_value")
-    bin_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_E_FOLD)
-    bins = values.groupBy(*keys, bin_no.alias("_bin")).agg(*_bin_summary(), F.sum(value * F.col("_times")).alias("_sum"))
-    group = Window.partitionBy(*keys).orderBy("_low")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return bins.withColumns(
-        {
-            "_before": F.sum("_inside").over(group) - F.col("_inside"),
-            "value_count": F.sum("_inside").over(whole),
-            "mean": F.sum("_sum").over(whole) / F.sum("_inside").over(whole),
-        }
-    ).drop("_bin", "_sum")
+def _as_chunks(rows: DataFrame, value: str, frequency: str | None) -> tuple[DataFrame, Column]:
+    """The rows that have a value, and the aggregate that gathers all values of a group into one array.
+
+    Each row gets a null-free array of its values in `_values`, and their frequency in `_times`.
+    """
+    data_type = rows.schema[value].dataType
+    if isinstance(data_type, ArrayType):
+        values = F.array_compact(value) if data_type.containsNull else F.col(value)
+        present, gather = F.isnotnull(F.array_max(value)), F.flatten(F.collect_list("_values"))
+    else:
+        number = F.col(value).cast("double")
+        values, present, gather = F.array(number), F.isnotnull(value), F.collect_list(number)
+    if frequency:
+        gather = F.flatten(F.collect_list(F.flatten(F.array_repeat("_values", F.col(frequency).cast("int")))))
+    times = (F.col(frequency) if frequency else F.lit(1)).cast("bigint")
+    return rows.where(present & (times > 0)).withColumns({"_values": values, "_times": times}), gather
+
+
+def _by_sorting(groups: GroupedData, gather: Column, totals: Sequence[Column], quantiles: Mapping[str, float]) -> DataFrame:
+    gathered = groups.agg(*totals, F.sort_array(gather).alias("_sorted"))
+    columns = _quantile_columns(quantiles, lambda rank: F.get("_sorted", rank.cast("int")))
+    return gathered.select("*", *columns).drop("_sorted")
+
+
+def _by_narrowing(
+    chunks: DataFrame, groups: DataFrame, bin_count: int, keys: Sequence[str], quantiles: Mapping[str, float], limit: int
+) -> DataFrame:
+    """A bin spans `_low` to `_high`, has `_inside` values, and has `_before` values of its group below it."""
+    values = chunks.select(*keys, "_times", "_values")
+    bins = groups.select(*keys, "value_count", "_low", "_high", F.lit(0).alias("_before"), F.col("value_count").alias("_inside"))
+    crowded = (F.col("_inside") > limit) & (F.col("_low") < F.col("_high"))
+    wanted = F.greatest(*(_holds(rank) for quantile in quantiles.values() for rank in _ranks_around(quantile)))
+
+    crowded_count = bin_count
+    while crowded_count:
+        bins = checkpoint(_split_bins(values, bins, bin_count, keys, crowded).where(wanted))
+        bin_count, crowded_count = bins.agg(F.count("*"), F.count_if(crowded)).first()
+
+    single_values = _split_bins(values, bins, bin_count, keys, crowded).where(wanted)
+    columns = _quantile_columns(quantiles, lambda rank: F.max(F.when(_holds(rank), F.col("_low"))))
+    return single_values.groupBy(*keys, "value_count").agg(*columns).drop("value_count")
 
 
-def _split_bins(values: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], crowded: Column) -> DataFrame:
+def _split_bins(chunks: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], crowded: Column) -> DataFrame:
     """Cut crowded bins into equal parts, and all others into their distinct values."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    part = F.when(crowded, F.floor((value - low) / (high - low) * SPLIT_WIDTH).cast("double")).otherwise(value)
+    # Dividing by the larger bound first keeps the width of a bin from overflowing.
+    unit = F.greatest(F.abs(low), F.abs(high))
+    share = (value / unit - low / unit) / (high / unit - low / unit)
+    part = F.when(crowded, F.floor(share * BINS_PER_SCAN).cast("double")).otherwise(value)
     parts = (
-        join_lookup(values, bins.drop("_inside"), keys, "inner", bin_count)
+        join_lookup(chunks, bins, keys, "inner", bin_count)
+        .withColumn("_value", F.explode("_values"))
         .where(value.between(low, high))
-        .groupBy(*keys, "value_count", "mean", F.col("_before").alias("_offset"), part.alias("_bin"))
-        .agg(*_bin_summary())
+        .groupBy(*keys, "value_count", F.col("_before").alias("_offset"), part.alias("_part"))
+        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_times").alias("_inside"))
         .repartition(*keys)
     )
-    within_bin = Window.partitionBy(*keys, "_offset").orderBy("_low")
-    before = F.col("_offset") + F.sum("_inside").over(within_bin) - F.col("_inside")
-    return parts.withColumn("_before", before).drop("_bin", "_offset")
+    up_to_here = F.sum("_inside").over(Window.partitionBy(*keys, "_offset").orderBy("_low"))
+    return parts.withColumn("_before", F.col("_offset") + up_to_here - F.col("_inside")).drop("_part", "_offset")
 
 
-def _bin_summary() -> list[Column]:
-    return [
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-        F.count("*").alias("_rows"),
-        F.sum("_times").alias("_inside"),
-    ]
+def _holds(rank: Column) -> Column:
+    """Whether a bin contains the value of this zero-based rank in its group."""
+    return (rank - F.col("_before")).between(0, F.col("_inside") - 1)
 
 
 def _position(quantile: float) -> Column:
     return (F.col("value_count") - 1) * quantile
 
 
-def _holds(rank: Column) -> Column:
-    """Whether a bin contains the value of this zero-based rank in its group."""
-    return (rank - F.col("_before")).between(0, F.col("_inside") - 1)
+def _ranks_around(quantile: float) -> tuple[Column, Column]:
+    return F.floor(_position(quantile)), F.ceil(_position(quantile))
+
 
+def _quantile_columns(quantiles: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+    def interpolate(quantile: float) -> Column:
+        below, above = map(value_at, _ranks_around(quantile))
+        share = _position(quantile) % 1
+        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
-def _interpolate(quantile: float) -> Column:
-    position = _position(quantile)
-    below, above = (F.max(F.when(_holds(nearest(position)), F.col("_low"))) for nearest in (F.floor, F.ceil))
-    share = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+    return [interpolate(quantile).alias(name) for name, quantile in quantiles.items()]

@@ -6,6 +6,7 @@ cross the network once instead of once per week. Whatever follows per series nee
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,9 @@ from pyspark.sql.types import ArrayType
 from tillcast.functions.text import series_id
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
 
+MIN_SERIES_PER_TASK = 100
+MAX_SERIES_PER_TASK = 10_000
+
 
 def pack(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Gather the distinct rows of each series into parallel arrays, oldest first. Columns keep their names."""
@@ -35,6 +39,13 @@ def distinct_by_series(rows: DataFrame) -> DataFrame:
     return unpack(pack(rows)).select(*rows.columns)
 
 
+def spread(series: DataFrame) -> DataFrame:
+    """Partition packed series for heavy work. Left to itself, Spark would judge by their few bytes and use few tasks."""
+    count = series.count()
+    cores = min(series.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_SERIES_PER_TASK))
+    return series.repartition(max(1, cores, math.ceil(count / MAX_SERIES_PER_TASK)), *SERIES)
+
+
 def length() -> Column:
     """The number of rows in a packed series."""
     return F.size("ds")
@@ -71,7 +82,9 @@ def observed(series: DataFrame) -> DataFrame:
 
 def until(series: DataFrame, cutoff: Column | date) -> DataFrame:
     """Each series as it stood on `cutoff`. One that had not started yet is left with empty arrays."""
-    return slice_series(series, 1, F.size(F.filter("ds", lambda ds: ds <= F.lit(cutoff))))
+    # Most series have a row on the cutoff itself, and finding it is much cheaper than comparing every date.
+    on_cutoff = F.nullifzero(F.array_position("ds", F.lit(cutoff)).cast("int"))
+    return slice_series(series, 1, F.coalesce(on_cutoff, F.size(F.filter("ds", lambda ds: ds <= F.lit(cutoff)))))
 
 
 def at_cutoffs(series: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

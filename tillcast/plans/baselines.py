@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tillcast.operators.profiling import union_all
 from tillcast.operators.series import unpack, until
 from tillcast.panel import FOLD_COUNT, FOLD_WEEKS, ROW_KEY, Panel
 from tillcast.plans import steps
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.runtime import checkpoint, map_concurrently
 from tillcast.sources.tables import HISTORY, REQUESTS, Inputs
 from tillcast.tracking.registry import CANDIDATE, PRODUCTION, Registry
 from tillcast.tracking.runs import Run, read_log
@@ -79,7 +77,7 @@ def stored_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str
     panel = _sales_panel(spark, input_dir)
     newest = inputs.read(HISTORY).select("ds").distinct().orderBy(F.desc("ds")).take(FOLD_WEEKS + 1)
     earlier = until(panel.series, newest[-1].ds) if len(newest) > FOLD_WEEKS else panel.series.limit(0)
-    models = concurrently(spark, partial(forecaster.fit, Panel(earlier)), partial(forecaster.fit, panel))
+    models = map_concurrently(spark, forecaster.fit, [Panel(earlier), panel])
 
     registry = Registry(spark, steps.output_folder(spark, output_dir))
     for model, aliases in zip(models, (PRODUCTION, CANDIDATE), strict=True):
@@ -90,7 +88,7 @@ def stored_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str
         forecasts = entry.load(spark).predict(inputs.read(REQUESTS))
         return forecasts.select(F.lit(alias).alias("alias"), *ROW_KEY, F.lit(entry.version).alias("version"), "yhat")
 
-    return union_all(concurrently(spark, partial(score, "production"), partial(score, "latest")))
+    return union_all(map_concurrently(spark, score, PRODUCTION))
 
 
 def recursive_linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:

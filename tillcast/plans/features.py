@@ -77,7 +77,6 @@ def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def request_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The same 61 features for each request, from the history alone and filled with the training medians."""
     inputs = Inputs(spark, input_dir)
-    panel = inputs.panel()
-    matrix = features.training_matrix(panel)
+    matrix = features.training_matrix(inputs.panel())
     columns = [name for name in matrix.rows.columns if name != TARGET]
-    return features.request_matrix(inputs.read(REQUESTS), panel, matrix).select(*columns)
+    return features.request_matrix(inputs.read(REQUESTS), matrix).select(*columns)

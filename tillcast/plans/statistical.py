@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillcast.operators.profiling import top_series, union_all
 from tillcast.operators.series import keep_series, pack, unpack
 from tillcast.panel import SERIES, TARGET
 from tillcast.plans.steps import output_folder
-from tillcast.runtime import checkpoint, concurrently, small_frame
+from tillcast.runtime import checkpoint, concurrently, map_concurrently, small_frame
 from tillcast.sources.tables import HISTORY, HOLIDAYS, Inputs
 from tillcast.tracking.runs import Run
 
@@ -57,7 +56,7 @@ def selected_series_experiment(
         return results.select(F.lit(name).alias("method"), "*").drop("forecasts")
 
     methods = {"sarima": Sarima(), "trend_seasonal": TrendSeasonal.for_calendar(inputs.read(HOLIDAYS))}
-    results = union_all(concurrently(spark, *(partial(experiment, *entry) for entry in methods.items())))
+    results = union_all(map_concurrently(spark, experiment, methods, methods.values()))
     return results.withColumn("method_mean_wmae", F.avg("wmae").over(Window.partitionBy("method")))
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS = 6
 
 
 def build_session(app_name: str = "tillcast") -> SparkSession:
@@ -24,7 +26,7 @@ def build_session(app_name: str = "tillcast") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -66,6 +68,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     One action's short or narrow stages then leave no cores idle. Job groups and tags carry over to the threads.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[..., Any], *arguments: Iterable[Any]) -> list[Any]:
+    """Like `map`, with the calls running `concurrently`."""
+    return concurrently(spark, *(partial(action, *values) for values in zip(*arguments, strict=True)))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tillcast.functions.text import DATE_FORMAT
-from tillcast.runtime import concurrently
+from tillcast.runtime import map_concurrently
 from tillcast.sources import files
 
 ROWS_PER_FILE = 1_000_000
@@ -62,7 +61,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_bundle(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Export tables side by side, each under its name."""
-    concurrently(spark, *(partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()))
+    map_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
 
 
 def read_bundle(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> dict[str, DataFrame]:

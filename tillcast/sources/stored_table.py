@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.runtime import small_frame
 from tillcast.sources import files
 
@@ -32,10 +33,13 @@ def append_records(spark: SparkSession, path: str, records: Sequence[Sequence[An
         small_frame(spark, records, schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Append those of the distinct `rows` whose key the table lacks. Only the table's key columns are read."""
-    stored = read_or_empty(rows.sparkSession, path, rows.schema).select(*key)
-    rows.join(stored.hint("merge"), list(key), "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Those of `rows` whose key the table lacks. For a small batch the table's keys are scanned but not shuffled."""
+    if not files.exists(rows.sparkSession, path):
+        return rows
+    keys = rows.select(*key).distinct()
+    repeated = read_or_empty(rows.sparkSession, path, keys.schema).join(broadcast_if_small(keys), list(key), "left_semi")
+    return rows.join(repeated.hint("merge"), list(key), "left_anti").select(*rows.columns)
 
 
 class StoredTable:
@@ -76,13 +80,14 @@ class StoredTable:
         partitions = self.partitions_of(rows)
         if not partitions:
             return
-        kept = self.read(partitions).join(rows.select(*self.key).hint("merge"), self.key, "left_anti")
+        kept = self.read(partitions).join(broadcast_if_small(rows.select(*self.key)), self.key, "left_anti")
         staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
         kept.unionByName(rows.select(*self.schema.names)).write.parquet(staged)
         self._apply(staged)
-        # The folder is marked first, so that a stop in the middle of removing it cannot leave a part to be replayed.
-        file_system, location = files.locate(self.spark, staged)
-        file_system.delete(location, True)
+        # The marker outlives the folder, so that a stop while removing it cannot leave a part of it to be replayed.
+        for own_path in (staged, staged + _APPLIED_MARKER):
+            file_system, location = files.locate(self.spark, own_path)
+            file_system.delete(location, True)
 
     def _finish_interrupted_upserts(self) -> None:
         for staged in files.children(self.spark, f"{self.path}/_staged"):

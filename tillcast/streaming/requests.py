@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import FittedModel, SeasonalNaive
+from tillcast.operators.series import distinct_by_series
 from tillcast.panel import ROW_KEY, Panel
 from tillcast.plans.baselines import BASELINE_MODEL
 from tillcast.plans.steps import model_metadata, output_folder
 from tillcast.runtime import checkpoint
-from tillcast.sources.stored_table import append_new, read_or_empty
+from tillcast.sources.stored_table import not_yet_stored, read_or_empty
 from tillcast.sources.tables import REQUESTS, Inputs
 from tillcast.streaming.runner import process_new_files
 from tillcast.tracking.registry import CANDIDATE, Registry, UnknownModelError
@@ -29,7 +30,8 @@ def stream_request_scoring(
     answers = f"{folder}/streams/request_scoring/forecasts"
 
     def on_batch(requests: DataFrame) -> None:
-        append_new(model.predict(requests), answers, ROW_KEY)
+        unanswered = not_yet_stored(distinct_by_series(requests), answers, ROW_KEY)
+        model.predict(unanswered).write.mode("append").parquet(answers)
 
     process_new_files(spark, input_dir, REQUESTS, f"{folder}/streams/request_scoring/progress", on_batch, files_per_batch)
     return read_or_empty(spark, answers, ANSWER_SCHEMA)
