@@ -17,6 +17,7 @@ from tillcast.sources import tables
 FIRST_FRIDAY = date(2020, 6, 5)
 WEEKS = 150
 BIG_ID = 2**40 + 7
+STORES = [(1, "A", 9000), (2, " B ", None), (3, "", 400), (10, None, 700), (77, 'N"A,\r\né', 5), (78, "NA", 0)]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -62,7 +63,7 @@ def write_awkward_tables(folder: Path, clean_folder: Path) -> None:
         tables.REQUESTS: requests + requests[::5],
         tables.TEMPLATE: _template(requests),
         tables.COVARIATES: _covariates(random),
-        tables.STORES: [(1, "A", 9000), (2, " B ", None), (3, "", 400), (10, None, 700), (77, 'N"A,\r\né', 5), (78, "NA", 0)],
+        tables.STORES: STORES,
         tables.CSV_LINES: _csv_lines(),
         tables.FEED: _feed(random, history),
         tables.FORECAST_LOG: _forecast_log(random, history, requests),
@@ -141,11 +142,12 @@ def _csv_lines() -> list[tuple]:
     sales += ["1,4,2023-01-06,1e3,false", "1,4,2023-01-06,1.,false", "1,4,2023-01-06,nan,false", "1,4,2023-01-06,1,yes"]
     sales += ["１,4,2023-01-06,1,false", "1,4,2023-01-06,1", "1,4,2023-01-06,1,false,", "NA,4,2023-01-06,1,false"]
     sales += ["9" * 18 + ",4,2023-01-06,NaN,false", "9" * 19 + ",4,2023-01-06,1,false", "x" * 12_000]
-    sales += ["1,5,2023-01-06,1 ,false", "1,5,2023-01-06,1,falſe", "1,5,1500-03-01,1,false"]
+    sales += ["1,5,2023-01-06,1\N{LINE SEPARATOR},false", "1,5,2023-01-06,1,falſe", "1,5,1500-03-01,1,false"]
+    covariates = ["1,2023-01-06,1,2,NA,,NaN,-4.5,0,8,9,TRUE", "1,2023-01-06,,,,,,,,,,false", "1,2"]
     files = {
-        (1, "train.csv"): ['﻿"Store", Dept,,Date\r', *sales],
+        (1, "train.csv"): ['\N{BYTE ORDER MARK}"Store", Dept,,Date\r', *sales],
         (1, "test.csv"): ["Store,Dept,Date,IsHoliday", "1,1,2023-06-02,FALSE", "1,1,2023-06-02,TRUE", "1,1,,TRUE"],
-        (1, "features.csv"): ["Store", "1,2023-01-06,1,2,NA,,NaN,-4.5,0,8,9,TRUE", "1,2023-01-06,,,,,,,,,,false", "1,2"],
+        (1, "features.csv"): ["Store", *covariates],
         (1, "stores.csv"): ["Store,Type,Size", "1,A,100", "2,NA,NA", "1,B,5", "3,C,1.5"],
         (1, "sampleSubmission.csv"): [""],
         (2, "train.csv"): [None, "1,1,2023-01-06,99,FALSE"],
@@ -163,7 +165,8 @@ def _feed(random: np.random.Generator, history: list[tuple]) -> list[tuple]:
     for _ in range(160):
         day = None if random.random() < 0.03 else friday(random.choice(weeks))
         sales = None if random.random() < 0.15 else round(random.normal(500, 400), 2)
-        reports.append((*keys[random.integers(len(keys))], day, sales, random.random() < 0.3, moment(random.integers(4))))
+        key = keys[random.integers(len(keys))]
+        reports.append((*key, day, sales, random.random() < 0.3, moment(random.integers(4))))
     reports += [(*row, moment(0)) for row in history if row[:2] == (1, BIG_ID) and row[2] >= friday(WEEKS - 2)]
     reports += [(1, 1, friday(WEEKS + 9), 5.0, False, moment(0)), (1, 1, friday(WEEKS + 9), None, False, moment(1))]
     numbered = [(report_id, *report) for report_id, report in enumerate(reports, 1)]
@@ -172,7 +175,8 @@ def _feed(random: np.random.Generator, history: list[tuple]) -> list[tuple]:
 
 def _forecast_log(random: np.random.Generator, history: list[tuple], requests: list[tuple]) -> list[tuple]:
     keys = sorted({row[:3] for row in history if row[2] > friday(WEEKS - 25)} | {row[:3] for row in requests})
-    batches = [("plan", WEEKS - 1, 0), ("plan", WEEKS - 20, 0), ("Plan", WEEKS - 20, 0.02), ("é/=x ", 60, 0.3), ("", -9, 0)]
+    batches = [("plan", WEEKS - 1, 0), ("plan", WEEKS - 20, 0), ("Plan", WEEKS - 20, 0.02)]
+    batches += [("é/=x ", 60, 0.3), ("", -9, 0)]
     rows = [
         (*key, name, friday(week), None if random.random() < null_share else round(random.normal(900, 900), 1))
         for name, week, null_share in batches
@@ -219,5 +223,5 @@ def _artifacts() -> list[tuple]:
     ]
     aliases = [None, [], ["latest", "latest", "Production"], [None], ["production", None], ["candidate "]]
     own_names = [(f"model {at}", at, None, text, moment(0)) for at, text in enumerate(metadata)]
-    shared = [("best-model", at % 40 or None, aliases[at % 6], metadata[at % 13], moment(at * 7 % 5)) for at in range(60)]
+    shared = [("best", at % 40 or None, aliases[at % 6], metadata[at % 13], moment(at * 7 % 5)) for at in range(60)]
     return [(BIG_ID - at, *row) for at, row in enumerate(own_names + shared)]

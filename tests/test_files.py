@@ -25,7 +25,7 @@ def test_a_bundle_comes_back_exactly_as_it_was_exported(spark, awkward_dir, tmp_
 
 def test_one_error_names_every_missing_input(spark, tmp_path):
     (tmp_path / "test.csv").write_text("Store,Dept,Date,IsHoliday\n")
-    with pytest.raises(FileNotFoundError, match=r"train\.csv.*features\.csv.*stores\.csv.*sampleSubmission\.csv") as error:
+    with pytest.raises(FileNotFoundError, match="train.csv.*features.csv.*stores.csv.*sampleSubmission.csv") as error:
         exploration.table_inventory(spark, str(tmp_path))
     assert "test.csv" not in str(error.value)
     with pytest.raises(FileNotFoundError, match="lacks: train, stores"):
@@ -56,7 +56,8 @@ def test_jobs_give_the_same_result_from_delivered_csv_files(spark, sample_dir, t
 def test_all_missing_markers_of_a_delivery_become_null(spark, tmp_path):
     lines = ["\N{BYTE ORDER MARK}" + COVARIATES.csv_header, '1,"2023-01-06",NA,NaN,,1,2,3,4,5,6.5,TRUE']
     (tmp_path / "features.csv").write_text("\r\n".join(lines), encoding="utf-8")
-    assert tuple(Inputs(spark, str(tmp_path)).read(COVARIATES).first())[2:] == (None, None, None, 1, 2, 3, 4, 5, 6.5, True)
+    row = Inputs(spark, str(tmp_path)).read(COVARIATES).first()
+    assert row[2:] == (None, None, None, 1, 2, 3, 4, 5, 6.5, True)
 
 
 def test_ingestion_keeps_every_line_once_however_often_it_runs(spark, sample_dir, tmp_path):
@@ -104,7 +105,8 @@ def test_the_forecast_file_follows_the_template_and_is_replaced_by_a_rerun(spark
 
 def test_ids_come_from_the_requests_when_there_is_no_template(spark, tmp_path):
     write_table(tmp_path / "sales_history.parquet", HISTORY, history_rows({(2, 1): [5], (10, 1): [7]}))
-    write_table(tmp_path / "forecast_requests.parquet", REQUESTS, [(store, 1, friday(52), False) for store in (10, 2, 2)])
+    requests = [(store, 1, friday(52), False) for store in (10, 2, 2)]
+    write_table(tmp_path / "forecast_requests.parquet", REQUESTS, requests)
     baselines.seasonal_naive_submission(spark, str(tmp_path), str(tmp_path / "out"))
     delivered = read_csv_parts(tmp_path / "out" / "submissions" / "seasonal-naive")
     assert delivered.values.tolist() == [["2_1_2021-06-04", 5], ["10_1_2021-06-04", 7]]

@@ -75,10 +75,11 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure, sk
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     lookup = spark.range(3000).select(F.col("id").alias("store"), (F.col("id") * 2).alias("size"))
 
-    joined = to_pandas(join_lookup(skewed_rows, lookup, ["store"], how).withColumn("task", F.spark_partition_id()), "store")
+    joined = join_lookup(skewed_rows, lookup, ["store"], how)
 
-    pd.testing.assert_frame_equal(joined.drop(columns="task"), to_pandas(skewed_rows.join(lookup, "store", how), "store"))
-    assert joined[joined.store == 1].task.value_counts(normalize=True).max() < 0.5
+    rows = to_pandas(joined.withColumn("task", F.spark_partition_id()), "store")
+    pd.testing.assert_frame_equal(rows.drop(columns="task"), to_pandas(skewed_rows.join(lookup, "store", how), "store"))
+    assert rows[rows.store == 1].task.value_counts(normalize=True).max() < 0.5
 
 
 def test_ranks_across_ranges_equal_those_of_one_sort(spark, configure):

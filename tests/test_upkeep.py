@@ -13,7 +13,7 @@ from tests.awkward_tables import friday, moment, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import history_rows, read_table
 from tillcast.catalog import equivalent_sql
-from tillcast.operators.feed import lag_features
+from tillcast.operators.lags import with_lag_features
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
 from tillcast.sources.stored_table import StoredTable
@@ -49,7 +49,12 @@ def stop_after_writing(monkeypatch):
 
 @pytest.mark.parametrize(
     "job",
-    [reports.stream_feed_upsert, reports.stream_weekly_mean, reports.stream_forecast_accuracy, reports.stream_tail_stats],
+    [
+        reports.stream_feed_upsert,
+        reports.stream_weekly_mean,
+        reports.stream_forecast_accuracy,
+        reports.stream_tail_stats,
+    ],
 )
 def test_a_feed_stream_survives_batches_restarts_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job):
     arrivals, output = Arrivals(awkward_dir, tmp_path / "in", FEED, parts=3), tmp_path / "out"
@@ -131,7 +136,7 @@ def test_a_refresh_equals_a_full_recomputation_and_leaves_earlier_weeks_untouche
 
     assert refreshed.count() == 3
     merged = small_frame(spark, history_rows({(1, 1): [1, 2, 30, 4, 50], (1, 2): [5, None, 7]}), HISTORY.schema)
-    assert_same_rows(spark.read.parquet(str(table)).toArrow(), lag_features(merged).toArrow())
+    assert_same_rows(spark.read.parquet(str(table)).toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
     assert sorted(table.glob(f"ds={friday(1)}/*")) == earlier_files
 
 

@@ -28,7 +28,8 @@ def column(frame, name, *order):
 
 
 def test_row_and_calendar_lags_part_ways_after_a_gap(spark):
-    rows = small_frame(spark, [(1, 1, friday(week), sales) for week, sales in [(0, 10), (1, 20), (3, 40), (4, 80)]], SALES)
+    sales_by_week = {0: 10, 1: 20, 3: 40, 4: 80}
+    rows = small_frame(spark, [(1, 1, friday(week), sales) for week, sales in sales_by_week.items()], SALES)
     by_row, by_day = (lags.with_lag_features(rows, [1], [4], by_calendar) for by_calendar in (False, True))
 
     assert column(by_row, "lag_1", "ds") == [None, 10, 20, 40]

@@ -70,6 +70,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        required = parameter.default is inspect.Parameter.empty
-        command.add_argument(f"--{name.replace('_', '-')}", required=required, default=parameter.default, **_OPTIONS[name])
+        flag, required = "--" + name.replace("_", "-"), parameter.default is inspect.Parameter.empty
+        command.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[name])
     command.add_argument("--result-dir", help="save the returned rows as Parquet in this new folder")

@@ -52,18 +52,16 @@ class Recursion:
         cells = F.array(*(F.col(name).cast("double") for name in self.known_features))
         packed = pack(requests.select(*keep, cells.cast("array<double>").alias("features")))
 
-        def advance(known_ds: pa.Array, known_sales: pa.Array, ds: pa.Array, features: pa.Array) -> pa.Array:
-            chunks = (
-                self._advance(*(column.slice(start, SERIES_PER_CHUNK) for column in (known_ds, known_sales, ds, features)))
-                for start in range(0, len(ds), SERIES_PER_CHUNK)
-            )
-            return from_flat(np.concatenate([np.empty(0), *chunks]), list_sizes(ds))
+        def advance(*columns: pa.Array) -> pa.Array:
+            starts = range(0, len(columns[0]), SERIES_PER_CHUNK)
+            chunks = ([column.slice(start, SERIES_PER_CHUNK) for column in columns] for start in starts)
+            return pa.concat_arrays([self._advance(*chunk) for chunk in chunks])
 
         forecasts = F.arrow_udf(advance, "array<double>")("known_ds", "known_sales", "ds", F.flatten("features"))
         return unpack(join_known_sales(packed, series).select(*keep, forecasts.alias("yhat")))
 
-    def _advance(self, known_ds: pa.Array, known_sales: pa.Array, ds: pa.Array, features: pa.Array) -> np.ndarray:
-        """The forecasts of a chunk of series, end to end. All their rows share one timeline, sorted by series and date."""
+    def _advance(self, known_ds: pa.Array, known_sales: pa.Array, ds: pa.Array, features: pa.Array) -> pa.Array:
+        """One list of forecasts per series. All their rows share one timeline, sorted by series and date."""
         known_slots, request_slots = _slots(known_ds), _slots(ds)
         timeline = np.union1d(known_slots, request_slots)
         # The extra last cell stays NaN; index -1 points to it wherever a row does not exist.
@@ -83,7 +81,7 @@ class Recursion:
             inputs |= self._sales_features(timeline, sales, rows[current], first_row[active])
             forecasts = self.rule(inputs)
             sales[rows[current]] = np.maximum(forecasts, 0.0) if self.floor else forecasts
-        return sales[rows]
+        return from_flat(sales[rows], counts)
 
     def _sales_features(
         self, timeline: np.ndarray, sales: np.ndarray, rows: np.ndarray, first_rows: np.ndarray

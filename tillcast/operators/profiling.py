@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from tillcast.operators.hierarchy import SKETCH_ACCURACY
 from tillcast.operators.quantiles import exact_quantiles, stack_columns
 from tillcast.operators.ranking import number_rows
+from tillcast.operators.series import length
 from tillcast.panel import ROW_KEY, SERIES, STORE_TYPES, TARGET, WEEK_ENDS_ON
 from tillcast.runtime import small_frame
 
@@ -133,8 +134,8 @@ def holiday_effect(rows: DataFrame) -> DataFrame:
 
 
 def coverage(series: DataFrame, min_lengths: Sequence[int]) -> DataFrame:
-    """Per minimum length, how many packed series have that many non-null values, and how many values they hold."""
-    size = F.col("size")
+    """Per minimum length, how many packed series have that many rows, and how many rows those hold."""
+    size = length()
 
     def tally(min_length: int) -> Column:
         return F.struct(
@@ -145,8 +146,7 @@ def coverage(series: DataFrame, min_lengths: Sequence[int]) -> DataFrame:
             F.coalesce(F.sum(F.when(size >= min_length, size)), F.lit(0)).alias("rows_kept"),
         )
 
-    sizes = series.select(F.size(F.array_compact(TARGET)).alias("size"))
-    return sizes.agg(F.array(*map(tally, min_lengths)).alias("tallies")).select(F.inline("tallies"))
+    return series.agg(F.array(*map(tally, min_lengths)).alias("tallies")).select(F.inline("tallies"))
 
 
 def top_series(rows: DataFrame, count: int) -> DataFrame:

@@ -24,6 +24,8 @@ SORT_LIMIT_SETTING = "spark.tillcast.maxSortedValues"
 DEFAULT_SORT_LIMIT = 1_000_000
 BINS_PER_SCAN = 4096
 
+# Output column names with the quantile that each is to hold.
+Quantiles = Mapping[str, float]
 MEDIAN = {"median": 0.5}
 
 
@@ -31,7 +33,7 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    quantiles: Mapping[str, float] = MEDIAN,
+    quantiles: Quantiles = MEDIAN,
     frequency: str | None = None,
     extras: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -58,7 +60,7 @@ def exact_quantiles(
     return of_small.unionByName(of_large.drop("_low", "_high"))
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = (), first: int = 0) -> DataFrame:
+def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> DataFrame:
     """One row per cell of `columns`, as `value`, with the column's position counted from `first` as `column_no`."""
     cells = rows.select(*keep, F.posexplode(F.array(*columns)).alias("column_no", "value"))
     return cells.withColumn("column_no", F.col("column_no") + first)
@@ -89,18 +91,19 @@ def _as_chunks(rows: DataFrame, value: str, frequency: str | None) -> tuple[Data
     return rows.where(present & (times > 0)).withColumns({"_values": values, "_times": times}), gather
 
 
-def _by_sorting(groups: GroupedData, gather: Column, totals: Sequence[Column], quantiles: Mapping[str, float]) -> DataFrame:
+def _by_sorting(groups: GroupedData, gather: Column, totals: Sequence[Column], quantiles: Quantiles) -> DataFrame:
     gathered = groups.agg(*totals, F.sort_array(gather).alias("_sorted"))
     columns = _quantile_columns(quantiles, lambda rank: F.get("_sorted", rank.cast("int")))
     return gathered.select("*", *columns).drop("_sorted")
 
 
 def _by_narrowing(
-    chunks: DataFrame, groups: DataFrame, bin_count: int, keys: Sequence[str], quantiles: Mapping[str, float], limit: int
+    chunks: DataFrame, groups: DataFrame, bin_count: int, keys: Sequence[str], quantiles: Quantiles, limit: int
 ) -> DataFrame:
     """A bin spans `_low` to `_high`, has `_inside` values, and has `_before` values of its group below it."""
     values = chunks.select(*keys, "_times", "_values")
-    bins = groups.select(*keys, "value_count", "_low", "_high", F.lit(0).alias("_before"), F.col("value_count").alias("_inside"))
+    whole_range = {"_before": F.lit(0), "_inside": F.col("value_count")}
+    bins = groups.select(*keys, "value_count", "_low", "_high").withColumns(whole_range)
     crowded = (F.col("_inside") > limit) & (F.col("_low") < F.col("_high"))
     wanted = F.greatest(*(_holds(rank) for quantile in quantiles.values() for rank in _ranks_around(quantile)))
 
@@ -146,7 +149,7 @@ def _ranks_around(quantile: float) -> tuple[Column, Column]:
     return F.floor(_position(quantile)), F.ceil(_position(quantile))
 
 
-def _quantile_columns(quantiles: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+def _quantile_columns(quantiles: Quantiles, value_at: Callable[[Column], Column]) -> list[Column]:
     def interpolate(quantile: float) -> Column:
         below, above = map(value_at, _ranks_around(quantile))
         share = _position(quantile) % 1

@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillcast.functions.text import series_id
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
 
 MIN_SERIES_PER_TASK = 100
 MAX_SERIES_PER_TASK = 10_000
 
 
-def pack(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Gather the distinct rows of each series into parallel arrays, oldest first. Columns keep their names."""
+def pack(rows: DataFrame, keys: Sequence[str] = SERIES, only: Column | None = None) -> DataFrame:
+    """Gather the distinct rows of each series into parallel arrays, oldest first. Columns keep their names.
+
+    Rows that fail the condition `only` are left out, but their series stays, if need be with empty arrays.
+    """
     fields = ["ds", *(name for name in rows.columns if name not in (*keys, "ds"))]
-    gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("rows"))
-    return gathered.select(*keys, *(F.col("rows")[name].alias(name) for name in fields))
+    row = F.struct(*fields) if only is None else F.when(only, F.struct(*fields))
+    gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(row)).alias("rows"))
+    return gathered.select(*keys, *(f"rows.`{name}`" for name in fields))
 
 
 def unpack(series: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def distinct_by_series(rows: DataFrame) -> DataFrame:
 
 
 def spread(series: DataFrame) -> DataFrame:
-    """Partition packed series for heavy work. Left to itself, Spark would judge by their few bytes and use few tasks."""
+    """Partition packed series for heavy work. By itself Spark would judge by their few bytes and use few tasks."""
     count = series.count()
     cores = min(series.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_SERIES_PER_TASK))
     return series.repartition(max(1, cores, math.ceil(count / MAX_SERIES_PER_TASK)), *SERIES)
@@ -51,7 +56,9 @@ def length() -> Column:
     return F.size("ds")
 
 
-def join_known_sales(rows: DataFrame, series: DataFrame, by: Sequence[str] = (), extras: Sequence[str] = ()) -> DataFrame:
+def join_known_sales(
+    rows: DataFrame, series: DataFrame, by: Sequence[str] = (), extras: Sequence[str] = ()
+) -> DataFrame:
     """Put each series' packed history beside its rows, as `known_ds` and `known_sales`; null if it has none.
 
     Both sides grow with the data, so the hint keeps Spark from broadcasting one on a low estimate of its size.
@@ -73,13 +80,6 @@ def slice_series(series: DataFrame, start: Column | int, count: Column | int) ->
     return bounded.withColumns(sliced).drop("_start", "_count")
 
 
-def observed(series: DataFrame) -> DataFrame:
-    """The packed series without their rows of null sales."""
-    arrays = _array_columns(series)
-    rows = series.withColumn("_rows", F.filter(F.arrays_zip(*arrays), lambda row: row[TARGET].isNotNull()))
-    return rows.withColumns({name: F.col("_rows")[name] for name in arrays}).drop("_rows")
-
-
 def until(series: DataFrame, cutoff: Column | date) -> DataFrame:
     """Each series as it stood on `cutoff`. One that had not started yet is left with empty arrays."""
     # Most series have a row on the cutoff itself, and finding it is much cheaper than comparing every date.
@@ -98,6 +98,13 @@ def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.select(*SERIES).distinct(), list(SERIES), "left_semi")
 
 
+def outermost_series(rows: DataFrame, count: int) -> DataFrame:
+    """The rows of the first and the last `count` series by their id as text, found without shuffling the rows."""
+    series = rows.select(*SERIES).distinct()
+    ends = series.orderBy(series_id()).limit(count).union(series.orderBy(series_id().desc()).limit(count))
+    return rows.join(broadcast_if_small(ends, 2 * count), list(SERIES), "left_semi")
+
+
 def limit_to(rows: DataFrame, stores: Sequence[int] = (), depts: Sequence[int] = ()) -> DataFrame:
     """The rows of the given stores and departments; an empty list allows all. The filter reaches the scan."""
     for name, allowed in zip(SERIES, (stores, depts), strict=True):

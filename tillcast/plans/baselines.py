@@ -22,7 +22,8 @@ BASELINE_MODEL = "seasonal-naive"
 
 def time_folds(spark: SparkSession, input_dir: str, folds: int = FOLD_COUNT, weeks: int = FOLD_WEEKS) -> DataFrame:
     """The dates and row counts of the expanding folds that every backtest uses."""
-    return fold_ops.fold_table(spark, fold_ops.time_folds(Inputs(spark, input_dir).history(), folds, weeks))
+    rows = Inputs(spark, input_dir).history(columns=[])
+    return fold_ops.fold_table(spark, fold_ops.time_folds(rows, folds, weeks))
 
 
 def fold_datasets(spark: SparkSession, input_dir: str, folds: int = FOLD_COUNT, weeks: int = FOLD_WEEKS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.diagnostics import chain_variants, correlogram, unit_root_test
 from tillcast.operators.lags import seasonal_difference
 from tillcast.operators.series import length
-from tillcast.panel import SEASON
+from tillcast.panel import SEASON, TARGET
 from tillcast.sources.tables import Inputs
 
 DIFFERENCED_MAX_LAG = 40
@@ -17,30 +17,30 @@ DIFFERENCED_MAX_LAG = 40
 def chain_correlogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of chain-wide mean sales, before and after seasonal differencing."""
     max_lag = F.when(F.col("variant") == "raw", SEASON).otherwise(DIFFERENCED_MAX_LAG)
-    return correlogram(chain_variants(Inputs(spark, input_dir).history()), max_lag, keys=["variant"])
+    return correlogram(chain_variants(Inputs(spark, input_dir).history([TARGET])), max_lag, keys=["variant"])
 
 
 def chain_stationarity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test chain-wide mean sales for a unit root, before and after seasonal differencing."""
-    return unit_root_test(chain_variants(Inputs(spark, input_dir).history()), keys=["variant"])
+    return unit_root_test(chain_variants(Inputs(spark, input_dir).history([TARGET])), keys=["variant"])
 
 
 def seasonal_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove the yearly pattern from every series by subtracting the value 52 rows earlier."""
-    return seasonal_difference(Inputs(spark, input_dir).history())
+    return seasonal_difference(Inputs(spark, input_dir).history([TARGET]))
 
 
 def series_acf(spark: SparkSession, input_dir: str) -> DataFrame:
     """Autocorrelation of every series up to one year, with 95% significance bands."""
-    return correlogram(Inputs(spark, input_dir).observed_series()).drop("pacf", "pacf_band")
+    return correlogram(Inputs(spark, input_dir).observed_series([TARGET])).drop("pacf", "pacf_band")
 
 
 def series_pacf(spark: SparkSession, input_dir: str) -> DataFrame:
     """Partial autocorrelation of every series, up to one year or half its length, to choose lags by."""
     max_lag = F.least(F.lit(SEASON), (length() / 2).cast("int"))
-    return correlogram(Inputs(spark, input_dir).observed_series(), max_lag).drop("acf", "acf_band")
+    return correlogram(Inputs(spark, input_dir).observed_series([TARGET]), max_lag).drop("acf", "acf_band")
 
 
 def series_adf(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test every series for a unit root."""
-    return unit_root_test(Inputs(spark, input_dir).observed_series())
+    return unit_root_test(Inputs(spark, input_dir).observed_series([TARGET]))

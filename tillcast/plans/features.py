@@ -36,12 +36,12 @@ def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def row_lags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add the training lags: sales a fixed number of rows earlier in each series."""
-    return Inputs(spark, input_dir).history().select(*ROW_KEY, TARGET).withColumns(lags.row_lags())
+    return Inputs(spark, input_dir).history([TARGET]).withColumns(lags.row_lags())
 
 
 def calendar_lags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add the forecasting lags: sales an exact number of weeks earlier in each series."""
-    return Inputs(spark, input_dir).history().select(*ROW_KEY, TARGET).withColumns(lags.calendar_lags())
+    return Inputs(spark, input_dir).history([TARGET]).withColumns(lags.calendar_lags())
 
 
 def lag_mismatch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,20 +51,20 @@ def lag_mismatch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rolling means and standard deviations of each series' previous rows, which never include the current one."""
-    rows = Inputs(spark, input_dir).history().withColumns(lags.rolling_statistics())
+    rows = Inputs(spark, input_dir).history([TARGET]).withColumns(lags.rolling_statistics())
     return rows.select(*ROW_KEY, *lags.rolling_names())
 
 
 def tail_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request the mean and spread of its series' most recent history rows."""
     inputs = Inputs(spark, input_dir)
-    return lags.join_tail_statistics(inputs.read(REQUESTS).select(*ROW_KEY), inputs.series())
+    return lags.join_tail_statistics(inputs.read(REQUESTS).select(*ROW_KEY), inputs.series([TARGET]))
 
 
 def target_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request the historical mean and median sales of its series, store, department and the chain."""
     inputs = Inputs(spark, input_dir)
-    series = checkpoint(inputs.observed_series())
+    series = checkpoint(inputs.observed_series([TARGET]))
     requests = distinct_by_series(inputs.read(REQUESTS).select(*ROW_KEY))
     return hierarchy.target_encode(requests, series, checkpoint(hierarchy.pooled_statistics(series)))
 

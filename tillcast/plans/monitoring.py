@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillcast.models import SeasonalNaive
 from tillcast.operators import forecast_log, submission
-from tillcast.panel import ROW_KEY, Panel
+from tillcast.panel import ROW_KEY, TARGET, Panel
 from tillcast.plans.steps import output_folder
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.runtime import checkpoint
 from tillcast.sources.csv_files import write_ordered_csv
 from tillcast.sources.tables import FORECAST_LOG, HISTORY, REQUESTS, STORES, TEMPLATE, Inputs
 
@@ -34,10 +34,8 @@ def error_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
 def skill_over_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each logged model with the seasonal baseline on the same rows, using only what its cutoff knew."""
     inputs = Inputs(spark, input_dir)
-    series, cutoffs = concurrently(
-        spark, lambda: checkpoint(inputs.series()), inputs.read(FORECAST_LOG).select("cutoff").distinct().collect
-    )
-    baseline = SeasonalNaive().fit_at(Panel(series), [row.cutoff for row in cutoffs])
+    cutoffs = [row.cutoff for row in inputs.read(FORECAST_LOG).select("cutoff").distinct().collect()]
+    baseline = SeasonalNaive().fit_at(Panel(checkpoint(inputs.series([TARGET]))), cutoffs)
     return forecast_log.compare_with_baseline(baseline.attach(_pairs(inputs), "baseline"), "baseline")
 
 

@@ -26,5 +26,6 @@ ranked AS (
 )
 SELECT *,
        artifact_id IS NOT NULL
-           AND row_number() OVER (PARTITION BY protocol, artifact_id IS NULL ORDER BY model_rank, run_id) = 1 AS promoted
+           AND row_number() OVER (PARTITION BY protocol, artifact_id IS NULL ORDER BY model_rank, run_id) = 1
+           AS promoted
 FROM ranked

@@ -1,7 +1,7 @@
 -- The version that every model name and alias points to.
 WITH versions AS (
     SELECT *,
-           CAST(row_number() OVER (PARTITION BY artifact_name ORDER BY logged_at, artifact_id) - 1 AS INTEGER) AS version,
+           (row_number() OVER (PARTITION BY artifact_name ORDER BY logged_at, artifact_id) - 1)::INTEGER AS version,
            if(json_valid(metadata_json), metadata_json, NULL) AS metadata
     FROM model_artifacts
 ),

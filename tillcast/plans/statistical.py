@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillcast.models.per_series import SeriesMethod, evaluate_series
 from tillcast.models.sarima import Sarima
 from tillcast.models.trend_seasonal import TrendSeasonal
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.profiling import top_series, union_all
-from tillcast.operators.series import keep_series, pack, unpack
+from tillcast.operators.series import distinct_by_series, keep_series, pack
 from tillcast.panel import SERIES, TARGET
 from tillcast.plans.steps import output_folder
 from tillcast.runtime import checkpoint, concurrently, map_concurrently, small_frame
@@ -46,9 +47,9 @@ def selected_series_experiment(
     if series:
         rows = keep_series(rows, small_frame(spark, series, "store bigint, dept bigint"))
         counts = dict.fromkeys(TOP_SERIES, len(series))
-    packed = pack(rows)
-    ranks = top_series(unpack(packed), max(counts.values())).select(*SERIES, "sales_rank")
-    chosen = checkpoint(packed.join(ranks, list(SERIES)))
+    count = max(counts.values())
+    ranks = top_series(distinct_by_series(rows.drop("is_holiday")), count).select(*SERIES, "sales_rank")
+    chosen = checkpoint(pack(rows.join(broadcast_if_small(ranks, count), list(SERIES)), keys=ranks.columns))
 
     def experiment(name: str, method: SeriesMethod) -> DataFrame:
         run = Run(spark, folder, f"{name}_selected_series", "classical", "selected_series_experiment")

@@ -12,7 +12,7 @@ from tillcast.models.evaluation import simple_holdout_scores
 from tillcast.operators import windows
 from tillcast.operators.covariates import join_lightly_filled
 from tillcast.operators.ranking import number_rows
-from tillcast.operators.series import length, long_format, observed, unpack
+from tillcast.operators.series import length, long_format, unpack
 from tillcast.panel import CONTEXT, FOLD_WEEKS, HORIZON, MEASURES, ROW_KEY, SERIES, TARGET
 from tillcast.plans.steps import log_coverage, output_folder
 from tillcast.runtime import checkpoint
@@ -25,10 +25,10 @@ def long_format_preparation(spark: SparkSession, input_dir: str, output_dir: str
 
     How many series and rows are kept is logged under a preprocessing run.
     """
-    series = checkpoint(Inputs(spark, input_dir).series())
+    series = checkpoint(Inputs(spark, input_dir).observed_series(keep_empty=True))
     run = Run(spark, output_folder(spark, output_dir), "long_format_preprocessing", "direct", "preprocessing")
     log_coverage(run, series, CONTEXT)
-    kept = observed(series).where(length() >= CONTEXT).withColumn("for_evaluation", length() >= CONTEXT + HORIZON)
+    kept = series.where(length() >= CONTEXT).withColumn("for_evaluation", length() >= CONTEXT + HORIZON)
     return long_format(unpack(kept), extras=["is_holiday", "for_evaluation"])
 
 
@@ -41,35 +41,36 @@ def tail_holdout(spark: SparkSession, input_dir: str, weeks: int = FOLD_WEEKS) -
 def context_windows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each series' model input: its last 52 values for serving, and the 52 before its last 39 for the holdout."""
     skipped_rows = F.create_map(F.lit("serve"), F.lit(0), F.lit("holdout"), F.lit(HORIZON))
-    usages = Inputs(spark, input_dir).observed_series().select("*", F.explode(skipped_rows).alias("usage", "skip"))
-    skip = F.col("skip")
+    series = Inputs(spark, input_dir).observed_series([TARGET])
+    usages, skip = series.select("*", F.explode(skipped_rows).alias("usage", "skip")), F.col("skip")
     return usages.where(length() >= CONTEXT + skip).select(*SERIES, "usage", *windows.context_columns(skip=skip))
 
 
 def training_windows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Slide over every series to make all pairs of 52 inputs and 39 targets."""
-    return windows.sliding_windows(Inputs(spark, input_dir).observed_series())
+    return windows.sliding_windows(Inputs(spark, input_dir).observed_series([TARGET]))
 
 
 def window_scaling(spark: SparkSession, input_dir: str) -> DataFrame:
     """Scale each series' latest context by its own level and spread, in the standard and the robust way."""
-    return windows.scale_contexts(windows.latest_contexts(Inputs(spark, input_dir).observed_series()))
+    return windows.scale_contexts(windows.latest_contexts(Inputs(spark, input_dir).observed_series([TARGET])))
 
 
 def trend_decompose(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each series' latest context into a smooth trend and a remainder."""
-    return windows.decompose_contexts(Inputs(spark, input_dir).observed_series())
+    return windows.decompose_contexts(Inputs(spark, input_dir).observed_series([TARGET]))
 
 
 def context_patches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cut each series' latest context into five overlapping patches of 16 values, and summarise each."""
-    return windows.patch_contexts(Inputs(spark, input_dir).observed_series())
+    return windows.patch_contexts(Inputs(spark, input_dir).observed_series([TARGET]))
 
 
 def future_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lay out each series' own next 39 weeks and attach the covariates that are known in advance."""
     inputs = Inputs(spark, input_dir)
-    ends = checkpoint(windows.latest_contexts(inputs.observed_series()).select(*SERIES, "last_ds"))
+    long_enough = inputs.observed_series(columns=[]).where(length() >= CONTEXT)
+    ends = checkpoint(long_enough.select(*SERIES, F.array_max("ds").alias("last_ds")))
     rows = join_lightly_filled(windows.future_grid(ends), inputs.distinct(COVARIATES), inputs.read(STORES))
     return rows.select(*ROW_KEY, "step", "is_holiday", *MEASURES, "store_type", "store_size")
 
@@ -77,7 +78,7 @@ def future_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
 def request_readiness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each requested series how many of its requests a window model can answer, and why not all."""
     inputs = Inputs(spark, input_dir)
-    return windows.readiness(inputs.read(REQUESTS), inputs.observed_series())
+    return windows.readiness(inputs.read(REQUESTS), inputs.observed_series(columns=[]))
 
 
 def horizon_holdout_sweep(spark: SparkSession, input_dir: str) -> DataFrame:

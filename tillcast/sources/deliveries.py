@@ -90,11 +90,10 @@ def classify_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def require_clean(classified: DataFrame) -> None:
     """Fail if any line is not 'ok', saying how many of each kind there are and where the first one is."""
-    problems = classified.where(F.col("status") != "ok").groupBy("status").agg(F.count("*"), F.min("line_id")).collect()
+    counts = classified.where(F.col("status") != "ok").groupBy("status").agg(F.count("*"), F.min("line_id"))
+    problems = [f"{count} {status} line(s), first at line_id {at}" for status, count, at in sorted(counts.collect())]
     if problems:
-        raise BadDeliveryError(
-            "; ".join(f"{count} {status} line(s), first at line_id {first}" for status, count, first in sorted(problems))
-        )
+        raise BadDeliveryError("; ".join(problems))
 
 
 def _is_data_line() -> Column:

@@ -38,7 +38,8 @@ def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     if not files.exists(rows.sparkSession, path):
         return rows
     keys = rows.select(*key).distinct()
-    repeated = read_or_empty(rows.sparkSession, path, keys.schema).join(broadcast_if_small(keys), list(key), "left_semi")
+    stored = read_or_empty(rows.sparkSession, path, keys.schema)
+    repeated = stored.join(broadcast_if_small(keys), list(key), "left_semi")
     return rows.join(repeated.hint("merge"), list(key), "left_anti").select(*rows.columns)
 
 

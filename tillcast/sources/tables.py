@@ -6,6 +6,7 @@ delivery may instead be the CSV files that stores send (`train.csv` and so on).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.functions.text import DATE_FORMAT
 from tillcast.operators.series import pack, unpack
-from tillcast.panel import MEASURES, ROW_KEY, TARGET, Panel
+from tillcast.panel import FIGURE, MEASURES, ROW_KEY, TARGET, Panel
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources import files
 
@@ -131,17 +132,20 @@ class Inputs:
         rows = self.read(table)
         return rows.dropDuplicates(list(table.copy_key)) if table.copy_key else rows
 
-    def history(self) -> DataFrame:
-        """The distinct history rows, partitioned by series."""
-        return unpack(self.series())
+    def history(self, columns: Sequence[str] = FIGURE) -> DataFrame:
+        """The keys and `columns` of the distinct history rows, partitioned by series."""
+        return unpack(self.series(columns))
 
-    def series(self) -> DataFrame:
+    def series(self, columns: Sequence[str] = FIGURE) -> DataFrame:
         """The history with one row per series. Weeks whose sales are null keep their place."""
-        return pack(self.read(HISTORY))
-
-    def observed_series(self) -> DataFrame:
-        """The history with one row per series, without the weeks whose sales are null."""
-        return pack(self.read(HISTORY).where(F.col(TARGET).isNotNull()))
+        return pack(self.read(HISTORY).select(*ROW_KEY, *columns))
+
+    def observed_series(self, columns: Sequence[str] = FIGURE, keep_empty: bool = False) -> DataFrame:
+        """`series` without the weeks whose sales are null. A series left without any stays only with `keep_empty`."""
+        rows, has_sales = self.read(HISTORY), F.isnotnull(TARGET)
+        if keep_empty:
+            return pack(rows.select(*ROW_KEY, *columns), only=has_sales)
+        return pack(rows.where(has_sales).select(*ROW_KEY, *columns))
 
     def panel(self, series: DataFrame | None = None) -> Panel:
         """The history, or the given part of it, computed once and bundled with covariates and stores."""

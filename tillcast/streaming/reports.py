@@ -14,7 +14,7 @@ from tillcast.operators.forecast_log import BATCH
 from tillcast.operators.lags import rolling_names
 from tillcast.operators.profiling import weekly_means
 from tillcast.operators.series import keep_series
-from tillcast.panel import ROW_KEY, SERIES
+from tillcast.panel import FIGURE, ROW_KEY, SERIES
 from tillcast.plans.maintenance import quarantine_reports
 from tillcast.plans.steps import output_folder
 from tillcast.runtime import checkpoint, concurrently
@@ -40,7 +40,7 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep the current figure of every series and week. An older report never replaces its correction."""
     folder = f"{output_folder(spark, output_dir)}/streams/feed_upsert"
-    return _keep_figures(spark, input_dir, folder, files_per_batch).select(*ROW_KEY, *feed.FIGURE, "report_id")
+    return _keep_figures(spark, input_dir, folder, files_per_batch).select(*ROW_KEY, *FIGURE, "report_id")
 
 
 def stream_weekly_mean(
@@ -125,7 +125,9 @@ def _keep_figures(
 def _winners(reports: DataFrame, folder: str) -> DataFrame:
     """The batch's winning reports; its rejected ones are quarantined meanwhile."""
     winners, _ = concurrently(
-        reports.sparkSession, lambda: checkpoint(feed.winning_reports(reports)), lambda: quarantine_reports(reports, folder)
+        reports.sparkSession,
+        lambda: checkpoint(feed.winning_reports(reports)),
+        lambda: quarantine_reports(reports, folder),
     )
     return winners
 

@@ -27,13 +27,13 @@ def stream_request_scoring(
     """
     folder = output_folder(spark, output_dir)
     model = _stored_baseline(Registry(spark, folder), Inputs(spark, input_dir))
-    answers = f"{folder}/streams/request_scoring/forecasts"
+    answers, progress = (f"{folder}/streams/request_scoring/{name}" for name in ("forecasts", "progress"))
 
     def on_batch(requests: DataFrame) -> None:
         unanswered = not_yet_stored(distinct_by_series(requests), answers, ROW_KEY)
         model.predict(unanswered).write.mode("append").parquet(answers)
 
-    process_new_files(spark, input_dir, REQUESTS, f"{folder}/streams/request_scoring/progress", on_batch, files_per_batch)
+    process_new_files(spark, input_dir, REQUESTS, progress, on_batch, files_per_batch)
     return read_or_empty(spark, answers, ANSWER_SCHEMA)
 
 

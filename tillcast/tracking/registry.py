@@ -72,7 +72,7 @@ class Registry:
         versions = dict.fromkeys(names, 0) | dict(earlier.agg(F.max("version") + 1).collect())
         now, text = datetime.now(UTC), json.dumps(metadata)
         entries = [
-            (stable_id(name, location), name, run_id, list(aliases or [DEFAULT_ALIAS]), text, now, versions[name], location)
+            (stable_id(name, location), name, run_id, aliases or [DEFAULT_ALIAS], text, now, versions[name], location)
             for name, aliases in names.items()
         ]
         append_records(self.spark, self._manifest_path, entries, MANIFEST_SCHEMA)
