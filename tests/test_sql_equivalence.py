@@ -1,28 +1,32 @@
 """Every job whose result SQL can state must return exactly those rows."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tillcast.catalog import equivalent_sql, jobs
 from tillcast.operators.joins import BROADCAST_SETTING
 from tillcast.operators.quantiles import SORT_LIMIT_SETTING
+from tillcast.runtime import map_concurrently
 
 STATED_JOBS = {name: job for name, job in jobs().items() if equivalent_sql(job)}
 
 
 def check(spark, name, folder):
     job = STATED_JOBS[name]
-    assert_same_rows(job(spark, folder).toArrow(), run_sql(equivalent_sql(job), folder))
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_chain(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    try:
+        assert_same_rows(job(spark, folder).toArrow(), run_sql(equivalent_sql(job), folder))
+    except AssertionError as error:
+        error.add_note(f"in the job {name}")
+        raise
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("module", sorted({job.__module__ for job in STATED_JOBS.values()}))
+def test_jobs_return_what_their_sql_states(spark, request, module, folder):
+    names = [name for name, job in STATED_JOBS.items() if job.__module__ == module]
+    map_concurrently(spark, partial(check, spark, folder=request.getfixturevalue(folder)), names)
 
 
 @pytest.mark.parametrize("name", ["target_encode", "impute_covariates", "skill_over_baseline", "leaderboard"])

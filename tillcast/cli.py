@@ -14,7 +14,7 @@ from typing import Any
 
 from tillcast.catalog import Job, jobs
 from tillcast.functions.text import ID_SEPARATOR
-from tillcast.runtime import build_session
+from tillcast.runtime import session_builder
 
 
 def _series_key(text: str) -> tuple[int, int]:
@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
 
-    result = job(build_session(f"tillcast {job.__name__}"), **options)
+    result = job(session_builder().appName(f"tillcast {job.__name__}").getOrCreate(), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_doubles(names: Sequence[str]) -> Column:
+    """The named numeric or boolean columns as one array."""
+    return F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
+
+
 def newest(values: Column, count: int) -> Column:
     """The last `count` elements, or all of them if there are fewer."""
     return F.slice(values, F.greatest(F.size(values) - (count - 1), F.lit(1)), count)

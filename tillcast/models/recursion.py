@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.batches import flat_values, from_flat, list_sizes
-from tillcast.operators.lags import lag_names, rolling_names
+from tillcast.functions.arrays import as_doubles
+from tillcast.operators.lags import lag_feature_names
 from tillcast.operators.series import join_known_sales, pack, unpack
 from tillcast.panel import DAYS_PER_WEEK
 
@@ -49,8 +50,7 @@ class Recursion:
         A series visits its requested dates in order and no others. Each forecast becomes its row for that date,
         replacing any actual, so a request inside the history never sees its own date or later ones.
         """
-        cells = F.array(*(F.col(name).cast("double") for name in self.known_features))
-        packed = pack(requests.select(*keep, cells.cast("array<double>").alias("features")))
+        packed = pack(requests.select(*keep, as_doubles(self.known_features).alias("features")))
 
         def advance(*columns: pa.Array) -> pa.Array:
             starts = range(0, len(columns[0]), SERIES_PER_CHUNK)
@@ -94,8 +94,7 @@ class Recursion:
         for size in self.windows:
             earlier = rows[:, None] - np.arange(size, 0, -1)
             columns.extend(_mean_and_std(sales[np.where(earlier >= first_rows[:, None], earlier, -1)]))
-        names = [*lag_names(self.lags), *rolling_names(self.windows)]
-        return dict(zip(names, columns, strict=True))
+        return dict(zip(lag_feature_names(self.lags, self.windows), columns, strict=True))
 
 
 def fill_gaps(features: Mapping[str, np.ndarray], fills: Mapping[str, float]) -> dict[str, np.ndarray]:

@@ -26,13 +26,7 @@ from tillcast.operators.hierarchy import (
     target_encode,
     with_series_statistics,
 )
-from tillcast.operators.lags import (
-    join_calendar_lags,
-    join_tail_statistics,
-    lag_names,
-    rolling_names,
-    with_lag_features,
-)
+from tillcast.operators.lags import join_calendar_lags, join_tail_statistics, lag_feature_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
 from tillcast.operators.series import length, spread, unpack
 from tillcast.panel import LAGS, TARGET, WINDOWS, Panel
@@ -41,7 +35,7 @@ from tillcast.runtime import checkpoint, concurrently
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """One row of `features` per history row of `panel`, the statistics in them, and the medians that fill gaps."""
+    """One row of features per history row of `panel`, the statistics in them, and the medians that fill gaps."""
 
     panel: Panel
     lags: Sequence[int]
@@ -56,10 +50,15 @@ class TrainingMatrix:
         return self.unfilled.fillna(self.medians)
 
     @property
-    def features(self) -> list[str]:
-        """Every numeric or boolean column except the target. The keys count as plain numbers."""
+    def known_features(self) -> list[str]:
+        """The features that are known in advance: all other numeric or boolean columns, keys included."""
         usable = (field.name for field in self.unfilled.schema if isinstance(field.dataType, NumericType | BooleanType))
-        return [name for name in usable if name != TARGET]
+        return [name for name in usable if name not in (TARGET, *self.sales_features)]
+
+    @property
+    def sales_features(self) -> list[str]:
+        """The features that follow from earlier sales, and so from earlier forecasts."""
+        return lag_feature_names(self.lags, self.windows)
 
 
 def training_matrix(
@@ -77,7 +76,7 @@ def training_matrix(
     def from_sales() -> tuple[DataFrame, dict[str, float]]:
         history = unpack(spread(with_series_statistics(panel.series)))
         lagged = checkpoint(with_lag_features(history, lags, windows, by_calendar))
-        return lagged, _medians_or_zero(lagged, [*lag_names(lags), *rolling_names(windows)])
+        return lagged, _medians_or_zero(lagged, lag_feature_names(lags, windows))
 
     def from_hierarchy() -> tuple[DataFrame, dict[str, float]]:
         pooled = checkpoint(pooled_statistics(panel.series))

@@ -16,8 +16,8 @@ from tillcast.panel import SERIES, TARGET
 STATISTICS = ("mean", "median")
 ENCODED_COLUMNS = tuple(f"{level}_{name}" for level in ("store_dept", "store", "dept", "global") for name in STATISTICS)
 
-# A sketch of this accuracy misplaces a quantile by at most 1/5000 of the group's rows.
-SKETCH_ACCURACY = 5000
+# A sketch of this accuracy misplaces a quantile by at most 1/2000 of the group's rows.
+SKETCH_ACCURACY = 2000
 
 
 def with_series_statistics(series: DataFrame) -> DataFrame:

@@ -21,10 +21,15 @@ def lag_names(lags: Sequence[int] = LAGS) -> list[str]:
 
 
 def rolling_names(windows: Sequence[int] = WINDOWS) -> list[str]:
-    """The columns that `rolling_statistics` and `tail_statistics` make."""
+    """The columns that `rolling_statistics` and `with_tail_statistics` make."""
     return [f"rolling_{statistic}_{size}" for size in windows for statistic in ("mean", "std")]
 
 
+def lag_feature_names(lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> list[str]:
+    """The columns that `with_lag_features` adds."""
+    return [*lag_names(lags), *rolling_names(windows)]
+
+
 def row_lags(lags: Sequence[int] = LAGS, value: str = TARGET, keys: Sequence[str] = SERIES) -> dict[str, Column]:
     """`lag_k` is the value k rows earlier, however many weeks lie between. Models are trained on these."""
     in_order = _in_date_order(keys)
@@ -54,15 +59,17 @@ def with_lag_features(
     return rows.withColumns((calendar_lags if by_calendar else row_lags)(lags) | rolling_statistics(windows))
 
 
-def tail_statistics(values: Column, windows: Sequence[int] = WINDOWS) -> dict[str, Column]:
-    """The `rolling_statistics` of the row that would follow the array `values`."""
-    tails = [F.array_compact(newest(values, size)) for size in windows]
-    columns = (column for tail in tails for column in (array_mean(tail), array_std(tail, sample=True)))
-    return dict(zip(rolling_names(windows), columns, strict=True))
+def with_tail_statistics(rows: DataFrame, values: Column, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """Add the `rolling_statistics` of the value that would follow the array `values`."""
+    # Each tail gets a column of its own, so that it is cut once and not again for every use of it.
+    tails = {f"_tail_{size}": F.array_compact(newest(F.col("_newest"), size)) for size in windows}
+    columns = (column for tail in map(F.col, tails) for column in (array_mean(tail), array_std(tail, sample=True)))
+    staged = rows.withColumn("_newest", newest(values, max(windows, default=0))).withColumns(tails)
+    return staged.withColumns(dict(zip(rolling_names(windows), columns, strict=True))).drop("_newest", *tails)
 
 
 def join_tail_statistics(requests: DataFrame, series: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
-    """For each distinct request, the `tail_statistics` of its series' rows dated strictly before it.
+    """For each distinct request, the `rolling_statistics` of its series' rows dated strictly before it.
 
     Requests that see the same rows, as all future weeks of a series do, share one computation.
     """
@@ -76,7 +83,7 @@ def join_tail_statistics(requests: DataFrame, series: DataFrame, windows: Sequen
 
     placed = joined.withColumn("requests", F.arrays_zip(*fields, F.transform("ds", rows_before).alias("seen")))
     views = placed.withColumn("seen", F.explode(F.array_distinct("requests.seen")))
-    summarised = views.withColumns(tail_statistics(F.slice("known_sales", 1, F.col("seen")), windows))
+    summarised = with_tail_statistics(views, F.slice("known_sales", 1, F.col("seen")), windows)
     sharing = F.filter("requests", lambda request: request["seen"] == F.col("seen"))
     names = rolling_names(windows)
     return summarised.select(*SERIES, F.inline(sharing), *names).select(*requests.columns, *names)

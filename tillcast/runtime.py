@@ -20,14 +20,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 6
 
 
-def build_session(app_name: str = "tillcast") -> SparkSession:
-    """Start or join a session. The master, memory and shuffle width are left to `spark-submit`."""
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master, memory and shuffle width are left to the caller."""
     return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
+        SparkSession.builder.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
+        # One fit generates several hundred classes, and the next fold needs the same ones again.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
     )
 
 

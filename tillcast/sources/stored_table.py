@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from tillcast.runtime import small_frame
 from tillcast.sources import files
 
 _APPLIED_MARKER = "_APPLIED"
-# Spark writes into one folder share its `_temporary` area, so threads that log side by side must take turns.
-_append_lock = threading.Lock()
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -27,10 +24,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def append_records(spark: SparkSession, path: str, records: Sequence[Sequence[Any]], schema: str) -> None:
-    """Append a few records as a single file, so that they appear together or not at all."""
-    with _append_lock:
-        small_frame(spark, records, schema).coalesce(1).write.mode("append").parquet(path)
+def write_records(spark: SparkSession, path: str, records: Iterable[Sequence[Any]], schema: str, mode: str) -> None:
+    """Write a few records as a single file, so that they appear together or not at all."""
+    small_frame(spark, records, schema).coalesce(1).write.mode(mode).parquet(path)
 
 
 def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:

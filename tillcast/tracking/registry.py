@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models import FittedModel
 from tillcast.sources import files
-from tillcast.sources.stored_table import append_records, read_or_empty
+from tillcast.sources.stored_table import read_or_empty, write_records
 from tillcast.sources.tables import MODEL_ARTIFACTS
 from tillcast.tracking.rankings import DEFAULT_ALIAS
 from tillcast.tracking.runs import stable_id
@@ -25,6 +26,9 @@ BEST_MODEL = "best-model"
 CANDIDATE = (DEFAULT_ALIAS, "candidate")
 PRODUCTION = (DEFAULT_ALIAS, "production")
 
+# Threads that publish side by side take turns at numbering their versions.
+_manifest_lock = threading.Lock()
+
 
 class UnknownModelError(LookupError):
     """No stored version has the name and alias asked for."""
@@ -67,15 +71,8 @@ class Registry:
         location = f"models/{uuid.uuid4().hex}"
         model.save(self.spark, f"{self.folder}/{location}")
         files.write_json(self.spark, f"{self.folder}/{location}/metadata.json", metadata)
-
-        earlier = self.manifest().where(F.col("artifact_name").isin(list(names))).groupBy("artifact_name")
-        versions = dict.fromkeys(names, 0) | dict(earlier.agg(F.max("version") + 1).collect())
-        now, text = datetime.now(UTC), json.dumps(metadata)
-        entries = [
-            (stable_id(name, location), name, run_id, aliases or [DEFAULT_ALIAS], text, now, versions[name], location)
-            for name, aliases in names.items()
-        ]
-        append_records(self.spark, self._manifest_path, entries, MANIFEST_SCHEMA)
+        with _manifest_lock:
+            self._register(location, names, json.dumps(metadata), run_id)
 
     def manifest(self) -> DataFrame:
         """One row per stored version and name."""
@@ -93,6 +90,16 @@ class Registry:
         """The forecaster that `name` and `alias` point to, ready for raw requests."""
         return self.resolve(name, alias).load(self.spark)
 
+    def _register(self, location: str, names: Mapping[str, Sequence[str]], metadata: str, run_id: int | None) -> None:
+        earlier = self.manifest().where(F.col("artifact_name").isin(list(names))).groupBy("artifact_name")
+        versions = dict.fromkeys(names, 0) | dict(earlier.agg(F.max("version") + 1).collect())
+        aliases, now = {name: given or [DEFAULT_ALIAS] for name, given in names.items()}, datetime.now(UTC)
+        entries = [
+            (stable_id(name, location), name, run_id, aliases[name], metadata, now, versions[name], location)
+            for name in names
+        ]
+        write_records(self.spark, self._manifest_path, entries, MANIFEST_SCHEMA, mode="append")
+
     @property
     def _manifest_path(self) -> str:
         return f"{self.folder}/{MODEL_ARTIFACTS.name}.parquet"

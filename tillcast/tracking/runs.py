@@ -1,6 +1,7 @@
 """The metrics log and the reports of experiment runs.
 
-An output folder's log is an append-only `run_metrics` table, so `tracking.rankings` reads it like any other.
+An output folder's log is a `run_metrics` table, so `tracking.rankings` reads it like any other. It is partitioned by
+run, so that a run writes only its own files and any number of runs can log at once.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.sources import files
 from tillcast.sources.csv_files import write_ordered_csv
-from tillcast.sources.stored_table import append_records, read_or_empty
+from tillcast.sources.stored_table import read_or_empty, write_records
 from tillcast.sources.tables import RUN_METRICS
 
-LOG_SCHEMA = f"{RUN_METRICS.schema}, run_name string"
+ENTRY_SCHEMA = (
+    "entry_id bigint, run_name string, run_group string, job_type string, metric string, metric_value double, "
+    "logged_at timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -38,17 +41,25 @@ class Run:
         return stable_id(self.name)
 
     def log_metrics(self, values: Mapping[str, float | None]) -> None:
-        """Append the metrics that are new or have changed. Repeating a call adds nothing."""
-        logged = {entry.metric: entry.metric_value for entry in self._entries()}
+        """Add metrics to the log, which holds each once per run. Repeating a call adds nothing.
+
+        A metric that comes again with another value, as after a rerun on newer data, replaces its entry.
+        """
+        path = f"{log_path(self.folder)}/run_id={self.id}"
+        entries = read_or_empty(self.spark, path, ENTRY_SCHEMA).toArrow().to_pylist()
+        logged = {entry["metric"]: entry["metric_value"] for entry in entries}
         now = datetime.now(UTC)
         numbers = {metric: None if value is None else float(value) for metric, value in values.items()}
-        entries = [
-            (stable_id(self.name, metric, now), self.id, self.group, self.job_type, metric, value, now, self.name)
+        new = {
+            metric: (stable_id(self.name, metric), self.name, self.group, self.job_type, metric, value, now)
             for metric, value in numbers.items()
-            if metric not in logged or not _same(logged[metric], value)
-        ]
-        if entries:
-            append_records(self.spark, log_path(self.folder), entries, LOG_SCHEMA)
+            if metric not in logged or logged[metric] != value
+        }
+        if new.keys() & logged.keys():
+            kept = [tuple(entry.values()) for entry in entries if entry["metric"] not in new]
+            write_records(self.spark, path, [*kept, *new.values()], ENTRY_SCHEMA, mode="overwrite")
+        elif new:
+            write_records(self.spark, path, new.values(), ENTRY_SCHEMA, mode="append")
 
     def log_settings(self, settings: Mapping[str, Any]) -> None:
         """Record how the run was configured."""
@@ -62,10 +73,6 @@ class Run:
         """Where a report of this run is kept."""
         return f"{self.folder}/reports/{self.name}/{name}"
 
-    def _entries(self) -> list[Any]:
-        entries = read_log(self.spark, self.folder).where(F.col("run_id") == self.id).collect()
-        return sorted(entries, key=lambda entry: (entry.logged_at.timestamp(), entry.entry_id))
-
 
 def log_path(folder: str) -> str:
     """Where an output folder keeps its metrics log."""
@@ -74,16 +81,9 @@ def log_path(folder: str) -> str:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """All entries logged in an output folder."""
-    return read_or_empty(spark, log_path(folder), LOG_SCHEMA)
+    return read_or_empty(spark, log_path(folder), f"{ENTRY_SCHEMA}, run_id bigint")
 
 
 def stable_id(*parts: Any) -> int:
     """A positive 63-bit number that depends on `parts` alone."""
     return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8]) >> 1
-
-
-def _same(logged: float | None, value: float | None) -> bool:
-    """Equal but for the last bits, in which a distributed sum may differ from run to run."""
-    if logged is None or value is None:
-        return logged is value
-    return abs(logged - value) <= 1e-12 * max(abs(logged), 1000)
