@@ -16,7 +16,7 @@ from tillcast.catalog import equivalent_sql
 from tillcast.operators.lags import with_lag_features
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
-from tillcast.sources.stored_table import StoredTable
+from tillcast.sources.stored_table import Partitioning, StoredTable
 from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, REQUESTS
 from tillcast.streaming import reports, requests
 
@@ -88,9 +88,20 @@ def test_a_week_whose_figures_are_all_withdrawn_loses_its_score(spark, tmp_path)
 def test_requests_are_answered_once_by_a_model_fitted_once(spark, awkward_dir, tmp_path):
     job, output = requests.stream_request_scoring, tmp_path / "out"
     arrivals = Arrivals(awkward_dir, tmp_path / "in", REQUESTS, parts=3)
-    for count in (1, 2, 0):
-        arrivals.deliver(count)
-        result = job(spark, arrivals.folder, str(output), files_per_batch=1)
+    arrivals.deliver(1)
+    job(spark, arrivals.folder, str(output))
+
+    # Leave behind what a killed job would: a finished task's uncommitted file, and a batch not marked as done.
+    stream = output / "streams" / "request_scoring"
+    part = next(stream.glob("forecasts/**/part-*.parquet"))
+    leftovers = part.parent / "_temporary" / "0" / "task_202301010000_0000_m_000000"
+    leftovers.mkdir(parents=True)
+    shutil.copyfile(part, leftovers / "part-of-a-killed-job.parquet")
+    for marker in stream.glob("progress/commits/*"):
+        marker.unlink()
+
+    arrivals.deliver(2)
+    result = job(spark, arrivals.folder, str(output), files_per_batch=1)
 
     assert_same_rows(result.toArrow(), run_sql(equivalent_sql(job), awkward_dir))
     assert len(pd.read_parquet(output / "model_artifacts.parquet")) == 1
@@ -124,28 +135,30 @@ def test_history_upserts_in_instalments_equal_one_upsert(spark, short_history, m
     assert_same_rows(job(spark, str(short_history), output).toArrow(), run_sql(equivalent_sql(job), short_history))
 
 
-def test_a_refresh_equals_a_full_recomputation_and_leaves_earlier_weeks_untouched(spark, short_history):
+def test_a_refresh_equals_a_full_recomputation_and_leaves_other_months_untouched(spark, short_history):
     output = short_history / "out"
     table = output / "tables" / "lag_features"
-    report(short_history, 1, week=4, sales=50.0, issued=1)
+    report(short_history, 1, week=5, sales=60.0, issued=1)
     maintenance.incremental_feature_refresh(spark, str(short_history), str(output))
-    earlier_files = sorted(table.glob(f"ds={friday(1)}/*"))
+    june_files = sorted(table.glob("month=202006/*"))
 
-    report(short_history, 2, week=2, sales=30.0, issued=2)
+    # A back-filled week moves the lags of the week after it.
+    report(short_history, 2, week=4, sales=50.0, issued=2)
     refreshed = maintenance.incremental_feature_refresh(spark, str(short_history), str(output))
 
-    assert refreshed.count() == 3
-    merged = small_frame(spark, history_rows({(1, 1): [1, 2, 30, 4, 50], (1, 2): [5, None, 7]}), HISTORY.schema)
-    assert_same_rows(spark.read.parquet(str(table)).toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
-    assert sorted(table.glob(f"ds={friday(1)}/*")) == earlier_files
+    assert refreshed.count() == 2
+    merged = small_frame(spark, history_rows({(1, 1): [1, 2, 3, 4, 50, 60], (1, 2): [5, None, 7]}), HISTORY.schema)
+    stored = spark.read.parquet(str(table)).drop("month")
+    assert_same_rows(stored.toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
+    assert june_files and sorted(table.glob("month=202006/*")) == june_files
 
 
 def test_a_recovered_upsert_is_not_replayed_over_later_ones(spark, tmp_path, monkeypatch):
     def open_table():
-        return StoredTable(spark, str(tmp_path / "table"), "id bigint, value int, part int", ["id"], "part")
+        return StoredTable(spark, f"{tmp_path}/table", "id bigint, value int", ["id"], Partitioning("part", "id / 9"))
 
     def rows(count, value):
-        return spark.range(count).withColumns({"value": F.lit(value), "part": F.lit(0)})
+        return spark.range(count).withColumn("value", F.lit(value))
 
     open_table().seed(rows(3, 0))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

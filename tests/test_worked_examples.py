@@ -12,9 +12,9 @@ from tillcast.functions.calendar import calendar_columns, step_date, step_number
 from tillcast.models import FixedLinear, SeasonalNaive
 from tillcast.models.evaluation import backtest
 from tillcast.operators import lags
-from tillcast.operators.covariates import join_imputed_by_date, join_imputed_by_store
+from tillcast.operators.covariates import weeks_imputed_by_date, weeks_imputed_by_store
 from tillcast.operators.folds import fold_report, summary_columns, time_folds
-from tillcast.operators.series import limit_to, pack, unpack
+from tillcast.operators.series import from_long_format, limit_to, long_format, pack, unpack
 from tillcast.panel import Panel
 from tillcast.runtime import small_frame
 from tillcast.sources.tables import COVARIATES, STORES
@@ -97,8 +97,8 @@ def test_gaps_take_the_store_median_in_training_and_the_date_median_in_forecasti
         small_frame(spark, covariates, COVARIATES.schema),
         small_frame(spark, [], STORES.schema),
     )
-    assert column(join_imputed_by_store(*tables), "cpi", "store", "ds") == [1, 3, 2, 6.5, 10, 20]
-    assert column(join_imputed_by_date(*tables), "cpi", "store", "ds") == [1, 3, None, 5.5, 10, 20]
+    assert column(weeks_imputed_by_store(*tables), "cpi", "store", "ds") == [1, 3, 2, 6.5, 10, 20]
+    assert column(weeks_imputed_by_date(*tables), "cpi", "store", "ds") == [1, 3, None, 5.5, 10, 20]
 
 
 def test_calendar_weeks_are_iso_but_years_are_not(spark):
@@ -133,6 +133,12 @@ def test_a_history_without_the_target_cannot_be_fitted(spark):
         Panel(packed(spark, {(1, 1): [1]}).drop("weekly_sales"))
 
 
+def test_long_format_converts_back(spark):
+    rows = unpack(packed(spark, {(-1, 2**40): [1.5, None]}))
+    assert long_format(rows).first().unique_id == f"-1_{2**40}"
+    assert from_long_format(long_format(rows)).collect() == rows.collect()
+
+
 def test_series_can_be_limited_to_stores_and_departments(spark):
     series = packed(spark, {(1, 1): [1], (1, 2): [1], (2, 1): [1]})
     assert [limit_to(series, *choice).count() for choice in [((), ()), ([1], ()), ([1], [2])]] == [3, 2, 1]

@@ -57,7 +57,7 @@ class Recursion:
             chunks = ([column.slice(start, SERIES_PER_CHUNK) for column in columns] for start in starts)
             return pa.concat_arrays([self._advance(*chunk) for chunk in chunks])
 
-        forecasts = F.arrow_udf(advance, "array<double>")("known_ds", "known_sales", "ds", F.flatten("features"))
+        forecasts = F.arrow_udf(advance, "array<double>")("known.ds", "known.sales", "ds", F.flatten("features"))
         return unpack(join_known_sales(packed, series).select(*keep, forecasts.alias("yhat")))
 
     def _advance(self, known_ds: pa.Array, known_sales: pa.Array, ds: pa.Array, features: pa.Array) -> pa.Array:

@@ -55,12 +55,12 @@ def light_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) ->
     return joined.withColumns({name: parts[name] for name in ("week", "month", "year")})
 
 
-def join_imputed_by_store(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add `IMPUTED_COLUMNS` for training, as `imputed_store_weeks` fills them."""
-    return join_store_weeks(rows, imputed_store_weeks(rows, covariates, stores))
+def join_imputed(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add `IMPUTED_COLUMNS` for training, as `weeks_imputed_by_store` fills them."""
+    return join_store_weeks(rows, weeks_imputed_by_store(rows, covariates, stores))
 
 
-def imputed_store_weeks(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+def weeks_imputed_by_store(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
     """`IMPUTED_COLUMNS` per store and week of `rows`. A gap takes its store's median, else that of all stores.
 
     Both medians use only the values that were there before any filling.
@@ -75,8 +75,8 @@ def imputed_store_weeks(rows: DataFrame, covariates: DataFrame, stores: DataFram
     return _flag_and_encode(weeks.withColumns(fills))
 
 
-def join_imputed_by_date(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add `IMPUTED_COLUMNS` for forecasting, where each date stands alone: a gap takes that date's median."""
+def weeks_imputed_by_date(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+    """The same table for forecasting, where each date stands alone: a gap takes that date's median."""
     weeks = _store_weeks(rows, covariates, stores, STORE_WEEK)
     cells = stack_columns(weeks, MEDIAN_FILLED, keep=["ds", FREQUENCY])
     medians = (
@@ -86,7 +86,7 @@ def join_imputed_by_date(rows: DataFrame, covariates: DataFrame, stores: DataFra
     )
     fills = {name: F.coalesce(name, F.col("medians")[number]) for number, name in enumerate(MEDIAN_FILLED)}
     filled = join_lookup(weeks, checkpoint(medians), ["ds"]).withColumns(fills).drop("medians")
-    return join_store_weeks(rows, _flag_and_encode(filled))
+    return _flag_and_encode(filled)
 
 
 def join_store_weeks(rows: DataFrame, weeks: DataFrame, keys: Sequence[str] = STORE_WEEK) -> DataFrame:

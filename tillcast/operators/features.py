@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,10 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.operators.covariates import (
     FREQUENCY,
     MEDIAN_FILLED,
-    imputed_store_weeks,
-    join_imputed_by_date,
-    join_imputed_by_store,
+    join_imputed,
     join_store_weeks,
+    weeks_imputed_by_date,
+    weeks_imputed_by_store,
 )
 from tillcast.operators.hierarchy import (
     ENCODED_COLUMNS,
@@ -28,8 +28,8 @@ from tillcast.operators.hierarchy import (
 )
 from tillcast.operators.lags import join_calendar_lags, join_tail_statistics, lag_feature_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import length, spread, unpack
-from tillcast.panel import LAGS, TARGET, WINDOWS, Panel
+from tillcast.operators.series import length, pack, spread, unpack
+from tillcast.panel import FIGURE, LAGS, ROW_KEY, SERIES, TARGET, WINDOWS, Panel
 from tillcast.runtime import checkpoint, concurrently
 
 
@@ -51,9 +51,8 @@ class TrainingMatrix:
 
     @property
     def known_features(self) -> list[str]:
-        """The features that are known in advance: all other numeric or boolean columns, keys included."""
-        usable = (field.name for field in self.unfilled.schema if isinstance(field.dataType, NumericType | BooleanType))
-        return [name for name in usable if name not in (TARGET, *self.sales_features)]
+        """The features that are known in advance: every other numeric or boolean column, keys included."""
+        return [name for name in _numeric_columns(self.unfilled) if name not in (TARGET, *self.sales_features)]
 
     @property
     def sales_features(self) -> list[str]:
@@ -67,39 +66,39 @@ def training_matrix(
     """Build the 61 default features: keys, covariates, calendar, row lags, rolling and hierarchy statistics.
 
     Statistics and medians come from `panel` alone, so cut a backtest's training part before calling this. Each
-    feature that can be missing gets its median over all history rows, or 0 if there is none. The three families of
-    such features are prepared side by side, each at its own grain rather than row by row.
+    feature that can be missing gets its median over all history rows, or 0 if there is none. Features of a series or
+    of a store's week are prepared at that grain, so that only one join ever meets the individual rows.
 
     `by_calendar` counts the lags in weeks instead of rows, as forecasting always does. The two differ after a gap.
     """
+    spark = panel.series.sparkSession
+    own_columns = [name for name in _numeric_columns(unpack(panel.series)) if name not in (*SERIES, *FIGURE)]
 
-    def from_sales() -> tuple[DataFrame, dict[str, float]]:
-        history = unpack(spread(with_series_statistics(panel.series)))
-        lagged = checkpoint(with_lag_features(history, lags, windows, by_calendar))
-        return lagged, _medians_or_zero(lagged, lag_feature_names(lags, windows))
-
-    def from_hierarchy() -> tuple[DataFrame, dict[str, float]]:
+    def from_history() -> tuple[DataFrame, DataFrame, DataFrame]:
         pooled = checkpoint(pooled_statistics(panel.series))
-        encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
-        weighted = checkpoint(encoded.select(*ENCODED_COLUMNS, length().alias(FREQUENCY)))
-        return pooled, _medians_or_zero(weighted, ENCODED_COLUMNS, FREQUENCY)
-
-    def from_covariates() -> tuple[DataFrame, dict[str, float]]:
-        weeks = checkpoint(imputed_store_weeks(unpack(panel.series), panel.covariates, panel.stores))
-        return weeks, _medians_or_zero(weeks, MEDIAN_FILLED, FREQUENCY)
-
-    families = concurrently(panel.series.sparkSession, from_sales, from_hierarchy, from_covariates)
-    (lagged, pooled, weeks), medians = zip(*families, strict=True)
-    rows = join_store_weeks(join_pooled_statistics(lagged, pooled), weeks)
-    unfilled = rows.withColumns(calendar_columns(F.col("ds")))
+        encoded = checkpoint(join_pooled_statistics(with_series_statistics(panel.series), pooled))
+        return pooled, encoded, checkpoint(with_lag_features(unpack(spread(encoded)), lags, windows, by_calendar))
+
+    def from_covariates() -> DataFrame:
+        return checkpoint(weeks_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores))
+
+    (pooled, encoded, lagged), weeks = concurrently(spark, from_history, from_covariates)
+    medians = concurrently(
+        spark,
+        lambda: _medians_or_zero(encoded.withColumn(FREQUENCY, length()), ENCODED_COLUMNS, FREQUENCY),
+        lambda: _medians_or_zero(weeks, MEDIAN_FILLED, FREQUENCY),
+        lambda: _medians_or_zero(lagged, [*lag_feature_names(lags, windows), *own_columns]),
+    )
+    unfilled = join_store_weeks(lagged, weeks).withColumns(calendar_columns(F.col("ds")))
     return TrainingMatrix(panel, lags, windows, unfilled, dict(ChainMap(*medians)), pooled)
 
 
-def request_features(requests: DataFrame, panel: Panel, pooled: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    """The features of distinct requests that do not depend on earlier forecasts, filled with the training medians."""
-    encoded = target_encode(requests, panel.series, pooled)
-    rows = join_imputed_by_date(encoded, panel.covariates, panel.stores).withColumns(calendar_columns(F.col("ds")))
-    return rows.fillna({name: median for name, median in medians.items() if name in rows.columns})
+def request_features(requests: DataFrame, panel: Panel, pooled: DataFrame) -> DataFrame:
+    """The distinct requests with the features that do not depend on earlier sales. Gaps are left to the caller."""
+    requested = checkpoint(pack(requests))
+    weeks = weeks_imputed_by_date(unpack(requested), panel.covariates, panel.stores)
+    rows = join_store_weeks(unpack(target_encode(requested, panel.series, pooled)), weeks)
+    return rows.withColumns(calendar_columns(F.col("ds")))
 
 
 def request_matrix(requests: DataFrame, matrix: TrainingMatrix) -> DataFrame:
@@ -109,13 +108,19 @@ def request_matrix(requests: DataFrame, matrix: TrainingMatrix) -> DataFrame:
     of the medians that fill the short lags here.
     """
     series = matrix.panel.series
-    rows = join_calendar_lags(join_tail_statistics(requests, series, matrix.windows), series, matrix.lags)
-    return request_features(rows, matrix.panel, matrix.pooled, matrix.medians)
+    tails = join_tail_statistics(requests.select(*ROW_KEY), series, matrix.windows)
+    from_sales = join_calendar_lags(tails, series, matrix.lags).hint("merge")
+    rows = request_features(requests, matrix.panel, matrix.pooled).join(from_sales, list(ROW_KEY))
+    return rows.fillna(matrix.medians)
 
 
 def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the features that need no sales: imputed covariates, store attributes and the calendar."""
-    return join_imputed_by_store(rows, covariates, stores).withColumns(calendar_columns(F.col("ds")))
+    return join_imputed(rows, covariates, stores).withColumns(calendar_columns(F.col("ds")))
+
+
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
 
 
 def _medians_or_zero(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:

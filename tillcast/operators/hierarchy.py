@@ -52,7 +52,7 @@ def join_pooled_statistics(rows: DataFrame, pooled: DataFrame, by: Sequence[str]
 
 
 def target_encode(rows: DataFrame, series: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Add all `ENCODED_COLUMNS` to any rows. A level without history gives nulls; no other level stands in."""
+    """Add all `ENCODED_COLUMNS`, best to packed rows. A level without history gives nulls; no other stands in."""
     own = with_series_statistics(series).select(*SERIES, "store_dept_mean", "store_dept_median")
     joined = join_pooled_statistics(rows.join(own.hint("merge"), list(SERIES), "left"), pooled)
     return joined.select(*rows.columns, *ENCODED_COLUMNS)

@@ -77,13 +77,13 @@ def join_tail_statistics(requests: DataFrame, series: DataFrame, windows: Sequen
     fields = [name for name in requests.columns if name not in SERIES]
 
     def rows_before(ds: Column) -> Column:
-        inside = F.size(F.filter("known_ds", lambda known: known < ds))
-        after_end = F.coalesce(F.array_size("known_ds"), F.lit(0))
-        return F.when(ds <= F.try_element_at("known_ds", F.lit(-1)), inside).otherwise(after_end)
+        inside = F.size(F.filter("known.ds", lambda known: known < ds))
+        after_end = F.coalesce(F.array_size("known.ds"), F.lit(0))
+        return F.when(ds <= F.try_element_at("known.ds", F.lit(-1)), inside).otherwise(after_end)
 
     placed = joined.withColumn("requests", F.arrays_zip(*fields, F.transform("ds", rows_before).alias("seen")))
     views = placed.withColumn("seen", F.explode(F.array_distinct("requests.seen")))
-    summarised = with_tail_statistics(views, F.slice("known_sales", 1, F.col("seen")), windows)
+    summarised = with_tail_statistics(views, F.slice("known.sales", 1, F.col("seen")), windows)
     sharing = F.filter("requests", lambda request: request["seen"] == F.col("seen"))
     names = rolling_names(windows)
     return summarised.select(*SERIES, F.inline(sharing), *names).select(*requests.columns, *names)

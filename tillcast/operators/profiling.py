@@ -188,7 +188,7 @@ def _numeric_cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFram
     labels, cells = [], []
     for table, rows in tables.items():
         names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-        cells.append(stack_columns(rows, names, first=len(labels)).withColumn("value", F.col("value").cast("double")))
+        cells.append(stack_columns(rows, names, first=len(labels)))
         labels += [(number, table, name) for number, name in enumerate(names, len(labels))]
     values = union_all(cells).where(F.col("value").isNotNull())
     return small_frame(values.sparkSession, labels, "column_no int, table_name string, column_name string"), values

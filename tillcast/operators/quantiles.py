@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillcast.functions.arrays import as_doubles
 from tillcast.operators.joins import join_lookup
 from tillcast.runtime import checkpoint
 
@@ -61,13 +62,13 @@ def exact_quantiles(
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> DataFrame:
-    """One row per cell of `columns`, as `value`, with the column's position counted from `first` as `column_no`."""
-    cells = rows.select(*keep, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    """One row per cell of `columns`: a double `value`, and in `column_no` the position counted from `first`."""
+    cells = rows.select(*keep, F.posexplode(as_doubles(columns)).alias("column_no", "value"))
     return cells.withColumn("column_no", F.col("column_no") + first)
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:
-    """The exact median of each column, packed or not, that has a value. All are found in the same scans."""
+    """The exact median of each column that has a value. All are found in the same scans."""
     cells = stack_columns(rows, columns, [frequency] if frequency else [])
     medians = exact_quantiles(cells, ["column_no"], "value", frequency=frequency)
     return {columns[row.column_no]: row.median for row in medians.collect()}

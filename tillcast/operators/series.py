@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillcast.functions.text import series_id
+from tillcast.functions.text import ID_SEPARATOR, series_id
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
 
@@ -59,18 +59,18 @@ def length() -> Column:
 def join_known_sales(
     rows: DataFrame, series: DataFrame, by: Sequence[str] = (), extras: Sequence[str] = ()
 ) -> DataFrame:
-    """Put each series' packed history beside its rows, as `known_ds` and `known_sales`; null if it has none.
+    """Put each series' packed history beside its rows, as `known.ds` and `known.sales`; null if it has none.
 
     Both sides grow with the data, so the hint keeps Spark from broadcasting one on a low estimate of its size.
     """
-    known = series.select(*by, *SERIES, F.col("ds").alias("known_ds"), F.col(TARGET).alias("known_sales"), *extras)
+    known = series.select(*by, *SERIES, F.struct("ds", F.col(TARGET).alias("sales")).alias("known"), *extras)
     return rows.join(known.hint("merge"), [*by, *SERIES], "left")
 
 
 def sales_weeks_earlier(weeks: int) -> Column:
     """After `join_known_sales`, the sales exactly `weeks` before the row's date; null if that week has no row."""
-    position = F.array_position("known_ds", F.date_sub("ds", weeks * DAYS_PER_WEEK))
-    return F.get("known_sales", position.cast("int") - 1)
+    position = F.array_position("known.ds", F.date_sub("ds", weeks * DAYS_PER_WEEK))
+    return F.get("known.sales", position.cast("int") - 1)
 
 
 def slice_series(series: DataFrame, start: Column | int, count: Column | int) -> DataFrame:
@@ -118,6 +118,13 @@ def long_format(rows: DataFrame, extras: Sequence[str] = ("is_holiday",)) -> Dat
     return rows.select(series_id().alias("unique_id"), "ds", F.col(TARGET).alias("y"), *extras)
 
 
+def from_long_format(rows: DataFrame) -> DataFrame:
+    """The inverse of `long_format`, for tables that other tools hand back. Further columns are kept."""
+    pieces = F.split("unique_id", ID_SEPARATOR, len(SERIES))
+    keys = (F.get(pieces, position).cast("bigint").alias(name) for position, name in enumerate(SERIES))
+    return rows.select(*keys, "*").drop("unique_id").withColumnRenamed("y", TARGET)
+
+
 def scalar_columns(series: DataFrame) -> list[str]:
     """The columns that describe a packed series as a whole, its keys among them."""
     return [field.name for field in series.schema if not isinstance(field.dataType, ArrayType)]

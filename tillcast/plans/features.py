@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import calendar_columns
 from tillcast.operators import covariates, features, hierarchy, lags
 from tillcast.operators.ranking import number_rows
-from tillcast.operators.series import distinct_by_series, unpack
+from tillcast.operators.series import pack, unpack
 from tillcast.panel import ROW_KEY, TARGET
 from tillcast.runtime import checkpoint
 from tillcast.sources.tables import HISTORY, REQUESTS, Inputs
@@ -23,7 +23,7 @@ def join_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
 def impute_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join covariates and store attributes to the history, flag and fill what is missing, and encode the store type."""
     panel = Inputs(spark, input_dir).panel()
-    rows = covariates.join_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores)
+    rows = covariates.join_imputed(unpack(panel.series), panel.covariates, panel.stores)
     return rows.select(*ROW_KEY, *covariates.IMPUTED_COLUMNS)
 
 
@@ -65,8 +65,8 @@ def target_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request the historical mean and median sales of its series, store, department and the chain."""
     inputs = Inputs(spark, input_dir)
     series = checkpoint(inputs.observed_series([TARGET]))
-    requests = distinct_by_series(inputs.read(REQUESTS).select(*ROW_KEY))
-    return hierarchy.target_encode(requests, series, checkpoint(hierarchy.pooled_statistics(series)))
+    requested = pack(inputs.read(REQUESTS).select(*ROW_KEY))
+    return unpack(hierarchy.target_encode(requested, series, checkpoint(hierarchy.pooled_statistics(series))))
 
 
 def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

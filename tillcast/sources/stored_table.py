@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tillcast.operators.joins import broadcast_if_small
 from tillcast.runtime import small_frame
 from tillcast.sources import files
 
+_APPEND_COLUMN = "append_id"
 _APPLIED_MARKER = "_APPLIED"
 
 
@@ -21,12 +22,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """The rows of an output table; none if nothing has been written to it yet."""
     if not files.exists(spark, path):
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop(_APPEND_COLUMN)
 
 
-def write_records(spark: SparkSession, path: str, records: Iterable[Sequence[Any]], schema: str, mode: str) -> None:
-    """Write a few records as a single file, so that they appear together or not at all."""
-    small_frame(spark, records, schema).coalesce(1).write.mode(mode).parquet(path)
+def append(rows: DataFrame, path: str) -> None:
+    """Add rows to a table, in a subfolder of their own.
+
+    Spark's append mode would also commit whatever finished tasks of a killed job left in the table's `_temporary`
+    folder, and so double the very rows that the rerun is writing.
+    """
+    rows.write.parquet(f"{path}/{_APPEND_COLUMN}={uuid.uuid4()}")
 
 
 def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -39,27 +44,43 @@ def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return rows.join(repeated.hint("merge"), list(key), "left_anti").select(*rows.columns)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column and the SQL expression that derives it, an integer of few values, from a row's key."""
+
+    name: str
+    expression: str
+
+
+BY_MONTH = Partitioning("month", "year(ds) * 100 + month(ds)")
+
+
 class StoredTable:
-    """A table with one row per `key`, partitioned by a column of few values, for one writer at a time.
+    """A partitioned table with one row per `key`, for one writer at a time.
 
     Replacing partitions is not atomic, so their new content is first written in full to `_staged`. If a job stops
     halfway through the replacement, the next one to open the table finishes it from there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: Partitioning = BY_MONTH
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.partition = partition
+        self.partition_name = partitioning.name
+        self.partition = F.expr(partitioning.expression).cast("int").alias(partitioning.name)
         self._finish_interrupted_upserts()
 
-    def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows now stored, optionally of some partitions only. Read again after every change."""
-        rows = read_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+        rows = read_or_empty(self.spark, self.path, StructType(list(self.schema)).add(self.partition_name, "integer"))
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_name).isin(list(partitions)))
+        return rows.drop(self.partition_name)
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
@@ -97,6 +118,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers each partition into few files, yet splits one that is too large for a single task.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
+        balanced = rows.select(*self.schema.names, self.partition).hint("rebalance", self.partition_name)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self.partition).parquet(self.path)
+        writer.partitionBy(self.partition_name).parquet(self.path)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import metrics
@@ -18,7 +17,7 @@ from tillcast.panel import FIGURE, ROW_KEY, SERIES
 from tillcast.plans.maintenance import quarantine_reports
 from tillcast.plans.steps import output_folder
 from tillcast.runtime import checkpoint, concurrently
-from tillcast.sources.stored_table import StoredTable
+from tillcast.sources.stored_table import Partitioning, StoredTable
 from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, Inputs
 from tillcast.streaming.runner import process_new_files
 
@@ -29,10 +28,9 @@ ACCURACY_SCHEMA = (
 TAIL_SCHEMA = (
     "store bigint, dept bigint, last_ds date, last_sales double, "
     + "".join(f"{name} double, " for name in rolling_names())
-    + "tail array<struct<ds: date, reported_at: timestamp, report_id: bigint, weekly_sales: double>>, bucket int"
+    + "tail array<struct<ds: date, reported_at: timestamp, report_id: bigint, weekly_sales: double>>"
 )
-# Series are hashed into this many partitions of the tail table; a batch rewrites only those that it touches.
-TAIL_BUCKETS = 16
+BY_SERIES_HASH = Partitioning("bucket", "pmod(xxhash64(store, dept), 16)")
 
 
 def stream_feed_upsert(
@@ -48,9 +46,9 @@ def stream_weekly_mean(
 ) -> DataFrame:
     """Keep the mean of reported sales per week. A corrected or withdrawn figure leaves no trace in it."""
     folder = f"{output_folder(spark, output_dir)}/streams/weekly_mean"
-    means = StoredTable(spark, f"{folder}/means", WEEKLY_MEAN_SCHEMA, ["ds"], "ds")
+    means = StoredTable(spark, f"{folder}/means", WEEKLY_MEAN_SCHEMA, ["ds"])
 
-    def refresh(figures: DataFrame, _weeks: Sequence[date]) -> None:
+    def refresh(figures: DataFrame) -> None:
         means.replace_partitions(weekly_means(figures).withColumnRenamed("row_count", "series_count"))
 
     _keep_figures(spark, input_dir, folder, files_per_batch, refresh)
@@ -62,12 +60,13 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Keep each logged model's error per cutoff and week as actuals come in, revising it when they are corrected."""
     folder = f"{output_folder(spark, output_dir)}/streams/forecast_accuracy"
-    scores = StoredTable(spark, f"{folder}/scores", ACCURACY_SCHEMA, [*BATCH, "ds"], "ds")
+    scores = StoredTable(spark, f"{folder}/scores", ACCURACY_SCHEMA, [*BATCH, "ds"])
     forecasts = Inputs(spark, input_dir).distinct(FORECAST_LOG).where(F.isnotnull("yhat"))
 
-    def refresh(figures: DataFrame, weeks: Sequence[date]) -> None:
+    def refresh(figures: DataFrame) -> None:
+        recent = forecasts.where(F.col("ds") >= figures.agg(F.min("ds")).scalar())
         # Withdrawn figures stay in the join, so that a week that loses all its actuals is rewritten with a count of 0.
-        pairs = forecasts.where(F.col("ds").isin(weeks)).join(figures.hint("merge"), list(ROW_KEY))
+        pairs = recent.join(figures.hint("merge"), list(ROW_KEY))
         errors = [*metrics.pooled_errors(), metrics.weight_sum().alias("weight_sum")]
         scores.replace_partitions(pairs.groupBy(*BATCH, "ds").agg(*errors))
 
@@ -83,18 +82,18 @@ def stream_tail_stats(
     The table starts from the history and holds 26 rows per series, however long the stream runs.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/tail_stats"
-    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, "bucket")
+    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, BY_SERIES_HASH)
     history = feed.as_unreported(Inputs(spark, input_dir).read(HISTORY))
-    tails.seed(feed.series_tails(history).withColumn("bucket", _bucket()))
+    tails.seed(feed.series_tails(history))
 
     def on_batch(reports: DataFrame) -> None:
         winners = _winners(reports, folder).drop("is_holiday")
-        stored = keep_series(tails.read(tails.partitions_of(winners.withColumn("bucket", _bucket()))), winners)
+        stored = keep_series(tails.read(tails.partitions_of(winners)), winners)
         versions = stored.select(*SERIES, F.inline("tail")).unionByName(winners)
-        tails.upsert(checkpoint(feed.series_tails(versions).withColumn("bucket", _bucket())))
+        tails.upsert(checkpoint(feed.series_tails(versions)))
 
     process_new_files(spark, input_dir, FEED, f"{folder}/progress", on_batch, files_per_batch)
-    return tails.read().drop("tail", "bucket")
+    return tails.read().drop("tail")
 
 
 def _keep_figures(
@@ -102,21 +101,21 @@ def _keep_figures(
     input_dir: str,
     folder: str,
     files_per_batch: int | None,
-    refresh: Callable[[DataFrame, Sequence[date]], None] | None = None,
+    refresh: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Upsert the feed into `figures`, and after each batch pass all figures of its weeks to `refresh`.
+    """Upsert the feed into `figures`, and after each batch pass all figures of its months to `refresh`.
 
-    A week counts as touched even if its reports change nothing, so that a repeated batch repairs what the first
+    A month counts as touched even if its reports change nothing, so that a repeated batch repairs what the first
     attempt left undone.
     """
-    figures = StoredTable(spark, f"{folder}/figures", FEED.schema, ROW_KEY, "ds")
+    figures = StoredTable(spark, f"{folder}/figures", FEED.schema, ROW_KEY)
 
     def on_batch(reports: DataFrame) -> None:
         winners = _winners(reports, folder)
-        weeks = figures.partitions_of(winners)
-        figures.upsert(checkpoint(feed.newer_than_stored(winners, figures.read(weeks)).drop("replaced")))
+        months = figures.partitions_of(winners)
+        figures.upsert(checkpoint(feed.newer_than_stored(winners, figures.read(months)).drop("replaced")))
         if refresh:
-            refresh(figures.read(weeks), weeks)
+            refresh(figures.read(months))
 
     process_new_files(spark, input_dir, FEED, f"{folder}/progress", on_batch, files_per_batch)
     return figures.read()
@@ -130,7 +129,3 @@ def _winners(reports: DataFrame, folder: str) -> DataFrame:
         lambda: quarantine_reports(reports, folder),
     )
     return winners
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*SERIES), F.lit(TAIL_BUCKETS)).cast("int")

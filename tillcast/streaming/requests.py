@@ -10,7 +10,7 @@ from tillcast.panel import ROW_KEY, Panel
 from tillcast.plans.baselines import BASELINE_MODEL
 from tillcast.plans.steps import model_metadata, output_folder
 from tillcast.runtime import checkpoint
-from tillcast.sources.stored_table import not_yet_stored, read_or_empty
+from tillcast.sources.stored_table import append, not_yet_stored, read_or_empty
 from tillcast.sources.tables import REQUESTS, Inputs
 from tillcast.streaming.runner import process_new_files
 from tillcast.tracking.registry import CANDIDATE, Registry, UnknownModelError
@@ -31,7 +31,7 @@ def stream_request_scoring(
 
     def on_batch(requests: DataFrame) -> None:
         unanswered = not_yet_stored(distinct_by_series(requests), answers, ROW_KEY)
-        model.predict(unanswered).write.mode("append").parquet(answers)
+        append(model.predict(unanswered), answers)
 
     process_new_files(spark, input_dir, REQUESTS, progress, on_batch, files_per_batch)
     return read_or_empty(spark, answers, ANSWER_SCHEMA)

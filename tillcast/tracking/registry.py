@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models import FittedModel
+from tillcast.runtime import small_frame
 from tillcast.sources import files
-from tillcast.sources.stored_table import read_or_empty, write_records
+from tillcast.sources.stored_table import append, read_or_empty
 from tillcast.sources.tables import MODEL_ARTIFACTS
 from tillcast.tracking.rankings import DEFAULT_ALIAS
 from tillcast.tracking.runs import stable_id
@@ -98,7 +99,7 @@ class Registry:
             (stable_id(name, location), name, run_id, aliases[name], metadata, now, versions[name], location)
             for name in names
         ]
-        write_records(self.spark, self._manifest_path, entries, MANIFEST_SCHEMA, mode="append")
+        append(small_frame(self.spark, entries, MANIFEST_SCHEMA).coalesce(1), self._manifest_path)
 
     @property
     def _manifest_path(self) -> str:

@@ -14,9 +14,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.runtime import small_frame
 from tillcast.sources import files
 from tillcast.sources.csv_files import write_ordered_csv
-from tillcast.sources.stored_table import read_or_empty, write_records
+from tillcast.sources.stored_table import read_or_empty
 from tillcast.sources.tables import RUN_METRICS
 
 ENTRY_SCHEMA = (
@@ -55,11 +56,9 @@ class Run:
             for metric, value in numbers.items()
             if metric not in logged or logged[metric] != value
         }
-        if new.keys() & logged.keys():
+        if new:
             kept = [tuple(entry.values()) for entry in entries if entry["metric"] not in new]
-            write_records(self.spark, path, [*kept, *new.values()], ENTRY_SCHEMA, mode="overwrite")
-        elif new:
-            write_records(self.spark, path, new.values(), ENTRY_SCHEMA, mode="append")
+            small_frame(self.spark, [*kept, *new.values()], ENTRY_SCHEMA).coalesce(1).write.parquet(path, "overwrite")
 
     def log_settings(self, settings: Mapping[str, Any]) -> None:
         """Record how the run was configured."""
