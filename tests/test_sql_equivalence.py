@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tillcast.catalog import equivalent_sql, jobs
+from tillcast.models import recursion
 from tillcast.operators.joins import BROADCAST_SETTING
 from tillcast.operators.quantiles import SORT_LIMIT_SETTING
 from tillcast.runtime import map_concurrently
@@ -35,3 +36,11 @@ def test_on_the_paths_that_large_data_takes(spark, awkward_dir, configure, name)
     configure(SORT_LIMIT_SETTING, 200)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("batch_size", [1, 5])
+def test_results_do_not_depend_on_which_series_share_a_batch(spark, awkward_dir, configure, monkeypatch, batch_size):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
+    monkeypatch.setattr(recursion, "SERIES_PER_CHUNK", 2)
+    names = ["recursive_linear_forecast", "series_acf", "pretrained_batch_forecast"]
+    map_concurrently(spark, partial(check, spark, folder=awkward_dir), names)

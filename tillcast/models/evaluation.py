@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from typing import Protocol
+from itertools import product
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,19 @@ from tillcast.functions import metrics
 from tillcast.functions.arrays import array_mean, newest
 from tillcast.models.base import FittedModel, Forecaster
 from tillcast.models.direct import WindowModel
+from tillcast.models.regression import WeekAheadRegression
 from tillcast.models.seasonal_naive import SeasonalNaive
+from tillcast.operators.features import training_matrix
 from tillcast.operators.folds import Fold, validation_rows
 from tillcast.operators.profiling import union_all
 from tillcast.operators.series import unpack, until
 from tillcast.operators.windows import before_holdout, hold_out
 from tillcast.panel import CONTEXT, HORIZON, ROW_KEY, TARGET, WINDOWS, Panel
-from tillcast.runtime import map_concurrently
+from tillcast.runtime import MAX_CONCURRENT_ACTIONS, map_concurrently
 
 BACKTEST_COLUMNS = (*ROW_KEY, "fold", TARGET, "is_holiday", "yhat")
 HOLDOUT_COLUMNS = (*ROW_KEY, "step", TARGET, "is_holiday", "yhat")
+SERIES_PER_BUSY_CORE = 2000
 
 
 class WindowForecaster(Forecaster, Protocol):
@@ -41,30 +45,32 @@ class WindowForecaster(Forecaster, Protocol):
 def backtest(forecaster: Forecaster, panel: Panel, folds: Sequence[Fold]) -> DataFrame:
     """Every validation row with its `fold`, its actual and the `yhat` of a model fitted on that fold's past alone.
 
-    Folds are fitted side by side. The seasonal baseline, being pure SQL, even fits them all in one plan.
+    The seasonal baseline, being pure SQL, fits all folds in one plan.
     """
     if isinstance(forecaster, SeasonalNaive):
         cutoff = F.coalesce(*(F.when(fold.validates(), fold.train_end) for fold in folds))
         rows = validation_rows(unpack(panel.series), folds).withColumn("cutoff", cutoff)
         return forecaster.fit_at(panel, [fold.train_end for fold in folds]).attach(rows).select(*BACKTEST_COLUMNS)
-    models = map_concurrently(panel.series.sparkSession, forecaster.fit, training_panels(panel, folds))
-    return score_folds(models, panel, folds)
+    return _score_folds(_run_fits(panel, forecaster.fit, _training_panels(panel, folds)), panel, folds)
 
 
-def training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
-    """What each fold may learn from."""
-    return [replace(panel, series=until(panel.series, fold.train_end)) for fold in folds]
+def backtest_regressors(
+    forecasters: Mapping[str, WeekAheadRegression], panel: Panel, folds: Sequence[Fold]
+) -> dict[str, DataFrame]:
+    """The `backtest` of each forecaster, as for a parameter sweep. Each fold's matrix is built once for all of them."""
+    settings = {(tuple(each.lags), tuple(each.windows), each.lags_by_calendar) for each in forecasters.values()}
+    if len(settings) != 1:
+        raise ValueError("the forecasters must have the same lags and windows")
+    (features,) = settings
+    matrices = _run_fits(panel, lambda past: training_matrix(past, *features), _training_panels(panel, folds))
 
+    pairs = list(product(forecasters, range(len(folds))))
+    fitted = _run_fits(panel, lambda pair: forecasters[pair[0]].fit_matrix(matrices[pair[1]]), pairs)
 
-def score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
-    """Let each fold's model forecast its validation rows. It gets them without their sales, which are joined back."""
-    actuals = validation_rows(unpack(panel.series), folds)
-
-    def forecast(model: FittedModel, fold: Fold) -> DataFrame:
-        return model.predict(actuals.where(fold.validates()).select(*ROW_KEY, "is_holiday")).select(*ROW_KEY, "yhat")
+    def score(name: str) -> DataFrame:
+        return _score_folds([model for pair, model in zip(pairs, fitted, strict=True) if pair[0] == name], panel, folds)
 
-    forecasts = union_all(map_concurrently(panel.series.sparkSession, forecast, models, folds))
-    return actuals.join(forecasts.hint("merge"), list(ROW_KEY), "left").select(*BACKTEST_COLUMNS)
+    return dict(zip(forecasters, map_concurrently(panel.series.sparkSession, score, forecasters), strict=True))
 
 
 def horizon_holdout(forecaster: WindowForecaster, panel: Panel) -> DataFrame:
@@ -95,3 +101,30 @@ def simple_holdout_scores(series: DataFrame, spans: Sequence[int] = (*WINDOWS, C
     rules["seasonal"] = F.slice(context, 1, HORIZON)
     scored = unpack(hold_out(series).withColumns(rules).select("step", TARGET, "is_holiday", *rules))
     return holdout_scores(scored, list(rules))
+
+
+def _run_fits(panel: Panel, fit: Callable[[Any], Any], inputs: Sequence[Any]) -> list[Any]:
+    """Apply `fit` to inputs of about the panel's size.
+
+    Fits too small to keep the cluster busy run side by side. Large ones take turns, so as not to evict each other's
+    cached rows.
+    """
+    spark = panel.series.sparkSession
+    room = spark.sparkContext.defaultParallelism * SERIES_PER_BUSY_CORE // max(panel.series.count(), 1)
+    return map_concurrently(spark, fit, inputs, width=min(max(room, 1), MAX_CONCURRENT_ACTIONS))
+
+
+def _training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
+    """What each fold may learn from."""
+    return [replace(panel, series=until(panel.series, fold.train_end)) for fold in folds]
+
+
+def _score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
+    """Let each fold's model forecast its validation rows. It gets them without their sales, which are joined back."""
+    actuals = validation_rows(unpack(panel.series), folds)
+
+    def forecast(model: FittedModel, fold: Fold) -> DataFrame:
+        return model.predict(actuals.where(fold.validates()).select(*ROW_KEY, "is_holiday")).select(*ROW_KEY, "yhat")
+
+    forecasts = union_all(map_concurrently(panel.series.sparkSession, forecast, models, folds))
+    return actuals.join(forecasts.hint("merge"), list(ROW_KEY), "left").select(*BACKTEST_COLUMNS)

@@ -18,7 +18,7 @@ from tillcast.functions.text import ID_SEPARATOR, series_id
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
 
-MIN_SERIES_PER_TASK = 100
+MIN_SERIES_PER_TASK = 300
 MAX_SERIES_PER_TASK = 10_000
 
 
@@ -41,7 +41,9 @@ def unpack(series: DataFrame) -> DataFrame:
 
 def distinct_by_series(rows: DataFrame) -> DataFrame:
     """The distinct rows, partitioned so that windows, joins and aggregates by series need no further shuffle."""
-    return unpack(pack(rows)).select(*rows.columns)
+    others = F.struct(*(name for name in rows.columns if name not in SERIES))
+    gathered = rows.groupBy(*SERIES).agg(F.collect_set(others).alias("rows"))
+    return gathered.select(*SERIES, F.inline("rows")).select(*rows.columns)
 
 
 def spread(series: DataFrame) -> DataFrame:

@@ -63,16 +63,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], width: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
+    """Run independent Spark actions side by side, `width` at a time, and return their results in order.
 
     One action's short or narrow stages then leave no cores idle. Job groups and tags carry over to the threads.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
-def map_concurrently(spark: SparkSession, action: Callable[..., Any], *arguments: Iterable[Any]) -> list[Any]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[..., Any], *arguments: Iterable[Any], width: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Like `map`, with the calls running `concurrently`."""
-    return concurrently(spark, *(partial(action, *values) for values in zip(*arguments, strict=True)))
+    return concurrently(spark, *(partial(action, *values) for values in zip(*arguments, strict=True)), width=width)

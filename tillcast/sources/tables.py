@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.functions.text import DATE_FORMAT
-from tillcast.operators.series import pack, unpack
+from tillcast.operators.series import distinct_by_series, pack
 from tillcast.panel import FIGURE, MEASURES, ROW_KEY, TARGET, Panel
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources import files
@@ -134,7 +134,7 @@ class Inputs:
 
     def history(self, columns: Sequence[str] = FIGURE) -> DataFrame:
         """The keys and `columns` of the distinct history rows, partitioned by series."""
-        return unpack(self.series(columns))
+        return distinct_by_series(self.read(HISTORY).select(*ROW_KEY, *columns))
 
     def series(self, columns: Sequence[str] = FIGURE) -> DataFrame:
         """The history with one row per series. Weeks whose sales are null keep their place."""
