@@ -30,12 +30,12 @@ def test_jobs_return_what_their_sql_states(spark, request, module, folder):
     map_concurrently(spark, partial(check, spark, folder=request.getfixturevalue(folder)), names)
 
 
-@pytest.mark.parametrize("name", ["target_encode", "impute_covariates", "skill_over_baseline", "leaderboard"])
-def test_on_the_paths_that_large_data_takes(spark, awkward_dir, configure, name):
+def test_on_the_paths_that_large_data_takes(spark, awkward_dir, configure):
     configure(BROADCAST_SETTING, 0)
     configure(SORT_LIMIT_SETTING, 200)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    check(spark, name, awkward_dir)
+    names = ["target_encode", "impute_covariates", "skill_over_baseline", "leaderboard", "incremental_feature_refresh"]
+    map_concurrently(spark, partial(check, spark, folder=awkward_dir), names)
 
 
 @pytest.mark.parametrize("batch_size", [1, 5])

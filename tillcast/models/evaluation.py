@@ -64,13 +64,13 @@ def backtest_regressors(
     (features,) = settings
     matrices = _run_fits(panel, lambda past: training_matrix(past, *features), _training_panels(panel, folds))
 
-    pairs = list(product(forecasters, range(len(folds))))
-    fitted = _run_fits(panel, lambda pair: forecasters[pair[0]].fit_matrix(matrices[pair[1]]), pairs)
+    names, inputs = zip(*product(forecasters, matrices), strict=True)
+    fitted = _run_fits(panel, lambda name, matrix: (name, forecasters[name].fit_matrix(matrix)), names, inputs)
 
-    def score(name: str) -> DataFrame:
-        return _score_folds([model for pair, model in zip(pairs, fitted, strict=True) if pair[0] == name], panel, folds)
+    def score(wanted: str) -> tuple[str, DataFrame]:
+        return wanted, _score_folds([model for name, model in fitted if name == wanted], panel, folds)
 
-    return dict(zip(forecasters, map_concurrently(panel.series.sparkSession, score, forecasters), strict=True))
+    return dict(map_concurrently(panel.series.sparkSession, score, forecasters))
 
 
 def horizon_holdout(forecaster: WindowForecaster, panel: Panel) -> DataFrame:
@@ -103,15 +103,15 @@ def simple_holdout_scores(series: DataFrame, spans: Sequence[int] = (*WINDOWS, C
     return holdout_scores(scored, list(rules))
 
 
-def _run_fits(panel: Panel, fit: Callable[[Any], Any], inputs: Sequence[Any]) -> list[Any]:
-    """Apply `fit` to inputs of about the panel's size.
+def _run_fits(panel: Panel, fit: Callable[..., Any], *inputs: Sequence[Any]) -> list[Any]:
+    """Map `fit` over inputs of about the panel's size.
 
     Fits too small to keep the cluster busy run side by side. Large ones take turns, so as not to evict each other's
     cached rows.
     """
     spark = panel.series.sparkSession
     room = spark.sparkContext.defaultParallelism * SERIES_PER_BUSY_CORE // max(panel.series.count(), 1)
-    return map_concurrently(spark, fit, inputs, width=min(max(room, 1), MAX_CONCURRENT_ACTIONS))
+    return map_concurrently(spark, fit, *inputs, width=min(max(room, 1), MAX_CONCURRENT_ACTIONS))
 
 
 def _training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
@@ -124,7 +124,7 @@ def _score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fo
     actuals = validation_rows(unpack(panel.series), folds)
 
     def forecast(model: FittedModel, fold: Fold) -> DataFrame:
-        return model.predict(actuals.where(fold.validates()).select(*ROW_KEY, "is_holiday")).select(*ROW_KEY, "yhat")
+        return model.predict(actuals.where(fold.validates()).drop(TARGET, "fold")).select(*ROW_KEY, "yhat")
 
     forecasts = union_all(map_concurrently(panel.series.sparkSession, forecast, models, folds))
     return actuals.join(forecasts.hint("merge"), list(ROW_KEY), "left").select(*BACKTEST_COLUMNS)

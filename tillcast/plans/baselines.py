@@ -44,7 +44,10 @@ def seasonal_naive_backtest(
 
 
 def metrics_log_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the baseline's fold results, log them again as a restarted job would, and return what the log holds."""
+    """Log the baseline's fold results with the mean and spread of their wmae, and return what the log holds.
+
+    They are logged twice, as by a job that was restarted, which must leave a single entry for each.
+    """
     panel = _sales_panel(spark, input_dir)
     splits = fold_ops.time_folds(unpack(panel.series))
     report = fold_ops.fold_report(backtest(SeasonalNaive(), panel, splits), splits)
