@@ -109,8 +109,10 @@ def find_words(symbols: np.ndarray, inside: np.ndarray, offsets: np.ndarray) ->
 
 
 def prefix_hashes(symbols: np.ndarray, bounds: np.ndarray, lengths: tuple[int | None, ...]) -> list[np.ndarray]:
-    """For each of `lengths`, a 64-bit hash of that many leading symbols of every word; None means the whole word."""
+    """For each of `lengths`, a 64-bit hash of `word[:length]` for every word."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(mix(places_of(bounds) << 21 | symbols), out=sums[1:])
     starts, ends = bounds[:-1], bounds[1:]
-    return [sums[np.minimum(starts + length, ends) if length else ends] - sums[starts] for length in lengths]
+    cuts = (ends if n is None else np.minimum(starts + n, ends) if n > 0 else np.maximum(ends + n, starts) for n in lengths)
+    before = sums[starts]
+    return [sums[cut] - before for cut in cuts]
