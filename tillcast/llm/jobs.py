@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from tillcast.batches import flat_values, list_sizes
 from tillcast.llm import byte_pairs
 from tillcast.llm.decontamination import mark_contamination
+from tillcast.llm.duplicates.join import NearDuplicates
+from tillcast.llm.duplicates.shingles import Similarity
+from tillcast.llm.extraction.labeller import extract_main_text, fit_block_labeller
 from tillcast.llm.frames import read_table
 from tillcast.llm.language import fit_language_filters, identify_languages
 from tillcast.llm.sanitisation import ENTITY_KINDS, sanitise
 from tillcast.llm.search import quantise, top_k_search
 from tillcast.llm.texts import offsets_of
 from tillcast.llm.token_store import read_token_store, write_token_store
+from tillcast.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 from tillcast.llm.warc.archive import archive_pages, read_archived_pages
 from tillcast.runtime import fresh_folder
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+CLOSE_COPIES = Similarity(shingle_words=3, percent=85)
 END_OF_DOCUMENT_ID = 0
 QUANTISATION_SCALE = 64
 QUERY_EVERY = 20
@@ -39,6 +44,18 @@ def language_identification(spark: SparkSession, input_dir: str) -> DataFrame:
     return identify_languages(documents, filters).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The article of every web page, without the menus, adverts, comments and other furniture around it."""
+    pages = read_table(spark, input_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's class of close copies, and whether it is the one to keep."""
+    return NearDuplicates(CLOSE_COPIES).classes(read_table(spark, input_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, counts and a digest of its protected entities, and all `spans` that sanitisation changes."""
 
@@ -56,6 +73,14 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The toxicity of every document. The labels of a fifth of them are `held_out` of learning."""
+    documents, held_out = read_table(spark, input_dir, "documents"), _in_fold(0, folds=5)
+    model = fit_toxicity_model(documents, read_table(spark, input_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def web_archive_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages and list the records read back. A response is measured from its stored payload."""
     folder = output_dir or fresh_folder(spark, "archives")

@@ -82,13 +82,15 @@ _DETECTORS = {
 ENTITY_KINDS = tuple(_DETECTORS)
 
 
-def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Replace personal data in `text`, and list what was found in `pii_spans` as `kind`, `start` and `end`.
+def sanitise(
+    documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), spans_column: str = "pii_spans"
+) -> DataFrame:
+    """Replace personal data in `text`, and list what was found in `spans_column` as `kind`, `start` and `end`.
 
     An entity becomes its kind, such as `[EMAIL]`. A disclosing term, of kind `term`, becomes `[NUMBER]`, `[NAME]` or
     `[TERM]`, or is removed. Positions are code points of the original text, end exclusive, sorted by start and then as
     in `ENTITY_KINDS`; spans of different kinds may overlap. Every row is kept, repeated or not, and a text without
-    findings, null and empty ones included, stays as it is. An input column `pii_spans` is replaced.
+    findings, null and empty ones included, stays as it is. An input column named like `spans_column` is replaced.
     """
     rows = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
     # The generator keeps the optimiser from running the detectors again inside the filters below.
@@ -104,9 +106,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     changed = judged.select("row", F.inline(F.array(bind(spans, _rewrite))))
 
     untouched = rows.where(~in_scope).select("row", "row.text", F.array().alias("pii_spans"))
-    carried = [name for name in documents.columns if name.lower() != "pii_spans"]
+    carried = [name for name in documents.columns if name.lower() != spans_column.lower()]
     columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in carried]
-    return changed.unionByName(untouched).select(*columns, "pii_spans")
+    return changed.unionByName(untouched).select(*columns, F.col("pii_spans").alias(spans_column))
 
 
 def entity_spans(text: Column) -> Column:
