@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import bind, materialise, text_or_empty
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.joins import broadcast_if_small, join_lookup
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 128 << 20
@@ -41,16 +41,17 @@ def mark_contamination(
     """
     windows = benchmark_windows(benchmark, window)
     hits = _find_hits(documents, windows, max_broadcast_bytes)
-    sources = hits.select("document", "gram").distinct().join(windows.select("gram", "item_id"), "gram")
+    sources = join_lookup(hits.select("document", "gram").distinct(), windows, ["gram"], "inner")
     items = sources.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     findings = materialise(_merge_into_spans(hits).join(items, "document"), "contamination")
     entries = findings.select(F.sum(F.size("spans") + F.size("item_ids"))).first()[0] or 0
 
-    rows = documents.select(F.struct("*").alias("row"), _document_key().alias("document"))
+    n_words = F.regexp_count(text_or_empty("text"), F.lit(_WORD)).cast("long").alias("n_words")
+    rows = documents.select(F.struct("*").alias("row"), _document_key().alias("document"), n_words)
     rows = rows.join(broadcast_if_small(findings, entries), "document", "left")
     spans = F.coalesce("spans", F.array())
     added = {
-        "n_words": F.regexp_count(text_or_empty("row.text"), F.lit(_WORD)).cast("long"),
+        "n_words": F.col("n_words"),
         "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
         "hit_spans": spans,
         "item_ids": F.coalesce("item_ids", F.array()),

@@ -93,10 +93,10 @@ class Page:
         for name, value in _ATTRIBUTE.findall(attributes):
             if (name := name.lower()) in _NAMING_ATTRIBUTES:
                 names += map(str.lower, _NAME_PART.findall(value))
-            hidden |= name == "hidden" or (name == "style" and "display:none" in value.replace(" ", ""))
+            hidden |= name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", ""))
 
         inline = tag in _INLINE or tag in _UNSEEN
-        if not inline and not self.elements[self._current].hidden:
+        if not inline and not any(map(self._open.get, _UNSEEN)):
             self._end_block()
             ended = ["p", *_ENDED_BY_SIBLING.get(tag, "").split()]
             while (nearest := self.elements[self.elements[self._current].box].tag) in ended:

@@ -102,7 +102,7 @@ def train(examples: Sequence[Example], training: LabellerTraining = LabellerTrai
     pages, labels = zip(*sorted((each for each in examples if each[1]), key=lambda each: len(each[1])), strict=True)
     uses = Counter(name for page in pages for name in sorted({n for element in page.elements for n in element.names}))
     names = {name: number for number, (name, count) in enumerate(uses.most_common(_PATH_NAMES)) if count >= 3}
-    vectors = [block_vectors([page], names) for page in pages]
+    vectors = [block_vectors([page], names).astype(np.float16) for page in pages]
     weights = initial_weights(rng)
 
     def gradient() -> Weights:
@@ -111,7 +111,8 @@ def train(examples: Sequence[Example], training: LabellerTraining = LabellerTrai
         drawn = np.abs(rng.integers(len(pages)) + rng.integers(-reach, reach, _PAGES_PER_STEP))
         drawn = np.minimum(drawn, 2 * len(pages) - 1 - drawn)
         sizes = np.array([len(labels[number]) for number in drawn])
-        logits, back = block_logits(weights, np.vstack([vectors[number] for number in drawn]), sizes, learning=True)
+        batch = np.vstack([vectors[number] for number in drawn], dtype=np.float32)
+        logits, back = block_logits(weights, batch, sizes, learning=True)
         return back((sigmoid(logits) - np.concatenate([labels[number] for number in drawn])) / len(logits))
 
     recurrent.minimise(weights, gradient, training.steps, rate=0.015)

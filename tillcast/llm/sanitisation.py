@@ -92,13 +92,13 @@ def sanitise(
     in `ENTITY_KINDS`; spans of different kinds may overlap. Every row is kept, repeated or not, and a text without
     findings, null and empty ones included, stays as it is. An input column named like `spans_column` is replaced.
     """
-    rows = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
+    corpus = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
     # The generator keeps the optimiser from running the detectors again inside the filters below.
-    rows = rows.withColumn("entities", F.explode(F.array(entity_spans(F.col("text")))))
+    rows = corpus.withColumn("entities", F.explode(F.array(entity_spans(F.col("text")))))
     in_scope = F.lit(True) if policy.everywhere else F.size("entities") > 0
     exposed = materialise(rows.where(in_scope).withColumn("key", F.expr("uuid()")), "exposed")
 
-    disclosing = materialise(disclosing_terms(rows.select("text"), exposed, policy), "disclosing-terms")
+    disclosing = materialise(disclosing_terms(corpus, exposed, policy), "disclosing-terms")
     used = join_lookup(exposed.select("key", _each_term("text")), disclosing, ["term"], "inner")
     verdicts = used.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
     judged = exposed.join(verdicts, "key", "left")

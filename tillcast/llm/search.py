@@ -111,9 +111,11 @@ def _invert(vectors: pa.Array, dtype: type, full_share: float = _FULL_POSTING_SH
 
 def _accumulate(queries: pa.Array, postings: dict[int, _Posting], width: int, dtype: type) -> np.ndarray:
     scores = np.zeros((len(queries), width), dtype)
-    for term, asked in _invert(queries, dtype, full_share=0).items():
+    for term, asked in _invert(queries, dtype, full_share=0.5).items():
         if posting := postings.get(term):
-            scores[:, posting.rows] += asked.weights[:, None] * posting.weights
+            scattered = isinstance(asked.rows, np.ndarray) and isinstance(posting.rows, np.ndarray)
+            rows = asked.rows[:, None] if scattered else asked.rows
+            scores[rows, posting.rows] += asked.weights[:, None] * posting.weights
     return scores.clip(-(2**63), 2**63 - 1).astype(np.int64) if dtype is object else scores
 
 

@@ -8,7 +8,7 @@ the training texts that have it. A text scores as its worst window, so one insul
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -64,9 +64,9 @@ _SKETCH_SIZE = 16
 class ToxicityTraining:
     """The bounds of the labelled sample that the model is fitted on, in texts and in bytes per class, and its steps."""
 
-    max_clean_texts: int = 8000
-    max_toxic_texts: int = 3000
-    max_bytes_per_class: int = 24 << 20
+    max_clean_texts: int = 6000
+    max_toxic_texts: int = 2500
+    max_bytes_per_class: int = 16 << 20
     steps: int = 300
     seed: int = 42
 
@@ -125,17 +125,20 @@ def train(clean: Sequence[str], toxic: Sequence[str], training: ToxicityTraining
     """Fit to texts in memory. A label holds for a whole text, so the loss is taken on the text's worst window."""
     rng = np.random.default_rng(training.seed)
     weights = initial_weights(rng)
-    classes = [_distinct_examples(texts) for texts in (clean, toxic)]
-    if not all(classes):
+    classes = dict(enumerate((clean, toxic)))
+    counts = np.zeros((2, _BUCKETS), np.int32)
+    for label, texts in classes.items():
+        for views in _distinct_examples(texts):
+            counts[label, views] += 1
+    if not counts.any(axis=1).all():
         logger.warning("toxicity needs both clean and toxic examples; every text will score 0")
         return ToxicityModel(np.zeros(_BUCKETS, np.float16), weights | {"bias": np.float32([-np.inf])})
 
-    counts = np.zeros((2, _BUCKETS), np.int32)
-    for label, examples in enumerate(classes):
-        for views in examples:
-            counts[label, views] += 1
     base_odds = counts[1].sum() / counts[0].sum()
-    bags = [[_Bag.of(views, label, counts, base_odds, rng) for views in each] for label, each in enumerate(classes)]
+    bags = [
+        [_Bag.of(views, label, counts, base_odds, rng) for views in _distinct_examples(texts)]
+        for label, texts in classes.items()
+    ]
     labels = np.repeat([0, 1], _TEXTS_PER_STEP)
 
     def gradient() -> Weights:
@@ -253,18 +256,17 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndar
     return np.log(rate / (1 - rate) / base_odds).astype(np.float16)
 
 
-def _distinct_examples(texts: Sequence[str]) -> list[np.ndarray]:
+def _distinct_examples(texts: Sequence[str]) -> Iterator[np.ndarray]:
     """The views of each text with words, without texts that mostly repeat earlier ones and would inflate the counts."""
-    column, examples, seen = pa.array(texts, pa.large_string()), [], set()
+    column, seen = pa.array(texts, pa.large_string()), set()
     for part in text_slices(column):
         views, offsets = _word_views(column[part])
         for start, end in pairwise(offsets):
             words = views[start:end, 0].astype(np.uint64)
             sketch = set(np.sort(mix(mix(mix(words) + np.roll(words, 1)) + np.roll(words, 2)))[:_SKETCH_SIZE].tolist())
             if len(sketch - seen) > len(sketch) / 2:
-                examples.append(views[start:end])
+                yield views[start:end]
             seen |= sketch
-    return examples
 
 
 def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
