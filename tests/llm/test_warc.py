@@ -21,9 +21,9 @@ PAGES += [(None, None, LARGE), (2, None, SMALL), (3, "https://example.org/\r\nWA
 PAGES += [(5, "https://example.org/5", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"), (6, "u", prose(1, 100_000))]
 
 
-def read(location, columns, *filters, **options):
+def read(location, columns, *filters):
     schema = StructType().add("warc_type", "string").add("page_id", "long").add("payload", "binary")
-    reader = WarcReader({"path": str(location), **options}, StructType([schema[name] for name in columns]))
+    reader = WarcReader({"path": str(location), "pushFilters": "true"}, StructType([schema[name] for name in columns]))
     assert not list(reader.pushFilters(list(filters)))
     return [tuple(row.values()) for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
 

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import materialise
-from tillcast.llm.warc import source
+from tillcast.llm.warc.source import read_warc, write_warc
 from tillcast.operators.joins import join_lookup
-from tillcast.sources.files import qualified
 
 MIN_REVISIT_BYTES = 1000
 # The profile that the WARC 1.1 standard defines for a revisit with an identical payload.
@@ -60,15 +59,12 @@ def archive_pages(
         F.format_string(_HTTP_HEADER, length).cast("binary").alias("http_header"),
         F.when(revisit, None).otherwise(F.col("payload")).alias("payload"),
     )
-    source.register(pages.sparkSession)
-    records.write.format("warc").mode("append").options(**options).save(qualified(pages.sparkSession, folder))
+    write_warc(records, folder, **options)
 
 
 def read_archived_pages(spark: SparkSession, folder: str, payloads: bool = True, **options: object) -> DataFrame:
     """The records that `archive_pages` wrote. Without `payloads`, only their headers are decoded."""
-    source.register(spark)
-    schema = _PAGE_HEADERS + (", payload binary" if payloads else "")
-    return spark.read.format("warc").schema(schema).options(**options).load(qualified(spark, folder))
+    return read_warc(spark, folder, _PAGE_HEADERS + (", payload binary" if payloads else ""), **options)
 
 
 def _record_id(*parts: Column | str) -> Column:

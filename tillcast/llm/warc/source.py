@@ -1,4 +1,4 @@
-"""The `warc` data source: `spark.read.format("warc")` and `frame.write.format("warc")`, after `register`.
+"""The `warc` data source, with `read_warc` and `write_warc` as the way to use it.
 
 A row is a record. The schema chooses what is read: `path`, `offset`, `http_header`, `payload`, and any header by its
 name in lower case with underscores, such as `warc_type`, as a string or long. Filters on headers are decided before the
@@ -23,18 +23,19 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from tillcast.llm.warc.records import Record, format_record, scan_records
+from tillcast.sources.files import qualified
 
-DEFAULT_SCHEMA = (
-    "path string, offset long, warc_type string, warc_record_id string, warc_date string, warc_target_uri string, "
-    "warc_payload_digest string, warc_refers_to string, content_type string, content_length long, "
-    "http_header binary, payload binary"
+DEFAULT_COLUMNS = (
+    "warc_type string, warc_record_id string, warc_date string, warc_target_uri string, warc_payload_digest string, "
+    "warc_refers_to string, content_type string, content_length long, http_header binary, payload binary"
 )
+_POSITION_COLUMNS = "path string, offset long"
 _BLOCK_COLUMNS = ("http_header", "payload")
 _UNWRITTEN_COLUMNS = ("path", "offset", "content_length")
 _ACRONYMS = ("warc", "id", "uri", "ip")
@@ -54,10 +55,19 @@ _COMPARISONS = {
 }
 
 
-def register(spark: SparkSession) -> None:
-    """Make the format `warc` known to the session, and let Spark hand filters to Python sources."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+def read_warc(spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS, **options: object) -> DataFrame:
+    """The records of a WARC file or of a folder of them: their `path` and `offset`, and the `columns` named."""
+    _register(spark)
+    reader = spark.read.format("warc").schema(f"{_POSITION_COLUMNS}, {columns}").options(pushFilters=True, **options)
+    # Spark 4.1 plans a Python source anew only for queries with a filter; one without would inherit the filters of the
+    # query before it. So filters are pushed only here, where a condition that always holds gives every query one.
+    return reader.load(qualified(spark, path)).where("offset >= 0")
+
+
+def write_warc(records: DataFrame, folder: str, **options: object) -> None:
+    """Append the rows as records to the archives in `folder`."""
+    _register(records.sparkSession)
+    records.write.format("warc").mode("append").options(**options).save(qualified(records.sparkSession, folder))
 
 
 class WarcDataSource(api.DataSource):
@@ -68,7 +78,7 @@ class WarcDataSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return DEFAULT_SCHEMA
+        return f"{_POSITION_COLUMNS}, {DEFAULT_COLUMNS}"
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options, schema)
@@ -92,9 +102,12 @@ class WarcReader(api.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self.location, self.schema = options["path"], schema
         self.partition_bytes = int(options.get("partitionBytes", 32 << 20))
+        self.takes_filters = options.get("pushFilters") == "true"
         self.filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
+        if not self.takes_filters:
+            return filters
         self.filters = [condition for condition in filters if _is_on_headers(condition)]
         return [condition for condition in filters if not _is_on_headers(condition)]
 
@@ -210,6 +223,11 @@ class WarcWriter(api.DataSourceArrowWriter):
         return format_record({header: row[name] for name, header in self.headers.items()}, block, self.compress)
 
 
+def _register(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(WarcDataSource)
+
+
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location. Hadoop prints local ones as `file:/path`, without escapes."""
     path = re.sub(r"^file:/+", "/", location)
