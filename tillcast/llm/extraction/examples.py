@@ -25,6 +25,7 @@ _FURNITURE_NAMES = {
     "sharing": ("<footer>", "share", "sharing", "social", "tags"),
     "comments": ("comment", "comments", "discussion", "replies", "reply", "responses"),
 }
+FURNITURE = frozenset(name for names in _FURNITURE_NAMES.values() for name in names)
 _NEUTRAL_NAMES = ("block", "box", "col", "container", "inner", "item", "page", "row", "section", "site", "wrapper")
 # Opens the article's blocks in a made-up layout, and is taken off again after parsing.
 _ARTICLE_MARK = "\x02"
@@ -34,13 +35,12 @@ Example = tuple[Page, list[bool]]
 
 def declared_labels(page: Page) -> list[bool]:
     """Which blocks lie in `article` or `main` and in nothing named as furniture; none if the page has neither."""
-    furniture = {name for names in _FURNITURE_NAMES.values() for name in names}
     inside, excluded = [False], [False]
     for element in page.elements[1:]:
         declares = element.tag in ("article", "main")
         wraps_page = element.end - element.start == len(page.blocks)
         holds_headline = element.tag == "header" and inside[element.parent]
-        named = not furniture.isdisjoint(element.names) and not wraps_page and not holds_headline
+        named = not FURNITURE.isdisjoint(element.names) and not wraps_page and not holds_headline
         inside.append(inside[element.parent] or declares)
         excluded.append(excluded[element.parent] or named)
     return [inside[block.element] and not excluded[block.element] for block in page.blocks]
@@ -88,7 +88,7 @@ class LayoutComposer:
                 items = self._repeat(1, 4, lambda inner=inner: f"<{inner}>{mark}{self._words(1, 25)}</{inner}>")
                 tag = choose(("h2", "h2", "h3", "h4", "blockquote", "pre"))
                 parts.append(choose((f"<{outer}>{items}</{outer}>", f"<{tag}>{mark}{self._words(1, 14)}</{tag}>")))
-            parts.append(self._some(advert=0.06 * self._named_share, sidebar=0.02 * self._named_share, form=0.01))
+            parts.append(self._some(advert=0.1 * self._named_share, sidebar=0.02 * self._named_share, form=0.01))
 
         heading = choose(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>", "")).format(mark + headline)
         body = "".join(parts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm import recurrent
 from tillcast.llm.extraction.blocks import Page
-from tillcast.llm.extraction.examples import Example, LayoutComposer, declared_labels
+from tillcast.llm.extraction.examples import FURNITURE, Example, LayoutComposer, declared_labels
 from tillcast.llm.frames import bounded_sample, share
 from tillcast.llm.recurrent import LSTM, Weights, sigmoid
 from tillcast.llm.texts import bounded_slices, find_words, map_texts, offsets_of, owners_of, prefix_hashes, utf8_bytes
@@ -46,7 +46,7 @@ class LabellerTraining:
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    """The number of each tag and class name that paths are read by, and the network."""
+    """The bits that each known tag or class name sets in a path vector, and the network."""
 
     names: dict[str, int]
     weights: Weights
@@ -101,7 +101,9 @@ def train(examples: Sequence[Example], training: LabellerTraining = LabellerTrai
     rng = np.random.default_rng(training.seed)
     pages, labels = zip(*sorted((each for each in examples if each[1]), key=lambda each: len(each[1])), strict=True)
     uses = Counter(name for page in pages for name in sorted({n for element in page.elements for n in element.names}))
-    names = {name: number for number, (name, count) in enumerate(uses.most_common(_PATH_NAMES)) if count >= 3}
+    # Bit 0 is common to the usual names of furniture, so that what is learned of one carries over to the others.
+    common = [name for name, count in uses.most_common(_PATH_NAMES - 1) if count >= 3]
+    names = {name: 1 << number | (name in FURNITURE) for number, name in enumerate(common, 1)}
     vectors = [block_vectors([page], names).astype(np.float16) for page in pages]
     weights = initial_weights(rng)
 
@@ -167,14 +169,13 @@ def block_vectors(pages: Sequence[Page], names: dict[str, int]) -> np.ndarray:
 
 
 def _paths(page: Page, names: dict[str, int]) -> list[int]:
-    """Per block, a bit for each name on its path. A wrapper of the whole page tells no blocks apart and is left out."""
+    """Per block, the bits of the names on its path. A wrapper of the whole page tells no blocks apart and is left out."""
     paths = [0]
     for element in page.elements[1:]:
         path = paths[element.parent]
         if element.end - element.start < max(len(page.blocks), 2):
             for name in element.names:
-                if name in names:
-                    path |= 1 << names[name]
+                path |= names.get(name, 0)
         paths.append(path)
     return [paths[block.element] for block in page.blocks]
 
