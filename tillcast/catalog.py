@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.plans import (
     baselines,
+    comparisons,
     deliveries,
     diagnostics,
     direct,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     statistical,
     trees,
     direct,
+    comparisons,
     monitoring,
     records,
     maintenance,

@@ -27,7 +27,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"help": "folder for reports, logs, models and tables; reuse it to resume"},
     "model_name": {"help": "name of a registered model"},
     "alias": {"help": "which of its versions to use"},
-    "weights_path": {"help": "Parquet table of the frozen model's weights"},
+    "reports_dir": {"help": "folder that holds the newly reported figures, if not the input folder"},
+    "model": {"metavar": "MODULE:FUNCTION", "help": "a frozen model, or with --weights-path what loads one"},
+    "weights_path": {"help": "where the frozen model's weights are"},
+    "regressor": {"metavar": "MODULE:CLASS", "help": "an MLlib regressor, such as pyspark.ml.regression:FMRegressor"},
+    "period": {"type": int, "help": "length of the season in rows"},
+    "lags": {"type": int, "nargs": "+", "help": "lags of the sales to use as features"},
+    "windows": {"type": int, "nargs": "+", "help": "lengths of the rolling windows"},
+    "settings": {"type": json.loads, "metavar": "JSON", "help": 'list such as [{"name": "a", "params": {"maxDepth": 4}}]'},
     "count": {"type": int, "help": "how many to list"},
     "folds": {"type": int, "help": "number of folds"},
     "weeks": {"type": int, "help": "number of validation weeks"},
@@ -36,7 +43,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "depts": {"type": int, "nargs": "+", "help": "use only these departments"},
     "budgets": {"type": int, "nargs": "+", "help": "numbers of training steps to compare"},
     "series": {"type": _series_key, "nargs": "+", "metavar": "STORE_DEPT", "help": "use these series"},
-    "params": {"type": json.loads, "metavar": "JSON", "help": 'regressor parameters, such as {"maxIter": 200}'},
+    "params": {"type": json.loads, "metavar": "JSON", "help": 'model parameters, such as {"maxIter": 200}'},
     "strict": {"action": "store_true", "help": "fail on any malformed line or repeated key"},
     "register_as_best": {"action": argparse.BooleanOptionalAction, "help": "also register for production"},
 }

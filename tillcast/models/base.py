@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import fields
+from pkgutil import resolve_name
 from typing import Any, ClassVar, Protocol
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,8 +25,8 @@ class NotFittedError(RuntimeError):
 class FittedModel(ABC):
     """Base of the fitted forecasters, which are dataclasses.
 
-    Whatever grows with the data is a DataFrame field and is stored as Parquet. All other fields are plain values
-    whose size the settings fix, and are stored as JSON. Nothing is pickled.
+    Whatever grows with the data is a DataFrame field and is stored as Parquet, and an MLlib model stores itself.
+    All other fields are plain values whose size the settings fix, and are stored as JSON. Nothing is pickled.
     """
 
     _kinds: ClassVar[dict[str, type[FittedModel]]] = {}
@@ -45,10 +47,14 @@ class FittedModel(ABC):
         values = {field.name: getattr(self, field.name) for field in fields(self)}
         tables = {name: value for name, value in values.items() if isinstance(value, DataFrame)}
         map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+        models = {name: value for name, value in values.items() if isinstance(value, MLWritable)}
+        for name, model in models.items():
+            model.write().session(spark).save(f"{folder}/{name}")
         description = {
             "kind": type(self).__name__,
             "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},
-            "values": {name: value for name, value in values.items() if name not in tables},
+            "models": {name: f"{type(model).__module__}:{type(model).__qualname__}" for name, model in models.items()},
+            "values": {name: value for name, value in values.items() if name not in tables | models},
         }
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
@@ -62,7 +68,8 @@ class FittedModel(ABC):
             name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
             for name, schema in description["tables"].items()
         }
-        return FittedModel._kinds[description["kind"]](**tables, **description["values"])
+        models = {name: resolve_name(kind).load(f"{folder}/{name}") for name, kind in description["models"].items()}
+        return FittedModel._kinds[description["kind"]](**tables, **models, **description["values"])
 
 
 class Forecaster(Protocol):

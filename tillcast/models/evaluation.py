@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any, Protocol
 
@@ -14,14 +14,14 @@ from tillcast.functions import metrics
 from tillcast.functions.arrays import array_mean, newest
 from tillcast.models.base import FittedModel, Forecaster
 from tillcast.models.direct import WindowModel
-from tillcast.models.regression import WeekAheadRegression
+from tillcast.models.regression import WeekAheadModel, WeekAheadRegression
 from tillcast.models.seasonal_naive import SeasonalNaive
 from tillcast.operators.features import training_matrix
-from tillcast.operators.folds import Fold, validation_rows
+from tillcast.operators.folds import Fold, time_folds, validation_rows
 from tillcast.operators.profiling import union_all
-from tillcast.operators.series import unpack, until
+from tillcast.operators.series import limit_to, unpack, until
 from tillcast.operators.windows import before_holdout, hold_out
-from tillcast.panel import CONTEXT, HORIZON, ROW_KEY, TARGET, WINDOWS, Panel
+from tillcast.panel import CONTEXT, FOLD_COUNT, FOLD_WEEKS, HORIZON, ROW_KEY, TARGET, WINDOWS, Panel
 from tillcast.runtime import MAX_CONCURRENT_ACTIONS, map_concurrently
 
 BACKTEST_COLUMNS = (*ROW_KEY, "fold", TARGET, "is_holiday", "yhat")
@@ -42,35 +42,49 @@ class WindowForecaster(Forecaster, Protocol):
         """Learn from the panel, and from nothing else."""
 
 
+@dataclass(frozen=True)
+class FoldProtocol:
+    """How a backtest validates: the number and length of its folds, and its stores and departments, none meaning all."""
+
+    folds: int = FOLD_COUNT
+    weeks: int = FOLD_WEEKS
+    stores: Sequence[int] = ()
+    depts: Sequence[int] = ()
+
+    def narrow(self, series: DataFrame) -> DataFrame:
+        """The series that take part."""
+        return limit_to(series, self.stores, self.depts)
+
+    def split(self, panel: Panel) -> list[Fold]:
+        """The folds of a panel of such series."""
+        return time_folds(unpack(panel.series.select(*ROW_KEY)), self.folds, self.weeks)
+
+
 def backtest(forecaster: Forecaster, panel: Panel, folds: Sequence[Fold]) -> DataFrame:
     """Every validation row with its `fold`, its actual and the `yhat` of a model fitted on that fold's past alone.
 
-    The seasonal baseline, being pure SQL, fits all folds in one plan.
+    The seasonal baseline, being pure SQL, does all folds in one plan.
     """
     if isinstance(forecaster, SeasonalNaive):
         cutoff = F.coalesce(*(F.when(fold.validates(), fold.train_end) for fold in folds))
         rows = validation_rows(unpack(panel.series), folds).withColumn("cutoff", cutoff)
-        return forecaster.fit_at(panel, [fold.train_end for fold in folds]).attach(rows).select(*BACKTEST_COLUMNS)
-    return _score_folds(_run_fits(panel, forecaster.fit, _training_panels(panel, folds)), panel, folds)
+        return forecaster.at_own_cutoffs(panel, rows).select(*BACKTEST_COLUMNS)
+    return score_folds(run_fits(panel, forecaster.fit, _training_panels(panel, folds)), panel, folds)
 
 
-def backtest_regressors(
+def fit_regressors(
     forecasters: Mapping[str, WeekAheadRegression], panel: Panel, folds: Sequence[Fold]
-) -> dict[str, DataFrame]:
-    """The `backtest` of each forecaster, as for a parameter sweep. Each fold's matrix is built once for all of them."""
+) -> dict[str, list[WeekAheadModel]]:
+    """Each forecaster's model for each fold, ready for `score_folds`. A fold's matrix is built once for all of them."""
     settings = {(tuple(each.lags), tuple(each.windows), each.lags_by_calendar) for each in forecasters.values()}
     if len(settings) != 1:
         raise ValueError("the forecasters must have the same lags and windows")
     (features,) = settings
-    matrices = _run_fits(panel, lambda past: training_matrix(past, *features), _training_panels(panel, folds))
+    matrices = run_fits(panel, lambda past: training_matrix(past, *features), _training_panels(panel, folds))
 
     names, inputs = zip(*product(forecasters, matrices), strict=True)
-    fitted = _run_fits(panel, lambda name, matrix: (name, forecasters[name].fit_matrix(matrix)), names, inputs)
-
-    def score(wanted: str) -> tuple[str, DataFrame]:
-        return wanted, _score_folds([model for name, model in fitted if name == wanted], panel, folds)
-
-    return dict(map_concurrently(panel.series.sparkSession, score, forecasters))
+    fitted = run_fits(panel, lambda name, matrix: (name, forecasters[name].fit_matrix(matrix)), names, inputs)
+    return {wanted: [model for name, model in fitted if name == wanted] for wanted in forecasters}
 
 
 def horizon_holdout(forecaster: WindowForecaster, panel: Panel) -> DataFrame:
@@ -103,7 +117,7 @@ def simple_holdout_scores(series: DataFrame, spans: Sequence[int] = (*WINDOWS, C
     return holdout_scores(scored, list(rules))
 
 
-def _run_fits(panel: Panel, fit: Callable[..., Any], *inputs: Sequence[Any]) -> list[Any]:
+def run_fits(panel: Panel, fit: Callable[..., Any], *inputs: Sequence[Any]) -> list[Any]:
     """Map `fit` over inputs of about the panel's size.
 
     Fits too small to keep the cluster busy run side by side. Large ones take turns, so as not to evict each other's
@@ -119,7 +133,7 @@ def _training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
     return [replace(panel, series=until(panel.series, fold.train_end)) for fold in folds]
 
 
-def _score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
+def score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
     """Let each fold's model forecast its validation rows. It gets them without their sales, which are joined back."""
     actuals = validation_rows(unpack(panel.series), folds)
 

@@ -13,7 +13,7 @@ from tillcast.models.base import FittedModel
 from tillcast.models.recursion import Recursion, fill_gaps
 from tillcast.operators.lags import lag_feature_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import spread, unpack
+from tillcast.operators.series import unpack
 from tillcast.panel import Panel
 from tillcast.runtime import checkpoint
 
@@ -33,7 +33,7 @@ class FixedLinear:
     def fit(self, panel: Panel) -> FixedLinearModel:
         """Take each feature's median over the history, or 0 if it never has a value."""
         features = lag_feature_names(self.lags, self.windows)
-        lagged = checkpoint(with_lag_features(unpack(spread(panel.series)), self.lags, self.windows).select(*features))
+        lagged = checkpoint(with_lag_features(unpack(panel.series), self.lags, self.windows).select(*features))
         medians = dict.fromkeys(features, 0.0) | column_medians(lagged, features)
         return FixedLinearModel(panel.series, medians, **self.settings())
 

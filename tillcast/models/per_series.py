@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Any, Protocol
+from collections.abc import Mapping
+from typing import Any, ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.batches import to_vectors
+from tillcast.batches import from_vectors, to_vectors
 from tillcast.functions.arrays import array_sum, newest
-from tillcast.operators.series import length, scalar_columns
-from tillcast.panel import FOLD_WEEKS, HOLIDAY_WEIGHT, TARGET
+from tillcast.operators.series import join_known_sales, length, pack, scalar_columns, unpack
+from tillcast.panel import DAYS_PER_WEEK, FOLD_WEEKS, HOLIDAY_WEIGHT, ROW_KEY, SERIES, TARGET
 
 OK = "ok"
 TOO_SHORT = "skipped_too_short"
@@ -20,9 +21,13 @@ FAILED = "failed: "
 
 
 class SeriesMethod(Protocol):
-    """A way to forecast one series. It is tried on series with more than `min_train_rows` rows to fit."""
+    """A way to forecast one series. It is tried on series with more than `min_train_rows` rows to fit.
+
+    A method that `counts_rows` ignores dates: its forecasts are for the rows that follow, a week apart.
+    """
 
     min_train_rows: int
+    counts_rows: ClassVar[bool]
 
     def forecast(self, days: np.ndarray, values: np.ndarray, future_days: np.ndarray) -> np.ndarray:
         """One forecast per element of `future_days`. Days count from 1970-01-01."""
@@ -41,13 +46,7 @@ def evaluate_series(series: DataFrame, method: SeriesMethod, holdout: int = FOLD
     def attempt(days: np.ndarray, values: np.ndarray) -> tuple[str, np.ndarray | None]:
         if len(values) <= method.min_train_rows:
             return TOO_SHORT, None
-        try:
-            with np.errstate(all="ignore"):
-                forecasts = method.forecast(days[:-holdout], values, days[-holdout:])
-            forecasts = np.asarray(forecasts, dtype=float).reshape(holdout)
-        except Exception as error:
-            return FAILED + type(error).__name__, None
-        return (OK, np.maximum(forecasts, 0.0)) if np.isfinite(forecasts).all() else (FAILED + "not finite", None)
+        return _try_forecast(method, days[:-holdout], values, days[-holdout:])
 
     def fit_all(dates: pa.Array, values: pa.Array) -> pa.Array:
         results = [attempt(days.astype(np.int64), sales) for days, sales in zip(to_vectors(dates), to_vectors(values))]
@@ -68,3 +67,40 @@ def evaluate_series(series: DataFrame, method: SeriesMethod, holdout: int = FOLD
         "fit.forecasts",
         F.when(F.col("fit.status") == OK, wmae).alias("wmae"),
     )
+
+
+def forecast_with_winners(series: DataFrame, requests: DataFrame, methods: Mapping[str, SeriesMethod]) -> DataFrame:
+    """Each distinct request with its series' scalar columns and `yhat`, from a fit of its `winner` to all its rows.
+
+    `yhat` is null for a request that is no later than those rows, and where there is no winner or the fit fails.
+    """
+
+    def refit(winner: str | None, days: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        days, asked, answers = days.astype(np.int64), asked.astype(np.int64), np.full(len(asked), np.nan)
+        if winner and (later := asked > days[-1]).any():
+            weeks = np.arange(days[-1], asked[-1], DAYS_PER_WEEK) + DAYS_PER_WEEK
+            grid = weeks if methods[winner].counts_rows else asked[later]
+            status, forecasts = _try_forecast(methods[winner], days, values, grid)
+            if status == OK:
+                answers[later] = forecasts[np.searchsorted(grid, asked[later])]
+        return answers
+
+    def refit_all(winners: pa.Array, *lists: pa.Array) -> pa.Array:
+        return from_vectors(list(map(refit, winners.to_pylist(), *map(to_vectors, lists))))
+
+    extras = [name for name in scalar_columns(series) if name not in SERIES]
+    joined = join_known_sales(pack(requests.select(*ROW_KEY)), series, extras=extras)
+    forecasts = F.arrow_udf(refit_all, "array<double>")("winner", "known.ds", "known.sales", "ds")
+    return unpack(joined.withColumn("yhat", forecasts).drop("known")).withColumn("yhat", F.nanvl("yhat", F.lit(None)))
+
+
+def _try_forecast(
+    method: SeriesMethod, days: np.ndarray, values: np.ndarray, future_days: np.ndarray
+) -> tuple[str, np.ndarray | None]:
+    try:
+        with np.errstate(all="ignore"):
+            forecasts = method.forecast(days, values, future_days)
+        forecasts = np.asarray(forecasts, dtype=float).reshape(len(future_days))
+    except Exception as error:
+        return FAILED + type(error).__name__, None
+    return (OK, np.maximum(forecasts, 0.0)) if np.isfinite(forecasts).all() else (FAILED + "not finite", None)

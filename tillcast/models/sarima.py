@@ -10,7 +10,7 @@ and a coefficient vector holds a, A, m and M in that order. Everything before th
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 
@@ -27,6 +27,7 @@ class Sarima:
     max_iterations: int = 80
     tolerance: float = 1e-4
     min_train_rows: int = 60
+    counts_rows: ClassVar[bool] = True
 
     def settings(self) -> dict[str, Any]:
         """The settings as plain values."""

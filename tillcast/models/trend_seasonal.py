@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,6 +35,7 @@ class TrendSeasonal:
     yearly_waves: int = 10
     passes: int = 6
     min_train_rows: int = 20
+    counts_rows: ClassVar[bool] = False
 
     @staticmethod
     def for_calendar(holiday_days: DataFrame) -> TrendSeasonal:

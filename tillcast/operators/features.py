@@ -28,7 +28,7 @@ from tillcast.operators.hierarchy import (
 )
 from tillcast.operators.lags import join_calendar_lags, join_tail_statistics, lag_feature_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import length, pack, spread, unpack
+from tillcast.operators.series import length, pack, scalar_columns, unpack
 from tillcast.panel import FIGURE, LAGS, ROW_KEY, SERIES, TARGET, WINDOWS, Panel
 from tillcast.runtime import checkpoint, concurrently
 
@@ -76,16 +76,21 @@ def training_matrix(
 
     def from_history() -> tuple[DataFrame, DataFrame, DataFrame]:
         pooled = checkpoint(pooled_statistics(panel.series))
-        encoded = checkpoint(join_pooled_statistics(with_series_statistics(panel.series), pooled))
-        return pooled, encoded, checkpoint(with_lag_features(unpack(spread(encoded)), lags, windows, by_calendar))
+        encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
+        by_series, lagged = concurrently(
+            spark,
+            lambda: checkpoint(encoded.select(*scalar_columns(encoded), length().alias(FREQUENCY))),
+            lambda: checkpoint(with_lag_features(unpack(encoded), lags, windows, by_calendar)),
+        )
+        return pooled, by_series, lagged
 
     def from_covariates() -> DataFrame:
         return checkpoint(weeks_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores))
 
-    (pooled, encoded, lagged), weeks = concurrently(spark, from_history, from_covariates)
+    (pooled, by_series, lagged), weeks = concurrently(spark, from_history, from_covariates)
     medians = concurrently(
         spark,
-        lambda: _medians_or_zero(encoded.withColumn(FREQUENCY, length()), ENCODED_COLUMNS, FREQUENCY),
+        lambda: _medians_or_zero(by_series, ENCODED_COLUMNS, FREQUENCY),
         lambda: _medians_or_zero(weeks, MEDIAN_FILLED, FREQUENCY),
         lambda: _medians_or_zero(lagged, [*lag_feature_names(lags, windows), *own_columns]),
     )

@@ -56,6 +56,12 @@ def time_folds(rows: DataFrame, count: int = FOLD_COUNT, weeks: int = FOLD_WEEKS
     return [fold(number, dates[:start], dates[start : start + weeks]) for number, start in enumerate(starts, 1)]
 
 
+def cutoff_before_newest(rows: DataFrame, weeks: int) -> date:
+    """The last date before the newest `weeks` distinct ones; if there is none, a date before any history."""
+    newest = rows.select("ds").distinct().orderBy(F.desc("ds")).take(weeks + 1)
+    return newest[-1].ds if len(newest) > weeks else date.min
+
+
 def fold_table(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
     """The folds' dates and row counts as a table."""
     return small_frame(spark, map(astuple, folds), FOLD_SCHEMA)

@@ -11,13 +11,16 @@ from tillcast.functions.arrays import array_mean, array_median, array_sum
 from tillcast.functions.text import series_id
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.quantiles import exact_quantiles
+from tillcast.operators.series import until
 from tillcast.panel import SERIES, TARGET
+from tillcast.runtime import checkpoint
 
 STATISTICS = ("mean", "median")
 ENCODED_COLUMNS = tuple(f"{level}_{name}" for level in ("store_dept", "store", "dept", "global") for name in STATISTICS)
 
 # A sketch of this accuracy misplaces a quantile by at most 1/2000 of the group's rows.
 SKETCH_ACCURACY = 2000
+_POOL = ("level", "member")
 
 
 def with_series_statistics(series: DataFrame) -> DataFrame:
@@ -51,6 +54,24 @@ def join_pooled_statistics(rows: DataFrame, pooled: DataFrame, by: Sequence[str]
     return rows
 
 
+def fallback_medians(gaps: DataFrame, series: DataFrame, gap_count: int) -> DataFrame:
+    """For rows of `cutoff` and series, the `median` up to then of the department, else of the store, else of the chain.
+
+    Which of these pools had a value by then is settled first, so that medians are computed only where they are used.
+    """
+    first_value = F.array_min(F.zip_with("ds", TARGET, lambda ds, sales: F.when(sales.isNotNull(), ds)))
+    members = series.withColumn("since", first_value).select("ds", TARGET, "since", _pools())
+    openings = members.groupBy(*_POOL).agg(F.min("since").alias("since"))
+    options = join_lookup(gaps.select("*", _pools()), checkpoint(openings), _POOL, "inner").where("since <= cutoff")
+    nearest = F.min_by(F.struct(*_POOL), F.array_position(F.lit(["dept", "store", "global"]), F.col("level")))
+    chosen = checkpoint(options.groupBy(*gaps.columns).agg(nearest.alias("pool")).select(*gaps.columns, "pool.*"))
+
+    keys = ["cutoff", *_POOL]
+    values = until(join_lookup(members, chosen.select(*keys).distinct(), _POOL, "inner", gap_count), F.col("cutoff"))
+    medians = exact_quantiles(values, keys, TARGET)
+    return join_lookup(chosen, medians, keys, "inner", gap_count).select(*gaps.columns, "median")
+
+
 def target_encode(rows: DataFrame, series: DataFrame, pooled: DataFrame) -> DataFrame:
     """Add all `ENCODED_COLUMNS`, best to packed rows. A level without history gives nulls; no other stands in."""
     own = with_series_statistics(series).select(*SERIES, "store_dept_mean", "store_dept_median")
@@ -81,8 +102,13 @@ def approximate_medians(series: DataFrame, accuracy: int = SKETCH_ACCURACY) -> D
 def _memberships(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each series' non-null values and their `total` three times: under its store, its department and the chain."""
     values = series.withColumn(TARGET, F.array_compact(TARGET)).withColumn("total", array_sum(F.col(TARGET)))
+    return values.select(*by, _pools(), TARGET, "total")
+
+
+def _pools() -> Column:
+    """Generates the `level` and `member` of the three pools that a series belongs to."""
     members = F.create_map(F.lit("store"), "store", F.lit("dept"), "dept", F.lit("global"), F.lit(0))
-    return values.select(*by, F.explode(members).alias("level", "member"), TARGET, "total")
+    return F.explode(members).alias(*_POOL)
 
 
 def _group_key() -> Column:

@@ -50,15 +50,18 @@ def exact_quantiles(
     totals += [aggregate.alias(name) for name, aggregate in (extras or {}).items()]
 
     bounds = F.min(F.array_min("_values")).alias("_low"), F.max(F.array_max("_values")).alias("_high")
-    large = checkpoint(chunks.groupBy(*keys).agg(*totals, *bounds).where(F.col("value_count") > limit))
-    large_count = large.count()
+    groups, is_large = checkpoint(chunks.groupBy(*keys).agg(*totals, *bounds)), F.col("value_count") > limit
+    group_count, large_count = groups.agg(F.count("*"), F.count_if(is_large)).first()
     if not large_count:
         return _by_sorting(chunks.groupBy(*keys), gather, totals, quantiles)
 
+    large = groups.where(is_large)
+    narrowed = _by_narrowing(chunks, large, large_count, keys, quantiles, limit)
+    of_large = large.join(narrowed, list(keys)).drop("_low", "_high")
+    if large_count == group_count:
+        return of_large
     marked = join_lookup(chunks, large.select(*keys, "_low"), keys, lookup_rows=large_count)
-    of_small = _by_sorting(marked.where(F.isnull("_low")).groupBy(*keys), gather, totals, quantiles)
-    of_large = large.join(_by_narrowing(chunks, large, large_count, keys, quantiles, limit), list(keys))
-    return of_small.unionByName(of_large.drop("_low", "_high"))
+    return _by_sorting(marked.where(F.isnull("_low")).groupBy(*keys), gather, totals, quantiles).unionByName(of_large)
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ cross the network once instead of once per week. Whatever follows per series nee
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,9 +17,7 @@ from pyspark.sql.types import ArrayType
 from tillcast.functions.text import ID_SEPARATOR, series_id
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
-
-MIN_SERIES_PER_TASK = 300
-MAX_SERIES_PER_TASK = 10_000
+from tillcast.runtime import fresh_folder
 
 
 def pack(rows: DataFrame, keys: Sequence[str] = SERIES, only: Column | None = None) -> DataFrame:
@@ -46,11 +44,19 @@ def distinct_by_series(rows: DataFrame) -> DataFrame:
     return gathered.select(*SERIES, F.inline("rows")).select(*rows.columns)
 
 
-def spread(series: DataFrame) -> DataFrame:
-    """Partition packed series for heavy work. By itself Spark would judge by their few bytes and use few tasks."""
-    count = series.count()
-    cores = min(series.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_SERIES_PER_TASK))
-    return series.repartition(max(1, cores, math.ceil(count / MAX_SERIES_PER_TASK)), *SERIES)
+def store_series(series: DataFrame) -> DataFrame:
+    """Compute packed series once into the shared folder, as Parquet bucketed by series.
+
+    Unlike a checkpoint this keeps their partitioning, so that joins and windows by series never shuffle them again,
+    and lets a reader skip columns. The catalog entry is needed only to read the buckets back and is dropped at once.
+    """
+    spark, name = series.sparkSession, f"tillcast_series_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    series.write.bucketBy(buckets, *SERIES).saveAsTable(name, "parquet", path=fresh_folder(spark, "series"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def length() -> Column:
@@ -69,9 +75,9 @@ def join_known_sales(
     return rows.join(known.hint("merge"), [*by, *SERIES], "left")
 
 
-def sales_weeks_earlier(weeks: int) -> Column:
+def sales_weeks_earlier(weeks: int, ds: Column | str = "ds") -> Column:
     """After `join_known_sales`, the sales exactly `weeks` before the row's date; null if that week has no row."""
-    position = F.array_position("known.ds", F.date_sub("ds", weeks * DAYS_PER_WEEK))
+    position = F.array_position("known.ds", F.date_sub(ds, weeks * DAYS_PER_WEEK))
     return F.get("known.sales", position.cast("int") - 1)
 
 
@@ -89,12 +95,6 @@ def until(series: DataFrame, cutoff: Column | date) -> DataFrame:
     return slice_series(series, 1, F.coalesce(on_cutoff, F.size(F.filter("ds", lambda ds: ds <= F.lit(cutoff)))))
 
 
-def at_cutoffs(series: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """`until` for several dates at once, told apart by a `cutoff` column."""
-    dated = series.withColumn("cutoff", F.explode(F.array(*map(F.lit, cutoffs)).cast("array<date>")))
-    return until(dated, F.col("cutoff"))
-
-
 def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows, packed or not, of the series that `wanted` names at least once."""
     return rows.join(wanted.select(*SERIES).distinct(), list(SERIES), "left_semi")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models import FixedLinear, SeasonalNaive
-from tillcast.models.evaluation import backtest
+from tillcast.models.evaluation import FoldProtocol, backtest
 from tillcast.operators import folds as fold_ops
 from tillcast.operators.profiling import union_all
-from tillcast.operators.series import unpack, until
+from tillcast.operators.series import until
 from tillcast.panel import FOLD_COUNT, FOLD_WEEKS, ROW_KEY, Panel
 from tillcast.plans import steps
-from tillcast.runtime import checkpoint, map_concurrently
+from tillcast.runtime import map_concurrently
 from tillcast.sources.tables import HISTORY, REQUESTS, Inputs
 from tillcast.tracking.registry import CANDIDATE, PRODUCTION, Registry
 from tillcast.tracking.runs import Run, read_log
@@ -37,10 +39,9 @@ def seasonal_naive_backtest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, folds: int = FOLD_COUNT, weeks: int = FOLD_WEEKS
 ) -> DataFrame:
     """How wrong is last year's value as a forecast? One row of errors per fold, also logged and kept as a report."""
-    panel, forecaster = _sales_panel(spark, input_dir), SeasonalNaive()
-    splits = fold_ops.time_folds(unpack(panel.series), folds, weeks)
-    run = _baseline_run(spark, steps.output_folder(spark, output_dir))
-    return steps.record_backtest(run, forecaster.settings(), backtest(forecaster, panel, splits), splits)
+    panel, protocol = Inputs(spark, input_dir).sales_panel(), FoldProtocol(folds, weeks)
+    run, splits = _baseline_run(spark, steps.output_folder(spark, output_dir), protocol), protocol.split(panel)
+    return steps.record_backtest(run, backtest(SeasonalNaive(), panel, splits), splits)
 
 
 def metrics_log_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,10 +49,10 @@ def metrics_log_append(spark: SparkSession, input_dir: str, output_dir: str | No
 
     They are logged twice, as by a job that was restarted, which must leave a single entry for each.
     """
-    panel = _sales_panel(spark, input_dir)
-    splits = fold_ops.time_folds(unpack(panel.series))
+    panel, protocol = Inputs(spark, input_dir).sales_panel(), FoldProtocol()
+    splits = protocol.split(panel)
     report = fold_ops.fold_report(backtest(SeasonalNaive(), panel, splits), splits)
-    run = _baseline_run(spark, steps.output_folder(spark, output_dir))
+    run = _baseline_run(spark, steps.output_folder(spark, output_dir), protocol)
     metrics = steps.fold_metrics(report)
     del metrics["cv_mae_mean"]
     run.log_table("folds", report, ["fold"])
@@ -65,7 +66,7 @@ def seasonal_naive_submission(spark: SparkSession, input_dir: str, output_dir: s
     """Forecast every request with last year's value or a fallback median, and deliver the forecast file."""
     inputs = Inputs(spark, input_dir)
     inputs.require(HISTORY, REQUESTS)
-    forecasts = SeasonalNaive().fit(_sales_panel(spark, input_dir)).predict(inputs.read(REQUESTS))
+    forecasts = SeasonalNaive().fit(inputs.sales_panel()).predict(inputs.read(REQUESTS))
     submission = steps.build_submission(inputs, forecasts)
     steps.write_submission(submission, steps.output_folder(spark, output_dir), BASELINE_MODEL)
     return submission.drop("requested")
@@ -78,9 +79,8 @@ def stored_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str
     where it was, so the result shows side by side what a promotion would change.
     """
     inputs, forecaster = Inputs(spark, input_dir), SeasonalNaive()
-    panel = _sales_panel(spark, input_dir)
-    newest = inputs.read(HISTORY).select("ds").distinct().orderBy(F.desc("ds")).take(FOLD_WEEKS + 1)
-    earlier = until(panel.series, newest[-1].ds) if len(newest) > FOLD_WEEKS else panel.series.limit(0)
+    panel = inputs.sales_panel()
+    earlier = until(panel.series, fold_ops.cutoff_before_newest(inputs.read(HISTORY), FOLD_WEEKS))
     models = map_concurrently(spark, forecaster.fit, [Panel(earlier), panel])
 
     registry = Registry(spark, steps.output_folder(spark, output_dir))
@@ -97,22 +97,19 @@ def stored_baseline_scoring(spark: SparkSession, input_dir: str, output_dir: str
 
 def recursive_linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast week by week with a fixed linear rule, feeding each floored forecast back into its features."""
-    model = FixedLinear().fit(_sales_panel(spark, input_dir))
-    return model.predict(Inputs(spark, input_dir).read(REQUESTS).select(*ROW_KEY))
+    inputs = Inputs(spark, input_dir)
+    return FixedLinear().fit(inputs.sales_panel()).predict(inputs.read(REQUESTS).select(*ROW_KEY))
 
 
 def recursive_linear_backtest(
     spark: SparkSession, input_dir: str, folds: int = FOLD_COUNT, weeks: int = FOLD_WEEKS
 ) -> DataFrame:
     """Backtest the fixed linear rule, with fresh medians per fold and no sight of the validation sales."""
-    panel = _sales_panel(spark, input_dir)
-    splits = fold_ops.time_folds(unpack(panel.series), folds, weeks)
+    panel = Inputs(spark, input_dir).sales_panel()
+    splits = FoldProtocol(folds, weeks).split(panel)
     return fold_ops.fold_report(backtest(FixedLinear(), panel, splits), splits)
 
 
-def _sales_panel(spark: SparkSession, input_dir: str) -> Panel:
-    return Panel(checkpoint(Inputs(spark, input_dir).series()))
-
-
-def _baseline_run(spark: SparkSession, folder: str) -> Run:
-    return Run(spark, folder, "seasonal_naive_cv", "classical", "cross_validation")
+def _baseline_run(spark: SparkSession, folder: str, protocol: FoldProtocol) -> Run:
+    settings = SeasonalNaive().settings() | asdict(protocol)
+    return Run(spark, folder, "seasonal_naive_cv", "classical", "cross_validation", settings)

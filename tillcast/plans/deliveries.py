@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillcast.functions.text import request_id
+from tillcast.models import SeasonalNaive
+from tillcast.operators.forecast_log import summarise_forecasts
+from tillcast.operators.joins import join_lookup
 from tillcast.operators.profiling import inventory
-from tillcast.plans.steps import output_folder
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.operators.series import pack
+from tillcast.operators.submission import mismatches_with_own_templates
+from tillcast.panel import SERIES, TARGET, Panel
+from tillcast.plans.steps import FORECAST_METRICS, output_folder, write_submission
+from tillcast.runtime import checkpoint, concurrently, map_concurrently
 from tillcast.sources import csv_files, deliveries
 from tillcast.sources.tables import BUNDLE, COVARIATES, CSV_LINES, HISTORY, REQUESTS, STORES, Inputs, Table
+from tillcast.tracking.runs import Run
 
 
 def raw_bundle_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,6 +69,43 @@ def csv_bundle_round_trip(spark: SparkSession, input_dir: str, output_dir: str |
     return inventory(csv_files.read_bundle(spark, folder, {name: table.schema for name, table in BUNDLE.items()}))
 
 
+def delivery_to_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast every complete delivery from its own lines with the seasonal baseline, and fill in its template.
+
+    A bundle's file is `delivered` to `submissions/deliveries` only if its template lists each request once and nothing
+    else, and no forecast is missing; `reports/delivery_checks` says why not. All bundles share the same Spark jobs.
+    """
+    folder, by = output_folder(spark, output_dir), ["bundle_id"]
+    complete = checkpoint(raw_bundle_inventory(spark, input_dir, folder).where("bundle_complete").select(*by).distinct())
+    lines = join_lookup(Inputs(spark, input_dir).read(CSV_LINES), complete, by, "inner")
+
+    def good_rows(table: Table) -> DataFrame:
+        classified, is_ok = checkpoint(deliveries.classify_lines(lines, table, by)), F.col("status") == "ok"
+        refused = classified.where(~is_ok).select(*lines.columns, "status")
+        refused.write.mode("overwrite").parquet(f"{folder}/quarantine/deliveries/{table.name}")
+        return classified.where(is_ok).select(*by, *StructType.fromDDL(table.schema).names)
+
+    history, requests = map_concurrently(spark, good_rows, [HISTORY, REQUESTS])
+    model = SeasonalNaive().fit(Panel(checkpoint(pack(history, [*by, *SERIES]))), by)
+    forecasts, templates = checkpoint(model.predict(requests)), deliveries.template_lines(lines)
+
+    checks = complete.join(mismatches_with_own_templates(forecasts, templates, by), by, "left").fillna(0)
+    checks = checkpoint(checks.withColumn("delivered", F.greatest(*checks.drop(*by).columns) == 0))
+    answers = forecasts.select(*by, request_id().alias("id"), F.col("yhat").alias(TARGET))
+    filled = checkpoint(join_lookup(join_lookup(templates, answers, [*by, "id"]), checks.select(*by, "delivered"), by))
+
+    summaries = summarise_forecasts(forecasts, by).join(checks.where("delivered"), by, "left_semi")
+    metrics = summaries.unpivot(by, list(FORECAST_METRICS), "metric", "metric_value")
+    named = metrics.select(F.concat_ws("_", F.lit("bundle"), *by, "metric").alias("metric"), "metric_value")
+    concurrently(
+        spark,
+        lambda: csv_files.write_ordered_csv(checks, f"{folder}/reports/delivery_checks", by),
+        lambda: write_submission(filled.where("delivered"), folder, "deliveries", by),
+        lambda: Run(spark, folder, "deliveries", "seasonal_naive", "submission").log_metric_rows(named),
+    )
+    return filled.select("line_id", *by, "id", TARGET, "delivered")
+
+
 def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, table: Table, strict: bool) -> DataFrame:
     """Write the 'ok' rows under `ingested` and the other lines under `quarantine`; return every line's status.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import calendar_columns
 from tillcast.operators import covariates, features, hierarchy, lags
 from tillcast.operators.ranking import number_rows
-from tillcast.operators.series import pack, unpack
+from tillcast.operators.series import pack, store_series, unpack
 from tillcast.panel import ROW_KEY, TARGET
 from tillcast.runtime import checkpoint
-from tillcast.sources.tables import HISTORY, REQUESTS, Inputs
+from tillcast.sources.tables import COVARIATES, HISTORY, REQUESTS, STORES, Inputs
 
 
 def join_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,8 +22,10 @@ def join_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def impute_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join covariates and store attributes to the history, flag and fill what is missing, and encode the store type."""
-    panel = Inputs(spark, input_dir).panel()
-    rows = covariates.join_imputed(unpack(panel.series), panel.covariates, panel.stores)
+    inputs = Inputs(spark, input_dir)
+    inputs.require(HISTORY, COVARIATES, STORES)
+    keys = unpack(checkpoint(inputs.series(columns=[])))
+    rows = covariates.join_imputed(keys, inputs.distinct(COVARIATES), inputs.read(STORES))
     return rows.select(*ROW_KEY, *covariates.IMPUTED_COLUMNS)
 
 
@@ -64,7 +66,7 @@ def tail_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request the historical mean and median sales of its series, store, department and the chain."""
     inputs = Inputs(spark, input_dir)
-    series = checkpoint(inputs.observed_series([TARGET]))
+    series = store_series(inputs.observed_series([TARGET]))
     requested = pack(inputs.read(REQUESTS).select(*ROW_KEY))
     return unpack(hierarchy.target_encode(requested, series, checkpoint(hierarchy.pooled_statistics(series))))
 

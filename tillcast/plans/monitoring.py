@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models import SeasonalNaive
 from tillcast.operators import forecast_log, submission
-from tillcast.panel import ROW_KEY, TARGET, Panel
+from tillcast.panel import ROW_KEY, TARGET
 from tillcast.plans.steps import output_folder
 from tillcast.runtime import checkpoint
 from tillcast.sources.csv_files import write_ordered_csv
@@ -34,9 +34,8 @@ def error_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
 def skill_over_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each logged model with the seasonal baseline on the same rows, using only what its cutoff knew."""
     inputs = Inputs(spark, input_dir)
-    cutoffs = [row.cutoff for row in inputs.read(FORECAST_LOG).select("cutoff").distinct().collect()]
-    baseline = SeasonalNaive().fit_at(Panel(checkpoint(inputs.series([TARGET]))), cutoffs)
-    return forecast_log.compare_with_baseline(baseline.attach(_pairs(inputs), "baseline"), "baseline")
+    panel, pairs = inputs.sales_panel(inputs.series([TARGET])), _pairs(inputs).where(F.isnotnull("yhat"))
+    return forecast_log.compare_with_baseline(SeasonalNaive().at_own_cutoffs(panel, pairs, "baseline"), "baseline")
 
 
 def forecast_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,48 +1,86 @@
-"""Jobs that fit a statistical model to each series and score it on the series' last eight rows."""
+"""Jobs that fit a statistical model to each series and score it on the series' last `weeks` rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.models.per_series import SeriesMethod, evaluate_series
+from tillcast.models.per_series import SeriesMethod, evaluate_series, forecast_with_winners
 from tillcast.models.sarima import Sarima
+from tillcast.models.seasonal_naive import SeasonalNaive
 from tillcast.models.trend_seasonal import TrendSeasonal
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.profiling import top_series, union_all
-from tillcast.operators.series import distinct_by_series, keep_series, pack
-from tillcast.panel import SERIES, TARGET
-from tillcast.plans.steps import output_folder
+from tillcast.operators.series import distinct_by_series, keep_series, length, pack, scalar_columns
+from tillcast.operators.submission import fill_template
+from tillcast.panel import FOLD_WEEKS, ROW_KEY, SEASON, SERIES, TARGET
+from tillcast.plans.steps import Params, output_folder, write_submission
 from tillcast.runtime import checkpoint, concurrently, map_concurrently, small_frame
-from tillcast.sources.tables import HISTORY, HOLIDAYS, Inputs
+from tillcast.sources.tables import HISTORY, HOLIDAYS, REQUESTS, Inputs
 from tillcast.tracking.runs import Run
 
 # How many of the best-selling series each method is tried on when the caller names none.
 TOP_SERIES = {"sarima": 3, "trend_seasonal": 5}
+_CHOICE = ("n_rows", "winner", "holdout_wmae")
 
 
-def sarima_series_evaluation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sarima_series_evaluation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, weeks: int = FOLD_WEEKS, period: int = SEASON
+) -> DataFrame:
     """Fit a seasonal ARIMA model to every series; report each one's status and error, and log their mean."""
-    run = Run(spark, output_folder(spark, output_dir), "sarima_all_series", "classical", "series_evaluation")
-    return _evaluate(run, Inputs(spark, input_dir).observed_series(), Sarima())
+    series = Inputs(spark, input_dir).observed_series()
+    return _evaluate(output_folder(spark, output_dir), "sarima_all_series", series, Sarima(period), weeks)
 
 
-def trend_seasonal_series_evaluation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def trend_seasonal_series_evaluation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, weeks: int = FOLD_WEEKS
+) -> DataFrame:
     """Fit trend, yearly season and holidays to every series; report each one's status and error, and log their mean."""
-    inputs = Inputs(spark, input_dir)
-    inputs.require(HISTORY, HOLIDAYS)
-    run = Run(spark, output_folder(spark, output_dir), "trend_seasonal_all_series", "classical", "series_evaluation")
-    return _evaluate(run, inputs.observed_series(), TrendSeasonal.for_calendar(inputs.read(HOLIDAYS)))
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
+    method = _methods(inputs, SEASON)["trend_seasonal"]
+    return _evaluate(folder, "trend_seasonal_all_series", inputs.observed_series(), method, weeks)
+
+
+def per_series_best_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, weeks: int = FOLD_WEEKS, period: int = SEASON
+) -> DataFrame:
+    """Choose each series' better statistical model on its holdout, refit it on all rows and forecast the requests.
+
+    The seasonal baseline answers where neither model can. The choices are reported and the forecasts delivered.
+    """
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
+    methods, panel = _methods(inputs, period), inputs.sales_panel(inputs.observed_series())
+    chosen = checkpoint(_choose_winners(panel.series, methods, weeks))
+    fitted = forecast_with_winners(chosen.select(*ROW_KEY, TARGET, *_CHOICE), inputs.read(REQUESTS), methods)
+    answers = SeasonalNaive().fit(panel).attach(checkpoint(fitted)).fillna({"n_rows": 0})
+    method = F.when(F.col("source") == "model", F.col("winner")).otherwise("seasonal_naive").alias("method")
+    forecasts = checkpoint(answers.select(*ROW_KEY, "n_rows", method, "holdout_wmae", "yhat"))
+
+    settings = {"weeks": weeks} | {name: each.settings() for name, each in methods.items()}
+    run = Run(spark, folder, "per_series_best", "classical", "submission", settings)
+    counts = dict.fromkeys([*methods, "seasonal_naive"], 0) | dict(forecasts.groupBy("method").count().collect())
+    concurrently(
+        spark,
+        lambda: run.log_metrics({f"requests_{name}": count for name, count in counts.items()}),
+        lambda: run.log_table("series", chosen.select(*scalar_columns(chosen)), SERIES),
+        lambda: write_submission(checkpoint(fill_template(forecasts)), folder, "per-series-best"),
+    )
+    return forecasts
 
 
 def selected_series_experiment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, series: Sequence[tuple[int, int]] = ()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    series: Sequence[tuple[int, int]] = (),
+    weeks: int = FOLD_WEEKS,
+    period: int = SEASON,
 ) -> DataFrame:
     """Compare the two statistical models on the best-selling series, or on the given pairs of store and department."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    inputs.require(HISTORY, HOLIDAYS)
+    methods = _methods(inputs, period)
     rows, counts = inputs.read(HISTORY).where(F.col(TARGET).isNotNull()), TOP_SERIES
     if series:
         rows = keep_series(rows, small_frame(spark, series, "store bigint, dept bigint"))
@@ -52,19 +90,38 @@ def selected_series_experiment(
     chosen = checkpoint(pack(rows.join(broadcast_if_small(ranks, count), list(SERIES)), keys=ranks.columns))
 
     def experiment(name: str, method: SeriesMethod) -> DataFrame:
-        run = Run(spark, folder, f"{name}_selected_series", "classical", "selected_series_experiment")
-        results = _evaluate(run, chosen.where(F.col("sales_rank") <= counts[name]), method)
+        tried = chosen.where(F.col("sales_rank") <= counts[name])
+        results = _evaluate(folder, f"{name}_selected_series", tried, method, weeks, {"series": series})
         return results.select(F.lit(name).alias("method"), "*").drop("forecasts")
 
-    methods = {"sarima": Sarima(), "trend_seasonal": TrendSeasonal.for_calendar(inputs.read(HOLIDAYS))}
     results = union_all(map_concurrently(spark, experiment, methods, methods.values()))
     return results.withColumn("method_mean_wmae", F.avg("wmae").over(Window.partitionBy("method")))
 
 
-def _evaluate(run: Run, series: DataFrame, method: SeriesMethod) -> DataFrame:
-    results = checkpoint(evaluate_series(series, method))
+def _methods(inputs: Inputs, period: int) -> dict[str, SeriesMethod]:
+    inputs.require(HISTORY, HOLIDAYS)
+    return {"sarima": Sarima(period), "trend_seasonal": TrendSeasonal.for_calendar(inputs.read(HOLIDAYS))}
+
+
+def _choose_winners(series: DataFrame, methods: Mapping[str, SeriesMethod], weeks: int) -> DataFrame:
+    """Add each method's status and wmae to the packed series, and the `_CHOICE`. A tie goes to the first name."""
+    rows = series
+    for name, method in methods.items():
+        outcome = (F.col(column).alias(f"{name}_{column}") for column in ("status", "wmae"))
+        rows = rows.join(evaluate_series(series, method, weeks).select(*SERIES, *outcome).hint("merge"), list(SERIES))
+    scores = {name: F.col(f"{name}_wmae") for name in methods}
+    lowest = F.least(*scores.values())
+    winner = F.coalesce(*(F.when(score == lowest, name) for name, score in scores.items()))
+    return rows.withColumns(dict(zip(_CHOICE, (length().cast("bigint"), winner, lowest), strict=True)))
+
+
+def _evaluate(
+    folder: str, name: str, series: DataFrame, method: SeriesMethod, weeks: int, scope: Params = None
+) -> DataFrame:
+    settings = {**method.settings(), "weeks": weeks, **(scope or {})}
+    run = Run(series.sparkSession, folder, name, "classical", "series_evaluation", settings)
+    results = checkpoint(evaluate_series(series, method, weeks))
     summary = results.agg(F.count("wmae").alias("series_ok"), F.avg("wmae").alias("mean_series_wmae"))
-    run.log_settings(method.settings())
     concurrently(
         run.spark,
         lambda: run.log_metrics(summary.first().asDict()),

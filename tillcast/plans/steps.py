@@ -18,10 +18,13 @@ from tillcast.panel import TARGET
 from tillcast.runtime import checkpoint, concurrently, fresh_folder
 from tillcast.sources.csv_files import write_ordered_csv
 from tillcast.sources.tables import TEMPLATE, Inputs
+from tillcast.tracking.registry import CANDIDATE, ModelVersion, Registry
 from tillcast.tracking.runs import Run
 
 logger = logging.getLogger(__name__)
 
+Params = Mapping[str, Any] | None
+
 FOLD_METRICS = ("fold", "train_rows", "valid_rows", "wmae", "mae", "holiday_wmae_part")
 FORECAST_METRICS = ("rows_predicted", "prediction_min", "prediction_max", "prediction_mean")
 
@@ -33,9 +36,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def validation_run(spark: SparkSession, folder: str, family: str) -> Run:
-    """The run that holds a model family's validation scores. Its stored models point to it for the leaderboard."""
-    return Run(spark, folder, f"{family}_cv", family, "cross_validation")
+def validation_run(spark: SparkSession, folder: str, family: str, settings: Mapping[str, Any]) -> Run:
+    """The run with a family's validation scores under these settings. Models stored with the same ones point to it."""
+    return Run(spark, folder, f"{family}_cv", family, "cross_validation", settings)
 
 
 def artifact_name(family: str) -> str:
@@ -54,21 +57,33 @@ def fold_metrics(report: DataFrame) -> dict[str, float | None]:
     return by_fold | report.coalesce(1).agg(*summary_columns()).first().asDict()
 
 
-def record_backtest(run: Run, settings: Mapping[str, Any], scored: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """Score a backtest's rows per fold, record settings and results under `run`, and return the fold report."""
+def record_backtest(
+    run: Run, scored: DataFrame, folds: Sequence[Fold], extra: Mapping[str, float | None] | None = None
+) -> DataFrame:
+    """Score a backtest's rows per fold, record the results under `run`, and return the fold report."""
     report = fold_report(scored, folds)
-    run.log_settings({**settings, "folds": len(folds)})
     concurrently(
-        run.spark, lambda: run.log_metrics(fold_metrics(report)), lambda: run.log_table("folds", report, ["fold"])
+        run.spark,
+        lambda: run.log_metrics(fold_metrics(report) | dict(extra or {})),
+        lambda: run.log_table("folds", report, ["fold"]),
     )
     return report
 
 
-def log_coverage(run: Run, series: DataFrame, min_length: int) -> None:
-    """Log how many series and rows survive a minimum length."""
+def log_coverage(folder: str, name: str, series: DataFrame, min_length: int) -> None:
+    """Log under a preprocessing run how many series and rows survive a minimum length."""
     counts = coverage(series, [min_length]).first().asDict()
-    run.log_settings({"min_length": counts.pop("min_length")})
-    run.log_metrics(counts)
+    settings = {"min_length": counts.pop("min_length")}
+    Run(series.sparkSession, folder, f"{name}_preprocessing", name, "preprocessing", settings).log_metrics(counts)
+
+
+def restore_or_publish(inputs: Inputs, folder: str, name: str, alias: str, default: Forecaster | None) -> ModelVersion:
+    """Resolve a registered model. If the name has no version at all, `default` is first fitted and registered."""
+    registry = Registry(inputs.spark, folder)
+    if default and not registry.holds(name):
+        metadata = model_metadata(name.replace("-", "_"), default)
+        registry.publish(default.fit(inputs.sales_panel()), {name: CANDIDATE}, metadata)
+    return registry.resolve(name, alias)
 
 
 def log_forecast_summary(run: Run, forecasts: DataFrame, extra: Mapping[str, float] | None = None) -> None:
@@ -82,8 +97,11 @@ def build_submission(inputs: Inputs, forecasts: DataFrame) -> DataFrame:
     return checkpoint(fill_template(forecasts, inputs.read(TEMPLATE) if inputs.has(TEMPLATE) else None))
 
 
-def write_submission(submission: DataFrame, folder: str, name: str) -> None:
-    """Deliver `submissions/<name>` with the template's header and in its order. A rerun replaces it."""
+def write_submission(submission: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> None:
+    """Deliver `submissions/<name>`, in subfolders `by` some columns, with the template's header and in its order.
+
+    A rerun replaces it.
+    """
     headings = zip(("id", TARGET), TEMPLATE.csv_header.split(","), strict=True)
     columns = [F.col(column).alias(heading) for column, heading in headings]
-    write_ordered_csv(submission, f"{folder}/submissions/{name}", ["line_no", "id"], columns)
+    write_ordered_csv(submission, f"{folder}/submissions/{name}", ["line_no", "id"], [*by, *columns], by)

@@ -17,7 +17,6 @@ from tillcast.panel import CONTEXT, FOLD_WEEKS, HORIZON, MEASURES, ROW_KEY, SERI
 from tillcast.plans.steps import log_coverage, output_folder
 from tillcast.runtime import checkpoint
 from tillcast.sources.tables import COVARIATES, REQUESTS, STORES, Inputs
-from tillcast.tracking.runs import Run
 
 
 def long_format_preparation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,8 +25,7 @@ def long_format_preparation(spark: SparkSession, input_dir: str, output_dir: str
     How many series and rows are kept is logged under a preprocessing run.
     """
     series = checkpoint(Inputs(spark, input_dir).observed_series(keep_empty=True))
-    run = Run(spark, output_folder(spark, output_dir), "long_format_preprocessing", "direct", "preprocessing")
-    log_coverage(run, series, CONTEXT)
+    log_coverage(output_folder(spark, output_dir), "long_format", series, CONTEXT)
     kept = series.where(length() >= CONTEXT).withColumn("for_evaluation", length() >= CONTEXT + HORIZON)
     return long_format(unpack(kept), extras=["is_holiday", "for_evaluation"])
 

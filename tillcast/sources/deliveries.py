@@ -6,6 +6,8 @@ kept with their text so that they can be sent back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from tillcast.functions.text import MISSING_MARKERS, parse_date, parse_flag, parse_key, parse_number, split_fields
 from tillcast.panel import ROW_KEY
 from tillcast.runtime import checkpoint
-from tillcast.sources.tables import BUNDLE, Table
+from tillcast.sources.tables import BUNDLE, TEMPLATE, Table
 
 EXPECTED_FILES = tuple(table.csv_file for table in BUNDLE.values())
 
@@ -60,11 +62,11 @@ def incomplete_bundles(inventory: DataFrame) -> DataFrame:
     return inventory.where(~F.col("present")).groupBy("bundle_id").agg(missing.alias("missing_files"))
 
 
-def classify_lines(lines: DataFrame, table: Table) -> DataFrame:
+def classify_lines(lines: DataFrame, table: Table, by: Sequence[str] = ()) -> DataFrame:
     """The data lines of `table`'s CSV file across all bundles, with their typed values and a `status`.
 
-    A line that does not fit the table's schema is 'malformed' and has no values. Of the good lines that share a key,
-    the first by `line_id` is 'ok' and the others are 'duplicate'.
+    A line that does not fit the table's schema is 'malformed' and has no values. Of the good lines that share a key
+    and the columns `by`, the first by `line_id` is 'ok' and the others are 'duplicate'.
     """
     fields = StructType.fromDDL(table.schema).fields
     texts = [F.get("fields", position) for position in range(len(fields))]
@@ -82,12 +84,19 @@ def classify_lines(lines: DataFrame, table: Table) -> DataFrame:
     )
     # The join back is on the unique line id, so a key that is repeated very often loads no single task.
     key = [name for name in values if name in ROW_KEY]
-    firsts = parsed.where("good").groupBy(*key).agg(F.min("line_id").alias("line_id"))
+    firsts = parsed.where("good").groupBy(*by, *key).agg(F.min("line_id").alias("line_id"))
     marked = parsed.join(firsts.select("line_id", F.lit("ok").alias("status")).hint("merge"), "line_id", "left")
     status = F.coalesce("status", F.when(F.col("good"), "duplicate").otherwise("malformed"))
     return marked.select(*lines.columns, status.alias("status"), *values)
 
 
+def template_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of every bundle's template, malformed ones too, with their first field as `id`."""
+    listed = lines.where((F.col("file_name") == TEMPLATE.csv_file) & _is_data_line())
+    first_field = F.btrim(F.substring_index("line_text", ",", 1), F.lit(FIELD_PADDING))
+    return listed.select("line_id", "bundle_id", "line_no", first_field.alias("id"))
+
+
 def require_clean(classified: DataFrame) -> None:
     """Fail if any line is not 'ok', saying how many of each kind there are and where the first one is."""
     counts = classified.where(F.col("status") != "ok").groupBy("status").agg(F.count("*"), F.min("line_id"))

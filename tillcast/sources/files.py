@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON document that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_json(spark, draft, content)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     file_system, location = locate(spark, path)

@@ -1,32 +1,38 @@
-"""Appends and upserts on plain Parquet tables that are safe to repeat after a stop."""
+"""Appends and upserts on Parquet tables that cost as much as the rows they change, and are safe to repeat."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.runtime import small_frame
+from tillcast.runtime import checkpoint, small_frame
 from tillcast.sources import files
 
+# Ways to partition a table: SQL that derives an integer of few values from a row's key.
+BY_DATE = "unix_date(ds)"
+BY_MONTH = "year(ds) * 100 + month(ds)"
+BY_SERIES = "pmod(xxhash64(store, dept), 16)"
+UNPARTITIONED = "0"
+
+MAX_SEGMENTS = 8
 _APPEND_COLUMN = "append_id"
-_APPLIED_MARKER = "_APPLIED"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of an output table; none if nothing has been written to it yet."""
+    """The rows of a table that is only ever appended to; none if nothing has been written to it yet."""
     if not files.exists(spark, path):
         return small_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path).drop(_APPEND_COLUMN)
 
 
 def append(rows: DataFrame, path: str) -> None:
-    """Add rows to a table, in a subfolder of their own.
+    """Add rows to such a table, in a subfolder of their own.
 
     Spark's append mode would also commit whatever finished tasks of a killed job left in the table's `_temporary`
     folder, and so double the very rows that the rerun is writing.
@@ -34,90 +40,108 @@ def append(rows: DataFrame, path: str) -> None:
     rows.write.parquet(f"{path}/{_APPEND_COLUMN}={uuid.uuid4()}")
 
 
-def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Those of `rows` whose key the table lacks. For a small batch the table's keys are scanned but not shuffled."""
-    if not files.exists(rows.sparkSession, path):
-        return rows
-    keys = rows.select(*key).distinct()
-    stored = read_or_empty(rows.sparkSession, path, keys.schema)
-    repeated = stored.join(broadcast_if_small(keys), list(key), "left_semi")
-    return rows.join(repeated.hint("merge"), list(key), "left_anti").select(*rows.columns)
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column and the SQL expression that derives it, an integer of few values, from a row's key."""
-
-    name: str
-    expression: str
-
+class _Segment(NamedTuple):
+    """A folder that is written once, with the number of rows in each of its partitions."""
 
-BY_MONTH = Partitioning("month", "year(ds) * 100 + month(ds)")
+    folder: str
+    sizes: dict[str, int]
 
 
 class StoredTable:
-    """A partitioned table with one row per `key`, for one writer at a time.
+    """A table with one row per `key`, for one writer at a time. No file of it is ever changed or removed.
 
-    Replacing partitions is not atomic, so their new content is first written in full to `_staged`. If a job stops
-    halfway through the replacement, the next one to open the table finishes it from there.
+    An upsert writes just its own rows, as a segment under `data`, and then a new list of the live segments under
+    `commits`, so a stop leaves the table as it was. Of rows with the same key, readers take the newest. Beyond
+    `MAX_SEGMENTS`, the newest segments of like size are merged, which rewrites a row a logarithmic number of times.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: Partitioning = BY_MONTH
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.key = list(key)
-        self.partition_name = partitioning.name
-        self.partition = F.expr(partitioning.expression).cast("int").alias(partitioning.name)
-        self._finish_interrupted_upserts()
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: str) -> None:
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._schema, self._columns = f"{schema}, version int", StructType.fromDDL(schema).names
+        self._partition = F.expr(partitioning).cast("int").alias("part")
+        commits = [name for name in files.children(spark, f"{path}/commits") if name.endswith(".json")]
+        state = files.read_json(spark, commits[-1]) if commits else {"version": 0, "segments": []}
+        self._version, self._segments = state["version"], [_Segment(*each) for each in state["segments"]]
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._version
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows now stored, optionally of some partitions only. Read again after every change."""
-        rows = read_or_empty(self.spark, self.path, StructType(list(self.schema)).add(self.partition_name, "integer"))
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition_name).isin(list(partitions)))
-        return rows.drop(self.partition_name)
+        """The rows as of now, optionally of some partitions only. The oldest segment, the bulk, is not shuffled."""
+        rows, newer = self._scan(self._segments[:1], partitions), self._segments[1:]
+        if newer:
+            changes = self._scan(newer, partitions)
+            replaced = broadcast_if_small(changes.select(*self.key), _row_count(newer))
+            rows = rows.join(replaced, self.key, "left_anti").unionByName(self._newest(changes))
+        return rows.select(*self._columns)
+
+    def lookup(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or the part of it named in `on`, occurs in `batch`. Others drop out at the scan."""
+        if self.is_new:
+            return self.read()
+        keys = batch.select(*(on or self.key)).distinct()
+        rows = self._scan(self._segments, None if on else self.partitions_of(batch))
+        rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        return (self._newest(rows) if len(self._segments) > 1 else rows).select(*self._columns)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong to."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return [row.part for row in rows.select(self._partition).distinct().collect()]
 
     def seed(self, rows: DataFrame) -> None:
-        """Give the table its first content, unless an earlier run has done so completely."""
-        if not files.is_complete(self.spark, self.path):
-            self._write(rows, "static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`. Meant for content that a rerun can compute again."""
-        self._write(rows, "dynamic")
+        """Give the table its first content, unless an earlier run has done so."""
+        if self.is_new:
+            self._commit([self._write(rows)])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`, replacing stored ones with the same key. `rows` is read several times, so checkpoint it."""
-        partitions = self.partitions_of(rows)
-        if not partitions:
+        """Add rows with distinct keys, replacing stored ones with the same key. No rows leave no trace."""
+        rows = checkpoint(rows)
+        if rows.isEmpty():
             return
-        kept = self.read(partitions).join(broadcast_if_small(rows.select(*self.key)), self.key, "left_anti")
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        kept.unionByName(rows.select(*self.schema.names)).write.parquet(staged)
-        self._apply(staged)
-        # The marker outlives the folder, so that a stop while removing it cannot leave a part of it to be replayed.
-        for own_path in (staged, staged + _APPLIED_MARKER):
-            file_system, location = files.locate(self.spark, own_path)
-            file_system.delete(location, True)
-
-    def _finish_interrupted_upserts(self) -> None:
-        for staged in files.children(self.spark, f"{self.path}/_staged"):
-            if files.is_complete(self.spark, staged) and not files.exists(self.spark, staged + _APPLIED_MARKER):
-                self._apply(staged)
-
-    def _apply(self, staged: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
-        files.write_json(self.spark, staged + _APPLIED_MARKER, {})
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._commit([*self._segments, self._write(rows)])
+        if len(self._segments) > MAX_SEGMENTS:
+            self._merge_newest_segments()
+
+    def absent(self, batch: DataFrame) -> DataFrame:
+        """The rows of `batch` whose key the table lacks."""
+        return batch if self.is_new else batch.join(self.lookup(batch).hint("merge"), self.key, "left_anti")
+
+    def _scan(self, segments: Sequence[_Segment], partitions: Sequence[int] | None = None) -> DataFrame:
+        folders = [
+            f"{self.path}/data/{segment.folder}/part={part}"
+            for segment in segments
+            for part in segment.sizes
+            if partitions is None or int(part) in partitions
+        ]
+        if not folders:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+
+    def _merge_newest_segments(self) -> None:
+        older, merged = self._segments[:-2], self._segments[-2:]
+        while older and _row_count(older[-1:]) <= 2 * _row_count(merged):
+            merged.insert(0, older.pop())
+        self._commit([*older, self._write(self._newest(self._scan(merged)))])
+
+    def _write(self, rows: DataFrame) -> _Segment:
+        name = uuid.uuid4().hex
+        folder = f"{self.path}/data/{name}"
+        stamped = rows.select(*self._columns, F.lit(self._version + 1).alias("version"), self._partition)
         # Rebalancing gathers each partition into few files, yet splits one that is too large for a single task.
-        balanced = rows.select(*self.schema.names, self.partition).hint("rebalance", self.partition_name)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self.partition_name).parquet(self.path)
+        stamped.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        sizes = self.spark.read.schema("version int, part int").parquet(folder).groupBy("part").count().collect()
+        return _Segment(name, {str(part): size for part, size in sizes})
+
+    def _commit(self, segments: list[_Segment]) -> None:
+        state = {"version": self._version + 1, "segments": segments}
+        files.publish_json(self.spark, f"{self.path}/commits/{state['version']:010}.json", state)
+        self._version, self._segments = state["version"], segments
+
+
+def _row_count(segments: Sequence[_Segment]) -> int:
+    return sum(sum(segment.sizes.values()) for segment in segments)

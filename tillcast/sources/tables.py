@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.functions.text import DATE_FORMAT
-from tillcast.operators.series import distinct_by_series, pack
+from tillcast.operators.series import distinct_by_series, pack, store_series
 from tillcast.panel import FIGURE, MEASURES, ROW_KEY, TARGET, Panel
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources import files
@@ -147,11 +147,15 @@ class Inputs:
             return pack(rows.select(*ROW_KEY, *columns), only=has_sales)
         return pack(rows.where(has_sales).select(*ROW_KEY, *columns))
 
+    def sales_panel(self, series: DataFrame | None = None) -> Panel:
+        """The history, or the given part of it, computed once for forecasters that read nothing else."""
+        return Panel(store_series(self.series() if series is None else series))
+
     def panel(self, series: DataFrame | None = None) -> Panel:
         """The history, or the given part of it, computed once and bundled with covariates and stores."""
         self.require(HISTORY, COVARIATES, STORES)
         series = self.series() if series is None else series
-        tables = concurrently(self.spark, lambda: checkpoint(series), lambda: checkpoint(self.distinct(COVARIATES)))
+        tables = concurrently(self.spark, lambda: store_series(series), lambda: checkpoint(self.distinct(COVARIATES)))
         return Panel(*tables, self.read(STORES))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from tillcast.operators import feed
 from tillcast.operators.forecast_log import BATCH
 from tillcast.operators.lags import rolling_names
 from tillcast.operators.profiling import weekly_means
-from tillcast.operators.series import keep_series
 from tillcast.panel import FIGURE, ROW_KEY, SERIES
-from tillcast.plans.maintenance import quarantine_reports
+from tillcast.plans.maintenance import accept_reports
 from tillcast.plans.steps import output_folder
-from tillcast.runtime import checkpoint, concurrently
-from tillcast.sources.stored_table import Partitioning, StoredTable
+from tillcast.sources.stored_table import BY_DATE, BY_SERIES, UNPARTITIONED, StoredTable
 from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, Inputs
 from tillcast.streaming.runner import process_new_files
 
@@ -30,7 +28,6 @@ TAIL_SCHEMA = (
     + "".join(f"{name} double, " for name in rolling_names())
     + "tail array<struct<ds: date, reported_at: timestamp, report_id: bigint, weekly_sales: double>>"
 )
-BY_SERIES_HASH = Partitioning("bucket", "pmod(xxhash64(store, dept), 16)")
 
 
 def stream_feed_upsert(
@@ -38,7 +35,9 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep the current figure of every series and week. An older report never replaces its correction."""
     folder = f"{output_folder(spark, output_dir)}/streams/feed_upsert"
-    return _keep_figures(spark, input_dir, folder, files_per_batch).select(*ROW_KEY, *FIGURE, "report_id")
+    figures = _figures(spark, folder)
+    _keep_figures(figures, input_dir, folder, files_per_batch)
+    return figures.read().select(*ROW_KEY, *FIGURE, "report_id")
 
 
 def stream_weekly_mean(
@@ -46,31 +45,41 @@ def stream_weekly_mean(
 ) -> DataFrame:
     """Keep the mean of reported sales per week. A corrected or withdrawn figure leaves no trace in it."""
     folder = f"{output_folder(spark, output_dir)}/streams/weekly_mean"
-    means = StoredTable(spark, f"{folder}/means", WEEKLY_MEAN_SCHEMA, ["ds"])
+    figures = _figures(spark, folder)
+    means = StoredTable(spark, f"{folder}/means", WEEKLY_MEAN_SCHEMA, ["ds"], UNPARTITIONED)
 
-    def refresh(figures: DataFrame) -> None:
-        means.replace_partitions(weekly_means(figures).withColumnRenamed("row_count", "series_count"))
+    def refresh(dates: Sequence[int]) -> None:
+        means.upsert(weekly_means(figures.read(dates)).withColumnRenamed("row_count", "series_count"))
 
-    _keep_figures(spark, input_dir, folder, files_per_batch, refresh)
+    _keep_figures(figures, input_dir, folder, files_per_batch, refresh)
     return means.read()
 
 
 def stream_forecast_accuracy(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each logged model's error per cutoff and week as actuals come in, revising it when they are corrected."""
+    """Keep each logged model's error per cutoff and week as actuals come in, revising it when they are corrected.
+
+    New files of the forecast log are stored once, without copies and by date, so a batch reads only its own dates.
+    """
     folder = f"{output_folder(spark, output_dir)}/streams/forecast_accuracy"
-    scores = StoredTable(spark, f"{folder}/scores", ACCURACY_SCHEMA, [*BATCH, "ds"])
-    forecasts = Inputs(spark, input_dir).distinct(FORECAST_LOG).where(F.isnotnull("yhat"))
+    figures = _figures(spark, folder)
+    forecasts = StoredTable(spark, f"{folder}/forecasts", FORECAST_LOG.schema, FORECAST_LOG.copy_key, BY_DATE)
+    scores = StoredTable(spark, f"{folder}/scores", ACCURACY_SCHEMA, [*BATCH, "ds"], UNPARTITIONED)
 
-    def refresh(figures: DataFrame) -> None:
-        recent = forecasts.where(F.col("ds") >= figures.agg(F.min("ds")).scalar())
+    def refresh(dates: Sequence[int]) -> None:
         # Withdrawn figures stay in the join, so that a week that loses all its actuals is rewritten with a count of 0.
-        pairs = recent.join(figures.hint("merge"), list(ROW_KEY))
+        pairs = forecasts.read(dates).where(F.isnotnull("yhat")).join(figures.read(dates).hint("merge"), list(ROW_KEY))
         errors = [*metrics.pooled_errors(), metrics.weight_sum().alias("weight_sum")]
-        scores.replace_partitions(pairs.groupBy(*BATCH, "ds").agg(*errors))
+        scores.upsert(pairs.groupBy(*BATCH, "ds").agg(*errors))
+
+    def on_forecasts(logged: DataFrame) -> None:
+        forecasts.upsert(logged.dropDuplicates(forecasts.key))
+        if not figures.is_new:
+            refresh(forecasts.partitions_of(logged))
 
-    _keep_figures(spark, input_dir, folder, files_per_batch, refresh)
+    process_new_files(spark, input_dir, FORECAST_LOG, f"{folder}/log_progress", on_forecasts)
+    _keep_figures(figures, input_dir, folder, files_per_batch, refresh)
     return scores.read().where(F.col("scored_rows") > 0)
 
 
@@ -79,53 +88,43 @@ def stream_tail_stats(
 ) -> DataFrame:
     """Keep each series' newest figure and rolling statistics ready for the next forecast.
 
-    The table starts from the history and holds 26 rows per series, however long the stream runs.
+    The table starts from the history and holds 26 rows per series, however long the stream runs. A batch writes only
+    the series that it reports on.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/tail_stats"
-    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, BY_SERIES_HASH)
+    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, BY_SERIES)
     history = feed.as_unreported(Inputs(spark, input_dir).read(HISTORY))
     tails.seed(feed.series_tails(history))
 
     def on_batch(reports: DataFrame) -> None:
-        winners = _winners(reports, folder).drop("is_holiday")
-        stored = keep_series(tails.read(tails.partitions_of(winners)), winners)
-        versions = stored.select(*SERIES, F.inline("tail")).unionByName(winners)
-        tails.upsert(checkpoint(feed.series_tails(versions)))
+        winners = accept_reports(reports, folder).drop("is_holiday")
+        tails.upsert(feed.series_tails(tails.lookup(winners).select(*SERIES, F.inline("tail")).unionByName(winners)))
 
     process_new_files(spark, input_dir, FEED, f"{folder}/progress", on_batch, files_per_batch)
     return tails.read().drop("tail")
 
 
+def _figures(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/figures", FEED.schema, ROW_KEY, BY_DATE)
+
+
 def _keep_figures(
-    spark: SparkSession,
+    figures: StoredTable,
     input_dir: str,
     folder: str,
     files_per_batch: int | None,
-    refresh: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Upsert the feed into `figures`, and after each batch pass all figures of its months to `refresh`.
+    refresh: Callable[[Sequence[int]], None] | None = None,
+) -> None:
+    """Upsert the feed into `figures`, and after each batch pass the partitions of its dates to `refresh`.
 
-    A month counts as touched even if its reports change nothing, so that a repeated batch repairs what the first
+    A date counts as touched even if its reports change nothing, so that a repeated batch repairs what the first
     attempt left undone.
     """
-    figures = StoredTable(spark, f"{folder}/figures", FEED.schema, ROW_KEY)
 
     def on_batch(reports: DataFrame) -> None:
-        winners = _winners(reports, folder)
-        months = figures.partitions_of(winners)
-        figures.upsert(checkpoint(feed.newer_than_stored(winners, figures.read(months)).drop("replaced")))
+        winners = accept_reports(reports, folder)
+        figures.upsert(feed.newer_than_stored(winners, figures.lookup(winners)).drop("replaced"))
         if refresh:
-            refresh(figures.read(months))
-
-    process_new_files(spark, input_dir, FEED, f"{folder}/progress", on_batch, files_per_batch)
-    return figures.read()
-
+            refresh(figures.partitions_of(winners))
 
-def _winners(reports: DataFrame, folder: str) -> DataFrame:
-    """The batch's winning reports; its rejected ones are quarantined meanwhile."""
-    winners, _ = concurrently(
-        reports.sparkSession,
-        lambda: checkpoint(feed.winning_reports(reports)),
-        lambda: quarantine_reports(reports, folder),
-    )
-    return winners
+    process_new_files(figures.spark, input_dir, FEED, f"{folder}/progress", on_batch, files_per_batch)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models import FittedModel, SeasonalNaive
+from tillcast.models import SeasonalNaive
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.series import distinct_by_series
-from tillcast.panel import ROW_KEY, Panel
+from tillcast.panel import ROW_KEY, SERIES
 from tillcast.plans.baselines import BASELINE_MODEL
-from tillcast.plans.steps import model_metadata, output_folder
+from tillcast.plans.steps import output_folder, restore_or_publish
 from tillcast.runtime import checkpoint
-from tillcast.sources.stored_table import append, not_yet_stored, read_or_empty
+from tillcast.sources.stored_table import BY_DATE, StoredTable
 from tillcast.sources.tables import REQUESTS, Inputs
 from tillcast.streaming.runner import process_new_files
-from tillcast.tracking.registry import CANDIDATE, Registry, UnknownModelError
+from tillcast.tracking.rankings import DEFAULT_ALIAS
 
 ANSWER_SCHEMA = f"{REQUESTS.schema}, yhat double"
 
@@ -23,25 +26,18 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Answer requests as they arrive with the stored seasonal baseline, writing each forecast exactly once.
 
-    The baseline is fitted and registered only if the output folder has none yet.
+    The baseline is fitted and registered only if the output folder has none yet. A batch reads the earlier answers of
+    its own dates, and shuffles the history of its own series.
     """
     folder = output_folder(spark, output_dir)
-    model = _stored_baseline(Registry(spark, folder), Inputs(spark, input_dir))
-    answers, progress = (f"{folder}/streams/request_scoring/{name}" for name in ("forecasts", "progress"))
+    entry = restore_or_publish(Inputs(spark, input_dir), folder, BASELINE_MODEL, DEFAULT_ALIAS, SeasonalNaive())
+    model, place = entry.load(spark), f"{folder}/streams/request_scoring"
+    answers = StoredTable(spark, f"{place}/forecasts", ANSWER_SCHEMA, ROW_KEY, BY_DATE)
 
     def on_batch(requests: DataFrame) -> None:
-        unanswered = not_yet_stored(distinct_by_series(requests), answers, ROW_KEY)
-        append(model.predict(unanswered), answers)
-
-    process_new_files(spark, input_dir, REQUESTS, progress, on_batch, files_per_batch)
-    return read_or_empty(spark, answers, ANSWER_SCHEMA)
-
+        unanswered = checkpoint(answers.absent(distinct_by_series(requests)))
+        asked = broadcast_if_small(unanswered.select(*SERIES).distinct())
+        answers.upsert(replace(model, history=model.history.join(asked, list(SERIES), "left_semi")).predict(unanswered))
 
-def _stored_baseline(registry: Registry, inputs: Inputs) -> FittedModel:
-    try:
-        return registry.restore(BASELINE_MODEL)
-    except UnknownModelError:
-        forecaster = SeasonalNaive()
-        model = forecaster.fit(Panel(checkpoint(inputs.series())))
-        registry.publish(model, {BASELINE_MODEL: CANDIDATE}, model_metadata("seasonal_naive", forecaster))
-        return registry.restore(BASELINE_MODEL)
+    process_new_files(spark, input_dir, REQUESTS, f"{place}/progress", on_batch, files_per_batch)
+    return answers.read()

@@ -79,6 +79,11 @@ class Registry:
         """One row per stored version and name."""
         return read_or_empty(self.spark, self._manifest_path, MANIFEST_SCHEMA)
 
+    def holds(self, name: str, run_id: int | None = None) -> bool:
+        """Whether `name` has a version, optionally one that belongs to this run."""
+        versions = self.manifest().where(F.col("artifact_name") == name)
+        return not (versions if run_id is None else versions.where(F.col("run_id") == run_id)).isEmpty()
+
     def resolve(self, name: str, alias: str = DEFAULT_ALIAS) -> ModelVersion:
         """The highest version of `name` that was given `alias`."""
         given = self.manifest().where((F.col("artifact_name") == name) & F.array_contains("aliases", alias))

@@ -1,68 +1,75 @@
 """The metrics log and the reports of experiment runs.
 
-An output folder's log is a `run_metrics` table, so `tracking.rankings` reads it like any other. It is partitioned by
-run, so that a run writes only its own files and any number of runs can log at once.
+An output folder's log is a `run_metrics` table, so `tracking.rankings` reads it like any other. It is only ever
+appended to, and partitioned by run, so that a stop loses nothing and any number of runs can log at once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.runtime import small_frame
 from tillcast.sources import files
 from tillcast.sources.csv_files import write_ordered_csv
-from tillcast.sources.stored_table import read_or_empty
+from tillcast.sources.stored_table import append, read_or_empty
 from tillcast.sources.tables import RUN_METRICS
 
-ENTRY_SCHEMA = (
-    "entry_id bigint, run_name string, run_group string, job_type string, metric string, metric_value double, "
-    "logged_at timestamp"
-)
+LOG_SCHEMA = f"{RUN_METRICS.schema}, run_name string"
+# Sums taken in another order differ in their last bits, which is no reason to log a value again.
+_RELATIVE_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
 class Run:
-    """A named piece of work in an output folder. Running it again continues the same run."""
+    """A piece of work in an output folder. The same name and settings continue a run; other settings start one."""
 
     spark: SparkSession
     folder: str
     name: str
     group: str
     job_type: str
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def id(self) -> int:
         """The run's number in the log and the registry."""
-        return stable_id(self.name)
+        return stable_id(self.name, json.dumps(self.settings, sort_keys=True))
 
     def log_metrics(self, values: Mapping[str, float | None]) -> None:
-        """Add metrics to the log, which holds each once per run. Repeating a call adds nothing.
+        """Append metrics. Repeating a call adds nothing; another value, as on newer data, supersedes the earlier."""
+        numbers = [(metric, None if value is None else float(value)) for metric, value in values.items()]
+        self.log_metric_rows(small_frame(self.spark, numbers, "metric string, metric_value double").coalesce(1))
 
-        A metric that comes again with another value, as after a rerun on newer data, replaces its entry.
-        """
+    def log_metric_rows(self, rows: DataFrame) -> None:
+        """`log_metrics` for any number of rows of `metric` and `metric_value`."""
         path = f"{log_path(self.folder)}/run_id={self.id}"
-        entries = read_or_empty(self.spark, path, ENTRY_SCHEMA).toArrow().to_pylist()
-        logged = {entry["metric"]: entry["metric_value"] for entry in entries}
-        now = datetime.now(UTC)
-        numbers = {metric: None if value is None else float(value) for metric, value in values.items()}
-        new = {
-            metric: (stable_id(self.name, metric), self.name, self.group, self.job_type, metric, value, now)
-            for metric, value in numbers.items()
-            if metric not in logged or logged[metric] != value
+        if files.exists(self.spark, path):
+            logged = _current(read_or_empty(self.spark, path, LOG_SCHEMA))
+            value, held = F.col("metric_value"), F.col("held")
+            same = value.eqNullSafe(held) | (F.abs(value - held) <= _RELATIVE_NOISE * F.abs(held))
+            logged = logged.select(F.col("metric").alias("name"), value.alias("held"))
+            rows = rows.join(logged, (F.col("metric") == F.col("name")) & same, "left_anti")
+            if rows.isEmpty():
+                return
+        else:
+            files.write_json(self.spark, self.report_path("settings.json"), self.settings)
+        now = F.lit(datetime.now(UTC))
+        described = {
+            "entry_id": F.shiftrightunsigned(F.xxhash64(F.lit(self.id), "metric", now), 1),
+            "run_name": F.lit(self.name),
+            "run_group": F.lit(self.group),
+            "job_type": F.lit(self.job_type),
+            "logged_at": now,
         }
-        if new:
-            kept = [tuple(entry.values()) for entry in entries if entry["metric"] not in new]
-            small_frame(self.spark, [*kept, *new.values()], ENTRY_SCHEMA).coalesce(1).write.parquet(path, "overwrite")
-
-    def log_settings(self, settings: Mapping[str, Any]) -> None:
-        """Record how the run was configured."""
-        files.write_json(self.spark, self.report_path("settings.json"), settings)
+        append(rows.withColumns(described), path)
 
     def log_table(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep a result table as a CSV report of the run. A rerun replaces it."""
@@ -70,7 +77,7 @@ class Run:
 
     def report_path(self, name: str) -> str:
         """Where a report of this run is kept."""
-        return f"{self.folder}/reports/{self.name}/{name}"
+        return f"{self.folder}/reports/{self.name}/{self.id}/{name}"
 
 
 def log_path(folder: str) -> str:
@@ -79,10 +86,15 @@ def log_path(folder: str) -> str:
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """All entries logged in an output folder."""
-    return read_or_empty(spark, log_path(folder), f"{ENTRY_SCHEMA}, run_id bigint")
+    """The entry that holds for each run and metric of an output folder."""
+    return _current(read_or_empty(spark, log_path(folder), LOG_SCHEMA))
 
 
 def stable_id(*parts: Any) -> int:
     """A positive 63-bit number that depends on `parts` alone."""
     return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8]) >> 1
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    details = F.struct("logged_at", "entry_id", "run_name", "run_group", "job_type", "metric_value")
+    return entries.groupBy("run_id", "metric").agg(F.max(details).alias("last")).select("run_id", "metric", "last.*")
