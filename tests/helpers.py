@@ -56,6 +56,19 @@ def read_csv_parts(folder: Path) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.glob("part-*.csv"))), ignore_index=True)
 
 
+def reports_of(folder: Path, run_name: str) -> Path:
+    """The report folder of the only run of this name."""
+    (reports,) = (folder / "reports" / run_name).iterdir()
+    return reports
+
+
+def share_within_factor_two(forecasts: pd.DataFrame, folder: str | Path) -> float:
+    """The share of forecast series with a year of history whose mean `yhat` is within a factor 2 of that year's."""
+    recent = {key: values[-52:].mean() for key, values in series_values(folder).items() if len(values) >= 52}
+    means = forecasts.groupby(SERIES).yhat.mean().dropna()
+    return np.mean([0.5 <= mean / recent[key] <= 2 for key, mean in means.items() if key in recent])
+
+
 def logged(folder: str | Path, run_name: str) -> dict[str, float]:
     """The metrics of a run, none of which may have been logged twice."""
     entries = pd.read_parquet(f"{folder}/run_metrics.parquet")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import friday, write_table
-from tests.helpers import ROW_KEY, history_rows, read_csv_parts, read_table, to_pandas
+from tests.helpers import ROW_KEY, history_rows, read_csv_parts, read_table, reports_of, to_pandas
 from tillcast.plans import baselines, deliveries, exploration, monitoring
 from tillcast.sources import csv_files
 from tillcast.sources.deliveries import BadDeliveryError
@@ -127,5 +127,5 @@ def test_exploration_writes_its_reports_and_replaces_both_tables(spark, sample_d
         assert len(written) == len(rows)
         assert written.cpi.sum() == pytest.approx(rows.cpi.sum())
         assert ("weekly_sales" in written) == (dataset == "train")
-    reports = {path.name: len(read_csv_parts(path)) for path in (tmp_path / "reports" / "exploration").iterdir()}
+    reports = {path.name: len(read_csv_parts(path)) for path in reports_of(tmp_path, "exploration").iterdir()}
     assert reports == {"history_statistics": 3, "covariate_nulls": 12, "weekly_means": 156, "holiday_effect": 2}

@@ -5,14 +5,26 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.awkward_tables import friday
-from tests.helpers import SERIES, logged, observed_history, packed, read_csv_parts, to_pandas, wmae
+from tests.awkward_tables import friday, write_table
+from tests.helpers import (
+    ROW_KEY,
+    SERIES,
+    history_rows,
+    logged,
+    observed_history,
+    packed,
+    read_csv_parts,
+    reports_of,
+    share_within_factor_two,
+    to_pandas,
+    wmae,
+)
 from tillcast.models.per_series import evaluate_series
 from tillcast.models.sarima import Sarima
 from tillcast.models.trend_seasonal import TrendSeasonal
 from tillcast.plans import statistical
 from tillcast.runtime import small_frame
-from tillcast.sources.tables import HOLIDAYS
+from tillcast.sources.tables import HISTORY, HOLIDAYS
 
 JOBS = {"sarima": statistical.sarima_series_evaluation, "trend_seasonal": statistical.trend_seasonal_series_evaluation}
 
@@ -34,7 +46,7 @@ def test_most_series_beat_their_training_mean(spark, data_root, tmp_path, method
 
     run = f"{method}_all_series"
     assert logged(tmp_path, run)["mean_series_wmae"] == pytest.approx(results.wmae.mean())
-    assert read_csv_parts(tmp_path / "reports" / run / "series").status.tolist() == results.status.tolist()
+    assert read_csv_parts(reports_of(tmp_path, run) / "series").status.tolist() == results.status.tolist()
 
 
 @pytest.mark.parametrize(("method", "longest_skipped"), [("sarima", 68), ("trend_seasonal", 28)])
@@ -55,7 +67,7 @@ def test_selected_series_score_as_they_do_among_all_series(spark, sample_dir, tm
         assert rows.index.equals(best_sellers[:count])
         assert rows.wmae.equals(to_pandas(JOBS[method](spark, sample_dir)).set_index(SERIES).wmae[rows.index])
         assert rows.method_mean_wmae.tolist() == pytest.approx([rows.wmae.mean()] * count)
-        assert len(read_csv_parts(tmp_path / "reports" / f"{method}_selected_series" / "series")) == count
+        assert len(read_csv_parts(reports_of(tmp_path, f"{method}_selected_series") / "series")) == count
 
 
 def test_the_caller_may_choose_the_series(spark, awkward_dir):
@@ -128,3 +140,32 @@ def test_trend_season_and_a_midweek_holiday_are_recovered(spark):
 
     assert feast[-8:].any()
     np.testing.assert_allclose(evaluate_series(series, method).first().forecasts, truth[-8:], rtol=0.03)
+
+
+def test_each_series_is_forecast_by_its_better_model_or_else_the_baseline(spark, sample_dir, tmp_path):
+    forecasts = to_pandas(statistical.per_series_best_forecast(spark, sample_dir, str(tmp_path)), *ROW_KEY)
+
+    report = read_csv_parts(reports_of(tmp_path, "per_series_best") / "series").set_index(SERIES)
+    np.testing.assert_array_equal(report.holdout_wmae, report[["sarima_wmae", "trend_seasonal_wmae"]].min(axis=1))
+    winners = forecasts.join(report.winner, on=SERIES).winner.fillna("seasonal_naive")
+    assert forecasts.method.equals(winners) and winners.nunique() == 3
+    assert logged(tmp_path, "per_series_best") == winners.value_counts().add_prefix("requests_").to_dict()
+    assert share_within_factor_two(forecasts, sample_dir) >= 0.8
+    delivered = read_csv_parts(tmp_path / "submissions" / "per-series-best")
+    np.testing.assert_allclose(delivered.Weekly_Sales, forecasts.yhat)
+
+    history = observed_history(sample_dir).groupby(SERIES)
+    for key, rows in forecasts[forecasts.method == "sarima"].groupby(SERIES):
+        past = history.get_group(key)
+        steps = np.array([(day - past.ds.max()).days // 7 for day in rows.ds])
+        expected = Sarima().forecast(None, past.weekly_sales.to_numpy(), range(steps.max()))[steps - 1]
+        np.testing.assert_allclose(rows.yhat, expected.clip(0), rtol=1e-9)
+
+
+def test_the_holdout_length_and_the_period_can_be_chosen(spark, tmp_path):
+    write_table(tmp_path / "sales_history.parquet", HISTORY, history_rows({(1, 1): np.tile([9, 2, 5, 1, 30], 16)}))
+    fitting, other, too_long = (
+        statistical.sarima_series_evaluation(spark, str(tmp_path), weeks=weeks, period=period).first()
+        for weeks, period in ((10, 5), (10, 52), (20, 5))
+    )
+    assert fitting.wmae < 0.2 * other.wmae and too_long.status == "skipped_too_short"

@@ -1,6 +1,8 @@
 """Stored tables and streams must end up the same whatever the batches, their order, and any stop in between."""
 
+import re
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import friday, moment, write_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import history_rows, read_table
+from tests.helpers import ROW_KEY, history_rows, read_table, to_pandas
 from tillcast.catalog import equivalent_sql
+from tillcast.models import FixedLinear
 from tillcast.operators.lags import with_lag_features
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
-from tillcast.sources.stored_table import Partitioning, StoredTable
-from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, REQUESTS
+from tillcast.sources import files, stored_table
+from tillcast.sources.stored_table import BY_SERIES, StoredTable
+from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, REQUESTS, Inputs
 from tillcast.streaming import reports, requests
+from tillcast.tracking.registry import Registry
 
 
 class Arrivals:
@@ -36,42 +41,68 @@ class Arrivals:
             pq.write_table(self.waiting.pop(), self.target / f"part-{len(self.waiting)}.parquet")
 
 
-def stop_after_writing(monkeypatch):
-    """Make the next partition replacement lose its rows and fail, like a job killed in the middle of its commit."""
-    replace = StoredTable.replace_partitions
+def stop_before_commit(monkeypatch, table_name):
+    """Fail once the named table has written new rows but not yet committed them, like a job killed just then."""
+    publish = files.publish_json
 
-    def replace_badly(table, rows):
-        replace(table, rows.limit(1))
-        raise OSError("stopped")
+    def publish_or_stop(spark, path, content):
+        if f"/{table_name}/commits/" in path:
+            files.write_json(spark, f"{path}.draft", "cut o")
+            raise OSError("stopped")
+        publish(spark, path, content)
 
-    monkeypatch.setattr(StoredTable, "replace_partitions", replace_badly)
+    monkeypatch.setattr(files, "publish_json", publish_or_stop)
+
+
+def file_times(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def rows_written_since(before, folder):
+    """The rows in the Parquet files that are new, after checking that no earlier one was touched."""
+    now = file_times(folder)
+    assert all(now[path] == time for path, time in before.items() if path.suffix == ".parquet")
+    return sum(pq.read_metadata(path).num_rows for path in now.keys() - before.keys() if path.suffix == ".parquet")
+
+
+@pytest.fixture
+def upserts(monkeypatch):
+    """The latest rows that each table, by name, was asked to upsert."""
+    seen, upsert = {}, StoredTable.upsert
+
+    def remember(table, rows):
+        seen[Path(table.path).name] = rows
+        upsert(table, rows)
+
+    monkeypatch.setattr(StoredTable, "upsert", remember)
+    return seen
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "last_table"),
     [
-        reports.stream_feed_upsert,
-        reports.stream_weekly_mean,
-        reports.stream_forecast_accuracy,
-        reports.stream_tail_stats,
+        (reports.stream_feed_upsert, "figures"),
+        (reports.stream_weekly_mean, "means"),
+        (reports.stream_forecast_accuracy, "scores"),
+        (reports.stream_tail_stats, "tails"),
     ],
 )
-def test_a_feed_stream_survives_batches_restarts_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_feed_stream_survives_batches_restarts_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job, last_table):
     arrivals, output = Arrivals(awkward_dir, tmp_path / "in", FEED, parts=3), tmp_path / "out"
     arrivals.deliver(1)
     job(spark, arrivals.folder, str(output))
     arrivals.deliver(2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        stop_after_writing(patch)
+        stop_before_commit(patch, last_table)
         job(spark, arrivals.folder, str(output), files_per_batch=1)
 
     result = job(spark, arrivals.folder, str(output), files_per_batch=1)
 
     assert_same_rows(result.toArrow(), run_sql(equivalent_sql(job), awkward_dir))
     feed = read_table(awkward_dir, FEED.name)
-    (quarantine,) = output.glob("streams/*/quarantine/sales_feed")
+    quarantine = maintenance.quarantine(spark, str(next(output.glob("streams/*")))).read()
     rejected = feed[feed[["store", "dept", "ds"]].isna().any(axis=1)]
-    assert sorted(pd.read_parquet(quarantine).report_id) == sorted(rejected.report_id)
+    assert sorted(to_pandas(quarantine).report_id) == sorted(rejected.report_id)
 
 
 def test_a_week_whose_figures_are_all_withdrawn_loses_its_score(spark, tmp_path):
@@ -129,42 +160,120 @@ def test_history_upserts_in_instalments_equal_one_upsert(spark, short_history, m
     report(short_history, 4, week=6, sales=99.0, issued=1)
     report(short_history, 5, week=1, sales=None, issued=1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_after_writing(patch)
+        stop_before_commit(patch, "history")
         job(spark, str(short_history), output)
 
     assert_same_rows(job(spark, str(short_history), output).toArrow(), run_sql(equivalent_sql(job), short_history))
 
 
-def test_a_refresh_equals_a_full_recomputation_and_leaves_other_months_untouched(spark, short_history):
-    output = short_history / "out"
-    table = output / "tables" / "lag_features"
+def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(spark, short_history, monkeypatch):
+    job, output = maintenance.incremental_feature_refresh, short_history / "out"
     report(short_history, 1, week=5, sales=60.0, issued=1)
-    maintenance.incremental_feature_refresh(spark, str(short_history), str(output))
-    june_files = sorted(table.glob("month=202006/*"))
+    job(spark, str(short_history), str(output))
 
     # A back-filled week moves the lags of the week after it.
     report(short_history, 2, week=4, sales=50.0, issued=2)
-    refreshed = maintenance.incremental_feature_refresh(spark, str(short_history), str(output))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_before_commit(patch, "lag_features_reports")
+        job(spark, str(short_history), str(output))
 
-    assert refreshed.count() == 2
+    assert job(spark, str(short_history), str(output)).count() == 2
     merged = small_frame(spark, history_rows({(1, 1): [1, 2, 3, 4, 50, 60], (1, 2): [5, None, 7]}), HISTORY.schema)
-    stored = spark.read.parquet(str(table)).drop("month")
-    assert_same_rows(stored.toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
-    assert june_files and sorted(table.glob("month=202006/*")) == june_files
+    table = StoredTable(spark, f"{output}/tables/lag_features", maintenance.LAG_FEATURES_SCHEMA, ROW_KEY, BY_SERIES)
+    assert_same_rows(table.read().toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_written"),
+    [
+        (maintenance.history_upsert, 1),
+        (maintenance.incremental_feature_refresh, 2),
+        (reports.stream_weekly_mean, 2),
+        (reports.stream_tail_stats, 1),
+    ],
+)
+def test_one_new_report_writes_a_row_per_table_and_none_writes_nothing(spark, short_history, job, rows_written):
+    output = short_history / "out"
+    for week in range(2, 6):
+        report(short_history, week, week=week, sales=9.0, issued=1)
+    job(spark, str(short_history), str(output))
+
+    before = file_times(output)
+    report(short_history, 9, week=5, sales=1.0, issued=2)
+    for _ in range(2):
+        job(spark, str(short_history), str(output))
+        assert rows_written_since(before, output) == rows_written
+
+
+def test_a_batch_of_reports_reads_the_forecasts_and_figures_of_its_own_dates(spark, tmp_path, upserts):
+    log = [(1, 1, friday(week), "plan", friday(0), 7.0) for week in (1, 2, 3)]
+    write_table(tmp_path / "forecast_log.parquet" / "first.parquet", FORECAST_LOG, log)
+    for week in (1, 3):
+        report(tmp_path, week, week=week, sales=10.0, issued=1)
+        reports.stream_forecast_accuracy(spark, str(tmp_path), str(tmp_path / "out"))
+    day = (friday(3) - date(1970, 1, 1)).days
+    assert [Path(file).parent.name for file in upserts["scores"].inputFiles()] == [f"part={day}"] * 2
+
+    write_table(tmp_path / "forecast_log.parquet" / "late.parquet", FORECAST_LOG, [(1, 1, friday(1), "late", friday(0), 9)])
+    scores = reports.stream_forecast_accuracy(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((row.model_name, row.mae) for row in scores.collect()) == [("late", 1), ("plan", 3), ("plan", 3)]
+
 
+def test_a_batch_of_requests_cuts_the_history_before_shuffling_it(spark, short_history, upserts, plan_of):
+    write_table(short_history / "forecast_requests.parquet", REQUESTS, [(1, 2, friday(9), False)])
+    assert requests.stream_request_scoring(spark, str(short_history)).first().yhat == 6
 
-def test_a_recovered_upsert_is_not_replayed_over_later_ones(spark, tmp_path, monkeypatch):
+    plan = plan_of(upserts["forecasts"])
+    below_last_shuffle = plan[: plan.index("/history]")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle)
+
+
+def test_the_weekly_cycle_renews_only_the_series_with_reports(spark, short_history, monkeypatch):
+    output = short_history / "out"
+    asked = [(1, dept, friday(week), False) for dept, weeks in ((1, (4, 5, 6)), (2, (3,))) for week in weeks]
+    write_table(short_history / "forecast_requests.parquet", REQUESTS, asked * 2)
+    doubling = FixedLinear({"lag_1": 2.0}, 0.0, [1], []).fit(Inputs(spark, str(short_history)).sales_panel())
+    Registry(spark, str(output)).publish(doubling, {"doubling": ["production"]})
+
+    def cycle():
+        rows = maintenance.weekly_forecast_refresh(spark, str(short_history), str(output), "doubling", "production")
+        return [tuple(row)[3:] for row in rows.orderBy(*ROW_KEY).collect()]
+
+    report(short_history, 1, week=4, sales=5.0, issued=1)
+    untouched = ("kept", None, 14, 14)
+    assert cycle() == [("actual", 5, 8, None), ("refreshed", None, 16, 10), ("refreshed", None, 32, 20), untouched]
+
+    # The figure is withdrawn, and the week before it corrected.
+    report(short_history, 2, week=4, sales=None, issued=2)
+    report(short_history, 3, week=3, sales=1.0, issued=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_before_commit(patch, "history")
+        cycle()
+    expected = [("refreshed", None, 8, 2), ("refreshed", None, 16, 4), ("refreshed", None, 32, 8), untouched]
+    assert cycle() == expected
+    before = file_times(output)
+    assert cycle() == expected and file_times(output) == before
+
+
+def test_merging_segments_keeps_the_newest_rows_and_leaves_the_bulk_alone(spark, tmp_path, monkeypatch):
     def open_table():
-        return StoredTable(spark, f"{tmp_path}/table", "id bigint, value int", ["id"], Partitioning("part", "id / 9"))
+        return StoredTable(spark, f"{tmp_path}/table", "id bigint, value int", ["id"], "id / 50")
 
     def rows(count, value):
-        return spark.range(count).withColumn("value", F.lit(value))
+        return spark.range(0, count, 1, 1).withColumn("value", F.lit(value))
 
-    open_table().seed(rows(3, 0))
+    monkeypatch.setattr(stored_table, "MAX_SEGMENTS", 3)
+    open_table().seed(rows(100, 0))
+    before = file_times(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_after_writing(patch)
-        open_table().upsert(rows(2, 1))
-    open_table().upsert(rows(1, 2))
+        stop_before_commit(patch, "table")
+        open_table().upsert(rows(5, -1))
+    for count in (4, 3, 2, 1):
+        open_table().upsert(rows(count, count))
     open_table().seed(rows(3, 0))
 
-    assert [row.value for row in open_table().read().orderBy("id").collect()] == [2, 1, 0]
+    assert [row.value for row in open_table().read().orderBy("id").collect()] == [1, 2, 3, 4] + [0] * 96
+    assert rows_written_since(before, tmp_path) == 5 + 10 + 4
+    found = open_table().lookup(rows(2, 9))
+    assert sorted(found.collect()) == [(0, 1), (1, 2)]
+    assert [Path(file).parent.name for file in found.inputFiles()] == ["part=0"] * 3
