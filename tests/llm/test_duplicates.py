@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -44,7 +43,8 @@ def test_signatures_agree_as_often_as_the_recall_model_assumes():
     assert agreement.mean() == pytest.approx(128 * 0.8, abs=1)
     assert agreement.var() == pytest.approx(128 * 0.8 * 0.2, rel=0.25)
     assert agreement.min() >= ChosenPathForest(0.8, 0.9999, 8).min_agreement
-    assert 1 == ChosenPathForest(1, 0.9, 8).trees < ChosenPathForest(0.8, 0.9, 8).trees < ChosenPathForest(0.8, 0.99, 8).trees
+    trees = [ChosenPathForest(*target, 8).trees for target in ((1, 0.9), (0.8, 0.9), (0.8, 0.99))]
+    assert 1 == trees[0] < trees[1] < trees[2]
 
 
 def test_classes_equal_brute_force_through_deep_trees_and_many_tiles(spark):
@@ -68,7 +68,8 @@ def test_classes_equal_brute_force_through_deep_trees_and_many_tiles(spark):
 
 def test_dropping_leaves_one_unchanged_row_of_each_class(spark):
     text = prose(1, 200)
-    rows = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, text), (6, "a"), (6, "b"), (7, None), (8, ""), (None, text)]
+    rows = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, text), (6, "a"), (6, "b")]
+    rows += [(7, None), (8, ""), (None, text)]
     frame = documents(spark, rows).select("kept", "text", "variant", "doc_id", "row")
 
     kept = NearDuplicates().drop_from(frame)

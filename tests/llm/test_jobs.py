@@ -78,7 +78,8 @@ def test_token_digests_equal_those_of_the_libraries(spark, sample_dir, corpus):
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    counted = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    counted.write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, labels, "doc_id long, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
     small_frame(spark, items, "item_id long, text string").coalesce(1).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

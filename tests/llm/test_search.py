@@ -31,7 +31,8 @@ def test_tiles_find_what_brute_force_does(spark, dimensions, density, size):
 
 
 def test_few_candidates_are_all_returned_and_huge_scores_saturate(spark):
-    assert search(spark, [(0, [1e15]), (1, [1e15]), (2, [-1 / 64])], 20) == [(0, 1, 1, 2**63 - 1), (0, 2, 2, -64 * 10**15)]
+    found = search(spark, [(0, [1e15]), (1, [1e15]), (2, [-1 / 64])], 20)
+    assert found == [(0, 1, 1, 2**63 - 1), (0, 2, 2, -64 * 10**15)]
 
 
 @pytest.mark.parametrize("rows", [[], [(5, [1.0])]], ids=["empty", "alone"])

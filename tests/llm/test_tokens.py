@@ -14,7 +14,13 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, tricky_texts, unordered
 from tillcast.llm import byte_pairs
 from tillcast.llm.jobs import MULTILINGUAL_RANKS, STORE_TOKENIZER, vocabulary_path
-from tillcast.llm.token_store import DocumentEncoder, ParquetLayout, read_token_range, read_token_store, write_token_store
+from tillcast.llm.token_store import (
+    DocumentEncoder,
+    ParquetLayout,
+    read_token_range,
+    read_token_store,
+    write_token_store,
+)
 from tillcast.llm.word_cache import IDS_TYPE, WordCache
 from tillcast.runtime import small_frame
 
@@ -35,7 +41,8 @@ def test_splitting_and_merging_equal_tiktoken(ranks):
     @given(tricky_texts)
     def check(text):
         words = regex.findall(byte_pairs.SPLIT_PATTERN, text)
-        assert [n for word in words for n in byte_pairs.encode_word(word.encode(), ranks)] == library.encode_ordinary(text)
+        ids = [n for word in words for n in byte_pairs.encode_word(word.encode(), ranks)]
+        assert ids == library.encode_ordinary(text)
 
     check()
 
@@ -81,7 +88,9 @@ def test_cutting_texts_into_words_changes_no_id(name):
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_store_holds_one_stream_in_id_order(spark, tmp_path, configure, capsys, encoding, stored_as):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 3)
@@ -110,4 +119,5 @@ def test_the_store_holds_one_stream_in_id_order(spark, tmp_path, configure, caps
 
 def test_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), vocabulary_path(STORE_TOKENIZER), 0)
-    assert read_token_store(spark, str(tmp_path)).collect() == read_token_range(spark, str(tmp_path), 0, 9).collect() == []
+    assert read_token_store(spark, str(tmp_path)).collect() == []
+    assert read_token_range(spark, str(tmp_path), 0, 9).collect() == []

@@ -25,7 +25,8 @@ def read(location, columns, *filters):
     schema = StructType().add("warc_type", "string").add("page_id", "long").add("payload", "binary")
     reader = WarcReader({"path": str(location), "pushFilters": "true"}, StructType([schema[name] for name in columns]))
     assert not list(reader.pushFilters(list(filters)))
-    return [tuple(row.values()) for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+    batches = (batch for part in reader.partitions() for batch in reader.read(part))
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
@@ -69,7 +70,11 @@ def test_unwanted_payloads_are_not_decoded(tmp_path):
         read(tmp_path, everything)
 
 
-@pytest.mark.parametrize("pack", [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))])
+@pytest.mark.parametrize(
+    "pack",
+    [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))],
+    ids=["plain", "a member per record", "one member"],
+)
 def test_archives_of_other_writers_can_be_read(pack):
     bodies = [prose(n, size).encode() for n, size in enumerate((20_000, 3, 0, 9000))]
     template = b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n  line\r\nCONTENT-LENGTH: %d\r\n\r\n%s\r\n\r\n"

@@ -25,8 +25,7 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
         rounds.append(materialise(_merge_targets(links, len(rounds)), "contraction"))
         for end in ("id", "other"):
             moved = join_lookup(links, rounds[-1].withColumnRenamed("id", end), [end], "inner")
-            links = moved.withColumn(end, F.col("target"))
-            links = links.select("id", "other")
+            links = moved.withColumn(end, F.col("target")).select("id", "other")
         links = materialise(links.where("id != other").distinct(), "contracted-links")
 
     labels = links.groupBy().applyInArrow(_label_graph, "id long, component long")

@@ -35,7 +35,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, sorted. A text of fewer than `width` words is one shingle, and one of none has none.
+    """Each text's distinct shingles, sorted. A text of fewer than `width` words is one shingle, unless it has none.
 
     Words are parted by ASCII white space, and A to Z are lower-cased.
     """
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def sketch(texts: pa.Array, width: int) -> pa.StructArray:
-    """Each text's number of shingles, a 128-bit fingerprint of their set, and its signature of 16-bit minwise tokens."""
+    """Each text's number of shingles, a 128-bit fingerprint of their set, and its 16-bit minwise tokens."""
     sets = shingle_sets(texts, width)
     sizes = np.array(list(map(len, sets)))
     values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes[sizes > 0])[:-1]

@@ -19,7 +19,12 @@ _UNSEEN = frozenset("audio canvas datalist iframe noscript object select svg tem
 _ENDED_BY_SIBLING = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""", re.S
+    r"""<(?: !--.*?(?:-->|\Z)                                           # a comment
+           | [!?][^>]*+>?                                               # a declaration
+           | (/?) ([a-zA-Z][^\s/>]*+)                                   # a tag
+             ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?   # and its attributes
+        )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")

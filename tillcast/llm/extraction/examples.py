@@ -60,7 +60,8 @@ class LayoutComposer:
         headline = self._words(2, 12)
         content = self._article(headline) + self._some(sharing=0.2, advert=0.2, comments=0.5, form=0.15)
         if self._chance(0.4):
-            content = self._part(_ARTICLE_NAMES[1:], self._some(menu=0.2, advert=0.1) + content + self._some(sidebar=0.2))
+            content = self._some(menu=0.2, advert=0.1) + content + self._some(sidebar=0.2)
+            content = self._part(_ARTICLE_NAMES[1:], content)
         middle = self._some(sidebar=0.2, advert=0.3) + content + self._some(sidebar=0.5, advert=0.2)
         top, bottom = self._some(notice=0.3, header=0.6, menu=0.7, form=0.15), self._some(footer=0.85, notice=0.2)
         body = self._wrapped(top + self._wrapped(middle) + bottom)
@@ -90,7 +91,8 @@ class LayoutComposer:
                 parts.append(choose((f"<{outer}>{items}</{outer}>", f"<{tag}>{mark}{self._words(1, 14)}</{tag}>")))
             parts.append(self._some(advert=0.1 * self._named_share, sidebar=0.02 * self._named_share, form=0.01))
 
-        heading = choose(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>", "")).format(mark + headline)
+        headings = ("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>", "")
+        heading = choose(headings).format(mark + headline)
         body = "".join(parts)
         body = self._part(_ARTICLE_NAMES[2:] + ("<section>",), body) if self._chance(0.25) else body
         if heading.startswith("<h1>") and self._chance(0.1):
@@ -121,7 +123,8 @@ class LayoutComposer:
                 content = choose((caption, remark)) + choose(("", f"<label>{self._words(1, 5)}</label>")) + button
             case _:
                 author = choose(("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""))
-                frame = choose(("<div>{}</div>", "<li>{}</li>", "<article>{}</article>", self._part(("comment",), "{}")))
+                named = self._part(("comment",), "{}")
+                frame = choose(("<div>{}</div>", "<li>{}</li>", "<article>{}</article>", named))
                 frame = "{}" if self._named_share == 1 and self._chance(0.2) else frame
                 content = caption + self._repeat(
                     1, 6, lambda: frame.format(f"{author.format(self._words(1, 3))}<p>{self._words(5, 120)}</p>")

@@ -85,7 +85,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     Every row is kept, repeated or not. The text is empty if the html is null or empty or holds no article.
     """
     shared = share(pages.sparkSession, labeller)
-    return pages.withColumn("text", map_texts("html", lambda htmls: shared.value.extract(htmls), "string", _SLICE_BYTES))
+    article = map_texts("html", lambda htmls: shared.value.extract(htmls), "string", _SLICE_BYTES)
+    return pages.withColumn("text", article)
 
 
 def self_labelled_examples(pages: Sequence[Page], training: LabellerTraining) -> list[Example]:
@@ -169,7 +170,7 @@ def block_vectors(pages: Sequence[Page], names: dict[str, int]) -> np.ndarray:
 
 
 def _paths(page: Page, names: dict[str, int]) -> list[int]:
-    """Per block, the bits of the names on its path. A wrapper of the whole page tells no blocks apart and is left out."""
+    """Per block, the bits of the names on its path. A wrapper of the whole page says nothing and is left out."""
     paths = [0]
     for element in page.elements[1:]:
         path = paths[element.parent]

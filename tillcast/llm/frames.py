@@ -78,7 +78,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        def extend(done: Column, item: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), item))
+
+        return F.aggregate(items, F.array(first), extend)
 
     def blocks_of(items: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))

@@ -114,7 +114,8 @@ def token_store_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Store the token ids of all documents, and give each document's position, length and checksum as read back."""
-    folder, tokenizer = output_dir or fresh_folder(spark, "token-store"), vocabulary_path(STORE_TOKENIZER, tokenizer_dir)
+    folder = output_dir or fresh_folder(spark, "token-store")
+    tokenizer = vocabulary_path(STORE_TOKENIZER, tokenizer_dir)
     write_token_store(read_table(spark, input_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32(_little_endian("token_ids")).alias("ids_crc32")
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)

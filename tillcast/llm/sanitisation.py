@@ -21,8 +21,8 @@ from tillcast.operators.joins import fits_broadcast, join_lookup
 
 TERM_KIND = "term"
 _SPANS_TYPE = "array<struct<start:int, priority:int, end:int, kind:string, value:string, replacement:string>>"
-_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_TERM = f"{_TERM_CHARACTER}+"
+_LISTED_FIELDS = ("kind", "start", "end")
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -100,8 +100,8 @@ def sanitise(
 
     disclosing = materialise(disclosing_terms(corpus, exposed, policy), "disclosing-terms")
     used = join_lookup(exposed.select("key", _each_term("text")), disclosing, ["term"], "inner")
-    verdicts = used.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
-    judged = exposed.join(verdicts, "key", "left")
+    terms = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
+    judged = exposed.join(used.groupBy("key").agg(terms), "key", "left")
     spans = F.sort_array(F.concat("entities", _term_spans(F.col("text"), F.col("terms"), policy)))
     changed = judged.select("row", F.inline(F.array(bind(spans, _rewrite))))
 
@@ -122,10 +122,11 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
 
     `corpus` has every `text`; `exposed` has those with `entities`, each under a unique `key`.
     """
-    mentions = materialise(_mentions(exposed, policy.context_chars), "mentions").withColumn("wording", F.hash("context"))
+    mentions = materialise(_mentions(exposed, policy.context_chars), "mentions")
 
     def supported(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.count_distinct("key").alias(count), F.count_distinct("wording").alias("seen"))
+        seen = F.count_distinct("wording").alias("seen")
+        counts = rows.groupBy(*keys).agg(F.count_distinct("key").alias(count), seen)
         return materialise(counts.where(F.col("seen") >= policy.min_contexts).drop("seen"), count)
 
     recurring = join_lookup(mentions, supported(mentions, ["entity"], "with_entity"), ["entity"], "inner")
@@ -157,17 +158,19 @@ def _each_term(text: str) -> Column:
 
 
 def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
-    """Each occurrence of an `entity`, with the whole words around it as its `context`."""
+    """Each occurrence of an `entity`, with the whole words around it as its `context` and their hash as `wording`."""
 
     def mention(span: Column) -> Column:
         first = F.greatest(span["start"] - reach, F.lit(0))
-        before, after = F.substring("text", first + 1, span["start"] - first), F.substring("text", span["end"] + 1, reach)
+        before = F.substring("text", first + 1, span["start"] - first)
+        after = F.substring("text", span["end"] + 1, reach)
         before = F.when(first > 0, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
         after = F.when(F.length(after) == reach, F.regexp_replace(after, rf"{_TERM}+\z", "")).otherwise(after)
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), F.concat_ws(" ", before, after).alias("context"))
+        entity = F.xxhash64(span["kind"], value)
+        return F.struct(entity.alias("entity"), F.concat_ws(" ", before, after).alias("context"))
 
-    return exposed.select("key", F.inline(F.transform("entities", mention)))
+    return exposed.select("key", F.inline(F.transform("entities", mention))).withColumn("wording", F.hash("context"))
 
 
 def _detect(text: Column, kind: str) -> Column:
@@ -209,7 +212,7 @@ def _matches(text: Column, pattern: str, kind: str, replacement: Callable[[Colum
 
 
 def _rewrite(spans: Column) -> Column:
-    """The new `text` and its `pii_spans`. What lies inside an earlier span is gone with it, and a term there unlisted."""
+    """The new `text` and its `pii_spans`. What lies inside an earlier span goes with it; a term there is not listed."""
 
     def given(covered: Column) -> Column:
         def piece(span: Column, number: Column) -> Column:
@@ -219,7 +222,7 @@ def _rewrite(spans: Column) -> Column:
         rest = F.substr(F.col("text"), F.element_at(covered, -1) + 1)
         text = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), rest))
         listed = F.filter(spans, lambda span, number: (span["kind"] != TERM_KIND) | (span["end"] > covered[number]))
-        public = F.transform(listed, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        public = F.transform(listed, lambda span: F.struct(*(span[name].alias(name) for name in _LISTED_FIELDS)))
         return F.struct(text.otherwise(F.col("row.text")).alias("text"), public.alias("pii_spans"))
 
     return bind(running(spans["end"], F.greatest), given)

@@ -18,6 +18,7 @@ from tillcast.batches import flat_values, list_sizes
 from tillcast.llm.frames import materialise
 from tillcast.llm.texts import offsets_of, owners_of, places_of
 
+_FOUND_SCHEMA = "query_id long, vec_id long, score long"
 # The score arrays filled at once hold this many cells, which keeps them in the processor's cache.
 _ACCUMULATOR_CELLS = 1 << 17
 # A posting list with this share of a block's rows is stored with its zeros, as adding it whole beats scattering it.
@@ -53,7 +54,7 @@ def top_k_search(
 
     tile = ["query_block", "candidate_block"]
     tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    best = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), "query_id long, vec_id long, score long")
+    best = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), _FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

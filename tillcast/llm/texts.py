@@ -112,7 +112,6 @@ def prefix_hashes(symbols: np.ndarray, bounds: np.ndarray, lengths: tuple[int |
     """For each of `lengths`, a 64-bit hash of `word[:length]` for every word."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(mix(places_of(bounds) << 21 | symbols), out=sums[1:])
-    starts, ends = bounds[:-1], bounds[1:]
-    cuts = (ends if n is None else np.minimum(starts + n, ends) if n > 0 else np.maximum(ends + n, starts) for n in lengths)
-    before = sums[starts]
-    return [sums[cut] - before for cut in cuts]
+    starts, sizes, before = bounds[:-1], np.diff(bounds), sums[bounds[:-1]]
+    kept = (sizes if n is None else np.clip(n if n > 0 else sizes + n, 0, sizes) for n in lengths)
+    return [sums[starts + size] - before for size in kept]

@@ -101,7 +101,7 @@ def fit_toxicity_model(
     """
     known = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     bounds = dict(enumerate((training.max_clean_texts, training.max_toxic_texts)))
-    chosen = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(n) for label, n in bounds.items())
+    chosen = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(n) for label, n in bounds.items())
     labelled = documents.select("doc_id", "text").join(F.broadcast(DataFrame.union(*chosen)), "doc_id")
     labelled = materialise(labelled, "labelled")
     clean, toxic = (
@@ -228,8 +228,8 @@ def _word_views(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols, bounds, offsets = find_words(points, in_categories(points, "LMN"), offsets)
     (suffixes,) = prefix_hashes(symbols[::-1], bounds[-1] - bounds[::-1], (_SUFFIX_LENGTH,))
     hashes = [*prefix_hashes(symbols, bounds, _CUTS), suffixes[::-1]]
-    buckets = [(values.astype(np.int32) + kind) & _BUCKETS - 1 for kind, values in zip(_VIEW_KINDS, hashes, strict=True)]
-    return np.column_stack(buckets), offsets
+    buckets = np.column_stack([values.astype(np.int32) for values in hashes]) + np.int32(_VIEW_KINDS)
+    return buckets & (_BUCKETS - 1), offsets
 
 
 def _word_inputs(weights: Weights, views: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -242,7 +242,8 @@ def _nudge_embeddings(embedding: np.ndarray, views: np.ndarray, d_inputs: np.nda
     """A plain gradient step. Adam would move rare words as far as common ones, and so memorise the training texts."""
     d_word, d_grams = d_inputs[..., :_EMBEDDING_SIZE], d_inputs[..., _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE]
     for view, rows in enumerate(np.moveaxis(views, -1, 0)):
-        np.subtract.at(embedding, rows % _EMBEDDING_ROWS, _EMBEDDING_RATE * (d_grams / (_VIEWS - 1) if view else d_word))
+        slope = d_grams / (_VIEWS - 1) if view else d_word
+        np.subtract.at(embedding, rows % _EMBEDDING_ROWS, _EMBEDDING_RATE * slope)
 
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndarray:
