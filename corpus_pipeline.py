@@ -46,7 +46,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     findings = f"findings_{uuid.uuid4().hex}"
     cleaned = sanitise(docs, spans_column=findings)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size(findings) > 0, F.length("text")).otherwise(F.col("n_chars")))
+        length = F.when(F.size(findings) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", length)
     return cleaned.drop(findings)
 
 
