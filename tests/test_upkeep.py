@@ -214,7 +214,8 @@ def test_a_batch_of_reports_reads_the_forecasts_and_figures_of_its_own_dates(spa
     day = (friday(3) - date(1970, 1, 1)).days
     assert [Path(file).parent.name for file in upserts["scores"].inputFiles()] == [f"part={day}"] * 2
 
-    write_table(tmp_path / "forecast_log.parquet" / "late.parquet", FORECAST_LOG, [(1, 1, friday(1), "late", friday(0), 9)])
+    late = [(1, 1, friday(1), "late", friday(0), 9)]
+    write_table(tmp_path / "forecast_log.parquet" / "late.parquet", FORECAST_LOG, late)
     scores = reports.stream_forecast_accuracy(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted((row.model_name, row.mae) for row in scores.collect()) == [("late", 1), ("plan", 3), ("plan", 3)]
 

@@ -59,7 +59,7 @@ def long_chain(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("long"),
         {
-            HISTORY: [(1, dept, friday(week), week, week == 90) for dept, size in lengths.items() for week in range(size)],
+            HISTORY: [(1, dept, friday(week), week, week == 90) for dept in lengths for week in range(lengths[dept])],
             REQUESTS: [(1, dept, friday(week), False) for dept in range(1, 6) for week in (98, 99)],
             COVARIATES: [covariates(1, 52, cpi=1), covariates(1, 91, cpi=4), covariates(1, 129, 70, 5, 9, True)],
             STORES: [(1, "x", 5)],
@@ -153,7 +153,8 @@ def test_requests_get_their_features_or_the_training_medians(spark, short_chain)
 
 
 def test_readiness_says_why_a_request_cannot_be_answered(spark, long_chain):
-    assert rows_of(windows.request_readiness(spark, long_chain), "dept", "history_rows", "covered_requests", "status") == [
+    readiness = windows.request_readiness(spark, long_chain)
+    assert rows_of(readiness, "dept", "history_rows", "covered_requests", "status") == [
         (1, 91, 2, "covered"),
         (2, 60, 1, "partly_covered"),
         (3, 52, 0, "not_covered"),
@@ -185,8 +186,9 @@ def test_fifty_cutoffs_reach_every_fallback_of_the_baseline(spark):
 
     def expected(cutoff):
         past = [row for row in history if row[2] <= cutoff]
-        rules = [lambda r: r[:3] == (2, 3, 40), lambda r: r[:2] == (2, 3), lambda r: r[1] == 3, lambda r: r[0] == 2, bool]
-        pools = enumerate([row[3] for row in past if rule(row)] for rule in rules)
+        # Last year's week, the series, its department, its store, and the chain.
+        rules = [{0: 2, 1: 3, 2: 40}, {0: 2, 1: 3}, {1: 3}, {0: 2}, {}]
+        pools = enumerate([row[3] for row in past if all(row[at] == rule[at] for at in rule)] for rule in rules)
         return next(((number, median(pool)) for number, pool in pools if pool), (None, None))
 
     rows = [(store, dept, friday(week), sales, False) for store, dept, week, sales in history]

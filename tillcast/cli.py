@@ -34,7 +34,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "period": {"type": int, "help": "length of the season in rows"},
     "lags": {"type": int, "nargs": "+", "help": "lags of the sales to use as features"},
     "windows": {"type": int, "nargs": "+", "help": "lengths of the rolling windows"},
-    "settings": {"type": json.loads, "metavar": "JSON", "help": 'list such as [{"name": "a", "params": {"maxDepth": 4}}]'},
+    "settings": {"type": json.loads, "metavar": "JSON", "help": 'such as [{"name": "a", "params": {"maxDepth": 4}}]'},
     "count": {"type": int, "help": "how many to list"},
     "folds": {"type": int, "help": "number of folds"},
     "weeks": {"type": int, "help": "number of validation weeks"},

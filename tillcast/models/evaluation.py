@@ -44,7 +44,7 @@ class WindowForecaster(Forecaster, Protocol):
 
 @dataclass(frozen=True)
 class FoldProtocol:
-    """How a backtest validates: the number and length of its folds, and its stores and departments, none meaning all."""
+    """How a backtest validates: the number and length of its folds, and its stores and departments, if not all."""
 
     folds: int = FOLD_COUNT
     weeks: int = FOLD_WEEKS

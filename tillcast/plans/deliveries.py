@@ -76,7 +76,8 @@ def delivery_to_submission(spark: SparkSession, input_dir: str, output_dir: str
     else, and no forecast is missing; `reports/delivery_checks` says why not. All bundles share the same Spark jobs.
     """
     folder, by = output_folder(spark, output_dir), ["bundle_id"]
-    complete = checkpoint(raw_bundle_inventory(spark, input_dir, folder).where("bundle_complete").select(*by).distinct())
+    files = raw_bundle_inventory(spark, input_dir, folder)
+    complete = checkpoint(files.where("bundle_complete").select(*by).distinct())
     lines = join_lookup(Inputs(spark, input_dir).read(CSV_LINES), complete, by, "inner")
 
     def good_rows(table: Table) -> DataFrame:
