@@ -45,9 +45,10 @@ class ChosenPathForest:
     def candidate_groups(self, signatures: DataFrame) -> DataFrame:
         """Rows of `group` and `id` for groups that may hold similar sets, from rows of `id` and `signature`.
 
-        A group is either what the signatures connect within a small node, or a whole node that branching cannot shrink.
+        A group is what the signatures connect within a small node, or a whole node that branching cannot shrink. It is
+        named by its smallest id, which merges most of what the trees find again and again; `finds` says how often.
         """
-        roots = F.array(*(F.struct(F.lit(tree << 32).alias("node"), F.lit(None).alias("size")) for tree in range(self.trees)))
+        roots = F.array(*(F.struct(F.lit(tree << 32), F.lit(None)) for tree in range(self.trees)))
         frontier = signatures.withColumn("nodes", roots.cast("array<struct<node: long, size: long>>"))
         size, leaves, crowds = F.col("size"), [], []
         for stride in range(1, MAX_STRIDES + 1):
@@ -56,12 +57,12 @@ class ChosenPathForest:
             large = members.where(size > self.leaf_size)
             kept = size / F.col("parent_size") >= (_CROWDED_SLACK * self.similarity) ** LEVELS_PER_STRIDE
             crowded = kept.eqNullSafe(True) | F.lit(stride == MAX_STRIDES)
-            crowds.append(large.where(crowded).select(F.col("node").alias("group"), "id"))
+            crowds.append(large.where(crowded).select("group", "id"))
             if large.where(~crowded).isEmpty():
                 break
             frontier = materialise(_regrown(large.where(~crowded)).join(signatures, "id"), "frontier")
-        clumps = self._compare_leaves(reduce(DataFrame.union, leaves), signatures)
-        return materialise(reduce(DataFrame.union, crowds, clumps).distinct(), "candidate-groups")
+        found = reduce(DataFrame.union, crowds, self._compare_leaves(reduce(DataFrame.union, leaves), signatures))
+        return materialise(found.groupBy("group", "id").agg(F.count("*").alias("finds")), "candidate-groups")
 
     @property
     def min_agreement(self) -> int:
@@ -90,8 +91,8 @@ class ChosenPathForest:
     def _shared_nodes(self, frontier: DataFrame) -> DataFrame:
         """The members and `size` of the nodes one stride below the frontier, without those that hold a single set."""
         members = frontier.mapInArrow(self._branch, "node long, id long, parent_size long")
-        sizes = materialise(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node-sizes")
-        return materialise(join_lookup(members, sizes, ["node"], "inner"), "nodes")
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("group")).where("size > 1")
+        return materialise(join_lookup(members, materialise(sizes, "node-sizes"), ["node"], "inner"), "nodes")
 
     def _branch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,11 +111,11 @@ class ChosenPathForest:
         distinct = leaves.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
         distinct = distinct.groupBy("ids").agg(F.min("node").alias("node"))
         members = distinct.select("node", F.explode("ids").alias("id")).join(signatures, "id")
-        nodes = members.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("members"))
+        nodes = members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members"))
         return nodes.mapInArrow(self._clumps, "group long, id long")
 
     def _clumps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare all signatures within each node, and name each connected clump by a hash of its members."""
+        """Compare all signatures within each node, and give the clumps that close ones connect."""
         needed = self.min_agreement
         for batch in batches:
             members, offsets = batch["members"].flatten(), offsets_of(list_sizes(batch["members"]))
@@ -126,10 +127,8 @@ class ChosenPathForest:
                 apart = rows[clumps[rows] != clumps[rows + distance]]
                 close = apart[np.count_nonzero(tokens[apart] == tokens[apart + distance], axis=1) >= needed]
                 clumps = smallest_reachable(clumps[close], clumps[close + distance], len(ids))[clumps]
-            names = np.zeros(len(ids), np.uint64)
-            np.add.at(names, clumps, mix(ids))
             joined = np.bincount(clumps)[clumps] > 1
-            yield pa.record_batch({"group": names.view(np.int64)[clumps[joined]], "id": ids[joined]})
+            yield pa.record_batch({"group": ids[clumps[joined]], "id": ids[joined]})
 
 
 def _regrown(members: DataFrame) -> DataFrame:

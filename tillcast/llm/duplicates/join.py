@@ -81,9 +81,8 @@ class NearDuplicates:
 
     def _confirm(self, groups: DataFrame, documents: DataFrame, sketches: DataFrame) -> DataFrame:
         """The `component` of every `id` that has a confirmed link within one of the groups."""
-        centrality = groups.groupBy("id").agg(F.count("*").alias("groups"))
-        pivots = groups.join(centrality, "id").groupBy("group").agg(F.max(F.struct("groups", "id")).alias("pivot"))
-        pivots = materialise(pivots, "pivots")
+        ranked = groups.join(groups.groupBy("id").agg(F.sum("finds").alias("centrality")), "id")
+        pivots = materialise(ranked.groupBy("group").agg(F.max(F.struct("centrality", "id")).alias("pivot")), "pivots")
         best = join_lookup(groups, pivots, ["group"], "inner").groupBy("id").agg(F.max("pivot")["id"].alias("crowd"))
         known = sketches.select(F.col("doc_id").alias("id"), "variant", "n_shingles")
         candidates = materialise(best.join(known, "id"), "candidates")
@@ -149,5 +148,6 @@ def _unsettled_crowds(groups: DataFrame, pivots: DataFrame, candidates: DataFram
         .join(placed.select("id", "crowd"), "id")
         .join(placed.select(F.col("id").alias("crowd"), F.col("component").alias("hub")), "crowd")
     )
-    merged = join_lookup(members, materialise(crowds.select("group", "crowd", "hub"), "open-groups"), ["group"], "inner")
+    crowds = materialise(crowds.select("group", "crowd", "hub"), "open-groups")
+    merged = join_lookup(members, crowds, ["group"], "inner")
     return merged.select("crowd", "id", "n_shingles", (F.col("component") != F.col("hub")).alias("loose")).distinct()
