@@ -40,6 +40,8 @@ BLOCK_BYTES = 16 << 20
 _BLOCK_ROW_BYTES = 64
 _PACKET_BYTES_AT_ONCE = 2 << 20
 _POSITIONS = -1
+_LARGE = 255
+_COUNT_BYTES = 4
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -82,7 +84,7 @@ def encode(
     spark = documents.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty("text").alias("text"))
-    kept_type = rows.schema["kept"].dataType
+    kept_type = rows.schema["kept"].dataType.toNullable()
     schema = StructType.fromDDL("block string, bucket int, lengths binary, content binary")
     schema.add("kept", ArrayType(kept_type))
 
@@ -138,9 +140,12 @@ def _block_rows(parts: list[pa.RecordBatch], buckets: int, schema: pa.Schema) ->
     distinct, uses = coded.dictionary, coded.indices.to_numpy()
     hashes = [mix(prefix_hashes(*utf8_bytes(distinct[some]), (None,))[0]) for some in text_slices(distinct)]
     bucket_of = (np.concatenate([np.empty(0, np.uint64), *hashes]) % buckets).astype(np.int64)
-    # Numbering words by falling frequency makes most positions small numbers, which pack well.
-    by_frequency = np.argsort(-np.bincount(uses, minlength=len(distinct)), kind="stable")
-    bucket_of, numbers = bucket_of[by_frequency], np.argsort(by_frequency).astype(np.uint32)[uses]
+    # Numbering words from 1 by falling frequency makes most positions small numbers, which pack well. Words used once
+    # come last, in the order of their positions, so a 0 is enough to say "the next of those".
+    counts = np.bincount(uses, minlength=len(distinct))
+    by_frequency = np.argsort(-counts, kind="stable")
+    number_of = np.where(counts > 1, np.argsort(by_frequency) + 1, 0).astype(np.uint32)
+    bucket_of, numbers = bucket_of[by_frequency], number_of[uses]
 
     block = uuid.uuid4().hex
     rows = [
@@ -191,15 +196,26 @@ def _reassemble(positions: pa.Table, packets: pa.Table) -> pa.Table:
     offsets = offsets_of(_unpack(positions["lengths"][0].as_py()))
     numbers, bucket_of = np.split(_unpack(positions["content"][0].as_py()), [offsets[-1]])
     by_number = in_buckets.take(np.argsort(np.argsort(bucket_of, kind="stable")))
-    token_ids = concatenate_runs(by_number.take(numbers), offsets)
+    numbers[numbers == 0] = np.arange(numbers.max(initial=0), len(by_number)) + 1
+    token_ids = concatenate_runs(by_number.take(numbers - 1), offsets)
     return pa.table({"kept": positions["kept"].combine_chunks().flatten(), "token_ids": token_ids})
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers with their bytes grouped by significance, so that the high ones cost next to nothing."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress non-negative integers: a byte for each, then the large ones with their bytes grouped by significance."""
+    small = np.minimum(numbers, _LARGE).astype(np.uint8)
+    planes = numbers[small == _LARGE].astype("<i4").view(np.uint8).reshape(-1, 4).T
+    packer = zstandard.ZstdCompressor(1).compressobj(_COUNT_BYTES + small.size + planes.size)
+    # Each part is a block of its own, and so gets an entropy code of its own.
+    parts = (len(small).to_bytes(_COUNT_BYTES), small.tobytes(), *(plane.tobytes() for plane in planes))
+    blocks = [packer.compress(part) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join(blocks) + packer.flush()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    plain = zstandard.decompress(packed)
+    count = int.from_bytes(plain[:_COUNT_BYTES])
+    small, planes = np.split(np.frombuffer(plain, np.uint8, offset=_COUNT_BYTES), [count])
+    numbers = small.astype(np.int32)
+    numbers[small == _LARGE] = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
+    return numbers
