@@ -6,7 +6,6 @@ cross the network once instead of once per week. Whatever follows per series nee
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from tillcast.functions.text import ID_SEPARATOR, series_id
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
-from tillcast.runtime import fresh_folder
+from tillcast.runtime import store_bucketed
 
 
 def pack(rows: DataFrame, keys: Sequence[str] = SERIES, only: Column | None = None) -> DataFrame:
@@ -45,18 +44,8 @@ def distinct_by_series(rows: DataFrame) -> DataFrame:
 
 
 def store_series(series: DataFrame) -> DataFrame:
-    """Compute packed series once into the shared folder, as Parquet bucketed by series.
-
-    Unlike a checkpoint this keeps their partitioning, so that joins and windows by series never shuffle them again,
-    and lets a reader skip columns. The catalog entry is needed only to read the buckets back and is dropped at once.
-    """
-    spark, name = series.sparkSession, f"tillcast_series_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    series.write.bucketBy(buckets, *SERIES).saveAsTable(name, "parquet", path=fresh_folder(spark, "series"))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    """Compute packed series once, in a form that joins and windows by series need not shuffle again."""
+    return store_bucketed(series, SERIES, "series")
 
 
 def length() -> Column:
