@@ -63,7 +63,7 @@ def bounded_sample(rows: DataFrame, column: str, max_texts: int, max_bytes: int)
     if not ranks:
         return []
     chosen = texts.where(f"rank IN ({', '.join(map(str, ranks))})").distinct()
-    return chosen.toArrow().sort_by("rank")["text"].to_pylist()
+    return [text for _, text in sorted(chosen.select("rank", "text").collect())]
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -34,7 +34,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
-def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def bounded_slices(sizes: np.ndarray | list[int], limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to at most `limit`; a larger item gets a range of its own."""
     totals, start = offsets_of(sizes), 0
     while start < len(sizes):

@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from tillcast.llm import recurrent
 from tillcast.llm.frames import bounded_sample, materialise, share
 from tillcast.llm.recurrent import GRU, Weights, sigmoid
 from tillcast.llm.texts import (
+    SLICE_BYTES,
+    bounded_slices,
     code_points,
     find_words,
     in_categories,
@@ -31,7 +34,6 @@ from tillcast.llm.texts import (
     owners_of,
     places_of,
     prefix_hashes,
-    text_slices,
 )
 
 logger = logging.getLogger(__name__)
@@ -57,6 +59,10 @@ _MARKER_ODDS = (10, 50, 1000)
 # A training step takes so many clean and toxic texts, and of each its most suspect windows and a random one.
 _TEXTS_PER_STEP = (48, 16)
 _SUSPECT_WINDOWS = 2
+_RANDOM_WINDOWS = 2
+_WINDOW = np.dtype(
+    [("rows", "u2", (WINDOW_WORDS, _VIEWS)), ("evidence", "f2", (WINDOW_WORDS, _VIEWS)), ("present", "?", WINDOW_WORDS)]
+)
 _SKETCH_SIZE = 16
 
 
@@ -135,15 +141,12 @@ def train(clean: Sequence[str], toxic: Sequence[str], training: ToxicityTraining
         return ToxicityModel(np.zeros(_BUCKETS, np.float16), weights | {"bias": np.float32([-np.inf])})
 
     base_odds = counts[1].sum() / counts[0].sum()
-    bags = [
-        [_Bag.of(views, label, counts, base_odds, rng) for views in _distinct_examples(texts)]
-        for label, texts in classes.items()
-    ]
+    bags = [_bags(texts, label, counts, base_odds, rng) for label, texts in classes.items()]
     labels = np.repeat([0, 1], _TEXTS_PER_STEP)
 
     def gradient() -> Weights:
-        drawn = [bags[label][rng.integers(len(bags[label]))].draw(rng) for label in labels]
-        views, evidence, present = (np.concatenate(parts, axis=1) for parts in zip(*drawn, strict=True))
+        drawn = np.concatenate([_draw(each, count, rng) for each, count in zip(bags, _TEXTS_PER_STEP, strict=True)])
+        views, evidence, present = (drawn[field].swapaxes(0, 1) for field in _WINDOW.names)
         logits, back = window_logits(weights, _word_inputs(weights, views, evidence).mT, present, learning=True)
         by_text = logits.reshape(len(labels), -1)
         is_worst = np.arange(by_text.shape[1]) == by_text.argmax(axis=1, keepdims=True)
@@ -155,11 +158,13 @@ def train(clean: Sequence[str], toxic: Sequence[str], training: ToxicityTraining
     recurrent.minimise(weights, gradient, training.steps, rate=0.02)
     # The steps drew the classes in a ratio of their own; this restores that of the sample.
     weights["bias"] += np.log(len(bags[1]) / len(bags[0]) * _TEXTS_PER_STEP[0] / _TEXTS_PER_STEP[1])
-    evidence = [_evidence(*part, base_odds) for part in np.split(counts, 64, axis=1)]
-    return ToxicityModel(np.concatenate(evidence), weights)
+    table = np.empty(_BUCKETS, np.float16)
+    for part, seen in zip(np.split(table, 256), np.split(counts, 256, axis=1), strict=True):
+        part[:] = _evidence(*seen, base_odds)
+    return ToxicityModel(table, weights)
 
 
-def initial_weights(rng: np.random.Generator) -> Weights:
+def initial_weights(rng: Generator) -> Weights:
     """An untrained network."""
     return recurrent.recurrent_weights(GRU, 2 * _EMBEDDING_SIZE + _VIEWS, _HIDDEN, rng) | {
         "embedding": np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32),
@@ -193,28 +198,27 @@ def window_logits(
     return weights["output"] @ pooled + weights["bias"], back
 
 
-@dataclass(frozen=True)
-class _Bag:
-    """The windows of a training text that steps can draw, the most suspect ones first."""
-
-    views: np.ndarray
-    evidence: np.ndarray
-    present: np.ndarray
+def _bags(texts: Sequence[str], label: int, counts: np.ndarray, base_odds: float, rng: Generator) -> np.ndarray:
+    """A row per training text with the windows that steps can draw: its most suspect ones, then some random ones."""
 
-    @classmethod
-    def of(cls, views: np.ndarray, label: int, counts: np.ndarray, base_odds: float, rng: np.random.Generator) -> _Bag:
+    def bag(views: np.ndarray) -> np.ndarray:
         # The text's own label is left out of its evidence, which is then as reliable as that of an unseen text.
         others = counts[:, views]
         others[label] -= 1
         evidence = _evidence(*others, base_odds)
-        words, present = _window_words(*_windows(np.array([0, len(views)]))[:2])
-        by_suspicion = np.argsort(-evidence.sum(axis=1, dtype=np.float32)[words].max(axis=0))
-        chosen = np.append(np.resize(by_suspicion, _SUSPECT_WINDOWS), rng.choice(by_suspicion, 2))
-        return cls(views[words[:, chosen]], evidence[words[:, chosen]], present[:, chosen])
+        words, present = (each.T for each in _window_words(*_windows(np.array([0, len(views)]))[:2]))
+        by_suspicion = np.argsort(-evidence.sum(axis=1, dtype=np.float32)[words].max(axis=1))
+        chosen = np.append(np.resize(by_suspicion, _SUSPECT_WINDOWS), rng.choice(by_suspicion, _RANDOM_WINDOWS))
+        windows = [(views[words[at]] % _EMBEDDING_ROWS, evidence[words[at]], present[at]) for at in chosen]
+        return np.array(windows, _WINDOW)
+
+    return np.fromiter(map(bag, _distinct_examples(texts)), (_WINDOW, _SUSPECT_WINDOWS + _RANDOM_WINDOWS))
+
 
-    def draw(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        chosen = [*range(_SUSPECT_WINDOWS), rng.integers(_SUSPECT_WINDOWS, self.present.shape[1])]
-        return self.views[:, chosen], self.evidence[:, chosen], self.present[:, chosen]
+def _draw(bags: np.ndarray, count: int, rng: Generator) -> np.ndarray:
+    """The suspect windows and one other of each of `count` random texts."""
+    windows = [*range(_SUSPECT_WINDOWS), _SUSPECT_WINDOWS + rng.integers(_RANDOM_WINDOWS)]
+    return bags[rng.integers(len(bags), size=(count, 1)), windows].ravel()
 
 
 def _score_column(spark: SparkSession, model: ToxicityModel) -> Column:
@@ -243,7 +247,7 @@ def _nudge_embeddings(embedding: np.ndarray, views: np.ndarray, d_inputs: np.nda
     d_word, d_grams = d_inputs[..., :_EMBEDDING_SIZE], d_inputs[..., _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE]
     for view, rows in enumerate(np.moveaxis(views, -1, 0)):
         slope = d_grams / (_VIEWS - 1) if view else d_word
-        np.subtract.at(embedding, rows % _EMBEDDING_ROWS, _EMBEDDING_RATE * slope)
+        np.subtract.at(embedding, rows, _EMBEDDING_RATE * slope)
 
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndarray:
@@ -259,9 +263,9 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndar
 
 def _distinct_examples(texts: Sequence[str]) -> Iterator[np.ndarray]:
     """The views of each text with words, without texts that mostly repeat earlier ones and would inflate the counts."""
-    column, seen = pa.array(texts, pa.large_string()), set()
-    for part in text_slices(column):
-        views, offsets = _word_views(column[part])
+    seen = set()
+    for part in bounded_slices(list(map(len, texts)), SLICE_BYTES // 4):
+        views, offsets = _word_views(pa.array(texts[part]))
         for start, end in pairwise(offsets):
             words = views[start:end, 0].astype(np.uint64)
             sketch = set(np.sort(mix(mix(mix(words) + np.roll(words, 1)) + np.roll(words, 2)))[:_SKETCH_SIZE].tolist())
