@@ -133,17 +133,21 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
     nearby = recurring.select("entity", "with_entity", "key", "wording", _each_term("context"))
     pairs = supported(nearby, ["entity", "with_entity", "term"], "with_both")
 
-    # Where the suspects are too many to filter the scan, all terms are counted; either way before any shuffle.
-    suspects, uses = pairs.select("term").distinct(), corpus.select(_each_term("text"))
-    if fits_broadcast(suspects):
-        uses = uses.join(F.broadcast(suspects), "term", "left_semi")
-    frequencies = materialise(uses.groupBy("term").agg(F.count("*").alias("with_term")), "term-frequencies")
-
     # One imagined document without the entity keeps its information content above zero.
     content = F.log((corpus.count() + 1) / F.col("with_entity"))
-    mutual_information = content + F.log(F.col("with_both") / F.col("with_term"))
-    scored = join_lookup(pairs, frequencies, ["term"], "inner").groupBy("term")
-    highest = scored.agg(F.max(mutual_information / content).alias("disclosure"))
+    disclosure = 1 + F.log(F.col("with_both") / F.col("with_term")) / content
+
+    # A term is in at least as many documents as have it near some entity, which already clears all common words.
+    near_any = mentions.select("key", _each_term("context")).groupBy("term")
+    bounded = join_lookup(pairs, near_any.agg(F.count_distinct("key").alias("with_term")), ["term"], "inner")
+    suspects = materialise(bounded.where(disclosure >= policy.generalise_at).drop("with_term"), "suspects")
+
+    # Where the suspects are too many to filter the scan, all terms are counted; either way before any shuffle.
+    terms, count, uses = suspects.select("term"), suspects.count(), corpus.select(_each_term("text"))
+    if fits_broadcast(terms, count):
+        uses = uses.join(F.broadcast(terms), "term", "left_semi")
+    scored = join_lookup(suspects, uses.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "inner", count)
+    highest = scored.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return highest.where(F.col("disclosure") >= policy.generalise_at)
 
 
