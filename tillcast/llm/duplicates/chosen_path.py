@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.batches import list_sizes
@@ -50,12 +50,11 @@ class ChosenPathForest:
         """
         roots = F.array(*(F.struct(F.lit(tree << 32), F.lit(None)) for tree in range(self.trees)))
         frontier = signatures.withColumn("nodes", roots.cast("array<struct<node: long, size: long>>"))
-        size, leaves, crowds = F.col("size"), [], []
+        leaves, crowds = [], []
         for stride in range(1, MAX_STRIDES + 1):
-            members = self._shared_nodes(frontier)
-            leaves.append(members.where(size <= self.leaf_size))
-            large = members.where(size > self.leaf_size)
-            kept = size / F.col("parent_size") >= (_CROWDED_SLACK * self.similarity) ** LEVELS_PER_STRIDE
+            small, large = self._descend(frontier)
+            leaves.append(small)
+            kept = F.col("size") / F.col("parent_size") >= (_CROWDED_SLACK * self.similarity) ** LEVELS_PER_STRIDE
             crowded = kept.eqNullSafe(True) | F.lit(stride == MAX_STRIDES)
             crowds.append(large.where(crowded).select("group", "id"))
             if large.where(~crowded).isEmpty():
@@ -88,11 +87,20 @@ class ChosenPathForest:
         n, p = SIGNATURE_SIZE, self.similarity
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
-    def _shared_nodes(self, frontier: DataFrame) -> DataFrame:
-        """The members and `size` of the nodes one stride below the frontier, without those that hold a single set."""
+    def _descend(self, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One stride below the frontier: the `ids` in each small node of several sets, and the members of large nodes.
+
+        Nodes are counted before any is gathered, so a large one never meets in one task.
+        """
         members = frontier.mapInArrow(self._branch, "node long, id long, parent_size long")
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("group")).where("size > 1")
-        return materialise(join_lookup(members, materialise(sizes, "node-sizes"), ["node"], "inner"), "nodes")
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("group"))
+        sizes = materialise(sizes.where(F.col("size") > self.leaf_size), "large-nodes")
+        marked = join_lookup(members, sizes, ["node"])
+
+        small = marked.where(F.isnull("size")).select("node", "id")
+        shared = small.withColumn("size", F.count("*").over(Window.partitionBy("node"))).where("size > 1")
+        leaves = shared.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        return leaves, materialise(marked.where(F.isnotnull("size")), "large-node-members")
 
     def _branch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +116,7 @@ class ChosenPathForest:
 
     def _compare_leaves(self, leaves: DataFrame, signatures: DataFrame) -> DataFrame:
         # Many trees end in the same few sets, which need to be compared only once.
-        distinct = leaves.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        distinct = distinct.groupBy("ids").agg(F.min("node").alias("node"))
+        distinct = leaves.groupBy("ids").agg(F.min("node").alias("node"))
         members = distinct.select("node", F.explode("ids").alias("id")).join(signatures, "id")
         nodes = members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members"))
         return nodes.mapInArrow(self._clumps, "group long, id long")
