@@ -55,6 +55,11 @@ def test_shuffled_words_reassemble_to_the_ids_of_tiktoken_and_decode_back(spark,
     assert unordered(byte_pairs.decode(encoded, ranks).collect()) == unordered(expected)
 
 
+def test_only_words_and_their_ids_are_shuffled(spark, ranks, plan_of):
+    plan = plan_of(byte_pairs.encode(documents(spark, ROWS[:5]), ranks))
+    assert plan.count("Exchange") == 2 and "Bucketed: true" in plan
+
+
 def test_unusable_ids_decode_to_null(spark, ranks):
     lists = small_frame(spark, [(None,), ([ranks[b"a"], None],), ([-1],), ([ranks[b"a"]],)], "token_ids array<int>")
     assert [row.decoded for row in byte_pairs.decode(lists.coalesce(1), ranks).collect()] == [None, None, None, b"a"]

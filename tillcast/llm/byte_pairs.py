@@ -30,15 +30,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillcast.batches import flat_values, list_sizes
-from tillcast.llm.frames import materialise, text_or_empty
+from tillcast.llm.frames import text_or_empty
 from tillcast.llm.texts import mix, offsets_of, prefix_hashes, text_slices, utf8_bytes
 from tillcast.llm.word_cache import IDS_TYPE, WordCache, concatenate_runs
+from tillcast.runtime import store_bucketed
 
 # The pre-tokeniser of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 _BLOCK_ROW_BYTES = 64
-_PACKET_BYTES_AT_ONCE = 2 << 20
+_PACKET_BYTES_AT_ONCE = 1 << 20
 _POSITIONS = -1
 _LARGE = 255
 _COUNT_BYTES = 4
@@ -89,9 +90,11 @@ def encode(
     schema.add("kept", ArrayType(kept_type))
 
     # Words and positions must come from the same attempt of a task, so they are stored before they part ways.
+    # Bucketing by block lets the ids come to the positions, which are the bulk and are never shuffled.
     explode = partial(_explode, pattern, block_bytes, buckets, to_arrow_schema(schema))
-    exploded = materialise(rows.mapInArrow(explode, schema), "pre-tokens")
-    words = exploded.where(F.col("bucket") != _POSITIONS).drop("kept").repartition("bucket")
+    exploded = store_bucketed(rows.mapInArrow(explode, schema), ["block"], "pre-tokens")
+    words = exploded.where(F.col("bucket") != _POSITIONS).drop("kept")
+    words = words.repartition("bucket").sortWithinPartitions("bucket")
     ids = words.mapInArrow(partial(_encode_packets, spark.sparkContext.broadcast(dict(ranks))), words.schema)
     blocks = exploded.where(F.col("bucket") == _POSITIONS).groupBy("block").cogroup(ids.groupBy("block"))
     result = StructType().add("kept", kept_type).add("token_ids", ArrayType(IntegerType()))
@@ -109,6 +112,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def join_bytes(ids: pa.Array) -> pa.Array:
+        _release_memory()
         rows = pc.index_in(ids.flatten(), shared.value["id"].chunk(0))
         offsets = offsets_of(list_sizes(ids)).astype(np.int32)
         pieces = pa.ListArray.from_arrays(offsets, shared.value["bytes"].chunk(0).take(rows), mask=ids.is_null())
@@ -132,6 +136,7 @@ def _explode(
                 pending, size = [], 0
     if pending:
         yield _block_rows(pending, buckets, schema)
+    _release_memory()
 
 
 def _block_rows(parts: list[pa.RecordBatch], buckets: int, schema: pa.Schema) -> pa.RecordBatch:
@@ -184,9 +189,11 @@ def _encode_packets(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             for packet, (start, end) in zip(packets, pairwise(offsets_of(list(map(len, lengths)))), strict=True):
                 packet.update(lengths=_pack(list_sizes(ids[start:end])), content=_pack(flat_values(ids[start:end])))
             yield pa.RecordBatch.from_pylist(packets, batch.schema)
+        _release_memory()
 
 
 def _reassemble(positions: pa.Table, packets: pa.Table) -> pa.Table:
+    _release_memory()
     packets = packets.sort_by("bucket")
     lengths, ids = (
         np.concatenate([np.empty(0, np.int32), *map(_unpack, packets[name].to_pylist())])
@@ -201,6 +208,11 @@ def _reassemble(positions: pa.Table, packets: pa.Table) -> pa.Table:
     return pa.table({"kept": positions["kept"].combine_chunks().flatten(), "token_ids": token_ids})
 
 
+def _release_memory() -> None:
+    """Arrow holds on to its peak memory, which adds up where a task runs several workers and workers are reused."""
+    pa.default_memory_pool().release_unused()
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers: a byte for each, then the large ones with their bytes grouped by significance."""
     small = np.minimum(numbers, _LARGE).astype(np.uint8)
