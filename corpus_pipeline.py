@@ -1,6 +1,6 @@
 """From raw documents to training tokens: toxicity filter, near-duplicate removal, decontamination, PII, encoding.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_DIR OUTPUT_DIR [--work-dir FOLDER]
 
 The input folder holds the tables `documents`, `labels` and `benchmark`. Each stage gets all that its predecessor kept,
 and all but the last return the columns they were given. Null and empty texts pass every stage and end without tokens,
@@ -23,6 +23,7 @@ from tillcast.llm.jobs import MULTILINGUAL_RANKS, vocabulary_path
 from tillcast.llm.sanitisation import sanitise
 from tillcast.llm.toxicity import drop_toxic, fit_toxicity_model
 from tillcast.runtime import session_builder
+from tillcast.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,10 +80,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but each result is kept in `work_dir`, and a later call skips the stages that have finished there.
+
+    A result is named after the table that it was made from, so it is never reused for another input folder or after an
+    earlier stage was computed anew. Each attempt writes a folder of its own, and nothing is removed. The input tables
+    must not change between calls.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), files.qualified(spark, sf_dir)
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+        source = next((attempt for attempt in files.children(spark, folder) if files.is_complete(spark, attempt)), None)
+        if source is None:
+            source = files.qualified(spark, f"{folder}/{uuid.uuid4().hex}")
+            stage(spark, docs, sf_dir).write.parquet(source, compression="zstd")
+        docs = spark.read.parquet(source)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages, so that a rerun skips them")
     arguments = parser.parse_args()
     session = session_builder().appName("corpus pipeline").getOrCreate()
-    run(session, arguments.input_dir).write.parquet(arguments.output_dir)
+    if arguments.work_dir:
+        encoded = resume(session, arguments.input_dir, arguments.work_dir)
+    else:
+        encoded = run(session, arguments.input_dir)
+    encoded.write.parquet(arguments.output_dir)
