@@ -108,3 +108,26 @@ def test_an_empty_corpus_passes_every_stage_with_its_columns(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.collect() == [] for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+def test_a_stopped_pipeline_resumes_at_the_stage_that_had_not_finished(spark, tmp_path, monkeypatch):
+    first, other = (write_corpus(spark, tmp_path / text, [(1, text)], [], []) for text in ("first", "other"))
+    work, calls = tmp_path / "work", []
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.selectExpr("doc_id", f"concat(text, ' {name}') AS text")
+
+        return name, stage
+
+    def resumed(folder):
+        calls.clear()
+        return [row.text for row in corpus_pipeline.resume(spark, folder, str(work)).collect()], "".join(calls)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    assert resumed(first) == (["first a b c"], "abc")
+    assert resumed(first) == (["first a b c"], "")
+    next(work.glob("b-*/*/_SUCCESS")).unlink()
+    assert resumed(first) == (["first a b c"], "bc")
+    assert resumed(other) == (["other a b c"], "abc")
