@@ -278,3 +278,20 @@ def test_merging_segments_keeps_the_newest_rows_and_leaves_the_bulk_alone(spark,
     found = open_table().lookup(rows(2, 9))
     assert sorted(found.collect()) == [(0, 1), (1, 2)]
     assert [Path(file).parent.name for file in found.inputFiles()] == ["part=0"] * 3
+
+
+def test_a_lookup_of_few_stores_is_pushed_into_sorted_files(spark, tmp_path, monkeypatch, plan_of):
+    table = StoredTable(spark, f"{tmp_path}/table", "store bigint, dept bigint", ["store", "dept"], "dept % 2")
+    table.seed(spark.range(0, 400, 1, 3).selectExpr("id * 37 % 100 AS store", "id DIV 100 AS dept"))
+    for path in tmp_path.rglob("*.parquet"):
+        assert pd.read_parquet(path).store.is_monotonic_increasing
+
+    batch = small_frame(spark, [(7,), (7,), (93,), (None,), (500,)], "store bigint")
+    expected = [(store, dept) for store in (7, 93) for dept in range(4)]
+    found = table.lookup(batch, ["store"])
+    assert re.search(r"PushedFilters: \[.*In\(store", plan_of(found))
+    assert sorted(found.collect()) == expected
+    assert table.lookup(batch.limit(0), ["store"]).collect() == []
+
+    monkeypatch.setattr(stored_table, "MAX_PUSHED_VALUES", 1)
+    assert sorted(table.lookup(batch, ["store"]).collect()) == expected

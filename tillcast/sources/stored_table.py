@@ -21,6 +21,8 @@ BY_SERIES = "pmod(xxhash64(store, dept), 16)"
 UNPARTITIONED = "0"
 
 MAX_SEGMENTS = 8
+# A lookup hands up to this many values of its first key column to the Parquet reader.
+MAX_PUSHED_VALUES = 256
 _APPEND_COLUMN = "append_id"
 
 
@@ -78,11 +80,18 @@ class StoredTable:
         return rows.select(*self._columns)
 
     def lookup(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows whose key, or the part of it named in `on`, occurs in `batch`. Others drop out at the scan."""
+        """The rows whose key, or the part of it named in `on`, occurs in `batch`. Others drop out at the scan.
+
+        Files are sorted by key, so a batch of few stores reads only the row groups and pages that hold those stores.
+        """
         if self.is_new:
             return self.read()
         keys = batch.select(*(on or self.key)).distinct()
         rows = self._scan(self._segments, None if on else self.partitions_of(batch))
+        first = keys.columns[0]
+        values = [value for (value,) in batch.select(first).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+        if len(values) <= MAX_PUSHED_VALUES:
+            rows = rows.where(F.col(first).isin(values))
         rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
         return (self._newest(rows) if len(self._segments) > 1 else rows).select(*self._columns)
 
@@ -133,7 +142,8 @@ class StoredTable:
         folder = f"{self.path}/data/{name}"
         stamped = rows.select(*self._columns, F.lit(self._version + 1).alias("version"), self._partition)
         # Rebalancing gathers each partition into few files, yet splits one that is too large for a single task.
-        stamped.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        ordered = stamped.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+        ordered.write.partitionBy("part").parquet(folder)
         sizes = self.spark.read.schema("version int, part int").parquet(folder).groupBy("part").count().collect()
         return _Segment(name, {str(part): size for part, size in sizes})
 
