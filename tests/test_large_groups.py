@@ -53,6 +53,14 @@ def test_quantiles_equal_those_of_the_sorted_group(spark, configure, layout, sor
         np.testing.assert_allclose([row[name] for name in QUANTILES], expected, rtol=1e-13, err_msg=row.key)
 
 
+@pytest.mark.parametrize(("sort_limit", "gathered"), [(100, True), (99, False)])
+def test_a_known_group_size_never_lifts_the_limit_on_gathering(spark, configure, plan_of, sort_limit, gathered):
+    configure(SORT_LIMIT_SETTING, sort_limit)
+    medians = exact_quantiles(spark.range(100).withColumn("key", F.lit(1)), ["key"], "id", most_values=100)
+    assert ("collect_list" in plan_of(medians)) == gathered
+    assert medians.first().median == 49.5
+
+
 def test_a_column_without_values_has_no_median(spark):
     rows = small_frame(spark, [(1, None), (2, None), (3, None), (10, None)], "a bigint, b double")
     assert column_medians(rows, ["a", "b"]) == {"a": 2.5}

@@ -60,13 +60,15 @@ def join_imputed(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> D
     return join_store_weeks(rows, weeks_imputed_by_store(rows, covariates, stores))
 
 
-def weeks_imputed_by_store(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+def weeks_imputed_by_store(
+    rows: DataFrame, covariates: DataFrame, stores: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """`IMPUTED_COLUMNS` per store and week of `rows`. A gap takes its store's median, else that of all stores.
 
-    Both medians use only the values that were there before any filling.
+    Both medians use only the values that were there before any filling. Give the `row_count` if it is known.
     """
     weeks = _store_weeks(rows, covariates, stores, STORE_WEEK)
-    overall = column_medians(weeks, MEDIAN_FILLED, FREQUENCY)
+    overall = column_medians(weeks, MEDIAN_FILLED, FREQUENCY, row_count)
     store = Window.partitionBy("store")
     fills = {
         name: F.coalesce(name, F.percentile(name, 0.5, F.col(FREQUENCY)).over(store), F.lit(overall.get(name)))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,18 @@ from tillcast.operators.hierarchy import (
 )
 from tillcast.operators.lags import join_calendar_lags, join_tail_statistics, lag_feature_names, with_lag_features
 from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import length, pack, scalar_columns, unpack
+from tillcast.operators.series import length, pack, unpack
 from tillcast.panel import FIGURE, LAGS, ROW_KEY, SERIES, TARGET, WINDOWS, Panel
 from tillcast.runtime import checkpoint, concurrently
 
 
+class _Features(NamedTuple):
+    """The features of one grain, computed once, and their medians over all history rows."""
+
+    rows: DataFrame
+    medians: dict[str, float]
+
+
 @dataclass(frozen=True)
 class TrainingMatrix:
     """One row of features per history row of `panel`, the statistics in them, and the medians that fill gaps."""
@@ -43,6 +50,7 @@ class TrainingMatrix:
     unfilled: DataFrame
     medians: dict[str, float]
     pooled: DataFrame
+    row_count: int
 
     @property
     def rows(self) -> DataFrame:
@@ -73,29 +81,31 @@ def training_matrix(
     """
     spark = panel.series.sparkSession
     own_columns = [name for name in _numeric_columns(unpack(panel.series)) if name not in (*SERIES, *FIGURE)]
+    row_count = panel.series.select(F.sum(length())).first()[0] or 0
 
-    def from_history() -> tuple[DataFrame, DataFrame, DataFrame]:
-        pooled = checkpoint(pooled_statistics(panel.series))
+    def with_medians(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> _Features:
+        stored = checkpoint(rows)
+        return _Features(stored, dict.fromkeys(columns, 0.0) | column_medians(stored, columns, frequency, row_count))
+
+    def from_history() -> tuple[DataFrame, _Features, _Features]:
+        pooled = checkpoint(pooled_statistics(panel.series, row_count=row_count))
         encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
-        by_series, lagged = concurrently(
+        per_series = encoded.select(*ENCODED_COLUMNS, length().alias(FREQUENCY))
+        per_row = with_lag_features(unpack(encoded), lags, windows, by_calendar)
+        return pooled, *concurrently(
             spark,
-            lambda: checkpoint(encoded.select(*scalar_columns(encoded), length().alias(FREQUENCY))),
-            lambda: checkpoint(with_lag_features(unpack(encoded), lags, windows, by_calendar)),
+            lambda: with_medians(per_series, ENCODED_COLUMNS, FREQUENCY),
+            lambda: with_medians(per_row, [*lag_feature_names(lags, windows), *own_columns]),
         )
-        return pooled, by_series, lagged
 
-    def from_covariates() -> DataFrame:
-        return checkpoint(weeks_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores))
+    def from_covariates() -> _Features:
+        per_week = weeks_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores, row_count)
+        return with_medians(per_week, MEDIAN_FILLED, FREQUENCY)
 
     (pooled, by_series, lagged), weeks = concurrently(spark, from_history, from_covariates)
-    medians = concurrently(
-        spark,
-        lambda: _medians_or_zero(by_series, ENCODED_COLUMNS, FREQUENCY),
-        lambda: _medians_or_zero(weeks, MEDIAN_FILLED, FREQUENCY),
-        lambda: _medians_or_zero(lagged, [*lag_feature_names(lags, windows), *own_columns]),
-    )
-    unfilled = join_store_weeks(lagged, weeks).withColumns(calendar_columns(F.col("ds")))
-    return TrainingMatrix(panel, lags, windows, unfilled, dict(ChainMap(*medians)), pooled)
+    unfilled = join_store_weeks(lagged.rows, weeks.rows).withColumns(calendar_columns(F.col("ds")))
+    medians = lagged.medians | weeks.medians | by_series.medians
+    return TrainingMatrix(panel, lags, windows, unfilled, medians, pooled, row_count)
 
 
 def request_features(requests: DataFrame, panel: Panel, pooled: DataFrame) -> DataFrame:
@@ -126,7 +136,3 @@ def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) ->
 
 def _numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
-
-
-def _medians_or_zero(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:
-    return dict.fromkeys(columns, 0.0) | column_medians(rows, columns, frequency)

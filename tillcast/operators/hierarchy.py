@@ -30,13 +30,15 @@ def with_series_statistics(series: DataFrame) -> DataFrame:
     return series.withColumn("_observed", F.array_compact(TARGET)).withColumns(statistics).drop("_observed")
 
 
-def pooled_statistics(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pooled_statistics(series: DataFrame, by: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """`value_count`, `mean` and exact `median` for each `level` ('store', 'dept', 'global') and `member` of it.
 
-    `by` names further grouping columns, such as the cutoff of a backtest.
+    `by` names further grouping columns, such as the cutoff of a backtest. `row_count`, the number of history rows,
+    bounds the pools where it is already known.
     """
     mean = F.sum("total") / F.sum(F.size(TARGET))
-    return exact_quantiles(_memberships(series, by), [*by, "level", "member"], TARGET, extras={"mean": mean})
+    values = _memberships(series, by)
+    return exact_quantiles(values, [*by, *_POOL], TARGET, extras={"mean": mean}, most_values=row_count)
 
 
 def join_pooled_statistics(rows: DataFrame, pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:

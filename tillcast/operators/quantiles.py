@@ -37,23 +37,32 @@ def exact_quantiles(
     quantiles: Quantiles = MEDIAN,
     frequency: str | None = None,
     extras: Mapping[str, Column] | None = None,
+    most_values: int | None = None,
 ) -> DataFrame:
     """Per group with a non-null value: `value_count`, one column per entry of `quantiles`, and any `extras`.
 
     Quantile q is the sorted value at zero-based position q * (n - 1), interpolated linearly. The column `value` holds
     a number or, cheaper, an array of doubles per row. `frequency` names a column that says how many times each row
     counts. `extras` are further aggregates of the rows with a value, taken in the same scans. Keys must not be null.
+    A caller who knows that no group has more than `most_values` may spare the scan that counts them.
     """
     limit = int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
-    chunks, gather = _as_chunks(rows, value, frequency)
+    chunks = _as_chunks(rows, value, frequency)
     totals = [F.sum(F.size("_values") * F.col("_times")).alias("value_count")]
     totals += [aggregate.alias(name) for name, aggregate in (extras or {}).items()]
 
+    def of_small(some: DataFrame) -> DataFrame:
+        if frequency and not _is_array(rows, value):
+            return _by_tallying(some.groupBy(*keys), value, totals, quantiles)
+        return _by_sorting(some.groupBy(*keys), _gather(rows, value, frequency), totals, quantiles)
+
+    if most_values is not None and most_values <= limit:
+        return of_small(chunks)
     bounds = F.min(F.array_min("_values")).alias("_low"), F.max(F.array_max("_values")).alias("_high")
     groups, is_large = checkpoint(chunks.groupBy(*keys).agg(*totals, *bounds)), F.col("value_count") > limit
     group_count, large_count = groups.agg(F.count("*"), F.count_if(is_large)).first()
     if not large_count:
-        return _by_sorting(chunks.groupBy(*keys), gather, totals, quantiles)
+        return of_small(chunks)
 
     large = groups.where(is_large)
     narrowed = _by_narrowing(chunks, large, large_count, keys, quantiles, limit)
@@ -61,7 +70,7 @@ def exact_quantiles(
     if large_count == group_count:
         return of_large
     marked = join_lookup(chunks, large.select(*keys, "_low"), keys, lookup_rows=large_count)
-    return _by_sorting(marked.where(F.isnull("_low")).groupBy(*keys), gather, totals, quantiles).unionByName(of_large)
+    return of_small(marked.where(F.isnull("_low"))).unionByName(of_large)
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> DataFrame:
@@ -70,29 +79,43 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return cells.withColumn("column_no", F.col("column_no") + first)
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> dict[str, float]:
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], frequency: str | None = None, most_values: int | None = None
+) -> dict[str, float]:
     """The exact median of each column that has a value. All are found in the same scans."""
     cells = stack_columns(rows, columns, [frequency] if frequency else [])
-    medians = exact_quantiles(cells, ["column_no"], "value", frequency=frequency)
+    medians = exact_quantiles(cells, ["column_no"], "value", frequency=frequency, most_values=most_values)
     return {columns[row.column_no]: row.median for row in medians.collect()}
 
 
-def _as_chunks(rows: DataFrame, value: str, frequency: str | None) -> tuple[DataFrame, Column]:
-    """The rows that have a value, and the aggregate that gathers all values of a group into one array.
+def _is_array(rows: DataFrame, value: str) -> bool:
+    return isinstance(rows.schema[value].dataType, ArrayType)
 
-    Each row gets a null-free array of its values in `_values`, and their frequency in `_times`.
-    """
-    data_type = rows.schema[value].dataType
-    if isinstance(data_type, ArrayType):
-        values = F.array_compact(value) if data_type.containsNull else F.col(value)
-        present, gather = F.isnotnull(F.array_max(value)), F.flatten(F.collect_list("_values"))
+
+def _as_chunks(rows: DataFrame, value: str, frequency: str | None) -> DataFrame:
+    """The rows that have a value, each with a null-free array of them in `_values` and their frequency in `_times`."""
+    if _is_array(rows, value):
+        values = F.array_compact(value) if rows.schema[value].dataType.containsNull else F.col(value)
+        present = F.isnotnull(F.array_max(value))
     else:
-        number = F.col(value).cast("double")
-        values, present, gather = F.array(number), F.isnotnull(value), F.collect_list(number)
-    if frequency:
-        gather = F.flatten(F.collect_list(F.flatten(F.array_repeat("_values", F.col(frequency).cast("int")))))
+        values, present = F.array(F.col(value).cast("double")), F.isnotnull(value)
     times = (F.col(frequency) if frequency else F.lit(1)).cast("bigint")
-    return rows.where(present & (times > 0)).withColumns({"_values": values, "_times": times}), gather
+    return rows.where(present & (times > 0)).withColumns({"_values": values, "_times": times})
+
+
+def _gather(rows: DataFrame, value: str, frequency: str | None) -> Column:
+    """The aggregate that brings all values of a group of chunks into one array."""
+    if frequency:
+        return F.flatten(F.collect_list(F.flatten(F.array_repeat("_values", F.col(frequency).cast("int")))))
+    if _is_array(rows, value):
+        return F.flatten(F.collect_list("_values"))
+    return F.collect_list(F.col(value).cast("double"))
+
+
+def _by_tallying(groups: GroupedData, value: str, totals: Sequence[Column], quantiles: Quantiles) -> DataFrame:
+    """A tally holds each distinct value once, however often it counts."""
+    number = F.col(value).cast("double")
+    return groups.agg(*totals, *(F.percentile(number, q, F.col("_times")).alias(name) for name, q in quantiles.items()))
 
 
 def _by_sorting(groups: GroupedData, gather: Column, totals: Sequence[Column], quantiles: Quantiles) -> DataFrame:
