@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tests.llm.corpora import prose, unordered, with_clashes
 from tillcast.llm.warc.archive import archive_pages, read_archived_pages
 from tillcast.llm.warc.records import format_record, scan_records
-from tillcast.llm.warc.source import WarcReader
+from tillcast.llm.warc.source import WarcReader, read_warc
 from tillcast.runtime import small_frame
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -32,7 +32,9 @@ def read(location, columns, *filters):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_path, capsys, compression):
     folder = tmp_path / "two words"
-    pages = with_clashes(small_frame(spark, PAGES, PAGE_SCHEMA).coalesce(2))
+    # The number of files depends on which task gets which pages, so that is not left to the number of cores.
+    tasks = spark.sparkContext.parallelize([PAGES[:6], PAGES[6:]], 2)
+    pages = with_clashes(spark.createDataFrame(tasks.flatMap(list), PAGE_SCHEMA))
     archive_pages(pages, str(folder), compression=compression, maxFileBytes=1500, splitBytes=1)
     # What a task that was lost halfway would leave behind.
     (folder / "part-lost.warc.open").write_bytes(b"WARC/1.1\r\nConte")
@@ -45,6 +47,7 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_path,
     assert unordered((r.page_id, r.warc_type, r.refers_to_page_id, r.payload) for r in found) == unordered(expected)
     assert {row.warc_record_id for row in found if row.page_id == 9} == {revisit.warc_refers_to}
     assert len(list(folder.glob("part-*"))) > 3
+    assert read_warc(spark, str(folder), "warc_type string, offset long").select(F.max("offset")).first()[0] < 1500
     revisits.explain("formatted")
     assert ") Filter" not in capsys.readouterr().out
     if compression == "gzip":

@@ -56,9 +56,11 @@ _COMPARISONS = {
 
 
 def read_warc(spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS, **options: object) -> DataFrame:
-    """The records of a WARC file or of a folder of them: their `path` and `offset`, and the `columns` named."""
+    """The records of a WARC file or of a folder of them: their `path` and `offset`, then the other `columns` named."""
     _register(spark)
-    reader = spark.read.format("warc").schema(f"{_POSITION_COLUMNS}, {columns}").options(pushFilters=True, **options)
+    position = StructType.fromDDL(_POSITION_COLUMNS)
+    others = [field for field in StructType.fromDDL(columns) if field.name.lower() not in position.names]
+    reader = spark.read.format("warc").schema(StructType([*position, *others])).options(pushFilters=True, **options)
     # Spark 4.1 plans a Python source anew only for queries with a filter; one without would inherit the filters of the
     # query before it. So filters are pushed only here, where a condition that always holds gives every query one.
     return reader.load(qualified(spark, path)).where("offset >= 0")
