@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, tricky_texts, unordered
 from tillcast.llm.duplicates.chosen_path import ChosenPathForest
 from tillcast.llm.duplicates.components import LINK_SCHEMA, connected_components
+from tillcast.llm.duplicates.crowds import thin_crowds
 from tillcast.llm.duplicates.join import NearDuplicates
 from tillcast.llm.duplicates.shingles import Similarity, shingle_sets, signature_matrix, sketch
 from tillcast.runtime import small_frame
@@ -66,6 +67,25 @@ def test_classes_equal_brute_force_through_deep_trees_and_many_tiles(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_thinning_leaves_only_what_could_link_in_a_large_crowd(spark):
+    def filled_in(number, own_words):
+        return f"{numbered('template', 80)} {numbered(f'own{number}w', own_words)}"
+
+    # Two texts are similar if they have at most 20 words of their own between them.
+    rows = [(1, n, filled_in(n, 11), True) for n in range(30)]
+    rows += [(2, n, filled_in(n, 11 + n % 2), True) for n in range(100, 130)] + [(2, 130, filled_in(130, 9), False)]
+    rows += [(3, n, filled_in(n, 10 if n < 210 else 30), n >= 208) for n in range(200, 230)]
+    rows += [(4, n, filled_in(n, 30), True) for n in range(300, 303)]
+    frame = small_frame(spark, rows, "crowd long, id long, text string, loose boolean").coalesce(2)
+    members = frame.selectExpr("crowd", "id", "bigint(size(split(text, ' '))) AS n_shingles", "loose")
+
+    thinned = thin_crowds(members, frame.select("id", "text"), Similarity(1, 80), block_shingles=2000)
+
+    expected = dict.fromkeys([*range(100, 130, 2), *range(200, 208)], False)
+    expected |= dict.fromkeys([130, 208, 209, 300, 301, 302], True)
+    assert sorted(thinned.select("id", "loose").collect()) == sorted(expected.items())
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_class(spark):
     text = prose(1, 200)
     rows = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, text), (6, "a"), (6, "b")]

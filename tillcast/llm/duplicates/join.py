@@ -3,6 +3,7 @@
 Documents with equal sets are first reduced to one. Each candidate is then compared with the most central document of
 its groups, which links a family of near copies in linear time. Only where a group is still not connected after that
 are its loose members compared with all the others, in tiles of bounded size that emit a spanning forest and no pairs.
+A large group is first thinned by an exact bound on what its members can share.
 """
 
 from __future__ import annotations
@@ -12,19 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.duplicates.chosen_path import ChosenPathForest
 from tillcast.llm.duplicates.components import LINK_SCHEMA, connected_components, smallest_reachable
+from tillcast.llm.duplicates.crowds import blocks_for, thin_crowds
 from tillcast.llm.duplicates.shingles import SKETCH_TYPE, Similarity, shingle_sets, sketch
 from tillcast.llm.frames import materialise, text_or_empty
 from tillcast.llm.texts import map_texts
 from tillcast.operators.joins import broadcast_if_small, join_lookup
 
-# In sizing a block, every text counts as at least this many shingles, which bounds the number of texts as well.
-_MIN_TEXT_WEIGHT = 400
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -96,15 +95,12 @@ class NearDuplicates:
         labels = connected_components(links)
 
         unsettled = materialise(_unsettled_crowds(groups, pivots, candidates, labels), "crowds")
+        unsettled = thin_crowds(unsettled, texts, self.similarity, self.block_shingles)
         return labels if unsettled.isEmpty() else connected_components(links.union(self._compare(unsettled, texts)))
 
     def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect all that comparing each `loose` member with all others of its `crowd` connects."""
-        loose, weight = F.col("loose"), F.greatest("n_shingles", F.lit(_MIN_TEXT_WEIGHT))
-
-        def blocks(which: Column) -> Column:
-            return F.least(F.ceil(F.sum(weight * which.cast("int")) / self.block_shingles), F.count_if(which))
-
+        loose, blocks = F.col("loose"), partial(blocks_for, block_shingles=self.block_shingles)
         layout = members.groupBy("crowd").agg(blocks(loose).alias("loose_blocks"), blocks(~loose).alias("firm_blocks"))
         loose_blocks, firm_blocks, draw = F.col("loose_blocks"), F.col("firm_blocks"), F.xxhash64("id")
         block = F.when(loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, firm_blocks))
