@@ -56,5 +56,14 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, everyw
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_a_long_log_full_of_addresses_keeps_everything_between_them(spark):
+    def log(address):
+        return "".join(f"\N{BYTE ORDER MARK}é😀 line {n} from {address(n)}" for n in range(30_000)) + "\x00."
+
+    text = log(lambda n: f"10.0.{n // 256}.{n % 256}")
+    (found,) = sanitise(documents(spark, [(1, text)])).collect()
+    assert found.text.split("[IP]") == log(lambda n: "[IP]").split("[IP]") and len(found.pii_spans) == 30_000
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []

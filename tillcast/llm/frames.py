@@ -14,6 +14,10 @@ from tillcast.runtime import fresh_folder
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
 _SCAN_BLOCK = 128
+# The decoder swallows one leading byte-order mark, so every piece is given one to spare.
+_UTF32_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
+
+Cut = Callable[[Column, Column], Column]
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -71,6 +75,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_cuts(text: Column | str, body: Callable[[Cut], Column]) -> Column:
+    """`body(cut)`, where `cut(start, end)` is the text between two code point positions, counted from 0.
+
+    `substring` walks to its start from the first character, so many pieces of a long text would take quadratic time.
+    These are taken from a copy of the text whose characters all have the same width.
+    """
+
+    def given(wide: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
+
+        return body(cut)
+
+    return bind(F.encode(text, "UTF-32"), given)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """0, followed by the running sum or maximum of an array of non-negative integers.
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import bind, materialise, running, text_or_empty
+from tillcast.llm.frames import Cut, bind, materialise, running, text_or_empty, with_cuts
 from tillcast.operators.joins import fits_broadcast, join_lookup
 
 TERM_KIND = "term"
@@ -164,17 +164,17 @@ def _each_term(text: str) -> Column:
 def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
     """Each occurrence of an `entity`, with the whole words around it as its `context` and their hash as `wording`."""
 
-    def mention(span: Column) -> Column:
+    def mention(span: Column, cut: Cut) -> Column:
         first = F.greatest(span["start"] - reach, F.lit(0))
-        before = F.substring("text", first + 1, span["start"] - first)
-        after = F.substring("text", span["end"] + 1, reach)
+        before, after = cut(first, span["start"]), cut(span["end"], span["end"] + reach)
         before = F.when(first > 0, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
         after = F.when(F.length(after) == reach, F.regexp_replace(after, rf"{_TERM}+\z", "")).otherwise(after)
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
         entity = F.xxhash64(span["kind"], value)
         return F.struct(entity.alias("entity"), F.concat_ws(" ", before, after).alias("context"))
 
-    return exposed.select("key", F.inline(F.transform("entities", mention))).withColumn("wording", F.hash("context"))
+    mentions = with_cuts("text", lambda cut: F.transform("entities", lambda span: mention(span, cut)))
+    return exposed.select("key", F.inline(mentions)).withColumn("wording", F.hash("context"))
 
 
 def _detect(text: Column, kind: str) -> Column:
@@ -219,12 +219,12 @@ def _rewrite(spans: Column) -> Column:
     """The new `text` and its `pii_spans`. What lies inside an earlier span goes with it; a term there is not listed."""
 
     def given(covered: Column) -> Column:
-        def piece(span: Column, number: Column) -> Column:
-            gap = F.substring("text", covered[number] + 1, span["start"] - covered[number])
-            return F.when(span["end"] > covered[number], F.concat(gap, span["replacement"]))
+        def piece(span: Column, done: Column, cut: Cut) -> Column:
+            return F.when(span["end"] > done, F.concat(cut(done, span["start"]), span["replacement"]))
 
+        pieces = with_cuts("text", lambda cut: F.transform(spans, lambda span, at: piece(span, covered[at], cut)))
         rest = F.substr(F.col("text"), F.element_at(covered, -1) + 1)
-        text = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), rest))
+        text = F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest))
         listed = F.filter(spans, lambda span, number: (span["kind"] != TERM_KIND) | (span["end"] > covered[number]))
         public = F.transform(listed, lambda span: F.struct(*(span[name].alias(name) for name in _LISTED_FIELDS)))
         return F.struct(text.otherwise(F.col("row.text")).alias("text"), public.alias("pii_spans"))
