@@ -107,25 +107,30 @@ def _document_key() -> Column:
 def _find_hits(documents: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Every occurrence of a window: the `document`, the `gram`, and its `start` and `end` in words."""
     grams = windows.select("gram", "length").distinct()
-    size, shortest = grams.select(F.sum(F.octet_length("gram") + _BYTES_PER_ENTRY), F.min("length")).first()
+    width = F.least("length", F.lit(_OPENING_WORDS))
+    size, widths = grams.select(F.sum(F.octet_length("gram") + _BYTES_PER_ENTRY), F.collect_set(width)).first()
     parts = max(1, -(-(size or 0) // max_broadcast_bytes))
     part_of = F.pmod(F.hash("gram"), F.lit(parts))
-    opening = min(shortest or 1, _OPENING_WORDS)
-    scans = (_scan(documents, grams.where(part_of == part), opening) for part in range(parts))
+    scans = (_scan(documents, grams.where(part_of == part), widths or [_OPENING_WORDS]) for part in range(parts))
     return reduce(DataFrame.union, (materialise(scan, "hits") for scan in scans))
 
 
-def _scan(documents: DataFrame, grams: DataFrame, opening: int) -> DataFrame:
-    def opening_hash(words: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + step) for step in range(opening))).alias("opening")
+def _scan(documents: DataFrame, grams: DataFrame, widths: list[int]) -> DataFrame:
+    """Each position is probed once for each width of opening, so that a one-word item blunts no other item's probe."""
 
-    openings = grams.select(opening_hash(F.split("gram", " "), F.lit(0)), "length").distinct()
+    def opening_hash(words: Column, start: Column, width: int) -> Column:
+        # Words beyond the end are null, which the hash skips.
+        return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
+
+    own_opening = opening_hash(F.split("gram", " "), F.lit(0), _OPENING_WORDS)
+    openings = grams.select(own_opening.alias("opening"), "length").distinct()
     words, start = F.col("words"), F.col("start")
     # The generator keeps the optimiser from splitting the text anew wherever the words are used.
     split = documents.select(_document_key().alias("document"), "text")
     split = split.select("document", F.explode(F.array(_words("text"))).alias("words"))
     positions = split.select("*", F.posexplode(words).alias("start", "word"))
-    likely = positions.withColumn("opening", opening_hash(words, start)).join(F.broadcast(openings), "opening")
+    probes = (F.when(start + width <= F.size(words), opening_hash(words, start, width)) for width in widths)
+    likely = positions.withColumn("opening", F.explode(F.array(*probes))).join(F.broadcast(openings), "opening")
     # Joining on the words themselves makes the hash lookup verify each hit.
     built = likely.withColumn("gram", F.array_join(F.slice(words, start + 1, F.col("length")), " "))
     verified = built.join(F.broadcast(grams), ["gram", "length"])
