@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements by how they are displayed. Any other element, unknown ones included, starts a block of its own.
@@ -89,6 +91,14 @@ class Page:
             self._pop()
         self.elements[0].end = len(self.blocks)
 
+    def holds_headline(self, element: Element) -> bool:
+        """Whether any text of the element is a first-level heading."""
+        return self._headlines_before[element.end] > self._headlines_before[element.start]
+
+    @cached_property
+    def _headlines_before(self) -> list[int]:
+        return [0, *accumulate(self.elements[self.elements[block.element].box].tag == "h1" for block in self.blocks)]
+
     def _add_text(self, raw: str) -> None:
         if raw and not self.elements[self._current].hidden:
             self._pieces.append((unescape(raw), self._current, self._open["a"] > 0))

@@ -26,7 +26,22 @@ _FURNITURE_NAMES = {
     "comments": ("comment", "comments", "discussion", "replies", "reply", "responses"),
 }
 FURNITURE = frozenset(name for names in _FURNITURE_NAMES.values() for name in names)
+# Around a headline these words often describe the page and not the element, as in `has-sidebar` or `comments-open`.
+LAYOUT_WORDS = frozenset(name for name in FURNITURE if "<" not in name and name not in _FURNITURE_NAMES["header"])
 _NEUTRAL_NAMES = ("block", "box", "col", "container", "inner", "item", "page", "row", "section", "site", "wrapper")
+# Lists, tables and the like inside an article: the markup around all items, and that around each.
+_INSETS = (
+    ("<ul>{}</ul>", "<li>{}</li>"),
+    ("<ol>{}</ol>", "<li>{}</li>"),
+    ("<dl>{}</dl>", "<dd>{}</dd>"),
+    ("<table>{}</table>", "<tr><td>{}</td></tr>"),
+    ("<table><tbody><tr>{0}</tr><tr>{0}</tr></tbody></table>", "<td>{}</td>"),
+    ("<table><thead><tr>{}</tr></thead></table>", "<th>{}</th>"),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>"),
+    ("<figure>{}</figure>", "<figcaption>{}</figcaption>"),
+    ("<pre>{}</pre>", "<code>{}</code><br>"),
+)
+_BYLINES = ("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b>", "<span>{}</span>", "<h4>{}</h4>", "")
 # Opens the article's blocks in a made-up layout, and is taken off again after parsing.
 _ARTICLE_MARK = "\x02"
 
@@ -34,16 +49,26 @@ Example = tuple[Page, list[bool]]
 
 
 def declared_labels(page: Page) -> list[bool]:
-    """Which blocks lie in `article` or `main` and in nothing named as furniture; none if the page has neither."""
-    inside, excluded = [False], [False]
+    """Which blocks lie in the page's `article`, but not in furniture or a further article (a comment) inside it.
+
+    That is the one `article` with the headline, or on a page without a headline the only one outside all furniture.
+    Where the markup leaves this open no block is marked.
+    """
+    in_furniture = [False]
     for element in page.elements[1:]:
-        declares = element.tag in ("article", "main")
-        wraps_page = element.end - element.start == len(page.blocks)
-        holds_headline = element.tag == "header" and inside[element.parent]
-        named = not FURNITURE.isdisjoint(element.names) and not wraps_page and not holds_headline
-        inside.append(inside[element.parent] or declares)
-        excluded.append(excluded[element.parent] or named)
-    return [inside[block.element] and not excluded[block.element] for block in page.blocks]
+        in_furniture.append(in_furniture[element.parent] or not FURNITURE.isdisjoint(element.names))
+    has_headline = page.holds_headline(page.elements[0])
+    articles = [
+        number
+        for number, element in enumerate(page.elements)
+        if element.tag == "article" and (page.holds_headline(element) if has_headline else not in_furniture[number])
+    ]
+
+    inside = [False]
+    for number, element in enumerate(page.elements[1:], 1):
+        foreign = element.tag == "article" or not (FURNITURE.isdisjoint(element.names) or page.holds_headline(element))
+        inside.append([number] == articles or (inside[element.parent] and not foreign))
+    return [inside[block.element] for block in page.blocks]
 
 
 class LayoutComposer:
@@ -58,11 +83,13 @@ class LayoutComposer:
         choose = self._random.choice
         self._named_share, self._semantic_share = choose((1, 1, 1, 0.7, 0.4, 0, 0)), choose((1, 0.5, 0))
         headline = self._words(2, 12)
-        content = self._article(headline) + self._some(sharing=0.2, advert=0.2, comments=0.5, form=0.15)
+        content = self._misnamed(self._article(headline))
+        content += self._some(sharing=0.2, advert=0.2, comments=0.5, form=0.15, sidebar=0.15)
         if self._chance(0.4):
             content = self._some(menu=0.2, advert=0.1) + content + self._some(sidebar=0.2)
             content = self._part(_ARTICLE_NAMES[1:], content)
         middle = self._some(sidebar=0.2, advert=0.3) + content + self._some(sidebar=0.5, advert=0.2)
+        middle = self._misnamed(middle)
         top, bottom = self._some(notice=0.3, header=0.6, menu=0.7, form=0.15), self._some(footer=0.85, notice=0.2)
         body = self._wrapped(top + self._wrapped(middle) + bottom)
         if self._chance(0.2):
@@ -85,14 +112,19 @@ class LayoutComposer:
             text = mark + (self._words(1, 6) if self._chance(0.1) else self._words(60, 300) + link)
             parts.append(paragraph.format(f"<b>{text}</b>" if self._chance(0.1) else text))
             if self._chance(0.25):
-                outer, inner = choose((("ul", "li"), ("ol", "li"), ("table", "td"), ("blockquote", "p")))
-                items = self._repeat(1, 4, lambda inner=inner: f"<{inner}>{mark}{self._words(1, 25)}</{inner}>")
+                (outer, inner), most = choose(_INSETS), choose((5, 25))
+                items = "".join(inner.format(mark + self._words(1, most)) for _ in range(self._random.randint(1, 5)))
                 tag = choose(("h2", "h2", "h3", "h4", "blockquote", "pre"))
-                parts.append(choose((f"<{outer}>{items}</{outer}>", f"<{tag}>{mark}{self._words(1, 14)}</{tag}>")))
+                parts.append(choose((outer.format(items), f"<{tag}>{mark}{self._words(1, 14)}</{tag}>")))
             parts.append(self._some(advert=0.1 * self._named_share, sidebar=0.02 * self._named_share, form=0.01))
+            if self._chance(0.03):
+                parts.append(self._part(_NEUTRAL_NAMES, f'<a href="/">{self._words(3, 15)}</a>'))
 
         headings = ("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>", "")
         heading = choose(headings).format(mark + headline)
+        if self._chance(0.1):
+            starts = range(0, len(parts), 6)
+            parts = [f"<section><h2>{mark}{self._words(1, 8)}</h2>{''.join(parts[n:][:6])}</section>" for n in starts]
         body = "".join(parts)
         body = self._part(_ARTICLE_NAMES[2:] + ("<section>",), body) if self._chance(0.25) else body
         if heading.startswith("<h1>") and self._chance(0.1):
@@ -102,7 +134,8 @@ class LayoutComposer:
 
     def _furniture(self, kind: str) -> str:
         choose = self._random.choice
-        caption = choose(("<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "")).format(self._words(1, 4))
+        captions = ("<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "") * 4 + ("<h1>{}</h1>",)
+        caption = choose(captions).format(self._words(1, 4))
         remark = choose(("{}", "<p>{}</p>", '<p>{} <a href="/">…</a></p>')).format(self._words(3, choose((15, 30, 70))))
         button = f"<button>{self._words(1, 2)}</button>"
         match kind:
@@ -113,6 +146,9 @@ class LayoutComposer:
                 content = name + choose(("", f"<p>{self._words(2, 10)}</p>")) + self._some(menu=0.5)
             case "footer":
                 content = choose(("", self._links(3))) + choose((remark, f"<p>© {self._words(2, 15)}</p>"))
+            case "sidebar" if self._chance(0.3):
+                teaser = choose(("<article>{}</article>", "<div>{}</div>")).format('<h3><a href="/">{}</a></h3><p>{}')
+                content = caption + self._repeat(2, 5, lambda: teaser.format(self._words(2, 9), self._words(8, 40)))
             case "sidebar":
                 content = caption + choose((self._links(9), remark + self._links(9), f"<p>{self._words(10, 120)}</p>"))
             case "notice":
@@ -122,12 +158,11 @@ class LayoutComposer:
             case "form":
                 content = choose((caption, remark)) + choose(("", f"<label>{self._words(1, 5)}</label>")) + button
             case _:
-                author = choose(("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""))
-                named = self._part(("comment",), "{}")
+                author, named, most = choose(_BYLINES), self._part(("comment",), "{}"), choose((3, 6, 12))
                 frame = choose(("<div>{}</div>", "<li>{}</li>", "<article>{}</article>", named))
                 frame = "{}" if self._named_share == 1 and self._chance(0.2) else frame
                 content = caption + self._repeat(
-                    1, 6, lambda: frame.format(f"{author.format(self._words(1, 3))}<p>{self._words(5, 120)}</p>")
+                    1, most, lambda: frame.format(f"{author.format(self._words(1, 3))}<p>{self._words(5, 120)}</p>")
                 )
         return self._part(_FURNITURE_NAMES[kind], self._wrapped(content))
 
@@ -147,6 +182,12 @@ class LayoutComposer:
                 classes += [choose(words)] + [choose(_ARTICLE_NAMES[2:])] * self._chance(0.1)
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
 
+    def _misnamed(self, content: str) -> str:
+        """Now and then, content with the article's headline in a wrapper that bears the name of some furniture."""
+        if f"<h1>{_ARTICLE_MARK}" in content and self._chance(0.12):
+            return f'<div class="has-{self._random.choice(sorted(LAYOUT_WORDS))}">{content}</div>'
+        return content
+
     def _wrapped(self, content: str) -> str:
         return self._part(_NEUTRAL_NAMES, content) if self._chance(0.3) else content
 

@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm import recurrent
 from tillcast.llm.extraction.blocks import Page
-from tillcast.llm.extraction.examples import FURNITURE, Example, LayoutComposer, declared_labels
+from tillcast.llm.extraction.examples import FURNITURE, LAYOUT_WORDS, Example, LayoutComposer, declared_labels
 from tillcast.llm.frames import bounded_sample, share
 from tillcast.llm.recurrent import LSTM, Weights, sigmoid
 from tillcast.llm.texts import bounded_slices, find_words, map_texts, offsets_of, owners_of, prefix_hashes, utf8_bytes
 
 _PATH_NAMES = 256
+# One bit of a path is common to the usual names of furniture, so that what is learned of one carries over to the
+# others. Another stands in for such a name where it is in doubt.
+_FURNITURE_BIT, _DOUBTFUL_BIT = 1, 2
 _WORD_BUCKETS = 32
-_MEASURES = 12
+_MEASURES = 16
 _PROJECTED = 32
 _HIDDEN = 24
 _PAGES_PER_STEP = 32
@@ -102,9 +105,8 @@ def train(examples: Sequence[Example], training: LabellerTraining = LabellerTrai
     rng = np.random.default_rng(training.seed)
     pages, labels = zip(*sorted((each for each in examples if each[1]), key=lambda each: len(each[1])), strict=True)
     uses = Counter(name for page in pages for name in sorted({n for element in page.elements for n in element.names}))
-    # Bit 0 is common to the usual names of furniture, so that what is learned of one carries over to the others.
-    common = [name for name, count in uses.most_common(_PATH_NAMES - 1) if count >= 3]
-    names = {name: 1 << number | (name in FURNITURE) for number, name in enumerate(common, 1)}
+    common = [name for name, count in uses.most_common(_PATH_NAMES - 2) if count >= 3]
+    names = {name: 1 << number | _FURNITURE_BIT * (name in FURNITURE) for number, name in enumerate(common, 2)}
     vectors = [block_vectors([page], names).astype(np.float16) for page in pages]
     weights = initial_weights(rng)
 
@@ -176,13 +178,14 @@ def _paths(page: Page, names: dict[str, int]) -> list[int]:
         path = paths[element.parent]
         if element.end - element.start < max(len(page.blocks), 2):
             for name in element.names:
-                path |= names.get(name, 0)
+                path |= _DOUBTFUL_BIT if name in LAYOUT_WORDS and page.holds_headline(element) else names.get(name, 0)
         paths.append(path)
     return [paths[block.element] for block in page.blocks]
 
 
 def _measures(page: Page) -> list[tuple[float, ...]]:
-    """Per block: its length and links, its place in the page, and how much of the page's prose lies around it."""
+    """Per block: its length, links and place, the prose and headline around it, and how often its frame recurs."""
+    twins = Counter((element.parent, element.names) for element in page.elements)
     prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in page.blocks)]
     rows, depth_before = [], 0
     for number, (text, element, link_share) in enumerate(page.blocks):
@@ -199,6 +202,10 @@ def _measures(page: Page) -> list[tuple[float, ...]]:
                 (prose[around.end] - prose[around.start]) / (prose[-1] + 1),
                 (prose[further.end] - prose[further.start]) / (prose[-1] + 1),
                 (around.end - around.start) / len(page.blocks),
+                page.holds_headline(around),
+                page.holds_headline(further),
+                page.holds_headline(page.elements[0]),
+                min(twins[around.parent, around.names] - 1, 4),
                 around.start == number,
                 around.end == number + 1,
                 min(max(box.depth - depth_before, 0), 3),
