@@ -51,9 +51,14 @@ def packed(spark: SparkSession, series: dict[tuple[int, int], list | np.ndarray]
     return pack(small_frame(spark, history_rows(series), HISTORY.schema))
 
 
-def read_csv_parts(folder: Path) -> pd.DataFrame:
-    """The parts of a CSV output, one after the other."""
-    return pd.concat(map(pd.read_csv, sorted(folder.glob("part-*.csv"))), ignore_index=True)
+def current(output: Path) -> Path:
+    """The newest complete edition of an output."""
+    return max(output.glob("edition-*/_SUCCESS")).parent
+
+
+def read_csv_parts(output: Path, partition: str = "") -> pd.DataFrame:
+    """The parts of a CSV output, or of one of its partitions, one after the other."""
+    return pd.concat(map(pd.read_csv, sorted((current(output) / partition).glob("part-*.csv"))), ignore_index=True)
 
 
 def reports_of(folder: Path, run_name: str) -> Path:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import friday, write_table
-from tests.helpers import ROW_KEY, history_rows, read_csv_parts, read_table, reports_of, to_pandas
+from tests.helpers import ROW_KEY, current, history_rows, read_csv_parts, read_table, reports_of, to_pandas
 from tillcast.plans import baselines, deliveries, exploration, monitoring
 from tillcast.sources import csv_files
 from tillcast.sources.deliveries import BadDeliveryError
@@ -69,7 +69,7 @@ def test_ingestion_keeps_every_line_once_however_often_it_runs(spark, sample_dir
     pd.testing.assert_frame_equal(stored, accepted, check_dtype=False)
 
     texts = read_table(sample_dir, "csv_lines").set_index("line_id").line_text
-    quarantined = pd.read_parquet(tmp_path / "quarantine" / "sales_history")
+    quarantined = pd.read_parquet(current(tmp_path / "quarantine" / "sales_history"))
     assert sorted(quarantined.line_id) == sorted(statuses[statuses.status != "ok"].line_id)
     assert quarantined.line_text.tolist() == texts[quarantined.line_id].tolist()
 
@@ -90,10 +90,33 @@ def test_each_incomplete_delivery_is_reported_once(spark, awkward_dir, tmp_path)
 def test_a_large_ordered_output_is_split_into_parts_that_read_in_order(spark, tmp_path):
     shuffled = spark.range(1000).orderBy(F.hash("id"))
     csv_files.write_ordered_csv(shuffled, str(tmp_path / "out"), ["id"], rows_per_file=300)
-    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert len(list(current(tmp_path / "out").glob("*.csv"))) == 4
     assert read_csv_parts(tmp_path / "out").id.tolist() == list(range(1000))
 
 
+def test_a_write_that_fails_leaves_the_last_content_and_no_write_removes_a_file(spark, tmp_path):
+    output, failing = str(tmp_path), spark.range(1).select(F.raise_error("stopped").cast("long").alias("id"))
+    (tmp_path / "notes.txt").write_text("someone else's file")
+
+    def content():
+        return sorted(row.id for row in csv_files.read_csv(spark, output, "id long").collect())
+
+    def fail():
+        with pytest.raises(Exception, match="stopped"):
+            csv_files.write_csv(failing, output)
+
+    fail()
+    with pytest.raises(FileNotFoundError, match="has finished"):
+        content()
+    csv_files.write_csv(spark.range(3), output)
+    before = set(tmp_path.rglob("*.csv"))
+    fail()
+    assert content() == [0, 1, 2]
+    csv_files.write_csv(spark.range(5, 7), output)
+    assert content() == [5, 6]
+    assert before < set(tmp_path.rglob("*.csv")) and (tmp_path / "notes.txt").exists()
+
+
 def test_the_forecast_file_follows_the_template_and_is_replaced_by_a_rerun(spark, sample_dir, tmp_path):
     for _ in range(2):
         result = to_pandas(baselines.seasonal_naive_submission(spark, sample_dir, str(tmp_path)), "line_no")
@@ -115,7 +138,7 @@ def test_ids_come_from_the_requests_when_there_is_no_template(spark, tmp_path):
 def test_each_models_aligned_forecasts_are_written_in_template_order(spark, sample_dir, tmp_path):
     aligned = to_pandas(monitoring.align_forecast(spark, sample_dir, str(tmp_path)), "line_no")
     for name, rows in aligned.groupby("model_name"):
-        assert read_csv_parts(tmp_path / "aligned" / f"model_name={name}").line_no.tolist() == rows.line_no.tolist()
+        assert read_csv_parts(tmp_path / "aligned", f"model_name={name}").line_no.tolist() == rows.line_no.tolist()
 
 
 def test_exploration_writes_its_reports_and_replaces_both_tables(spark, sample_dir, awkward_dir, tmp_path):

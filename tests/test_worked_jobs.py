@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.awkward_tables import friday, write_table
-from tests.helpers import logged, read_csv_parts
+from tests.helpers import current, logged, read_csv_parts
 from tillcast.models import SeasonalNaive
 from tillcast.operators.series import pack
 from tillcast.panel import Panel
@@ -234,11 +234,12 @@ def test_each_delivery_is_forecast_from_its_own_lines_and_checked(spark, tmp_pat
         (3, first, None, False),
         (3, second, None, False),
     ]
-    (delivered,) = tmp_path.glob("submissions/deliveries/bundle_id=*")
-    assert read_csv_parts(delivered).to_dict("list") == {"Id": [second, first], "Weekly_Sales": [5, 5]}
+    output = tmp_path / "submissions" / "deliveries"
+    (delivered,) = current(output).glob("bundle_id=*")
+    assert read_csv_parts(output, delivered.name).to_dict("list") == {"Id": [second, first], "Weekly_Sales": [5, 5]}
     checks = read_csv_parts(tmp_path / "reports" / "delivery_checks").to_numpy().tolist()
     assert checks == [[1, 0, 0, 0, 0, True], [2, 1, 1, 1, 0, False], [3, 0, 0, 0, 2, False]]
     assert read_csv_parts(tmp_path / "reports" / "incomplete_bundles").bundle_id.tolist() == [4]
-    assert len(pd.read_parquet(tmp_path / "quarantine" / "deliveries" / "sales_history")) == 6
+    assert len(pd.read_parquet(current(tmp_path / "quarantine" / "deliveries" / "sales_history"))) == 6
     summary = {"rows_predicted": 2, "prediction_min": 5, "prediction_max": 5, "prediction_mean": 5}
     assert logged(tmp_path, "deliveries") == {f"bundle_1_{name}": value for name, value in summary.items()}

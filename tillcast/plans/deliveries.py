@@ -17,6 +17,7 @@ from tillcast.panel import SERIES, TARGET, Panel
 from tillcast.plans.steps import FORECAST_METRICS, output_folder, write_submission
 from tillcast.runtime import checkpoint, concurrently, map_concurrently
 from tillcast.sources import csv_files, deliveries
+from tillcast.sources.stored_table import rewrite
 from tillcast.sources.tables import BUNDLE, COVARIATES, CSV_LINES, HISTORY, REQUESTS, STORES, Inputs, Table
 from tillcast.tracking.runs import Run
 
@@ -83,7 +84,7 @@ def delivery_to_submission(spark: SparkSession, input_dir: str, output_dir: str
     def good_rows(table: Table) -> DataFrame:
         classified, is_ok = checkpoint(deliveries.classify_lines(lines, table, by)), F.col("status") == "ok"
         refused = classified.where(~is_ok).select(*lines.columns, "status")
-        refused.write.mode("overwrite").parquet(f"{folder}/quarantine/deliveries/{table.name}")
+        rewrite(refused, f"{folder}/quarantine/deliveries/{table.name}")
         return classified.where(is_ok).select(*by, *StructType.fromDDL(table.schema).names)
 
     history, requests = map_concurrently(spark, good_rows, [HISTORY, REQUESTS])
@@ -123,7 +124,7 @@ def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, table:
     refused = classified.where(~is_ok).select(*lines.columns, "status")
     concurrently(
         spark,
-        lambda: accepted.write.mode("overwrite").parquet(f"{folder}/ingested/{table.name}.parquet"),
-        lambda: refused.write.mode("overwrite").parquet(f"{folder}/quarantine/{table.name}"),
+        lambda: rewrite(accepted, f"{folder}/ingested/{table.name}.parquet"),
+        lambda: rewrite(refused, f"{folder}/quarantine/{table.name}"),
     )
     return classified.select("line_id", "status", *accepted.columns)

@@ -100,7 +100,7 @@ def build_submission(inputs: Inputs, forecasts: DataFrame) -> DataFrame:
 def write_submission(submission: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> None:
     """Deliver `submissions/<name>`, in subfolders `by` some columns, with the template's header and in its order.
 
-    A rerun replaces it.
+    A rerun replaces it by a new edition.
     """
     headings = zip(("id", TARGET), TEMPLATE.csv_header.split(","), strict=True)
     columns = [F.col(column).alias(heading) for column, heading in headings]

@@ -28,8 +28,8 @@ _UNUSED_NULL_TEXT = "\0null\0"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV parts, each with a header. A rerun replaces it."""
-    rows.write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
+    """Write CSV parts, each with a header, as a new edition of the output `path`."""
+    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(files.new_edition(rows.sparkSession, path))
 
 
 def write_ordered_csv(
@@ -51,8 +51,8 @@ def write_ordered_csv(
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load what `write_csv` wrote. A header or a value that does not fit `schema` stops the job."""
-    struct = StructType.fromDDL(schema)
+    """Load what `write_csv` last wrote. A header or a value that does not fit `schema` stops the job."""
+    path, struct = files.current_edition(spark, path), StructType.fromDDL(schema)
     may_hold_line_breaks = any(field.dataType == StringType() for field in struct)
     return spark.read.options(**_DIALECT).csv(
         path, struct, enforceSchema=False, mode="FAILFAST", nullValue=_UNUSED_NULL_TEXT, multiLine=may_hold_line_breaks

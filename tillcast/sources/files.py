@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_EDITION_PREFIX = "edition-"
+_EDITION_DIGITS = 6
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -43,6 +45,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(location))
 
 
+def new_edition(spark: SparkSession, output: str) -> str:
+    """An unused subfolder for the next content of `output`, which takes the place of the earlier ones once complete.
+
+    Overwriting would delete the old content first, and a job that then fails would leave its readers with nothing.
+    """
+    last = max((int(path[-_EDITION_DIGITS:]) for path in _editions(spark, output)), default=0)
+    return f"{output}/{_EDITION_PREFIX}{last + 1:0{_EDITION_DIGITS}}"
+
+
+def current_edition(spark: SparkSession, output: str) -> str:
+    """The newest complete edition of `output`. A file, or a folder without editions, stands for itself."""
+    if not (editions := _editions(spark, output)):
+        return output
+    for edition in reversed(editions):
+        if is_complete(spark, edition):
+            return edition
+    raise FileNotFoundError(f"no write to {output} has finished")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document, replacing any earlier one."""
     encoded = json.dumps(content).encode()
@@ -71,3 +92,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def _editions(spark: SparkSession, output: str) -> list[str]:
+    file_system, pattern = locate(spark, f"{output}/{_EDITION_PREFIX}{'[0-9]' * _EDITION_DIGITS}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())

@@ -42,6 +42,13 @@ def append(rows: DataFrame, path: str) -> None:
     rows.write.parquet(f"{path}/{_APPEND_COLUMN}={uuid.uuid4()}")
 
 
+def rewrite(rows: DataFrame, path: str) -> str:
+    """Write a table whole, as a new edition of `path`, and return the folder of that edition."""
+    edition = files.new_edition(rows.sparkSession, path)
+    rows.write.parquet(edition)
+    return edition
+
+
 class _Segment(NamedTuple):
     """A folder that is written once, with the number of rows in each of its partitions."""
 

@@ -121,9 +121,9 @@ class Inputs:
             raise FileNotFoundError(f"{self.folder} lacks: {'; '.join(names)}")
 
     def read(self, table: Table) -> DataFrame:
-        """The rows as stored, copies included."""
+        """The rows as stored, copies included. Of a table that a job has written several times, the last edition."""
         if files.exists(self.spark, self.path(table)):
-            return self.spark.read.schema(table.schema).parquet(self.path(table))
+            return self.spark.read.schema(table.schema).parquet(files.current_edition(self.spark, self.path(table)))
         self.require(table)
         return read_delivered_csv(self.spark, f"{self.folder}/{table.csv_file}", table)
 

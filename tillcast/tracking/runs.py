@@ -72,7 +72,7 @@ class Run:
         append(rows.withColumns(described), path)
 
     def log_table(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep a result table as a CSV report of the run. A rerun replaces it."""
+        """Keep a result table as a CSV report of the run. A rerun replaces it by a new edition."""
         write_ordered_csv(rows, self.report_path(name), order)
 
     def report_path(self, name: str) -> str:
