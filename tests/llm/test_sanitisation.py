@@ -8,6 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tillcast.llm.sanitisation import DisclosurePolicy, sanitise
+from tillcast.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_CELLS
 
 CARD = "4111 1111 1111 1111"
 ADDRESS = "zq@example.org"
@@ -56,6 +57,21 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, everyw
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("cells", [DEFAULT_BROADCAST_CELLS, 0])
+def test_by_default_a_disclosing_term_is_also_hidden_where_no_entity_stands(spark, configure, plan_of, cells):
+    configure(BROADCAST_SETTING, cells)
+    rows = [(n, f"note{n} Elmsby {ADDRESS}") for n in range(4)] + [(4, "we visited Elmsby")] * 2
+    clean = {10 + n: prose(n, 8) for n in range(60)} | {8: None, 9: ""}
+
+    result = sanitise(documents(spark, [*rows, *clean.items()]))
+    found = result.collect()
+
+    alone = [(row.text, list(map(tuple, row.pii_spans))) for row in found if row.doc_id == 4]
+    assert alone == [("we visited [NAME]", [("term", 11, 17)])] * 2
+    assert {row.doc_id: row.text for row in found if not row.pii_spans} == clean
+    assert not cells or "Exchange hashpartitioning(key" not in plan_of(result).split("BroadcastExchange")[0]
+
+
 def test_a_long_log_full_of_addresses_keeps_everything_between_them(spark):
     def log(address):
         return "".join(f"\N{BYTE ORDER MARK}é😀 line {n} from {address(n)}" for n in range(30_000)) + "\x00."

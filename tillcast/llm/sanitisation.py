@@ -32,15 +32,15 @@ class DisclosurePolicy:
 
     A term co-occurs with an entity within `context_chars` of it, and must do so in `min_contexts` differently worded
     places, so that neither chance nor copies of one passage count as evidence. From a disclosure of `generalise_at` it
-    is replaced by its class, and from `remove_at` it is removed. Only documents that hold a protected entity are
-    changed, unless `everywhere` is set.
+    is replaced by its class, and from `remove_at` it is removed. That happens in every document, or without
+    `everywhere` only in those that hold a protected entity.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     context_chars: int = 120
     min_contexts: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 class _Detector(NamedTuple):
@@ -95,20 +95,17 @@ def sanitise(
     corpus = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
     # The generator keeps the optimiser from running the detectors again inside the filters below.
     rows = corpus.withColumn("entities", F.explode(F.array(entity_spans(F.col("text")))))
-    in_scope = F.lit(True) if policy.everywhere else F.size("entities") > 0
-    exposed = materialise(rows.where(in_scope).withColumn("key", F.expr("uuid()")), "exposed")
+    exposed = materialise(rows.where(F.size("entities") > 0).withColumn("key", F.expr("uuid()")), "exposed")
+    judged = _with_terms(rows, corpus, materialise(disclosing_terms(corpus, exposed, policy), "disclosing-terms"))
 
-    disclosing = materialise(disclosing_terms(corpus, exposed, policy), "disclosing-terms")
-    used = join_lookup(exposed.select("key", _each_term("text")), disclosing, ["term"], "inner")
-    terms = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
-    judged = exposed.join(used.groupBy("key").agg(terms), "key", "left")
+    has_findings = (F.size("entities") > 0) | (F.isnotnull("terms") & F.lit(policy.everywhere))
     spans = F.sort_array(F.concat("entities", _term_spans(F.col("text"), F.col("terms"), policy)))
-    changed = judged.select("row", F.inline(F.array(bind(spans, _rewrite))))
+    untouched = F.struct(F.col("row.text").alias("text"), F.array().alias("pii_spans"))
+    results = judged.select("row", F.inline(F.array(F.when(has_findings, bind(spans, _rewrite)).otherwise(untouched))))
 
-    untouched = rows.where(~in_scope).select("row", "row.text", F.array().alias("pii_spans"))
     carried = [name for name in documents.columns if name.lower() != spans_column.lower()]
     columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in carried]
-    return changed.unionByName(untouched).select(*columns, F.col("pii_spans").alias(spans_column))
+    return results.select(*columns, F.col("pii_spans").alias(spans_column))
 
 
 def entity_spans(text: Column) -> Column:
@@ -151,6 +148,18 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
     return highest.where(F.col("disclosure") >= policy.generalise_at)
 
 
+def _with_terms(rows: DataFrame, corpus: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Add `terms`, the disclosure of each disclosing term in the row's text; null if it has none.
+
+    Only hashes of the texts with such a term are shuffled, unless even those are too many to broadcast.
+    """
+    key = F.xxhash64("text").alias("key")
+    used = join_lookup(corpus.select(key, _each_term("text")), disclosing, ["term"], "inner")
+    used = materialise(used.distinct(), "used-terms")
+    terms = used.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
+    return join_lookup(rows.select("*", key), terms, ["key"], "left", used.count())
+
+
 def _term_hash(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
