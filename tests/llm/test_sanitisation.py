@@ -72,6 +72,16 @@ def test_by_default_a_disclosing_term_is_also_hidden_where_no_entity_stands(spar
     assert not cells or "Exchange hashpartitioning(key" not in plan_of(result).split("BroadcastExchange")[0]
 
 
+def test_a_name_in_the_heading_gives_away_the_address_in_a_distant_signature(spark):
+    bodies = [f"{prose(n, 300)} {prose('signature', 40)}" for n in range(3)]
+    rows = [(n, f"Quorvax {body} {ADDRESS}") for n, body in enumerate(bodies)]
+    rows += [(10 + n, bodies[n % 3]) for n in range(90)]
+
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+
+    assert found == dict(rows) | {n: f" {body} [EMAIL]" for n, body in enumerate(bodies)}
+
+
 def test_a_long_log_full_of_addresses_keeps_everything_between_them(spark):
     def log(address):
         return "".join(f"\N{BYTE ORDER MARK}é😀 line {n} from {address(n)}" for n in range(30_000)) + "\x00."

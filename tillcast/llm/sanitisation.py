@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, with built-in Spark functions only.
 
 The protected entities are the email addresses, IP addresses, card numbers and phone numbers that patterns find. Hiding
-them is not enough where a nearby term, such as a surname, gives them away. After Sánchez and Batet's C-sanitisation, a
+them is not enough where another term, such as a surname, gives them away. After Sánchez and Batet's C-sanitisation, a
 term t discloses the share PMI(c; t) / IC(c) of entity c, where IC(c) = -log p(c) is the entity's information content.
 The probabilities are document frequencies in the corpus itself.
 """
@@ -30,15 +30,14 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 class DisclosurePolicy:
     """When a term is judged to give a protected entity away.
 
-    A term co-occurs with an entity within `context_chars` of it, and must do so in `min_contexts` differently worded
-    places, so that neither chance nor copies of one passage count as evidence. From a disclosure of `generalise_at` it
-    is replaced by its class, and from `remove_at` it is removed. That happens in every document, or without
-    `everywhere` only in those that hold a protected entity.
+    A term co-occurs with an entity anywhere in the same document, and must do so in `min_contexts` differently worded
+    documents, so that neither chance nor copies count as evidence. From a disclosure of `generalise_at` it is replaced
+    by its class, and from `remove_at` it is removed. That happens in every document, or without `everywhere` only in
+    those that hold a protected entity.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
-    context_chars: int = 120
     min_contexts: int = 3
     everywhere: bool = True
 
@@ -95,7 +94,7 @@ def sanitise(
     corpus = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
     # The generator keeps the optimiser from running the detectors again inside the filters below.
     rows = corpus.withColumn("entities", F.explode(F.array(entity_spans(F.col("text")))))
-    exposed = materialise(rows.where(F.size("entities") > 0).withColumn("key", F.expr("uuid()")), "exposed")
+    exposed = rows.where(F.size("entities") > 0)
     judged = _with_terms(rows, corpus, materialise(disclosing_terms(corpus, exposed, policy), "disclosing-terms"))
 
     has_findings = (F.size("entities") > 0) | (F.isnotnull("terms") & F.lit(policy.everywhere))
@@ -117,34 +116,36 @@ def entity_spans(text: Column) -> Column:
 def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The hash of each `term` that reaches the policy's lower threshold, with its highest `disclosure` of any entity.
 
-    `corpus` has every `text`; `exposed` has those with `entities`, each under a unique `key`.
+    `corpus` has every `text`; `exposed` has those with `entities`.
     """
-    mentions = materialise(_mentions(exposed, policy.context_chars), "mentions")
-
-    def supported(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-        seen = F.count_distinct("wording").alias("seen")
-        counts = rows.groupBy(*keys).agg(F.count_distinct("key").alias(count), seen)
-        return materialise(counts.where(F.col("seen") >= policy.min_contexts).drop("seen"), count)
-
-    recurring = join_lookup(mentions, supported(mentions, ["entity"], "with_entity"), ["entity"], "inner")
-    nearby = recurring.select("entity", "with_entity", "key", "wording", _each_term("context"))
-    pairs = supported(nearby, ["entity", "with_entity", "term"], "with_both")
-
     # One imagined document without the entity keeps its information content above zero.
-    content = F.log((corpus.count() + 1) / F.col("with_entity"))
-    disclosure = 1 + F.log(F.col("with_both") / F.col("with_term")) / content
+    total, wordings = corpus.count() + 1, materialise(_wordings(exposed), "wordings")
+    seen, recurs = F.count("*").alias("seen"), F.col("seen") >= policy.min_contexts
 
-    # A term is in at least as many documents as have it near some entity, which already clears all common words.
-    near_any = mentions.select("key", _each_term("context")).groupBy("term")
-    bounded = join_lookup(pairs, near_any.agg(F.count_distinct("key").alias("with_term")), ["term"], "inner")
-    suspects = materialise(bounded.where(disclosure >= policy.generalise_at).drop("with_term"), "suspects")
+    def disclosure(with_both: str) -> Column:
+        return 1 + F.log(F.col(with_both) / F.col("with_term")) / F.log(total / F.col("with_entity"))
 
+    # Entities in the very same documents score alike, so one stands for all, such as the many addresses of a log.
+    mentions = wordings.select("wording", "copies", F.explode("entities").alias("entity"))
+    holders = F.sum("copies").alias("with_entity"), F.bit_xor("wording").alias("holders")
+    entities = mentions.groupBy("entity").agg(*holders, seen).where(recurs)
+    entities = entities.groupBy("holders", "with_entity").agg(F.min("entity").alias("entity")).drop("holders")
+    held = materialise(join_lookup(mentions, materialise(entities, "entities"), ["entity"], "inner"), "mentions")
+
+    beside = wordings.join(held, "wording", "left_semi").select("wording", F.explode("terms").alias("term"))
+    suspects = materialise(beside.groupBy("term").agg(seen).where(recurs).select("term"), "suspects")
     # Where the suspects are too many to filter the scan, all terms are counted; either way before any shuffle.
-    terms, count, uses = suspects.select("term"), suspects.count(), corpus.select(_each_term("text"))
-    if fits_broadcast(terms, count):
-        uses = uses.join(F.broadcast(terms), "term", "left_semi")
-    scored = join_lookup(suspects, uses.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "inner", count)
-    highest = scored.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    uses, with_term = corpus.select(_each_term("text")), F.count("*").alias("with_term")
+    if fits_broadcast(suspects):
+        counts = uses.join(F.broadcast(suspects), "term", "left_semi").groupBy("term").agg(with_term)
+    else:
+        counts = uses.groupBy("term").agg(with_term).join(suspects, "term", "left_semi")
+    counted = join_lookup(beside, materialise(counts, "term-counts"), ["term"], "inner")
+
+    # At best a term is in all of the entity's documents. That bound clears common words before any pair is counted.
+    pairs = counted.join(held, "wording").where(disclosure("with_entity") >= policy.generalise_at)
+    pairs = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(F.sum("copies").alias("with_both"), seen)
+    highest = pairs.where(recurs).groupBy("term").agg(F.max(disclosure("with_both")).alias("disclosure"))
     return highest.where(F.col("disclosure") >= policy.generalise_at)
 
 
@@ -164,26 +165,26 @@ def _term_hash(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
+def _distinct_terms(text: str) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), _term_hash))
+
+
 def _each_term(text: str) -> Column:
     """Generates a row for each distinct term of the text, whatever its case."""
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), _term_hash)
-    return F.explode(F.array_distinct(hashes)).alias("term")
+    return F.explode(_distinct_terms(text)).alias("term")
 
 
-def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
-    """Each occurrence of an `entity`, with the whole words around it as its `context` and their hash as `wording`."""
+def _wordings(exposed: DataFrame) -> DataFrame:
+    """Each distinct set of `entities` and `terms` of a document, with its hash as `wording` and its `copies`."""
 
-    def mention(span: Column, cut: Cut) -> Column:
-        first = F.greatest(span["start"] - reach, F.lit(0))
-        before, after = cut(first, span["start"]), cut(span["end"], span["end"] + reach)
-        before = F.when(first > 0, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-        after = F.when(F.length(after) == reach, F.regexp_replace(after, rf"{_TERM}+\z", "")).otherwise(after)
+    def entity(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        entity = F.xxhash64(span["kind"], value)
-        return F.struct(entity.alias("entity"), F.concat_ws(" ", before, after).alias("context"))
+        return F.xxhash64(span["kind"], value)
 
-    mentions = with_cuts("text", lambda cut: F.transform("entities", lambda span: mention(span, cut)))
-    return exposed.select("key", F.inline(mentions)).withColumn("wording", F.hash("context"))
+    sets = {"entities": F.array_distinct(F.transform("entities", entity)), "terms": _distinct_terms("text")}
+    sorted_sets = exposed.select(*(F.sort_array(hashes).alias(name) for name, hashes in sets.items()))
+    alike = sorted_sets.groupBy(F.xxhash64(*sets).alias("wording"))
+    return alike.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in sets))
 
 
 def _detect(text: Column, kind: str) -> Column:
