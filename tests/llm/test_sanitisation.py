@@ -82,6 +82,26 @@ def test_a_name_in_the_heading_gives_away_the_address_in_a_distant_signature(spa
     assert found == dict(rows) | {n: f" {body} [EMAIL]" for n, body in enumerate(bodies)}
 
 
+def test_two_meetings_hide_a_name_unless_chance_explains_them(spark):
+    rows = [(0, f"ask Yarrow about {CARD}"), (1, f"{CARD} belongs to Yarrow")]
+
+    def texts_among(others):
+        found = sanitise(documents(spark, rows + [(10 + n, prose(n, 8)) for n in range(others)]))
+        return [row.text for row in found.where("doc_id < 2").orderBy("doc_id").collect()]
+
+    assert texts_among(200) == ["ask  about [CARD]", "[CARD] belongs to "]
+    assert texts_among(2) == ["ask Yarrow about [CARD]", "[CARD] belongs to Yarrow"]
+
+
+def test_near_copies_do_not_make_their_rare_words_look_disclosing(spark):
+    rows = [(n, f"{prose('copy', 200)} edit{n} {ADDRESS}") for n in range(5)]
+    rows += [(9, prose("copy", 20)), *((10 + n, prose(n, 8)) for n in range(200))]
+
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+
+    assert found == {doc_id: text.replace(ADDRESS, "[EMAIL]") for doc_id, text in rows}
+
+
 def test_a_long_log_full_of_addresses_keeps_everything_between_them(spark):
     def log(address):
         return "".join(f"\N{BYTE ORDER MARK}é😀 line {n} from {address(n)}" for n in range(30_000)) + "\x00."

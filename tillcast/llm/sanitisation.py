@@ -24,21 +24,24 @@ _SPANS_TYPE = "array<struct<start:int, priority:int, end:int, kind:string, value
 _LISTED_FIELDS = ("kind", "start", "end")
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# A near copy has this share of a longer text's terms, and more of them than two single sentences have in common.
+_COPIED_SHARE = 0.7
+_MIN_COPIED_TERMS = 15
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term is judged to give a protected entity away.
 
-    A term co-occurs with an entity anywhere in the same document, and must do so in `min_contexts` differently worded
-    documents, so that neither chance nor copies count as evidence. From a disclosure of `generalise_at` it is replaced
-    by its class, and from `remove_at` it is removed. That happens in every document, or without `everywhere` only in
-    those that hold a protected entity.
+    A term co-occurs with an entity anywhere in the same document. Its disclosure is weighted by the confidence that
+    they do not meet by chance; `min_contexts` can also demand a number of differently worded documents with both. From
+    a disclosure of `generalise_at` the term is replaced by its class, and from `remove_at` it is removed. That happens
+    in every document, or without `everywhere` only in those that hold a protected entity.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
-    min_contexts: int = 3
+    min_contexts: int = 1
     everywhere: bool = True
 
 
@@ -120,13 +123,14 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
     """
     # One imagined document without the entity keeps its information content above zero.
     total, wordings = corpus.count() + 1, materialise(_wordings(exposed), "wordings")
-    seen, recurs = F.count("*").alias("seen"), F.col("seen") >= policy.min_contexts
+    # A pair seen in a single wording has a confidence of 0, so leaving it out early changes no result.
+    seen, recurs = F.count("*").alias("seen"), F.col("seen") >= max(policy.min_contexts, 2)
 
     def disclosure(with_both: str) -> Column:
         return 1 + F.log(F.col(with_both) / F.col("with_term")) / F.log(total / F.col("with_entity"))
 
     # Entities in the very same documents score alike, so one stands for all, such as the many addresses of a log.
-    mentions = wordings.select("wording", "copies", F.explode("entities").alias("entity"))
+    mentions = wordings.select("wording", "copies", "length", F.explode("entities").alias("entity"))
     holders = F.sum("copies").alias("with_entity"), F.bit_xor("wording").alias("holders")
     entities = mentions.groupBy("entity").agg(*holders, seen).where(recurs)
     entities = entities.groupBy("holders", "with_entity").agg(F.min("entity").alias("entity")).drop("holders")
@@ -143,12 +147,47 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
     counted = join_lookup(beside, materialise(counts, "term-counts"), ["term"], "inner")
 
     # At best a term is in all of the entity's documents. That bound clears common words before any pair is counted.
-    pairs = counted.join(held, "wording").where(disclosure("with_entity") >= policy.generalise_at)
-    pairs = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(F.sum("copies").alias("with_both"), seen)
-    highest = pairs.where(recurs).groupBy("term").agg(F.max(disclosure("with_both")).alias("disclosure"))
+    meetings = counted.join(held, "wording").where(disclosure("with_entity") >= policy.generalise_at)
+    meetings = materialise(meetings, "meetings")
+    longest = F.max(F.struct("length", "wording"))["wording"].alias("longest")
+    pairs = meetings.groupBy("entity", "with_entity", "term", "with_term")
+    pairs = pairs.agg(F.sum("copies").alias("with_both"), seen, longest)
+    pairs = materialise(pairs.where(recurs & (disclosure("with_both") >= policy.generalise_at)), "pairs")
+
+    weighted = F.max(disclosure("with_both") * _confidence(total)).alias("disclosure")
+    highest = _discount_near_copies(pairs, meetings, wordings).where(recurs).groupBy("term").agg(weighted)
     return highest.where(F.col("disclosure") >= policy.generalise_at)
 
 
+def _discount_near_copies(pairs: DataFrame, meetings: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Take the near copies of each pair's `longest` wording out of `seen`: they repeat every rare word of it."""
+    others = join_lookup(meetings, pairs.select("entity", "term", "longest"), ["entity", "term"], "inner")
+    others = others.where("wording != longest").select("entity", "term", "wording", "longest")
+    originals = wordings.selectExpr("wording AS longest", "terms AS original", "length")
+    originals = originals.join(pairs, "longest", "left_semi")
+    cells = originals.agg(F.sum("length")).first()[0] or 0
+    compared = others.select("wording", "longest").distinct().join(wordings.select("wording", "terms"), "wording")
+    compared = join_lookup(compared, originals, ["longest"], "inner", cells)
+
+    shared = F.size(F.array_intersect("terms", "original"))
+    is_copy = shared >= F.greatest(_COPIED_SHARE * F.col("length"), F.lit(_MIN_COPIED_TERMS))
+    fresh = materialise(compared.where(~is_copy).select("wording", "longest"), "fresh-wordings")
+    repeats = join_lookup(others, fresh, ["wording", "longest"], "inner").groupBy("entity", "term")
+    return pairs.drop("seen").join(repeats.agg((F.count("*") + 1).alias("seen")), ["entity", "term"])
+
+
+def _confidence(total: int) -> Column:
+    """One minus Chernoff's bound on the chance that an unrelated term meets the entity in `seen` wordings.
+
+    Copies are no evidence, and nor is the first meeting: every word of the entity's document has that one.
+    """
+    repeats = F.col("seen") - 1
+    set_aside = F.col("with_both") - repeats
+    expected = (F.col("with_term") - set_aside) / (total - set_aside) * (F.col("with_entity") - set_aside)
+    chance = F.exp(repeats - expected + repeats * F.log(expected / repeats))
+    return F.when(repeats > expected, 1 - chance).otherwise(0.0)
+
+
 def _with_terms(rows: DataFrame, corpus: DataFrame, disclosing: DataFrame) -> DataFrame:
     """Add `terms`, the disclosure of each disclosing term in the row's text; null if it has none.
 
@@ -175,7 +214,7 @@ def _each_term(text: str) -> Column:
 
 
 def _wordings(exposed: DataFrame) -> DataFrame:
-    """Each distinct set of `entities` and `terms` of a document, with its hash as `wording` and its `copies`."""
+    """Each distinct set of `entities` and `terms` of a document, with its hash as `wording`, `copies` and `length`."""
 
     def entity(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
@@ -184,7 +223,8 @@ def _wordings(exposed: DataFrame) -> DataFrame:
     sets = {"entities": F.array_distinct(F.transform("entities", entity)), "terms": _distinct_terms("text")}
     sorted_sets = exposed.select(*(F.sort_array(hashes).alias(name) for name, hashes in sets.items()))
     alike = sorted_sets.groupBy(F.xxhash64(*sets).alias("wording"))
-    return alike.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in sets))
+    counted = alike.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in sets))
+    return counted.withColumn("length", F.size("terms"))
 
 
 def _detect(text: Column, kind: str) -> Column:
