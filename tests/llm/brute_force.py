@@ -8,8 +8,9 @@ import re
 import string
 import struct
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -143,3 +144,62 @@ def top_k(queries: Iterable[int], vectors: Mapping[int, Sequence[int]], k: int)
         best = sorted(products.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
         rows += [(query, rank, other, score) for rank, (other, score) in enumerate(best, 1)]
     return rows
+
+
+def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
+    """Words, distinct words, capitals, code points and symbols."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text := text or "")
+    return len(words), len(set(words)), len(re.findall("[A-Z]", text)), len(text), len(re.findall("[#$%&*|]", text))
+
+
+def filter_audit(rows: Sequence[tuple[str, str, bool, bool]], letters: str) -> list[tuple]:
+    """Run every order on rows of part, failed letters, good and toxic."""
+    report = []
+    for part in {row[0] for row in rows}:
+        own, steps, totals = [row for row in rows if row[0] == part], [], Counter()
+        for order in map("".join, permutations(letters)):
+            left = own
+            for step, letter in enumerate(order, 1):
+                gone, left = [row for row in left if letter in row[1]], [row for row in left if letter not in row[1]]
+                redundant = sum(letter in row[1] for row in own) - len(gone)
+                lost = sum(row[2] for row in gone), sum(row[3] for row in gone)
+                unique = sum(row[1] == letter for row in own)
+                steps.append((part, order, step, len(left), len(gone), redundant, unique, *lost))
+                totals[letter] += len(gone)
+        report += [(*step, totals[step[1][step[2] - 1]]) for step in steps]
+    return sorted(report)
+
+
+def one_edit_apart(word: str, other: str) -> bool:
+    short, long = sorted((word, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long, strict=True)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_groups(counts: Mapping[str, int], min_length: int = 6, min_count: int = 5) -> list[tuple]:
+    """Word, form, root, count, near words and the form's count."""
+    words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in words if one_edit_apart(word, other)] for word in words}
+    best = {word: min(others, key=lambda other: (-words[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if words[form] >= 5 * words[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), words.get(forms.get(w))) for w, n in words.items())
+
+
+def without_repeats(texts: Sequence[str | None], width: int) -> list[tuple[bytes, list[tuple[int, int]]]]:
+    """Per text: the bytes that are left, and the removed spans."""
+    encoded = [(text or "").encode() for text in texts]
+    uses = Counter(data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+    results = []
+    for data in encoded:
+        covered = bytearray(len(data))
+        for at in range(len(data) - width + 1):
+            if uses[data[at : at + width]] > 1:
+                covered[at : at + width] = b"\1" * width
+        kept = bytes(byte for byte, gone in zip(data, covered, strict=True) if not gone)
+        results.append((kept, [run.span() for run in re.finditer(b"\1+", covered)]))
+    return results

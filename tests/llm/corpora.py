@@ -14,7 +14,8 @@ from tillcast.runtime import small_frame
 # Names that the operators use for their own results and working columns.
 CLASHING_COLUMNS = (
     "block bucket component digest document end entities gram id key kept n_tokens offset original payload rank row "
-    "score shard spans start term token_ids variant version words"
+    "score shard spans start term token_ids variant version words anchor column_0 content failed family good "
+    "kept_bytes n part removed_spans repeats step word"
 ).split()
 
 # Pieces that sit on the edges of what counts as a word, a blank or a letter.
