@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -25,7 +26,9 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()))
 
 
-@pytest.mark.parametrize("job", [jobs.web_archive_round_trip, jobs.benchmark_contamination, jobs.nearest_vectors])
+@pytest.mark.parametrize(
+    "job", [jobs.web_archive_round_trip, jobs.benchmark_contamination, jobs.nearest_vectors, jobs.filter_interactions]
+)
 def test_jobs_return_what_their_sql_states(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir).toArrow(), run_sql(equivalent_sql(job), sample_dir))
 
@@ -77,6 +80,20 @@ def test_token_digests_equal_those_of_the_libraries(spark, sample_dir, corpus):
     ]
 
 
+def test_spelling_variants_equal_brute_force(spark, sample_dir, corpus):
+    runs = (run for text in corpus.text for run in re.findall("[A-Za-zÀ-ÿ]+", text))
+    expected = brute_force.spelling_groups(Counter(re.sub("[A-Z]", lambda hit: hit[0].lower(), run) for run in runs))
+    assert rows_of(jobs.spelling_variants(spark, sample_dir)) == expected and any(row[1] for row in expected)
+
+
+def test_repeated_passages_equal_brute_force(spark, sample_dir, corpus):
+    expected = []
+    for doc_id, (kept, spans) in zip(corpus.index, brute_force.without_repeats(corpus.text.tolist(), 200), strict=True):
+        size = len(corpus.text[doc_id].encode())
+        expected.append((doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept)))
+    assert rows_of(jobs.repeated_passages(spark, sample_dir)) == expected and any(row[3] > 1 for row in expected)
+
+
 def write_corpus(spark, folder, rows, labels, items):
     counted = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     counted.write.parquet(f"{folder}/documents.parquet")

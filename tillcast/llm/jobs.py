@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tillcast.batches import flat_values, list_sizes
 from tillcast.llm import byte_pairs
+from tillcast.llm.audit.interactions import QualityFilters, audit_filters, profile_documents
 from tillcast.llm.decontamination import mark_contamination
 from tillcast.llm.duplicates.join import NearDuplicates
 from tillcast.llm.duplicates.shingles import Similarity
 from tillcast.llm.extraction.labeller import extract_main_text, fit_block_labeller
 from tillcast.llm.frames import read_table
 from tillcast.llm.language import fit_language_filters, identify_languages
+from tillcast.llm.repeats.removal import RepeatRemoval
 from tillcast.llm.sanitisation import ENTITY_KINDS, sanitise
 from tillcast.llm.search import quantise, top_k_search
+from tillcast.llm.spelling.variants import SpellingVariants, word_occurrences
 from tillcast.llm.texts import offsets_of
 from tillcast.llm.token_store import read_token_store, write_token_store
 from tillcast.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
@@ -139,6 +142,32 @@ def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per source, what five quality filters remove in each of their orders, and how many labelled documents that is."""
+    profiles = profile_documents(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
+    losses = {"good_lost": "good", "toxic_lost": "toxic"}
+    return audit_filters(profiles, QualityFilters().failures(), "source", losses, frequency="repeats")
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every frequent word of the documents, with the commoner spelling that it may be a variant of."""
+    return SpellingVariants().group(word_occurrences(read_table(spark, input_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, how much of it lies in passages that occur again anywhere, and a digest of the rest."""
+    cut = RepeatRemoval().apply(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+    lengths = F.transform("removed_spans", lambda span: span["end"] - span["start"])
+    removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    return cut.withColumn("n_removed", removed).select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in `tokenizer_dir`, or else in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
