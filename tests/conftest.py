@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.hadoop.fs.viewfs.mounttable.remote.link./tests", tmp_path_factory.getbasetemp().as_uri())
         # The tests run many short queries, for which these features cost more than they give.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -58,6 +59,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> st
     return str(folder)
 
 
+@pytest.fixture
+def remote(tmp_path_factory: pytest.TempPathFactory) -> Callable[[Path], str]:
+    """The address of a temporary path in a store that only Spark can open."""
+    return lambda path: f"viewfs://remote/tests/{path.relative_to(tmp_path_factory.getbasetemp())}"
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

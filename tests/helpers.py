@@ -86,3 +86,9 @@ def wmae(rows: pd.DataFrame, forecasts: pd.Series | np.ndarray | float) -> float
     """The holiday-weighted mean absolute error over the rows that have sales; NaN if a forecast is missing."""
     errors, known = (rows.weekly_sales - forecasts).abs(), rows.weekly_sales.notna()
     return np.average(errors[known], weights=np.where(rows.is_holiday, 5, 1)[known])
+
+
+def weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The smallest value up to which lies half of the weight."""
+    order = np.argsort(values)
+    return values[order][np.argmax(np.cumsum(weights[order]) >= (0.5 - 1e-12) * weights.sum())]

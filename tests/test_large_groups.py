@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import to_pandas
+from tests.helpers import to_pandas, weighted_median
 from tillcast.operators.joins import BROADCAST_SETTING, hot_keys, join_lookup
-from tillcast.operators.quantiles import SORT_LIMIT_SETTING, column_medians, exact_quantiles
+from tillcast.operators.quantiles import SORT_LIMIT_SETTING, column_medians, exact_quantiles, weighted_medians
 from tillcast.operators.ranking import count_lower
 from tillcast.runtime import small_frame
 
@@ -101,3 +101,16 @@ def test_ranks_across_ranges_equal_those_of_one_sort(spark, configure):
     rows["lower_rows"] = rows.groupby("name").score.rank(method="min").astype("int64") - 1
     expected = rows.drop_duplicates().sort_values(["name", "score"], ignore_index=True)
     pd.testing.assert_frame_equal(to_pandas(found, "name", "score"), expected)
+
+
+@pytest.mark.parametrize("sort_limit", [10**6, 2])
+def test_weighted_medians_equal_those_of_the_sorted_groups(spark, configure, sort_limit):
+    configure(SORT_LIMIT_SETTING, sort_limit)
+    random = np.random.default_rng(6)
+    values = [random.normal(0, 1, 500), 7 + 1e-13 * np.arange(300), random.integers(3, size=90), np.array([-1e300, 5])]
+    groups = [(each, random.lognormal(0, 2, len(each))) for each in values] + [(np.arange(6.0), np.full(6, 0.1))]
+    rows = [(number, *map(float, pair)) for number, group in enumerate(groups) for pair in zip(*group, strict=True)]
+
+    found = weighted_medians(small_frame(spark, rows, "leaf int, miss double, load double"), "leaf", "miss", "load")
+
+    assert found == {number: weighted_median(*group) for number, group in enumerate(groups)} and found[4] == 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def as_doubles(names: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
 
 
+def literal_doubles(values: Iterable[float]) -> Column:
+    """A constant array. Sent as one text, it stays a single node of the plan however long it is."""
+    return F.split(F.lit(" ".join(str(float(value)) for value in values)), " ").cast("array<double>")
+
+
 def newest(values: Column, count: int) -> Column:
     """The last `count` elements, or all of them if there are fewer."""
     return F.slice(values, F.greatest(F.size(values) - (count - 1), F.lit(1)), count)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillcast.panel import HOLIDAY_WEIGHT, TARGET
 
 
-def holiday_weight() -> Column:
-    """The weight of a row in training and scoring: holiday weeks count five times."""
-    return F.when(_is_holiday(), HOLIDAY_WEIGHT).otherwise(1)
+def holiday_weight(weight: float = HOLIDAY_WEIGHT) -> Column:
+    """The weight of a row in training and scoring: holiday weeks count five times, unless told otherwise."""
+    return F.when(_is_holiday(), weight).otherwise(1)
 
 
 def floor_at_zero(value: Column) -> Column:

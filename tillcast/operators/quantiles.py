@@ -19,11 +19,13 @@ from pyspark.sql.types import ArrayType
 
 from tillcast.functions.arrays import as_doubles
 from tillcast.operators.joins import join_lookup
-from tillcast.runtime import checkpoint
+from tillcast.runtime import checkpoint, small_frame
 
 SORT_LIMIT_SETTING = "spark.tillcast.maxSortedValues"
 DEFAULT_SORT_LIMIT = 1_000_000
 BINS_PER_SCAN = 4096
+# Just under a half, so that an exact tie falls the same way in whatever order the weights were added.
+_HALF = 0.5 - 1e-12
 
 # Output column names with the quantile that each is to hold.
 Quantiles = Mapping[str, float]
@@ -88,6 +90,31 @@ def column_medians(
     return {columns[row.column_no]: row.median for row in medians.collect()}
 
 
+def weighted_medians(rows: DataFrame, group: str, value: str, weight: str) -> dict[int, float]:
+    """For each of a few thousand groups at most, the smallest value up to which lies half of the group's weight.
+
+    The first scan bins the finite values by order of magnitude, which needs no bounds. Each further one keeps only the
+    bin with the median, until that is small enough to list. One row per group is all that is collected.
+    """
+    spark, number = rows.sparkSession, F.col(value)
+    limit = int(spark.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+    members, part = rows.withColumn("_wanted", F.lit(None).cast("double")), F.floor(4 * F.asinh(1024 * number))
+    medians, whole, bounds = {}, Window.partitionBy(group), (F.min(value).alias("_low"), F.max(value).alias("_high"))
+    while True:
+        bins = members.groupBy(group, "_wanted", part.alias("_part"))
+        bins = bins.agg(*bounds, F.sum(weight).alias(weight), F.count("*").alias("_n"))
+        below = F.sum(weight).over(whole.orderBy("_low").rowsBetween(Window.unboundedPreceding, -1))
+        wanted = F.coalesce("_wanted", _HALF * F.sum(weight).over(whole)) - F.coalesce(below, F.lit(0.0))
+        reached = bins.withColumn("_wanted", wanted).where(F.col("_wanted") > 0).groupBy(group)
+        chosen = reached.agg(F.max(F.struct("_low", "_high", "_n", "_wanted")).alias("bin")).select(group, "bin.*")
+        found = chosen.collect()
+        medians |= {row[group]: row["_low"] for row in found}
+        if not (unsettled := [row for row in found if row["_low"] < row["_high"]]):
+            return medians
+        members = join_lookup(rows, small_frame(spark, unsettled, chosen.schema), [group], "inner", len(unsettled))
+        members, part = members.where(number.between(F.col("_low"), F.col("_high"))), _part(number, F.col("_n") > limit)
+
+
 def _is_array(rows: DataFrame, value: str) -> bool:
     return isinstance(rows.schema[value].dataType, ArrayType)
 
@@ -145,17 +172,12 @@ def _by_narrowing(
 
 
 def _split_bins(chunks: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], crowded: Column) -> DataFrame:
-    """Cut crowded bins into equal parts, and all others into their distinct values."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    # Dividing by the larger bound first keeps the width of a bin from overflowing.
-    unit = F.greatest(F.abs(low), F.abs(high))
-    share = (value / unit - low / unit) / (high / unit - low / unit)
-    part = F.when(crowded, F.floor(share * BINS_PER_SCAN).cast("double")).otherwise(value)
     parts = (
         join_lookup(chunks, bins, keys, "inner", bin_count)
         .withColumn("_value", F.explode("_values"))
         .where(value.between(low, high))
-        .groupBy(*keys, "value_count", F.col("_before").alias("_offset"), part.alias("_part"))
+        .groupBy(*keys, "value_count", F.col("_before").alias("_offset"), _part(value, crowded).alias("_part"))
         .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_times").alias("_inside"))
         .repartition(*keys)
     )
@@ -163,6 +185,15 @@ def _split_bins(chunks: DataFrame, bins: DataFrame, bin_count: int, keys: Sequen
     return parts.withColumn("_before", F.col("_offset") + up_to_here - F.col("_inside")).drop("_part", "_offset")
 
 
+def _part(value: Column, crowded: Column) -> Column:
+    """Cuts crowded bins into equal parts, and all others into their distinct values."""
+    low, high = F.col("_low"), F.col("_high")
+    # Dividing by the larger bound first keeps the width of a bin from overflowing.
+    unit = F.greatest(F.abs(low), F.abs(high))
+    share = (value / unit - low / unit) / (high / unit - low / unit)
+    return F.when(crowded, F.floor(share * BINS_PER_SCAN).cast("double")).otherwise(value)
+
+
 def _holds(rank: Column) -> Column:
     """Whether a bin contains the value of this zero-based rank in its group."""
     return (rank - F.col("_before")).between(0, F.col("_inside") - 1)

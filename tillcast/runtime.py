@@ -56,15 +56,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_bucketed(frame: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def store_bucketed(frame: DataFrame, keys: Sequence[str], label: str, order: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into the shared folder, as Parquet with a bucket for each shuffle partition of `keys`.
 
     Unlike a checkpoint this keeps the partitioning, so that joins and windows by `keys` never shuffle the rows, and
-    lets a reader skip columns. The catalog entry is needed only to read the buckets back and is dropped at once.
+    lets a reader skip columns, or rows by a filter on the columns in `order`. The catalog entry is needed only to read
+    the buckets back and is dropped at once.
     """
     spark, name = frame.sparkSession, f"tillcast_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frame.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=fresh_folder(spark, label))
+    writer = frame.write.bucketBy(buckets, *keys)
+    (writer.sortBy(*order) if order else writer).saveAsTable(name, "parquet", path=fresh_folder(spark, label))
     try:
         return spark.table(name)
     finally:

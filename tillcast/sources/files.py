@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 _EDITION_PREFIX = "edition-"
 _EDITION_DIGITS = 6
@@ -51,7 +54,9 @@ def new_edition(spark: SparkSession, output: str) -> str:
     Overwriting would delete the old content first, and a job that then fails would leave its readers with nothing.
     """
     last = max((int(path[-_EDITION_DIGITS:]) for path in _editions(spark, output)), default=0)
-    return f"{output}/{_EDITION_PREFIX}{last + 1:0{_EDITION_DIGITS}}"
+    edition = f"{output}/{_EDITION_PREFIX}{last + 1:0{_EDITION_DIGITS}}"
+    logger.info("delivering %s", edition)
+    return edition
 
 
 def current_edition(spark: SparkSession, output: str) -> str:
@@ -64,17 +69,43 @@ def current_edition(spark: SparkSession, output: str) -> str:
     raise FileNotFoundError(f"no write to {output} has finished")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document, replacing any earlier one."""
-    encoded = json.dumps(content).encode()
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it lies in a store that is not mounted."""
+    file_system, location = locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of last change of a file, or of all that lies directly in a folder."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    entries = file_system.listStatus(location)
+    return sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file or folder to a new path."""
+    context, tools = spark.sparkContext, getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*locate(spark, source), *locate(spark, target), False, False, context._jsc.hadoopConfiguration())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing any earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(encoded)
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document, replacing any earlier one."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON document that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -84,16 +115,21 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
 def _editions(spark: SparkSession, output: str) -> list[str]:
     file_system, pattern = locate(spark, f"{output}/{_EDITION_PREFIX}{'[0-9]' * _EDITION_DIGITS}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
