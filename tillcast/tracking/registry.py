@@ -79,10 +79,14 @@ class Registry:
         """One row per stored version and name."""
         return read_or_empty(self.spark, self._manifest_path, MANIFEST_SCHEMA)
 
-    def holds(self, name: str, run_id: int | None = None) -> bool:
-        """Whether `name` has a version, optionally one that belongs to this run."""
-        versions = self.manifest().where(F.col("artifact_name") == name)
-        return not (versions if run_id is None else versions.where(F.col("run_id") == run_id)).isEmpty()
+    def holds(self, name: str) -> bool:
+        """Whether `name` has a version."""
+        return not self.manifest().where(F.col("artifact_name") == name).isEmpty()
+
+    def runs_by_alias(self, name: str) -> dict[str, int | None]:
+        """For each alias of `name`, the run of the version that it points to."""
+        given = self.manifest().where(F.col("artifact_name") == name).withColumn("alias", F.explode("aliases"))
+        return dict(given.groupBy("alias").agg(F.max_by("run_id", "version")).collect())
 
     def resolve(self, name: str, alias: str = DEFAULT_ALIAS) -> ModelVersion:
         """The highest version of `name` that was given `alias`."""
