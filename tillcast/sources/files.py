@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
@@ -76,6 +78,13 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return address.getPath() if address.getScheme() == "file" else None
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can open for themselves (mounted, HDFS, S3, GCS or Azure), and the path in it."""
+    if mounted := mounted_path(spark, path):
+        return fs.LocalFileSystem(), mounted
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified(spark, path)))
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and time of last change of a file, or of all that lies directly in a folder."""
     file_system, location = locate(spark, path)
