@@ -9,9 +9,10 @@ import string
 import struct
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations, permutations
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -203,3 +204,52 @@ def without_repeats(texts: Sequence[str | None], width: int) -> list[tuple[bytes
         kept = bytes(byte for byte, gone in zip(data, covered, strict=True) if not gone)
         results.append((kept, [run.span() for run in re.finditer(b"\1+", covered)]))
     return results
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-values))
+
+
+def gru_step(drive: np.ndarray, echo: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (new_in, reset_in, keep_in), (new_back, reset_back, keep_back) = np.split(drive, 3), np.split(echo, 3)
+    keep = logistic(keep_in + keep_back)
+    state = keep * state + (1 - keep) * np.tanh(new_in + logistic(reset_in + reset_back) * new_back)
+    return state, state
+
+
+def lstm_step(drive: np.ndarray, echo: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    new, admit, keep, show = np.split(drive + echo, 4)
+    memory = logistic(keep) * memory + logistic(admit) * np.tanh(new)
+    return logistic(show) * np.tanh(memory), memory
+
+
+def both_ways(step: Callable, weights: Mapping[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The outputs of a bidirectional recurrent layer for one sequence, an element at a time."""
+    halves = []
+    for way, order in enumerate((1, -1)):
+        outputs, state = [np.zeros(weights["recurrent"].shape[2])], 0
+        for row in rows[::order]:
+            drive = weights["input"][way] @ row + weights["gate_bias"][way, :, 0]
+            output, state = step(drive, weights["recurrent"][way] @ outputs[-1], state)
+            outputs.append(output)
+        halves.append(outputs[1:][::order])
+    return np.hstack(halves)
+
+
+def disclosures(texts: Sequence[str], threshold: float) -> dict[str, float]:
+    """Each term's highest disclosure of an email address, weighted by confidence, if that reaches the threshold."""
+    entities = [frozenset(text[start:end].lower() for _, start, end in entity_spans(text)) for text in texts]
+    documents = [(held, frozenset(re.findall(r"[^\W_]+", text.lower()))) for held, text in zip(entities, texts)]
+    total, highest = len(documents) + 1, Counter()
+    for entity, term in {(entity, term) for held, terms in documents for entity in held for term in terms}:
+        with_entity = sum(entity in held for held, _ in documents)
+        with_term = sum(term in terms for _, terms in documents)
+        both = [(held, terms) for held, terms in documents if entity in held and term in terms]
+        share = math.log(len(both) * total / with_entity / with_term) / math.log(total / with_entity)
+        repeats = len(set(both)) - 1
+        aside = len(both) - repeats
+        expected = (with_term - aside) / (total - aside) * (with_entity - aside)
+        if repeats > expected:
+            confidence = 1 - math.exp(repeats - expected) * (expected / repeats) ** repeats
+            highest[term] = max(highest[term], share * confidence)
+    return {term: value for term, value in highest.items() if value >= threshold}

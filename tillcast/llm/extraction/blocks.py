@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
+from tillcast.llm.extraction.names import INLINE_FURNITURE
+
 # HTML elements by how they are displayed. Any other element, unknown ones included, starts a block of its own.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
@@ -31,13 +35,16 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to read numbers of several thousand.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(slots=True)
 class Element:
     """An element and the range of blocks in it. `parent` and `box`, its nearest block-level self, are element numbers.
 
-    `names` are its tag in angle brackets and the words of its class, id and role.
+    `names` are its tag in angle brackets and the words of its class, id and role. `inset` is the outermost inline
+    element around it that is named like furniture, or 0.
     """
 
     tag: str
@@ -48,14 +55,30 @@ class Element:
     hidden: bool
     start: int
     end: int
+    inset: int = 0
 
 
 class Block(NamedTuple):
-    """A run of text without a block boundary, the element around it, and the share of it that is link text."""
+    """A run of text without a block boundary, the element around it, and the share of it that is link text.
+
+    An inset is a block of its own on the same `line`. The numbered raw `pieces` of a line's blocks put it back
+    together.
+    """
 
     text: str
     element: int
     link_share: float
+    line: int
+    pieces: list[tuple[int, str]]
+
+
+def joined_lines(blocks: Iterable[Block]) -> str:
+    """The text of some blocks of a page, those of one line each in its place."""
+    lines = (list(of_line) for _, of_line in groupby(blocks, attrgetter("line")))
+    return "\n".join(
+        _collapsed(sorted(piece for block in line for piece in block.pieces)) if line[1:] else line[0].text
+        for line in lines
+    )
 
 
 class Page:
@@ -81,7 +104,7 @@ class Page:
             elif tag in _RAW_TEXT:
                 end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I).search(html, position)
                 if tag == "title":
-                    self.title = self.title or " ".join(unescape(html[position : end.start()]).split())
+                    self.title = self.title or " ".join(_decoded(html[position : end.start()]).split())
                 position = end.end()
             elif tag:
                 self._start(tag, markup[3])
@@ -95,13 +118,21 @@ class Page:
         """Whether any text of the element is a first-level heading."""
         return self._headlines_before[element.end] > self._headlines_before[element.start]
 
+    def prose_share(self, element: Element) -> float:
+        """How much of the page's text outside links lies in the element."""
+        return (self._prose_before[element.end] - self._prose_before[element.start]) / (self._prose_before[-1] + 1)
+
+    @cached_property
+    def _prose_before(self) -> list[float]:
+        return [0, *accumulate(len(block.text) * (1 - block.link_share) for block in self.blocks)]
+
     @cached_property
     def _headlines_before(self) -> list[int]:
         return [0, *accumulate(self.elements[self.elements[block.element].box].tag == "h1" for block in self.blocks)]
 
     def _add_text(self, raw: str) -> None:
         if raw and not self.elements[self._current].hidden:
-            self._pieces.append((unescape(raw), self._current, self._open["a"] > 0))
+            self._pieces.append((_decoded(raw), self._current, self._open["a"] > 0))
 
     def _start(self, tag: str, attributes: str) -> None:
         names, hidden = [f"<{tag}>"], tag in _UNSEEN
@@ -120,7 +151,9 @@ class Page:
             return
         parent, number, here = self.elements[self._current], len(self.elements), len(self.blocks)
         box, depth = (parent.box, parent.depth) if inline else (number, parent.depth + 1)
-        self.elements.append(Element(tag, tuple(names), self._current, box, depth, hidden or parent.hidden, here, here))
+        inset = (parent.inset or number * bool(INLINE_FURNITURE.intersection(names))) if inline else 0
+        hidden |= parent.hidden
+        self.elements.append(Element(tag, tuple(names), self._current, box, depth, hidden, here, here, inset))
         self._current = number
         self._open[tag] += 1
 
@@ -139,9 +172,20 @@ class Page:
         self._open[element.tag] -= 1
 
     def _end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        if solid := [piece for piece in pieces if piece[0].strip()]:
-            text = " ".join("".join(piece for piece, _, _ in pieces).split())
-            linked = sum(len(piece) for piece, _, in_link in solid if in_link)
-            outermost = min(element for _, element, _ in solid)
-            self.blocks.append(Block(text, outermost, linked / sum(len(piece) for piece, _, _ in solid)))
+        line, by_inset = len(self.blocks), defaultdict(list)
+        for number, (raw, element, in_link) in enumerate(self._pieces):
+            by_inset[self.elements[element].inset].append((number, raw, element, in_link))
+        self._pieces = []
+        for pieces in by_inset.values():
+            if solid := [piece[1:] for piece in pieces if piece[1].strip()]:
+                linked = sum(len(raw) for raw, _, in_link in solid if in_link) / sum(len(raw) for raw, _, _ in solid)
+                outermost, numbered = min(element for _, element, _ in solid), [piece[:2] for piece in pieces]
+                self.blocks.append(Block(_collapsed(numbered), outermost, linked, line, numbered))
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _collapsed(pieces: Iterable[tuple[int, str]]) -> str:
+    return " ".join("".join(raw for _, raw in pieces).split())

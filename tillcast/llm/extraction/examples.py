@@ -11,24 +11,15 @@ from collections.abc import Callable, Sequence
 from html import escape
 
 from tillcast.llm.extraction.blocks import Page
+from tillcast.llm.extraction.names import (
+    ARTICLE_NAMES,
+    FURNITURE,
+    FURNITURE_NAMES,
+    INLINE_FURNITURE,
+    LAYOUT_WORDS,
+    NEUTRAL_NAMES,
+)
 
-# What web authors commonly call the parts of a page: tags in angle brackets, else words of classes, ids and roles.
-_ARTICLE_NAMES = ("<article>", "<main>", "article", "body", "content", "entry", "main", "post", "story", "text")
-_FURNITURE_NAMES = {
-    "menu": ("<nav>", "breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination"),
-    "header": ("<header>", "banner", "header", "logo", "masthead", "topbar"),
-    "footer": ("<footer>", "contentinfo", "copyright", "foot", "footer", "legal"),
-    "sidebar": ("<aside>", "aside", "complementary", "popular", "recommended", "related", "side", "sidebar", "widget"),
-    "notice": ("<dialog>", "alert", "consent", "cookie", "cookies", "dialog", "gdpr", "modal", "notice", "popup"),
-    "advert": ("<aside>", "ad", "ads", "advert", "advertisement", "promo", "sponsor", "sponsored"),
-    "form": ("<form>", "login", "newsletter", "search", "signup", "subscribe"),
-    "sharing": ("<footer>", "share", "sharing", "social", "tags"),
-    "comments": ("comment", "comments", "discussion", "replies", "reply", "responses"),
-}
-FURNITURE = frozenset(name for names in _FURNITURE_NAMES.values() for name in names)
-# Around a headline these words often describe the page and not the element, as in `has-sidebar` or `comments-open`.
-LAYOUT_WORDS = frozenset(name for name in FURNITURE if "<" not in name and name not in _FURNITURE_NAMES["header"])
-_NEUTRAL_NAMES = ("block", "box", "col", "container", "inner", "item", "page", "row", "section", "site", "wrapper")
 # Lists, tables and the like inside an article: the markup around all items, and that around each.
 _INSETS = (
     ("<ul>{}</ul>", "<li>{}</li>"),
@@ -41,6 +32,7 @@ _INSETS = (
     ("<figure>{}</figure>", "<figcaption>{}</figcaption>"),
     ("<pre>{}</pre>", "<code>{}</code><br>"),
 )
+_PAGE_FORMS = ("<form>{}{}</form>{}", "{}<form>{}</form>{}", "{}<form>{}{}</form>")
 _BYLINES = ("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b>", "<span>{}</span>", "<h4>{}</h4>", "")
 # Opens the article's blocks in a made-up layout, and is taken off again after parsing.
 _ARTICLE_MARK = "\x02"
@@ -87,13 +79,15 @@ class LayoutComposer:
         content += self._some(sharing=0.2, advert=0.2, comments=0.5, form=0.15, sidebar=0.15)
         if self._chance(0.4):
             content = self._some(menu=0.2, advert=0.1) + content + self._some(sidebar=0.2)
-            content = self._part(_ARTICLE_NAMES[1:], content)
+            content = self._part(ARTICLE_NAMES[1:], content)
         middle = self._some(sidebar=0.2, advert=0.3) + content + self._some(sidebar=0.5, advert=0.2)
         middle = self._misnamed(middle)
         top, bottom = self._some(notice=0.3, header=0.6, menu=0.7, form=0.15), self._some(footer=0.85, notice=0.2)
-        body = self._wrapped(top + self._wrapped(middle) + bottom)
+        # Some frameworks put a form around most of the page.
+        frame = choose(_PAGE_FORMS) if _ARTICLE_MARK in middle and self._chance(0.1) else "{}{}{}"
+        body = self._wrapped(frame.format(top, self._wrapped(middle), bottom))
         if self._chance(0.2):
-            body = self._part(choose(list(_FURNITURE_NAMES.values()))[1:] + ("<form>",), body)
+            body = self._part(choose(list(FURNITURE_NAMES.values()))[1:] + ("<form>",), body)
         title = choose((headline, f"{headline} | {self._words(1, 2)}", self._words(1, 8)))
 
         page = Page(f"<html><title>{title}</title><body>{body}</body></html>" if self._chance(0.9) else body)
@@ -110,6 +104,7 @@ class LayoutComposer:
         for _ in range(choose((1, 1, 2, 3, 4, 5, 6, 8, 12, 20))):
             link = f' <a href="/">{self._words(1, 4)}</a>' if self._chance(0.15) else ""
             text = mark + (self._words(1, 6) if self._chance(0.1) else self._words(60, 300) + link)
+            text += self._inline_furniture() + choose(("", self._words(1, 60))) if self._chance(0.05) else ""
             parts.append(paragraph.format(f"<b>{text}</b>" if self._chance(0.1) else text))
             if self._chance(0.25):
                 (outer, inner), most = choose(_INSETS), choose((5, 25))
@@ -118,7 +113,7 @@ class LayoutComposer:
                 parts.append(choose((outer.format(items), f"<{tag}>{mark}{self._words(1, 14)}</{tag}>")))
             parts.append(self._some(advert=0.1 * self._named_share, sidebar=0.02 * self._named_share, form=0.01))
             if self._chance(0.03):
-                parts.append(self._part(_NEUTRAL_NAMES, f'<a href="/">{self._words(3, 15)}</a>'))
+                parts.append(self._part(NEUTRAL_NAMES, f'<a href="/">{self._words(3, 15)}</a>'))
 
         headings = ("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "<header><h1>{}</h1></header>", "")
         heading = choose(headings).format(mark + headline)
@@ -126,11 +121,11 @@ class LayoutComposer:
             starts = range(0, len(parts), 6)
             parts = [f"<section><h2>{mark}{self._words(1, 8)}</h2>{''.join(parts[n:][:6])}</section>" for n in starts]
         body = "".join(parts)
-        body = self._part(_ARTICLE_NAMES[2:] + ("<section>",), body) if self._chance(0.25) else body
+        body = self._part(ARTICLE_NAMES[2:] + ("<section>",), body) if self._chance(0.25) else body
         if heading.startswith("<h1>") and self._chance(0.1):
-            return heading + self._part(_ARTICLE_NAMES, body)
+            return heading + self._part(ARTICLE_NAMES, body)
         article = heading + body + self._some(sharing=0.15, comments=0.15 * self._named_share)
-        return self._part(_ARTICLE_NAMES, article) if self._chance(0.93) else article
+        return self._part(ARTICLE_NAMES, article) if self._chance(0.93) else article
 
     def _furniture(self, kind: str) -> str:
         choose = self._random.choice
@@ -164,7 +159,12 @@ class LayoutComposer:
                 content = caption + self._repeat(
                     1, most, lambda: frame.format(f"{author.format(self._words(1, 3))}<p>{self._words(5, 120)}</p>")
                 )
-        return self._part(_FURNITURE_NAMES[kind], self._wrapped(content))
+        return self._part(FURNITURE_NAMES[kind], self._wrapped(content))
+
+    def _inline_furniture(self) -> str:
+        choose = self._random.choice
+        tag, content = choose(("span", "span", "a", "small", "ins")), choose(("{}", "{}", '<a href="/">{}</a>'))
+        return f' <{tag} class="{choose(sorted(INLINE_FURNITURE))}">{content.format(self._words(1, 20))}</{tag}> '
 
     def _some(self, **chances: float) -> str:
         kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
@@ -174,12 +174,12 @@ class LayoutComposer:
         """`content` in an element that bears one of `names`, if this page names its parts."""
         choose = self._random.choice
         tags, words = [name[1:-1] for name in names if "<" in name], [name for name in names if "<" not in name]
-        tag, classes = choose(("div",) * 8 + ("section", "td")), [choose(_NEUTRAL_NAMES)] * self._chance(0.3)
+        tag, classes = choose(("div",) * 8 + ("section", "td")), [choose(NEUTRAL_NAMES)] * self._chance(0.3)
         if self._chance(self._named_share):
             if tags and self._chance(self._semantic_share):
                 tag = choose(tags)
             else:
-                classes += [choose(words)] + [choose(_ARTICLE_NAMES[2:])] * self._chance(0.1)
+                classes += [choose(words)] + [choose(ARTICLE_NAMES[2:])] * self._chance(0.1)
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
 
     def _misnamed(self, content: str) -> str:
@@ -189,7 +189,7 @@ class LayoutComposer:
         return content
 
     def _wrapped(self, content: str) -> str:
-        return self._part(_NEUTRAL_NAMES, content) if self._chance(0.3) else content
+        return self._part(NEUTRAL_NAMES, content) if self._chance(0.3) else content
 
     def _links(self, most_words: int) -> str:
         frame, item = self._random.choice((("<ul>{}</ul>", "<li>{}</li>"),) * 2 + (("<div>{}</div>", "{} | "),))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress, pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillcast.llm import recurrent
-from tillcast.llm.extraction.blocks import Page
-from tillcast.llm.extraction.examples import FURNITURE, LAYOUT_WORDS, Example, LayoutComposer, declared_labels
+from tillcast.llm.extraction.blocks import Element, Page, joined_lines
+from tillcast.llm.extraction.examples import Example, LayoutComposer, declared_labels
+from tillcast.llm.extraction.names import FURNITURE, LAYOUT_WORDS
 from tillcast.llm.frames import bounded_sample, share
 from tillcast.llm.recurrent import LSTM, Weights, sigmoid
 from tillcast.llm.texts import bounded_slices, find_words, map_texts, offsets_of, owners_of, prefix_hashes, utf8_bytes
@@ -28,7 +29,7 @@ _PATH_NAMES = 256
 # others. Another stands in for such a name where it is in doubt.
 _FURNITURE_BIT, _DOUBTFUL_BIT = 1, 2
 _WORD_BUCKETS = 32
-_MEASURES = 16
+_MEASURES = 17
 _PROJECTED = 32
 _HIDDEN = 24
 _PAGES_PER_STEP = 32
@@ -73,7 +74,7 @@ class BlockLabeller:
         """The article blocks of each page, one to a line."""
         pages = list(map(Page, htmls.to_pylist()))
         articles = map(compress, (page.blocks for page in pages), self.label(pages))
-        return pa.array(["\n".join(block.text for block in blocks) for blocks in articles], pa.string())
+        return pa.array(list(map(joined_lines, articles)), pa.string())
 
 
 def fit_block_labeller(pages: DataFrame, training: LabellerTraining = LabellerTraining()) -> BlockLabeller:
@@ -85,7 +86,8 @@ def fit_block_labeller(pages: DataFrame, training: LabellerTraining = LabellerTr
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """Add `text`, the article in the whole `html`, in place of any column of that name. Nothing is shuffled.
 
-    Every row is kept, repeated or not. The text is empty if the html is null or empty or holds no article.
+    Every row is kept, repeated or not. The text is empty if the html is null or empty or holds no article, and no rows
+    give no rows. A task holds about 3 KB for each block of its longest page.
     """
     shared = share(pages.sparkSession, labeller)
     article = map_texts("html", lambda htmls: shared.value.extract(htmls), "string", _SLICE_BYTES)
@@ -178,17 +180,23 @@ def _paths(page: Page, names: dict[str, int]) -> list[int]:
         path = paths[element.parent]
         if element.end - element.start < max(len(page.blocks), 2):
             for name in element.names:
-                path |= _DOUBTFUL_BIT if name in LAYOUT_WORDS and page.holds_headline(element) else names.get(name, 0)
+                path |= _DOUBTFUL_BIT if _is_doubtful(name, element, page) else names.get(name, 0)
         paths.append(path)
     return [paths[block.element] for block in page.blocks]
 
 
+def _is_doubtful(name: str, element: Element, page: Page) -> bool:
+    """Whether a name of furniture stands on what may well be a wrapper of the article."""
+    if name == "<form>":
+        return page.holds_headline(element) or page.prose_share(element) > 0.5
+    return name in LAYOUT_WORDS and page.holds_headline(element)
+
+
 def _measures(page: Page) -> list[tuple[float, ...]]:
     """Per block: its length, links and place, the prose and headline around it, and how often its frame recurs."""
     twins = Counter((element.parent, element.names) for element in page.elements)
-    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in page.blocks)]
     rows, depth_before = [], 0
-    for number, (text, element, link_share) in enumerate(page.blocks):
+    for number, (text, element, link_share, *_) in enumerate(page.blocks):
         box = page.elements[page.elements[element].box]
         around = box if box.end - box.start > 1 else page.elements[page.elements[box.parent].box]
         further = page.elements[page.elements[around.parent].box]
@@ -196,11 +204,12 @@ def _measures(page: Page) -> list[tuple[float, ...]]:
             (
                 len(text) / 50,
                 link_share,
+                page.elements[element].inset > 0,
                 text[-1:] in ".!?。",
                 len(text) / len(page.title) if text and text in page.title else 0,
                 number / len(page.blocks),
-                (prose[around.end] - prose[around.start]) / (prose[-1] + 1),
-                (prose[further.end] - prose[further.start]) / (prose[-1] + 1),
+                page.prose_share(around),
+                page.prose_share(further),
                 (around.end - around.start) / len(page.blocks),
                 page.holds_headline(around),
                 page.holds_headline(further),
