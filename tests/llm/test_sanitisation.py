@@ -4,11 +4,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
+from tillcast.llm import sanitisation
 from tillcast.llm.sanitisation import DisclosurePolicy, sanitise
 from tillcast.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_CELLS
+from tillcast.runtime import small_frame
 
 CARD = "4111 1111 1111 1111"
 ADDRESS = "zq@example.org"
@@ -102,6 +105,40 @@ def test_near_copies_do_not_make_their_rare_words_look_disclosing(spark):
     assert found == {doc_id: text.replace(ADDRESS, "[EMAIL]") for doc_id, text in rows}
 
 
+def test_a_name_in_form_letters_is_hidden_and_the_form_is_not(spark):
+    def letter(number, name, address):
+        return f"Dear {name}, {prose('form', 60)} {address} Ref {number}"
+
+    rows = [(n, letter(n, "Quorvax", ADDRESS)) for n in range(40)] + [(999, "we met Quorvax")]
+    rows += [(n, letter(n, "customer", "")) for n in range(40, 440)]
+
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+
+    assert found == {doc_id: text.replace(ADDRESS, "[EMAIL]").replace("Quorvax", "") for doc_id, text in rows}
+
+
+def test_disclosures_equal_brute_force_and_a_heavy_document_is_split_over_tasks(spark, monkeypatch):
+    rng, texts, meetings = random.Random(4), [], []
+    for _ in range(500):
+        person = rng.randrange(25)
+        parts = f"name{person} " * (rng.random() < 0.9), f"u{person}@example.org " * (rng.random() < 0.4 + person / 40)
+        texts += ["".join(parts) + prose(rng.random(), 6)] * rng.choice([1, 1, 3])
+    texts.append(" ".join(f"name{person} u{person}@example.org" for person in range(25)))
+    corpus = documents(spark, enumerate(texts)).select("text")
+    exposed = corpus.withColumn("entities", sanitisation.entity_spans(F.col("text"))).where("size(entities) > 0")
+    meet = sanitisation._meetings
+    monkeypatch.setattr(sanitisation, "_MEETINGS_PER_TASK", 100)
+    monkeypatch.setattr(sanitisation, "_meetings", lambda *sides: meetings.append(rows := meet(*sides)) or rows)
+
+    found = dict(sanitisation.disclosing_terms(corpus, exposed, DisclosurePolicy(copied_share=2)).collect())
+
+    expected = small_frame(spark, brute_force.disclosures(texts, 0.8).items(), "term string, share double")
+    assert found == pytest.approx(dict(expected.select(F.xxhash64("term"), "share").collect()))
+    assert len(found) > 30 and min(found.values()) < 0.95
+    heavy = meetings[0].select("length", F.spark_partition_id().alias("task")).toPandas().query("length > 40")
+    assert len(heavy) > 500 and heavy.task.value_counts(normalize=True).max() < 0.5
+
+
 def test_a_long_log_full_of_addresses_keeps_everything_between_them(spark):
     def log(address):
         return "".join(f"\N{BYTE ORDER MARK}é😀 line {n} from {address(n)}" for n in range(30_000)) + "\x00."

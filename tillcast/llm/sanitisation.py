@@ -24,9 +24,9 @@ _SPANS_TYPE = "array<struct<start:int, priority:int, end:int, kind:string, value
 _LISTED_FIELDS = ("kind", "start", "end")
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# A near copy has this share of a longer text's terms, and more of them than two single sentences have in common.
-_COPIED_SHARE = 0.7
-_MIN_COPIED_TERMS = 15
+# A text's fingerprints are the first runs of its term hashes in sorted order, which only very similar texts share.
+_FINGERPRINTS, _FINGERPRINT_TERMS = 16, 4
+_MEETINGS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,19 @@ class DisclosurePolicy:
     they do not meet by chance; `min_contexts` can also demand a number of differently worded documents with both. From
     a disclosure of `generalise_at` the term is replaced by its class, and from `remove_at` it is removed. That happens
     in every document, or without `everywhere` only in those that hold a protected entity.
+
+    Near copies, which have `copied_share` of a longer document's terms and at least `min_copied_terms`, are no further
+    evidence; a share above 1 turns that off. Form letters do count: a wording is a template if `template_factor` times
+    as many documents use it as hold the entity.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     min_contexts: int = 1
     everywhere: bool = True
+    copied_share: float = 0.7
+    min_copied_terms: int = 15
+    template_factor: float = 3
 
 
 class _Detector(NamedTuple):
@@ -92,7 +99,8 @@ def sanitise(
     An entity becomes its kind, such as `[EMAIL]`. A disclosing term, of kind `term`, becomes `[NUMBER]`, `[NAME]` or
     `[TERM]`, or is removed. Positions are code points of the original text, end exclusive, sorted by start and then as
     in `ENTITY_KINDS`; spans of different kinds may overlap. Every row is kept, repeated or not, and a text without
-    findings, null and empty ones included, stays as it is. An input column named like `spans_column` is replaced.
+    findings, null and empty ones included, stays as it is. An input column named like `spans_column` is replaced, and
+    no rows give no rows. A task holds about 100 bytes for each term of its longest text.
     """
     corpus = documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
     # The generator keeps the optimiser from running the detectors again inside the filters below.
@@ -136,30 +144,57 @@ def disclosing_terms(corpus: DataFrame, exposed: DataFrame, policy: DisclosurePo
     entities = entities.groupBy("holders", "with_entity").agg(F.min("entity").alias("entity")).drop("holders")
     held = materialise(join_lookup(mentions, materialise(entities, "entities"), ["entity"], "inner"), "mentions")
 
-    beside = wordings.join(held, "wording", "left_semi").select("wording", F.explode("terms").alias("term"))
-    suspects = materialise(beside.groupBy("term").agg(seen).where(recurs).select("term"), "suspects")
+    # A wording's commonest entity bounds what its terms can disclose, and a heavy one is `spread` over several tasks.
+    spread = F.ceil(F.sum("length") / _MEETINGS_PER_TASK).alias("spread")
+    loads = materialise(held.groupBy("wording").agg(F.max("with_entity").alias("with_entity"), spread), "loads")
+    loaded = wordings.join(loads.hint("merge"), "wording")
+    beside = loaded.select(*loads.columns, F.explode("terms").alias("term"))
+    marks = loaded.select("wording", F.explode(_fingerprints(F.col("terms"))).alias("term"))
+    suspects = beside.groupBy("term").agg(seen).where(recurs).select("term")
+    suspects = materialise(suspects.union(marks.select("term")).distinct(), "suspects")
     # Where the suspects are too many to filter the scan, all terms are counted; either way before any shuffle.
-    uses, with_term = corpus.select(_each_term("text")), F.count("*").alias("with_term")
+    traits = bind(_distinct_terms("text"), lambda terms: F.concat(terms, _fingerprints(terms)))
+    uses, with_term = corpus.select(F.explode(traits).alias("term")), F.count("*").alias("with_term")
     if fits_broadcast(suspects):
         counts = uses.join(F.broadcast(suspects), "term", "left_semi").groupBy("term").agg(with_term)
     else:
         counts = uses.groupBy("term").agg(with_term).join(suspects, "term", "left_semi")
-    counted = join_lookup(beside, materialise(counts, "term-counts"), ["term"], "inner")
+    counts = materialise(counts, "term-counts")
 
     # At best a term is in all of the entity's documents. That bound clears common words before any pair is counted.
-    meetings = counted.join(held, "wording").where(disclosure("with_entity") >= policy.generalise_at)
-    meetings = materialise(meetings, "meetings")
+    may_disclose = disclosure("with_entity") >= policy.generalise_at
+    counted = join_lookup(beside, counts, ["term"], "inner").where(may_disclose).drop("with_entity")
+    meetings = materialise(_meetings(counted, held, loads).where(may_disclose), "meetings")
     longest = F.max(F.struct("length", "wording"))["wording"].alias("longest")
     pairs = meetings.groupBy("entity", "with_entity", "term", "with_term")
     pairs = pairs.agg(F.sum("copies").alias("with_both"), seen, longest)
-    pairs = materialise(pairs.where(recurs & (disclosure("with_both") >= policy.generalise_at)), "pairs")
+    pairs = pairs.where(recurs & (disclosure("with_both") >= policy.generalise_at))
+
+    # What is filled in breaks some fingerprints of a template, so its users are read off the commonest quarter.
+    users = join_lookup(marks, counts, ["term"], "inner").groupBy(F.col("wording").alias("longest"))
+    users = materialise(users.agg(F.percentile("with_term", 0.75).alias("users")), "users")
+    pairs = materialise(join_lookup(pairs, users, ["longest"]), "pairs")
+    is_template = F.coalesce("users", F.lit(0)) >= policy.template_factor * F.col("with_entity")
+    discounted = _discount_near_copies(pairs.where(~is_template), meetings, wordings, policy)
 
     weighted = F.max(disclosure("with_both") * _confidence(total)).alias("disclosure")
-    highest = _discount_near_copies(pairs, meetings, wordings).where(recurs).groupBy("term").agg(weighted)
+    highest = discounted.unionByName(pairs.where(is_template)).where(recurs).groupBy("term").agg(weighted)
     return highest.where(F.col("disclosure") >= policy.generalise_at)
 
 
-def _discount_near_copies(pairs: DataFrame, meetings: DataFrame, wordings: DataFrame) -> DataFrame:
+def _meetings(terms: DataFrame, held: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each term of a wording with each of its entities. Every task of a wording gets all entities and some terms."""
+    salts = F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("salt")
+    entities = held.join(loads.select("wording", "spread").hint("merge"), "wording").select(*held.columns, salts)
+    dealt = terms.withColumn("salt", F.pmod("term", "spread")).drop("spread")
+    # The inputs are small beside the result, so Spark must not merge their partitions for that reason.
+    tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "wording", "salt").join(entities.hint("merge"), ["wording", "salt"]).drop("salt")
+
+
+def _discount_near_copies(
+    pairs: DataFrame, meetings: DataFrame, wordings: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """Take the near copies of each pair's `longest` wording out of `seen`: they repeat every rare word of it."""
     others = join_lookup(meetings, pairs.select("entity", "term", "longest"), ["entity", "term"], "inner")
     others = others.where("wording != longest").select("entity", "term", "wording", "longest")
@@ -170,7 +205,7 @@ def _discount_near_copies(pairs: DataFrame, meetings: DataFrame, wordings: DataF
     compared = join_lookup(compared, originals, ["longest"], "inner", cells)
 
     shared = F.size(F.array_intersect("terms", "original"))
-    is_copy = shared >= F.greatest(_COPIED_SHARE * F.col("length"), F.lit(_MIN_COPIED_TERMS))
+    is_copy = shared >= F.greatest(policy.copied_share * F.col("length"), F.lit(policy.min_copied_terms))
     fresh = materialise(compared.where(~is_copy).select("wording", "longest"), "fresh-wordings")
     repeats = join_lookup(others, fresh, ["wording", "longest"], "inner").groupBy("entity", "term")
     return pairs.drop("seen").join(repeats.agg((F.count("*") + 1).alias("seen")), ["entity", "term"])
@@ -208,6 +243,14 @@ def _distinct_terms(text: str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), _term_hash))
 
 
+def _fingerprints(terms: Column) -> Column:
+    def runs(lowest: Column) -> Column:
+        hashes = F.transform(lowest, lambda _, at: F.xxhash64(F.slice(lowest, at + 1, _FINGERPRINT_TERMS)))
+        return F.slice(hashes, 1, F.greatest(F.size(lowest) - _FINGERPRINT_TERMS + 1, F.lit(0)))
+
+    return bind(F.slice(F.sort_array(terms), 1, _FINGERPRINTS + _FINGERPRINT_TERMS - 1), runs)
+
+
 def _each_term(text: str) -> Column:
     """Generates a row for each distinct term of the text, whatever its case."""
     return F.explode(_distinct_terms(text)).alias("term")
