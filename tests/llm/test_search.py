@@ -30,6 +30,14 @@ def test_tiles_find_what_brute_force_does(spark, dimensions, density, size):
     assert found == brute_force.top_k([vec_id for vec_id in usable if vec_id % 5 == 0], usable, 7)
 
 
+def test_only_the_queries_are_shuffled_to_the_search_and_each_of_them_once(spark, plan_of):
+    vectors = spark.range(100).selectExpr("id AS vec_id", "array(id, 1) AS vector")
+    result = top_k_search(vectors.where("vec_id < 50"), vectors, 2, query_block=5, candidate_block=10)
+    plan = plan_of(result)
+    assert (plan.count("Exchange"), plan.count("Scan"), plan.count("Generate")) == (1, 1, 0)
+    assert spark.read.parquet(*result.inputFiles()).count() == 50
+
+
 def test_few_candidates_are_all_returned_and_huge_scores_saturate(spark):
     found = search(spark, [(0, [1e15]), (1, [1e15]), (2, [-1 / 64])], 20)
     assert found == [(0, 1, 1, 2**63 - 1), (0, 2, 2, -64 * 10**15)]

@@ -1,24 +1,30 @@
 """Exact top-k inner-product search by term-at-a-time accumulation.
 
-Queries and candidates are dealt into blocks of bounded size, and every query block meets every candidate block in one
-tile. There the candidates are inverted into a posting list per dimension, each query's non-zero terms add their
-weighted postings to a dense score array, and a partition selection keeps the best k. The tiles' lists are then merged.
+Each task holds one block of queries and reads the stored candidates in turn, a block at a time. Those are inverted into
+a posting list per dimension, each query's non-zero terms add their weighted postings to a dense score array, a
+partition selection keeps the best k, and these are merged into the best so far. Every vector is shuffled a fixed number
+of times, and no score is shuffled at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.batches import flat_values, list_sizes
 from tillcast.llm.frames import materialise
 from tillcast.llm.texts import offsets_of, owners_of, places_of
+from tillcast.runtime import fresh_folder
+from tillcast.sources import files
 
-_FOUND_SCHEMA = "query_id long, vec_id long, score long"
+_FOUND_SCHEMA = "query_id long, rank int, vec_id long, score long"
 # The score arrays filled at once hold this many cells, which keeps them in the processor's cache.
 _ACCUMULATOR_CELLS = 1 << 17
 # A posting list with this share of a block's rows is stored with its zeros, as adding it whole beats scattering it.
@@ -45,40 +51,54 @@ def top_k_search(
     Both inputs have `vec_id` and an integer array `vector`; other columns are ignored. Ties go to the smaller `vec_id`,
     and a query never finds its own id. Rows with a null id, vector or component take no part. Of rows that share an
     id, the greatest vector counts, once. Short vectors count as padded with zeros, and scores beyond 64 bits saturate.
-    An empty side gives an empty result.
+    An empty side gives an empty result. A task holds one block of each side.
     """
-    left, query_blocks = _in_blocks(queries, query_block, "query_block")
-    right, candidate_blocks = _in_blocks(candidates, candidate_block, "candidate_block")
-    left = left.withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
-    right = right.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-
-    tile = ["query_block", "candidate_block"]
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    best = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), _FOUND_SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _in_blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = usable.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    vectors = materialise(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
-    blocks = max(1, -(-vectors.count() // size))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
-
-
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        asked, held = queries["vector"].combine_chunks(), candidates["vector"].combine_chunks()
-        dtype = _accumulator_type(asked, held)
-        postings, step = _invert(held, dtype), max(1, _ACCUMULATOR_CELLS // len(ids))
-        for start in range(0, len(asked), step):
-            scores = _accumulate(asked[start : start + step], postings, len(ids), dtype)
-            found.append(_select(scores, query_ids[start : start + step], ids, k))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    spark, asked = queries.sparkSession, materialise(_usable(queries), "queries")
+    _usable(candidates).write.parquet(folder := fresh_folder(spark, "candidates"))
+    location = files.arrow_location(spark, folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            block, best = pa.Table.from_batches(received), np.empty((3, 0), np.int64)
+            for held in _stored_blocks(*location, candidate_block):
+                best, _ = _best_of(np.hstack([best, _search_tile(block, held, k)]), k)
+            (query_ids, ids, scores), ranks = _best_of(best, k)
+            yield pa.record_batch({"query_id": query_ids, "rank": ranks, "vec_id": ids, "score": scores})
+
+    tasks = max(spark.sparkContext.defaultParallelism, -(-asked.count() // query_block))
+    return asked.repartition(tasks, "vec_id").mapInArrow(search, _FOUND_SCHEMA)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    complete = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
+    return complete.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
+def _stored_blocks(store: fs.FileSystem, folder: str, size: int) -> Iterator[pa.RecordBatch]:
+    for entry in store.get_file_info(fs.FileSelector(folder)):
+        if entry.extension == "parquet":
+            with store.open_input_file(entry.path) as file:
+                yield from pq.ParquetFile(file).iter_batches(size, use_threads=False)
+
+
+def _search_tile(queries: pa.Table, candidates: pa.RecordBatch, k: int) -> np.ndarray:
+    candidates = candidates.sort_by("vec_id")
+    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    asked, held, found = queries["vector"].combine_chunks(), candidates["vector"], []
+    dtype = _accumulator_type(asked, held)
+    postings, step = _invert(held, dtype), max(1, _ACCUMULATOR_CELLS // len(ids))
+    for start in range(0, len(asked), step):
+        scores = _accumulate(asked[start : start + step], postings, len(ids), dtype)
+        found.append(_select(scores, query_ids[start : start + step], ids, k))
+    return np.hstack(found)
+
+
+def _best_of(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of columns of query id, candidate id and score, each query's best `k`, and their ranks."""
+    query_ids, ids, scores = found
+    ranks = places_of(offsets_of(np.unique(query_ids, return_counts=True)[1])).astype(np.int32) + 1
+    return found[:, np.lexsort((ids, ~scores, query_ids))[ranks <= k]], ranks[ranks <= k]
 
 
 def _terms(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
