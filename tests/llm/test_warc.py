@@ -1,14 +1,18 @@
 """Web archives: the record format, the data source and the archiving of pages."""
 
 import gzip
+import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.llm.corpora import prose, unordered, with_clashes
+from tillcast.llm.jobs import web_archive_round_trip
 from tillcast.llm.warc.archive import archive_pages, read_archived_pages
 from tillcast.llm.warc.records import format_record, scan_records
 from tillcast.llm.warc.source import WarcReader, read_warc
@@ -97,3 +101,16 @@ def test_small_files_share_a_partition(tmp_path):
         (tmp_path / f"{number}.warc").write_bytes(record)
     reader = WarcReader({"path": str(tmp_path), "partitionBytes": 2 * len(record)}, StructType())
     assert [len(part.ranges) for part in reader.partitions()] == [2, 2, 1]
+
+
+def test_from_a_plain_thread_the_job_equals_brute_force(spark, sample_dir):
+    with ThreadPoolExecutor(1) as pool:
+        found = pool.submit(lambda: web_archive_round_trip(spark, sample_dir).collect()).result()
+
+    pages = pd.read_parquet(f"{sample_dir}/pages.parquet")
+    payloads, expected = dict(zip(pages.page_id, pages.html.fillna("").map(str.encode), strict=True)), []
+    for page_id, payload in payloads.items():
+        holder = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else page_id
+        record = ("response", None) if holder == page_id else ("revisit", holder)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert unordered(found) == unordered(expected)

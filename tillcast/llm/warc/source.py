@@ -56,7 +56,10 @@ _COMPARISONS = {
 
 
 def read_warc(spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS, **options: object) -> DataFrame:
-    """The records of a WARC file or of a folder of them: their `path` and `offset`, then the other `columns` named."""
+    """The records of a WARC file or of a folder of them: their `path` and `offset`, then the other `columns` named.
+
+    This turns on `spark.sql.python.filterPushdown.enabled` for the session, as the source cannot be read without it.
+    """
     _register(spark)
     position = StructType.fromDDL(_POSITION_COLUMNS)
     others = [field for field in StructType.fromDDL(columns) if field.name.lower() not in position.names]
@@ -226,6 +229,8 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 def _register(spark: SparkSession) -> None:
+    """Spark looks a Python source up in the calling thread's active session, which a new thread does not have."""
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
