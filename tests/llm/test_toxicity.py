@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, with_clashes
 from tillcast.llm import toxicity
 from tillcast.llm.frames import bounded_sample
@@ -36,6 +37,36 @@ def test_characters_carry_over_to_an_unseen_form(model):
     assert model.score(pa.array([f"{prose(1, 9)} snurflen {prose(2, 9)}"]))[0].as_py() > 0.5
 
 
+def test_a_stem_is_found_at_any_place_in_a_run_of_letters(model):
+    run, before, after = prose("run", 300).replace(" ", ""), prose(1, 9), prose(2, 9)
+    words = ["yougrobnakface", "今天天气grobnak很好", *(f"{run[:at]}grobnak{run[at:]}" for at in range(0, len(run), 97))]
+    assert min(model.score(pa.array([*words, *(f"{before} {word} {after}" for word in words)])).to_pylist()) > 0.5
+    assert max(model.score(pa.array([run, "今天天气很好", f"{before} {run} yourface {after}"])).to_pylist()) < 0.5
+
+
+def test_scores_equal_a_plain_loop_over_words_and_windows(model):
+    weights = model.weights
+
+    def described(hashes):
+        return weights["embedding"][hashes % len(weights["embedding"])], model.evidence_of(hashes)
+
+    def word_input(word):
+        (whole, *stems), of_views = described(toxicity.hash_words(pa.array([word]))[0].views[0])
+        tails = [word[at:] for at in range(max(len(word) - min(toxicity.GRAM_LENGTHS) + 1, 1))]
+        grams = (described(toxicity.hash_words(pa.array([tail]))[0].grams[0]) for tail in tails)
+        pooled = np.max([[*embeddings.sum(axis=0), *evidence] for embeddings, evidence in grams], axis=0)
+        return [*whole, *np.mean(stems, axis=0), *of_views, *pooled]
+
+    def window_score(words):
+        states = brute_force.both_ways(brute_force.gru_step, weights, np.array(list(map(word_input, words))))
+        pooled = np.average(states, axis=0, weights=np.exp(states @ weights["attention"]))
+        return brute_force.logistic(pooled @ weights["output"] + weights["bias"][0])
+
+    texts = [prose(size, size).split() for size in (1, 32, 33, 56, 57, 100)] + [["ba", "xsnurflx", "é"]]
+    expected = [max(window_score(text[at : at + 32]) for at in range(0, max(len(text) - 8, 1), 24)) for text in texts]
+    np.testing.assert_allclose(model.score(pa.array(list(map(" ".join, texts)))), expected, rtol=1e-3)
+
+
 def test_odd_rows_are_scored_and_clean_ones_kept_as_they_are(spark, model):
     long = prose("long", 60_000)
     rows = [(1, None), (2, ""), (3, "…"), (4, long), (None, "ba do"), (None, "ba do"), (5, f"{long} grobnak")]

@@ -1,16 +1,18 @@
 """Toxicity scoring by a bidirectional GRU with attention pooling over overlapping windows of words.
 
-Each word enters the network twice: as a whole, and by its stems and outer characters, which carry over to
-forms never seen. Every such view brings a learned embedding and its evidence, the log odds ratio of toxicity among
+A word's input has two parts. Its views are the word itself, its stems and its ending. Its character input is the
+n-grams at every one of its positions, max-pooled, so a stem is seen wherever it stands in a compound or in a script
+without blanks. Each view and n-gram brings a learned embedding and its evidence, the log odds ratio of toxicity among
 the training texts that have it. A text scores as its worst window, so one insult in a long text is not diluted.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +49,17 @@ _CUTS = (None, -1, -2, -3, -4, 6)
 _SUFFIX_LENGTH = 5
 _VIEW_KINDS = (0, 1, 1, 1, 1, 2, 3)
 _VIEWS = len(_VIEW_KINDS)
+GRAM_LENGTHS = (4, 5, 7)
+# The hash of an n-gram that would reach beyond its word.
+_NO_GRAM = 0
+_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BUCKETS = 1 << 22
+_TAG_SHIFT = 24
 _EMBEDDING_ROWS = 1 << 16
 _EMBEDDING_SIZE = 4
 _EMBEDDING_RATE = 0.05
+_VIEW_INPUTS = 2 * _EMBEDDING_SIZE + _VIEWS
+_INPUTS = _VIEW_INPUTS + _EMBEDDING_SIZE + len(GRAM_LENGTHS)
 _HIDDEN = 8
 _WINDOWS_AT_ONCE = 1024
 # The prior of the evidence: one view in a thousand multiplies the odds of toxicity by one of these factors.
@@ -60,9 +69,11 @@ _MARKER_ODDS = (10, 50, 1000)
 _TEXTS_PER_STEP = (48, 16)
 _SUSPECT_WINDOWS = 2
 _RANDOM_WINDOWS = 2
-_WINDOW = np.dtype(
-    [("rows", "u2", (WINDOW_WORDS, _VIEWS)), ("evidence", "f2", (WINDOW_WORDS, _VIEWS)), ("present", "?", WINDOW_WORDS)]
-)
+_SHORTENED_TEXTS = 3
+# In training this share of words shows only its n-grams, as if it were run together with its neighbours. Words whose
+# n-grams have clearly less evidence than their views are left whole, as their text might no longer fit its label.
+_RUN_TOGETHER_SHARE = 0.5
+_EVIDENCE_SLACK = 0.5
 _SKETCH_SIZE = 16
 
 
@@ -77,17 +88,34 @@ class ToxicityTraining:
     seed: int = 42
 
 
+class HashedWords(NamedTuple):
+    """Words as hashes: a row of `views` for each, and a row of `grams` for each of its so many `positions`."""
+
+    views: np.ndarray
+    grams: np.ndarray
+    positions: np.ndarray
+
+    def rows_of(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The rows of `grams` that belong to some words, given the first row of every word."""
+        return np.repeat(firsts[words], self.positions[words]) + places_of(offsets_of(self.positions[words]))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The evidence of each hashed view, and the network."""
+    """The network, the evidence of each bucket, and in `tags` further bits of the hash that the evidence is about."""
 
     evidence: np.ndarray
+    tags: np.ndarray
     weights: Weights
 
+    def evidence_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The evidence of views or n-grams. A harmless one that merely shares the bucket of an insult has none."""
+        return np.where(_is_tagged(hashes, self.tags), self.evidence.take(hashes & _BUCKETS - 1), 0)
+
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic; 0 for a text without words."""
-        views, offsets = _word_views(texts)
-        inputs = _word_inputs(self.weights, views, self.evidence.take(views))
+        hashed, offsets = hash_words(texts)
+        inputs = word_inputs(self.weights, hashed, self.evidence_of(hashed.views), self.evidence_of(hashed.grams))
         starts, lengths, owners = _windows(offsets)
         worst = np.full(len(texts), -np.inf)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
@@ -118,12 +146,16 @@ def fit_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score` to every row, repeated or not, in place of any column of that name. Null and empty texts get 0."""
+    """Add `score` to every row, repeated or not, in place of any column of that name.
+
+    Null and empty texts get 0, and no rows give no rows. A task holds about 100 bytes for each byte of its longest
+    text.
+    """
     return documents.withColumn("score", _score_column(documents.sparkSession, model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below `threshold`, unchanged."""
+    """The rows that `score_toxicity` puts below `threshold`, with their columns unchanged; none of an empty table."""
     return documents.where(_score_column(documents.sparkSession, model) < threshold)
 
 
@@ -132,41 +164,53 @@ def train(clean: Sequence[str], toxic: Sequence[str], training: ToxicityTraining
     rng = np.random.default_rng(training.seed)
     weights = initial_weights(rng)
     classes = dict(enumerate((clean, toxic)))
-    counts = np.zeros((2, _BUCKETS), np.int32)
+    counts, tags = np.zeros((2, _BUCKETS), np.int32), np.zeros(_BUCKETS, np.int8)
     for label, texts in classes.items():
-        for views in _distinct_examples(texts):
-            counts[label, views] += 1
+        for hashed in _distinct_examples(texts):
+            # Toxic texts come last, so theirs are the tags that stay.
+            hashes = np.append(hashed.views, hashed.grams)
+            counts[label, hashes & _BUCKETS - 1] += 1
+            tags[hashes & _BUCKETS - 1] = hashes >> _TAG_SHIFT
     if not counts.any(axis=1).all():
         logger.warning("toxicity needs both clean and toxic examples; every text will score 0")
-        return ToxicityModel(np.zeros(_BUCKETS, np.float16), weights | {"bias": np.float32([-np.inf])})
+        return ToxicityModel(np.zeros(_BUCKETS, np.float16), tags, weights | {"bias": np.float32([-np.inf])})
 
     base_odds = counts[1].sum() / counts[0].sum()
-    bags = [_bags(texts, label, counts, base_odds, rng) for label, texts in classes.items()]
-    labels = np.repeat([0, 1], _TEXTS_PER_STEP)
+
+    def held_out_evidence(label: int, hashes: np.ndarray) -> np.ndarray:
+        """A text's own label is left out of its evidence, which is then as reliable as that of an unseen text."""
+        others = counts[:, hashes & _BUCKETS - 1]
+        others[label] -= 1
+        return np.where(_is_tagged(hashes, tags), _evidence(*others, base_odds), 0)
+
+    bags, labels = _Bags(classes, held_out_evidence, rng), np.repeat([0, 1], _TEXTS_PER_STEP)
 
     def gradient() -> Weights:
-        drawn = np.concatenate([_draw(each, count, rng) for each, count in zip(bags, _TEXTS_PER_STEP, strict=True)])
-        views, evidence, present = (drawn[field].swapaxes(0, 1) for field in _WINDOW.names)
-        logits, back = window_logits(weights, _word_inputs(weights, views, evidence).mT, present, learning=True)
+        hashed, evidence, present = bags.draw(rng)
+        shown = np.ones((len(hashed.views), _INPUTS), np.float32)
+        grams_suffice = _pooled(evidence[1].max(axis=1), hashed) >= evidence[0].max(axis=1) - _EVIDENCE_SLACK
+        shown[grams_suffice & (rng.random(len(shown)) < _RUN_TOGETHER_SHARE), :_VIEW_INPUTS] = 0
+        inputs = (word_inputs(weights, hashed, *evidence) * shown).reshape(*present.shape, -1)
+        logits, back = window_logits(weights, inputs.mT, present, learning=True)
         by_text = logits.reshape(len(labels), -1)
         is_worst = np.arange(by_text.shape[1]) == by_text.argmax(axis=1, keepdims=True)
         errors = is_worst * (sigmoid(by_text) - labels[:, None]) / len(labels)
         d_inputs, slopes = back(errors.ravel().astype(np.float32))
-        _nudge_embeddings(weights["embedding"], views, d_inputs.mT)
+        _nudge_embeddings(weights["embedding"], hashed, d_inputs.mT.reshape(shown.shape) * shown)
         return slopes
 
     recurrent.minimise(weights, gradient, training.steps, rate=0.02)
     # The steps drew the classes in a ratio of their own; this restores that of the sample.
-    weights["bias"] += np.log(len(bags[1]) / len(bags[0]) * _TEXTS_PER_STEP[0] / _TEXTS_PER_STEP[1])
+    weights["bias"] += np.log(bags.sizes[1] / bags.sizes[0] * _TEXTS_PER_STEP[0] / _TEXTS_PER_STEP[1])
     table = np.empty(_BUCKETS, np.float16)
     for part, seen in zip(np.split(table, 256), np.split(counts, 256, axis=1), strict=True):
         part[:] = _evidence(*seen, base_odds)
-    return ToxicityModel(table, weights)
+    return ToxicityModel(table, tags, weights)
 
 
 def initial_weights(rng: Generator) -> Weights:
     """An untrained network."""
-    return recurrent.recurrent_weights(GRU, 2 * _EMBEDDING_SIZE + _VIEWS, _HIDDEN, rng) | {
+    return recurrent.recurrent_weights(GRU, _INPUTS, _HIDDEN, rng) | {
         "embedding": np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32),
         "attention": recurrent.random_weights(rng, 2 * _HIDDEN),
         "output": recurrent.random_weights(rng, 2 * _HIDDEN),
@@ -198,27 +242,69 @@ def window_logits(
     return weights["output"] @ pooled + weights["bias"], back
 
 
-def _bags(texts: Sequence[str], label: int, counts: np.ndarray, base_odds: float, rng: Generator) -> np.ndarray:
-    """A row per training text with the windows that steps can draw: its most suspect ones, then some random ones."""
+def hash_words(texts: pa.Array) -> tuple[HashedWords, np.ndarray]:
+    """The words of all texts, whatever their case, and the offsets of the texts among them."""
+    points, offsets = code_points(pc.utf8_lower(texts))
+    symbols, bounds, offsets = find_words(points, in_categories(points, "LMN"), offsets)
+    (suffixes,) = prefix_hashes(symbols[::-1], bounds[-1] - bounds[::-1], (_SUFFIX_LENGTH,))
+    hashes = [*prefix_hashes(symbols, bounds, _CUTS), suffixes[::-1]]
+    views = np.column_stack([values.astype(np.int32) for values in hashes]) + np.int32(_VIEW_KINDS)
 
-    def bag(views: np.ndarray) -> np.ndarray:
-        # The text's own label is left out of its evidence, which is then as reliable as that of an unseen text.
-        others = counts[:, views]
-        others[label] -= 1
-        evidence = _evidence(*others, base_odds)
-        words, present = (each.T for each in _window_words(*_windows(np.array([0, len(views)]))[:2]))
-        by_suspicion = np.argsort(-evidence.sum(axis=1, dtype=np.float32)[words].max(axis=1))
-        chosen = np.append(np.resize(by_suspicion, _SUSPECT_WINDOWS), rng.choice(by_suspicion, _RANDOM_WINDOWS))
-        windows = [(views[words[at]] % _EMBEDDING_ROWS, evidence[words[at]], present[at]) for at in chosen]
-        return np.array(windows, _WINDOW)
+    positions = np.maximum(np.diff(bounds) - min(GRAM_LENGTHS) + 1, 1).astype(np.int32)
+    starts = np.repeat(bounds[:-1], positions) + places_of(offsets_of(positions))
+    room, rolled, grams = np.repeat(bounds[1:], positions) - starts, np.zeros(len(starts), np.uint64), []
+    for length in range(1, max(GRAM_LENGTHS) + 1):
+        rolled = (rolled + symbols.take(starts + length - 1, mode="clip")) * _GRAM_BASE
+        if length in GRAM_LENGTHS:
+            grams.append(np.where(room >= length, rolled >> np.uint64(32), _NO_GRAM).astype(np.int32))
+    return HashedWords(views, np.column_stack(grams), positions), offsets
 
-    return np.fromiter(map(bag, _distinct_examples(texts)), (_WINDOW, _SUSPECT_WINDOWS + _RANDOM_WINDOWS))
 
+def word_inputs(weights: Weights, hashed: HashedWords, of_views: np.ndarray, of_grams: np.ndarray) -> np.ndarray:
+    """A row for each word, given the evidence of its views and n-grams.
 
-def _draw(bags: np.ndarray, count: int, rng: Generator) -> np.ndarray:
-    """The suspect windows and one other of each of `count` random texts."""
-    windows = [*range(_SUSPECT_WINDOWS), _SUSPECT_WINDOWS + rng.integers(_RANDOM_WINDOWS)]
-    return bags[rng.integers(len(bags), size=(count, 1)), windows].ravel()
+    It holds the word's embedding, the mean embedding of its other views and the evidence of all views, and then the
+    maxima over its positions of the n-grams' embeddings and evidence.
+    """
+    word, *stems = _embeddings(weights["embedding"], hashed.views)
+    characters = np.hstack([sum(_embeddings(weights["embedding"], hashed.grams)), of_grams], dtype=np.float32)
+    return np.hstack([word, sum(stems) / len(stems), of_views, _pooled(characters, hashed)], dtype=np.float32)
+
+
+class _Bags:
+    """The windows that training steps can draw of each text: its most suspect ones, then some random ones."""
+
+    def __init__(self, classes: Mapping[int, Sequence[str]], evidence: Callable, rng: Generator) -> None:
+        def bag(label: int, hashed: HashedWords) -> list[np.ndarray]:
+            of_views, of_grams = evidence(label, hashed.views), evidence(label, hashed.grams)
+            suspicion = np.hstack([of_views, _pooled(of_grams, hashed)], dtype=np.float32).sum(axis=1)
+            words, present = (each.T for each in _window_words(*_windows(np.array([0, len(suspicion)]))[:2]))
+            by_suspicion = np.argsort(-suspicion[words].max(axis=1))
+            chosen = np.append(np.resize(by_suspicion, _SUSPECT_WINDOWS), rng.choice(by_suspicion, _RANDOM_WINDOWS))
+            kept, windows = np.unique(words[chosen], return_inverse=True)
+            rows = hashed.rows_of(kept, offsets_of(hashed.positions))
+            views, grams = (hashes.astype(np.uint16) for hashes in (hashed.views[kept], hashed.grams[rows]))
+            layout = [label], [len(kept)], windows[None].astype(np.uint8), present[chosen][None]
+            return [views, grams, hashed.positions[kept], of_views[kept], of_grams[rows], *layout]
+
+        bags = (bag(label, hashed) for label, texts in classes.items() for hashed in _distinct_examples(texts))
+        fields = map(np.concatenate, zip(*bags, strict=True))
+        *words, of_views, of_grams, labels, lengths, self._windows, self._present = fields
+        self._words, self._evidence, self.sizes = HashedWords(*words), (of_views, of_grams), np.bincount(labels)
+        self._first_words, self._first_rows = offsets_of(lengths), offsets_of(self._words.positions)
+
+    def draw(self, rng: Generator) -> tuple[HashedWords, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """The suspect windows and one other of some texts of each class: words by step, their evidence and presence."""
+        starts = np.repeat(offsets_of(self.sizes)[:-1], _TEXTS_PER_STEP)
+        texts = (starts + rng.integers(np.repeat(self.sizes, _TEXTS_PER_STEP)))[:, None]
+        windows = [*range(_SUSPECT_WINDOWS), _SUSPECT_WINDOWS + rng.integers(_RANDOM_WINDOWS)]
+        words = (self._first_words[texts, None] + self._windows[texts, windows]).reshape(-1, WINDOW_WORDS).T.ravel()
+        rows, (of_views, of_grams) = self._words.rows_of(words, self._first_rows), self._evidence
+        hashed = HashedWords(self._words.views[words], self._words.grams[rows], self._words.positions[words])
+        # Any part of a clean text is clean. Cutting some short teaches that few words are no reason for suspicion.
+        present = self._present[texts, windows]
+        present[:_SHORTENED_TEXTS] &= np.arange(WINDOW_WORDS) < rng.geometric(0.3, (_SHORTENED_TEXTS, 1, 1))
+        return hashed, (of_views[words], of_grams[rows]), present.reshape(-1, WINDOW_WORDS).T
 
 
 def _score_column(spark: SparkSession, model: ToxicityModel) -> Column:
@@ -226,28 +312,30 @@ def _score_column(spark: SparkSession, model: ToxicityModel) -> Column:
     return map_texts("text", lambda texts: shared.value.score(texts), "double")
 
 
-def _word_views(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word's views, and the offsets of the texts among the words."""
-    points, offsets = code_points(pc.utf8_lower(texts))
-    symbols, bounds, offsets = find_words(points, in_categories(points, "LMN"), offsets)
-    (suffixes,) = prefix_hashes(symbols[::-1], bounds[-1] - bounds[::-1], (_SUFFIX_LENGTH,))
-    hashes = [*prefix_hashes(symbols, bounds, _CUTS), suffixes[::-1]]
-    buckets = np.column_stack([values.astype(np.int32) for values in hashes]) + np.int32(_VIEW_KINDS)
-    return buckets & (_BUCKETS - 1), offsets
+def _is_tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    return tags.take(hashes & _BUCKETS - 1) == hashes >> _TAG_SHIFT
+
+
+def _embeddings(embedding: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    return (embedding.take(column & _EMBEDDING_ROWS - 1, axis=0) for column in hashes.T)
 
 
-def _word_inputs(weights: Weights, views: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Per word: its embedding, the mean embedding of its character n-grams, and the evidence of all views."""
-    word, *grams = (weights["embedding"].take(rows & _EMBEDDING_ROWS - 1, axis=0) for rows in np.moveaxis(views, -1, 0))
-    return np.concatenate([word, sum(grams) / len(grams), evidence], axis=-1, dtype=np.float32)
+def _pooled(by_position: np.ndarray, hashed: HashedWords, pool: np.ufunc = np.maximum) -> np.ndarray:
+    return pool.reduceat(by_position, offsets_of(hashed.positions)[:-1])
 
 
-def _nudge_embeddings(embedding: np.ndarray, views: np.ndarray, d_inputs: np.ndarray) -> None:
+def _nudge_embeddings(embedding: np.ndarray, hashed: HashedWords, d_inputs: np.ndarray) -> None:
     """A plain gradient step. Adam would move rare words as far as common ones, and so memorise the training texts."""
-    d_word, d_grams = d_inputs[..., :_EMBEDDING_SIZE], d_inputs[..., _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE]
-    for view, rows in enumerate(np.moveaxis(views, -1, 0)):
-        slope = d_grams / (_VIEWS - 1) if view else d_word
-        np.subtract.at(embedding, rows, _EMBEDDING_RATE * slope)
+    d_word, d_stems = np.split(d_inputs[:, : 2 * _EMBEDDING_SIZE], 2, axis=1)
+    # A maximum passes its slope on to the positions that reach it, in equal shares.
+    characters = sum(_embeddings(embedding, hashed.grams))
+    is_highest = np.float32(characters == _pooled(characters, hashed).repeat(hashed.positions, axis=0))
+    shares = d_inputs[:, _VIEW_INPUTS : _VIEW_INPUTS + _EMBEDDING_SIZE] / _pooled(is_highest, hashed, np.add)
+    d_grams = is_highest * shares.repeat(hashed.positions, axis=0)
+    slopes = [d_word] + [d_stems / (_VIEWS - 1)] * (_VIEWS - 1) + [d_grams] * len(GRAM_LENGTHS)
+    for rows, slope in zip([*hashed.views.T, *hashed.grams.T], slopes, strict=True):
+        cells = rows[:, None].astype(np.intp) * _EMBEDDING_SIZE + np.arange(_EMBEDDING_SIZE)
+        np.subtract.at(embedding.ravel(), cells.ravel(), _EMBEDDING_RATE * slope.ravel())
 
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndarray:
@@ -261,16 +349,17 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, base_odds: float) -> np.ndar
     return np.log(rate / (1 - rate) / base_odds).astype(np.float16)
 
 
-def _distinct_examples(texts: Sequence[str]) -> Iterator[np.ndarray]:
-    """The views of each text with words, without texts that mostly repeat earlier ones and would inflate the counts."""
+def _distinct_examples(texts: Sequence[str]) -> Iterator[HashedWords]:
+    """The words of each text that has any, except texts that mostly repeat earlier ones and would inflate counts."""
     seen = set()
     for part in bounded_slices(list(map(len, texts)), SLICE_BYTES // 4):
-        views, offsets = _word_views(pa.array(texts[part]))
+        (views, grams, positions), offsets = hash_words(pa.array(texts[part]))
+        rows = offsets_of(positions)
         for start, end in pairwise(offsets):
             words = views[start:end, 0].astype(np.uint64)
             sketch = set(np.sort(mix(mix(mix(words) + np.roll(words, 1)) + np.roll(words, 2)))[:_SKETCH_SIZE].tolist())
             if len(sketch - seen) > len(sketch) / 2:
-                yield views[start:end]
+                yield HashedWords(views[start:end], grams[rows[start] : rows[end]], positions[start:end])
             seen |= sketch
 
 
