@@ -1,5 +1,7 @@
 """Language identification."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -22,6 +24,26 @@ def filters(spark):
     return fit_language_filters(examples, texts_per_language=20)
 
 
+def test_the_filters_give_the_coverage_of_exact_sets_of_ngrams(spark):
+    def ngrams(text):
+        padded = f" {text} "
+        sizes = range(1, language.LONGEST_NGRAM + 1)
+        return [gram for n in sizes for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]) != " "]
+
+    taught = {lang: prose(1, 200, parts) for lang, parts in SYLLABLES.items()}
+    fitted = fit_language_filters(small_frame(spark, taught.items(), "lang string, text string"))
+    counts = {lang: Counter(ngrams(text)) for lang, text in taught.items()}
+    totals = {lang: uses.total() for lang, uses in counts.items()}
+
+    def has(lang, gram):
+        rates = {other: uses[gram] / totals[other] for other, uses in counts.items()}
+        return rates[lang] >= max(language.MIN_SHARE, language.MIN_RELATIVE_SHARE * max(rates.values()))
+
+    texts = [prose(2, 12, parts) for parts in SYLLABLES.values()]
+    expected = [[np.mean([has(lang, gram) for gram in ngrams(text)]) for lang in fitted.languages] for text in texts]
+    np.testing.assert_allclose(fitted.coverage(pa.array(texts)), expected, atol=1e-4)
+
+
 def test_unseen_texts_and_odd_rows(spark, filters):
     cases = [(prose(seed, 25, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(100, 105)]
     cases += [(None, "und"), ("", "und"), ("12 + 3!", "und"), (prose(1, 25, SYLLABLES["cyrillic"]).upper(), "cyrillic")]

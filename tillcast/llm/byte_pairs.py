@@ -80,7 +80,7 @@ def encode(
     """The `keep` columns of every row, with the `token_ids` of its whole `text`. There are no special tokens.
 
     A null or empty text has no ids. Rows are tracked by position and not by key, so ids may be null or repeated.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. A very long text is held whole, at about 100 bytes a word.
     """
     spark = documents.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))

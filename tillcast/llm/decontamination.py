@@ -33,11 +33,12 @@ def mark_contamination(
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `hit_spans` (ranges of word numbers, end exclusive) and the sorted `item_ids` found.
 
-    A window is `window` consecutive words of a benchmark item, or all words of a shorter one; A to Z are lower-cased.
-    A word is hit if it lies in any occurrence of a window. A null text has no words, on either side, and an item with a
+    A window is `window` consecutive words of a benchmark item, or all words of a shorter one; A to Z are lower-cased. A
+    word is hit if it lies in any occurrence of a window. A null text has no words, on either side, and an item with a
     null id hits words without being listed. Every row is kept, whether its `doc_id` is null or repeated, and input
     columns with the added names are replaced. A benchmark whose windows exceed `max_broadcast_bytes` is cut into parts
-    of that size, for each of which the documents are scanned once.
+    of that size, for each of which the documents are scanned once. No documents give no rows, and an empty benchmark no
+    hits. A task holds about 100 bytes for each word of its longest text.
     """
     windows = benchmark_windows(benchmark, window)
     hits = _find_hits(documents, windows, max_broadcast_bytes)
@@ -66,7 +67,7 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows in which `mark_contamination` would find no hit, unchanged."""
+    """The rows in which `mark_contamination` would find no hit, unchanged; none of an empty table."""
     hits = _find_hits(documents, benchmark_windows(benchmark, window), max_broadcast_bytes)
     rows = documents.select(F.struct("*").alias("row"), _document_key().alias("document"))
     return rows.join(broadcast_if_small(hits.select("document").distinct()), "document", "left_anti").select("row.*")

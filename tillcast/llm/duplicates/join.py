@@ -31,7 +31,7 @@ class NearDuplicates:
 
     Nodes of up to `leaf_size` sets are compared exhaustively, and a tile holds two blocks of about `block_shingles`.
     Rows that share a `doc_id` are one document, for which the text of greatest hash stands. A text that is null or has
-    no words is linked with nothing.
+    no words is linked with nothing. A very long text is held whole, with a few 8-byte hashes for each of its bytes.
     """
 
     similarity: Similarity = Similarity()

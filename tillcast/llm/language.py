@@ -95,7 +95,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     """Add `lang_pred` and `score`, the share of the whole text's n-grams that this language has. Nothing is shuffled.
 
     Every row is kept, repeated or not, and input columns of those two names are replaced. A text that is null or has no
-    letter gets `und` and 0, as does every text if no language was learned. A tie goes to the commoner language.
+    letter gets `und` and 0, as does every text if no language was learned. A tie goes to the commoner language, and no
+    rows give no rows. A task holds about 30 bytes for each character of its longest text.
     """
     shared = share(documents.sparkSession, filters)
     best = map_texts("text", lambda texts: shared.value.predict(texts), "lang string, score double")

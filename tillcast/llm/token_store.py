@@ -100,7 +100,7 @@ def write_token_store(
 
     A null or empty text is just the end id. Every row is stored: null ids come first, and rows that share an id are
     ordered by a hash of their text. Other columns are ignored, and no rows give an empty store. The texts are shuffled
-    once; the ids, which are larger, go straight to their files.
+    once; the ids, which are larger, go straight to their files. A very long text is held whole, with its words and ids.
     """
     spark, options = documents.sparkSession, layout.writer_options()
     encoder = share(spark, DocumentEncoder(tokenizer_path))

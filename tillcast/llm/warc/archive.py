@@ -33,7 +33,8 @@ def archive_pages(
     Among equal payloads of at least `min_revisit_bytes`, the page with the largest id is the response and the others
     are revisits of it without a payload; if several rows have that id, each is a response. Null html is an empty
     payload, a null url or id leaves its header out, and a page without an id is always a response. Other columns are
-    ignored, and no rows give a folder without archives. `options` go to the data source.
+    ignored, and no rows give a folder without archives. A task holds a few copies of its longest page. `options` go to
+    the data source.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
