@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from abc import ABC, abstractmethod
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from pkgutil import resolve_name
 from typing import Any, ClassVar, Protocol
 
+from pyspark import cloudpickle
+from pyspark.ml import Transformer
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +19,7 @@ from tillcast.runtime import map_concurrently
 from tillcast.sources import files
 
 _DESCRIPTION = "model.json"
+_PICKLED = "pickle"
 
 
 class NotFittedError(RuntimeError):
@@ -25,8 +29,9 @@ class NotFittedError(RuntimeError):
 class FittedModel(ABC):
     """Base of the fitted forecasters, which are dataclasses.
 
-    Whatever grows with the data is a DataFrame field and is stored as Parquet, and an MLlib model stores itself.
-    All other fields are plain values whose size the settings fix, and are stored as JSON. Nothing is pickled.
+    Whatever grows with the data is a DataFrame field and is stored as Parquet, and an MLlib model stores itself. All
+    other fields are plain values whose size the settings fix, and are stored as JSON. Only a caller's own model that
+    has no way to store itself is pickled, so restore such a one only from a folder that you trust.
     """
 
     _kinds: ClassVar[dict[str, type[FittedModel]]] = {}
@@ -47,13 +52,11 @@ class FittedModel(ABC):
         values = {field.name: getattr(self, field.name) for field in fields(self)}
         tables = {name: value for name, value in values.items() if isinstance(value, DataFrame)}
         map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
-        models = {name: value for name, value in values.items() if isinstance(value, MLWritable)}
-        for name, model in models.items():
-            model.write().session(spark).save(f"{folder}/{name}")
+        models = {name: value for name, value in values.items() if isinstance(value, Transformer)}
         description = {
             "kind": type(self).__name__,
             "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},
-            "models": {name: f"{type(model).__module__}:{type(model).__qualname__}" for name, model in models.items()},
+            "models": {name: save_transformer(spark, model, f"{folder}/{name}") for name, model in models.items()},
             "values": {name: value for name, value in values.items() if name not in tables | models},
         }
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
@@ -68,10 +71,22 @@ class FittedModel(ABC):
             name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
             for name, schema in description["tables"].items()
         }
-        models = {name: resolve_name(kind).load(f"{folder}/{name}") for name, kind in description["models"].items()}
+        kinds = description["models"]
+        models = {name: load_transformer(spark, kind, f"{folder}/{name}") for name, kind in kinds.items()}
         return FittedModel._kinds[description["kind"]](**tables, **models, **description["values"])
 
 
+@dataclass(frozen=True)
+class ChainModel(FittedModel):
+    """A fitted `pyspark.ml` pipeline that ends in forecasts, so that it can be registered and served like any model."""
+
+    chain: Transformer
+
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Pass the requests through all stages."""
+        return self.chain.transform(requests)
+
+
 class Forecaster(Protocol):
     """Settings that can be fitted any number of times; each fit starts afresh."""
 
@@ -80,3 +95,19 @@ class Forecaster(Protocol):
 
     def settings(self) -> dict[str, Any]:
         """The settings as plain values, for the record of a run."""
+
+
+def save_transformer(spark: SparkSession, model: Transformer, path: str) -> str:
+    """Store an MLlib model, and return the kind under which `load_transformer` restores it."""
+    if isinstance(model, MLWritable):
+        model.write().session(spark).save(path)
+        return f"{type(model).__module__}:{type(model).__qualname__}"
+    files.write_bytes(spark, path, cloudpickle.dumps(model))
+    return _PICKLED
+
+
+def load_transformer(spark: SparkSession, kind: str, path: str) -> Transformer:
+    """Restore what `save_transformer` stored."""
+    if kind == _PICKLED:
+        return pickle.loads(files.read_bytes(spark, path))
+    return resolve_name(kind).read().session(spark).load(path)
