@@ -19,6 +19,8 @@ WEEKS = 150
 BIG_ID = 2**40 + 7
 STORES = [(1, "A", 9000), (2, " B ", None), (3, "", 400), (10, None, 700), (77, 'N"A,\r\né', 5), (78, "NA", 0)]
 
+_SUPPLIERS = tables.Table("supplier", "s_suppkey bigint, s_name string")
+_SHIPMENTS = tables.Table("lineitem", "l_suppkey bigint, l_shipdate date, l_quantity double")
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -70,6 +72,8 @@ def write_awkward_tables(folder: Path, clean_folder: Path) -> None:
         tables.RUN_METRICS: _run_metrics(random),
         tables.MODEL_ARTIFACTS: _artifacts(),
         tables.HOLIDAYS: [(date(year, 12, day), "Winter Feast") for year in range(2020, 2024) for day in (25, 26)],
+        _SUPPLIERS: [(1, "a"), (2, "a"), (3, "A"), (4, None), (5, ""), (6, "late")],
+        _SHIPMENTS: _shipments(np.random.default_rng(8)),
     }
     for table, rows in contents.items():
         write_table(folder / f"{table.name}.parquet", table, (rows[at] for at in random.permutation(len(rows))))
@@ -225,3 +229,13 @@ def _artifacts() -> list[tuple]:
     own_names = [(f"model {at}", at, None, text, moment(0)) for at, text in enumerate(metadata)]
     shared = [("best", at % 40 or None, aliases[at % 6], metadata[at % 13], moment(at * 7 % 5)) for at in range(60)]
     return [(BIG_ID - at, *row) for at, row in enumerate(own_names + shared)]
+
+
+def _shipments(random: np.random.Generator) -> list[tuple]:
+    """Lines of unknown and nameless suppliers, returns, unusable quantities, and a supplier who starts last."""
+    quantities = [None, float("nan"), float("inf"), -40.0, *map(float, range(12))]
+    rows = [
+        (int(random.integers(6)), friday(0, int(random.integers(1100))), quantities[random.integers(len(quantities))])
+        for _ in range(2500)
+    ]
+    return [*rows, *rows[:50], (None, friday(3), 1.0), (1, None, 1.0), (6, friday(0, 1099), 5.0)]

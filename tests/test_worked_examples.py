@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import friday
 from tests.helpers import packed
 from tillcast.functions import metrics
-from tillcast.functions.calendar import calendar_columns, step_date, step_number, week_ending
+from tillcast.functions.calendar import calendar_columns, step_number, week_ending
 from tillcast.models import FixedLinear, SeasonalNaive
 from tillcast.models.evaluation import backtest
 from tillcast.operators import lags
 from tillcast.operators.covariates import weeks_imputed_by_date, weeks_imputed_by_store
 from tillcast.operators.folds import fold_report, summary_columns, time_folds
 from tillcast.operators.series import from_long_format, limit_to, long_format, pack, unpack
-from tillcast.panel import Panel
+from tillcast.panel import WEEKLY, Panel
 from tillcast.runtime import small_frame
 from tillcast.sources.tables import COVARIATES, STORES
 
@@ -116,7 +116,7 @@ def test_calendar_weeks_are_iso_but_years_are_not(spark):
 def test_steps_start_on_the_first_friday_at_least_a_week_later(spark):
     ends = small_frame(spark, [(friday(0, days),) for days in (-1, 0, 1)], "ds date")
     ds = F.col("ds")
-    found = ends.select(week_ending(ds), step_date(ds, F.lit(1)), step_number(ds, F.lit(friday(40)), 39)).collect()
+    found = ends.select(week_ending(ds), WEEKLY.after(ds, F.lit(1)), step_number(ds, F.lit(friday(40)), 39)).collect()
     assert [tuple(row) for row in found] == [(friday(0), friday(1), None)] * 2 + [(friday(1), friday(2), 39)]
 
 

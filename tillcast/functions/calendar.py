@@ -64,12 +64,7 @@ def week_ending(day: Column) -> Column:
     return F.next_day(F.date_sub(day, 1), WEEK_ENDS_ON)
 
 
-def step_date(last_ds: Column, step: Column) -> Column:
-    """The date of a forecast step. Step 1 is the first Friday at least a week after `last_ds`."""
-    return F.date_add(week_ending(last_ds), step * DAYS_PER_WEEK)
-
-
 def step_number(last_ds: Column, ds: Column, horizon: int) -> Column:
-    """The inverse of `step_date`; null if `ds` is not one of the first `horizon` steps."""
+    """Which of the `horizon` Fridays `ds` is, from the first that lies a week or more after `last_ds`; else null."""
     weeks = F.datediff(ds, week_ending(last_ds)) / DAYS_PER_WEEK
     return F.when((weeks == F.floor(weeks)) & weeks.between(1, horizon), weeks.cast("int"))

@@ -24,7 +24,7 @@ from tillcast.operators.windows import before_holdout, hold_out
 from tillcast.panel import CONTEXT, FOLD_COUNT, FOLD_WEEKS, HORIZON, ROW_KEY, TARGET, WINDOWS, Panel
 from tillcast.runtime import MAX_CONCURRENT_ACTIONS, map_concurrently
 
-BACKTEST_COLUMNS = (*ROW_KEY, "fold", TARGET, "is_holiday", "yhat")
+BACKTEST_COLUMNS = ("ds", "fold", TARGET, "is_holiday", "yhat")
 HOLDOUT_COLUMNS = (*ROW_KEY, "step", TARGET, "is_holiday", "yhat")
 SERIES_PER_BUSY_CORE = 2000
 
@@ -57,7 +57,7 @@ class FoldProtocol:
 
     def split(self, panel: Panel) -> list[Fold]:
         """The folds of a panel of such series."""
-        return time_folds(unpack(panel.series.select(*ROW_KEY)), self.folds, self.weeks)
+        return time_folds(unpack(panel.series.select("ds")), self.folds, self.weeks)
 
 
 def backtest(forecaster: Forecaster, panel: Panel, folds: Sequence[Fold]) -> DataFrame:
@@ -68,7 +68,7 @@ def backtest(forecaster: Forecaster, panel: Panel, folds: Sequence[Fold]) -> Dat
     if isinstance(forecaster, SeasonalNaive):
         cutoff = F.coalesce(*(F.when(fold.validates(), fold.train_end) for fold in folds))
         rows = validation_rows(unpack(panel.series), folds).withColumn("cutoff", cutoff)
-        return forecaster.at_own_cutoffs(panel, rows).select(*BACKTEST_COLUMNS)
+        return forecaster.at_own_cutoffs(panel, rows).select(*panel.spec.keys, *BACKTEST_COLUMNS)
     return score_folds(run_fits(panel, forecaster.fit, _training_panels(panel, folds)), panel, folds)
 
 
@@ -135,10 +135,10 @@ def _training_panels(panel: Panel, folds: Sequence[Fold]) -> list[Panel]:
 
 def score_folds(models: Sequence[FittedModel], panel: Panel, folds: Sequence[Fold]) -> DataFrame:
     """Let each fold's model forecast its validation rows. It gets them without their sales, which are joined back."""
-    actuals = validation_rows(unpack(panel.series), folds)
+    actuals, key = validation_rows(unpack(panel.series), folds), [*panel.spec.keys, "ds"]
 
     def forecast(model: FittedModel, fold: Fold) -> DataFrame:
-        return model.predict(actuals.where(fold.validates()).drop(TARGET, "fold")).select(*ROW_KEY, "yhat")
+        return model.predict(actuals.where(fold.validates()).drop(TARGET, "fold")).select(*key, "yhat")
 
     forecasts = union_all(map_concurrently(panel.series.sparkSession, forecast, models, folds))
-    return actuals.join(forecasts.hint("merge"), list(ROW_KEY), "left").select(*BACKTEST_COLUMNS)
+    return actuals.join(forecasts.hint("merge"), key, "left").select(*panel.spec.keys, *BACKTEST_COLUMNS)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from tillcast.models.base import FittedModel
 from tillcast.models.recursion import Recursion, fill_gaps
-from tillcast.operators.lags import lag_feature_names, with_lag_features
+from tillcast.operators.lags import rolling_statistics, row_lags
 from tillcast.operators.quantiles import column_medians
 from tillcast.operators.series import unpack
-from tillcast.panel import Panel
+from tillcast.panel import Panel, PanelSpec
 from tillcast.runtime import checkpoint
 
 DEFAULT_COEFFICIENTS = {"lag_1": 0.6, "lag_2": -0.1, "lag_52": 0.3, "rolling_mean_4": 0.2, "rolling_std_4": -0.1}
@@ -32,10 +32,10 @@ class FixedLinear:
 
     def fit(self, panel: Panel) -> FixedLinearModel:
         """Take each feature's median over the history, or 0 if it never has a value."""
-        features = lag_feature_names(self.lags, self.windows)
-        lagged = checkpoint(with_lag_features(unpack(panel.series), self.lags, self.windows).select(*features))
-        medians = dict.fromkeys(features, 0.0) | column_medians(lagged, features)
-        return FixedLinearModel(panel.series, medians, **self.settings())
+        features = row_lags(self.lags, keys=panel.spec.keys) | rolling_statistics(self.windows, keys=panel.spec.keys)
+        lagged = checkpoint(unpack(panel.series).withColumns(features).select(*features))
+        medians = dict.fromkeys(features, 0.0) | column_medians(lagged, list(features))
+        return FixedLinearModel(panel.series, asdict(panel.spec), medians, **self.settings())
 
     def settings(self) -> dict[str, Any]:
         """The settings as plain values."""
@@ -47,6 +47,7 @@ class FixedLinearModel(FittedModel):
     """The rule, the packed history it starts from, and the medians of its features."""
 
     history: DataFrame
+    spec: dict[str, Any]
     medians: dict[str, float]
     coefficients: dict[str, float]
     intercept: float
@@ -61,4 +62,5 @@ class FixedLinearModel(FittedModel):
             filled = fill_gaps(features, medians)
             return sum(weight * filled[name] for name, weight in coefficients.items()) + intercept
 
-        return Recursion(rule, self.lags, self.windows).forecast(self.history, requests, requests.columns)
+        recursion = Recursion(rule, self.lags, self.windows, spec=PanelSpec.restore(self.spec))
+        return recursion.forecast(self.history, requests, requests.columns)

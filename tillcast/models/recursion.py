@@ -19,7 +19,7 @@ from tillcast.batches import flat_values, from_flat, list_sizes
 from tillcast.functions.arrays import as_doubles
 from tillcast.operators.lags import lag_feature_names
 from tillcast.operators.series import join_known_sales, pack, unpack
-from tillcast.panel import DAYS_PER_WEEK
+from tillcast.panel import SALES, PanelSpec
 
 # Maps named feature vectors, one element per series, to that week's forecasts.
 Rule = Callable[[Mapping[str, np.ndarray]], np.ndarray]
@@ -43,6 +43,7 @@ class Recursion:
     windows: Sequence[int]
     known_features: Sequence[str] = ()
     floor: bool = True
+    spec: PanelSpec = SALES
 
     def forecast(self, series: DataFrame, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep` of the distinct requests and their `yhat`, given the packed history `series`.
@@ -50,15 +51,16 @@ class Recursion:
         A series visits its requested dates in order and no others. Each forecast becomes its row for that date,
         replacing any actual, so a request inside the history never sees its own date or later ones.
         """
-        packed = pack(requests.select(*keep, as_doubles(self.known_features).alias("features")))
+        packed = pack(requests.select(*keep, as_doubles(self.known_features).alias("features")), self.spec.keys)
 
         def advance(*columns: pa.Array) -> pa.Array:
             starts = range(0, len(columns[0]), SERIES_PER_CHUNK)
             chunks = ([column.slice(start, SERIES_PER_CHUNK) for column in columns] for start in starts)
             return pa.concat_arrays([self._advance(*chunk) for chunk in chunks])
 
-        forecasts = F.arrow_udf(advance, "array<double>")("known.ds", "known.sales", "ds", F.flatten("features"))
-        return unpack(join_known_sales(packed, series).select(*keep, forecasts.alias("yhat")))
+        known_times, times = (F.transform(dates, self.spec.step.position) for dates in ("known.ds", "ds"))
+        forecasts = F.arrow_udf(advance, "array<double>")(known_times, "known.sales", times, F.flatten("features"))
+        return unpack(join_known_sales(packed, series, self.spec.keys).select(*keep, forecasts.alias("yhat")))
 
     def _advance(self, known_ds: pa.Array, known_sales: pa.Array, ds: pa.Array, features: pa.Array) -> pa.Array:
         """One list of forecasts per series. All their rows share one timeline, sorted by series and date."""
@@ -88,7 +90,7 @@ class Recursion:
     ) -> dict[str, np.ndarray]:
         columns = []
         for lag in self.lags:
-            wanted = timeline[rows] - lag * DAYS_PER_WEEK
+            wanted = timeline[rows] - lag * self.spec.step.span
             found = np.searchsorted(timeline, wanted)
             columns.append(sales[np.where(timeline[found] == wanted, found, -1)])
         for size in self.windows:

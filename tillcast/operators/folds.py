@@ -46,7 +46,7 @@ def time_folds(rows: DataFrame, count: int = FOLD_COUNT, weeks: int = FOLD_WEEKS
     dates = sorted(rows_by_date)
     needed = (count + 1) * weeks
     if len(dates) < needed:
-        raise ValueError(f"{count} fold(s) of {weeks} weeks need {needed} dates, but the history has {len(dates)}")
+        raise ValueError(f"{count} fold(s) of length {weeks} need {needed} dates, but the history has {len(dates)}")
 
     def fold(number: int, train: list[date], valid: list[date]) -> Fold:
         sizes = (sum(rows_by_date[day] for day in days) for days in (train, valid))

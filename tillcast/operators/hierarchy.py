@@ -12,7 +12,7 @@ from tillcast.functions.text import series_id
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.series import until
-from tillcast.panel import SERIES, TARGET
+from tillcast.panel import SALES, SERIES, TARGET, PanelSpec
 from tillcast.runtime import checkpoint
 
 STATISTICS = ("mean", "median")
@@ -56,16 +56,17 @@ def join_pooled_statistics(rows: DataFrame, pooled: DataFrame, by: Sequence[str]
     return rows
 
 
-def fallback_medians(gaps: DataFrame, series: DataFrame, gap_count: int) -> DataFrame:
-    """For rows of `cutoff` and series, the `median` up to then of the department, else of the store, else of the chain.
+def fallback_medians(gaps: DataFrame, series: DataFrame, gap_count: int, spec: PanelSpec = SALES) -> DataFrame:
+    """For rows of `cutoff` and series, the `median` up to then of their nearest fallback level, else of the panel.
 
     Which of these pools had a value by then is settled first, so that medians are computed only where they are used.
     """
     first_value = F.array_min(F.zip_with("ds", TARGET, lambda ds, sales: F.when(sales.isNotNull(), ds)))
-    members = series.withColumn("since", first_value).select("ds", TARGET, "since", _pools())
+    pools = F.posexplode(F.array(*(F.to_json(F.struct(*level)) for level in spec.fallbacks), F.lit(""))).alias(*_POOL)
+    members = series.withColumn("since", first_value).select("ds", TARGET, "since", pools)
     openings = members.groupBy(*_POOL).agg(F.min("since").alias("since"))
-    options = join_lookup(gaps.select("*", _pools()), checkpoint(openings), _POOL, "inner").where("since <= cutoff")
-    nearest = F.min_by(F.struct(*_POOL), F.array_position(F.lit(["dept", "store", "global"]), F.col("level")))
+    options = join_lookup(gaps.select("*", pools), checkpoint(openings), _POOL, "inner").where("since <= cutoff")
+    nearest = F.min_by(F.struct(*_POOL), "level")
     chosen = checkpoint(options.groupBy(*gaps.columns).agg(nearest.alias("pool")).select(*gaps.columns, "pool.*"))
 
     keys = ["cutoff", *_POOL]

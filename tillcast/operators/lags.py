@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import array_mean, array_std, newest
-from tillcast.operators.series import join_known_sales, pack, sales_weeks_earlier
-from tillcast.panel import DAYS_PER_WEEK, LAGS, SEASON, SERIES, TARGET, WINDOWS
+from tillcast.operators.series import join_known_sales, pack, sales_earlier
+from tillcast.panel import LAGS, SALES, SEASON, SERIES, TARGET, WINDOWS, PanelSpec
 
 
 def lag_names(lags: Sequence[int] = LAGS) -> list[str]:
@@ -36,11 +36,11 @@ def row_lags(lags: Sequence[int] = LAGS, value: str = TARGET, keys: Sequence[str
     return dict(zip(lag_names(lags), (F.lag(value, lag).over(in_order) for lag in lags), strict=True))
 
 
-def calendar_lags(lags: Sequence[int] = LAGS, value: str = TARGET, keys: Sequence[str] = SERIES) -> dict[str, Column]:
-    """`lag_k` is the value exactly k weeks earlier, null if that week has no row. Forecasts are made from these."""
-    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("ds"))
-    frames = (by_day.rangeBetween(-DAYS_PER_WEEK * lag, -DAYS_PER_WEEK * lag) for lag in lags)
-    return dict(zip(lag_names(lags), (F.max(value).over(frame) for frame in frames), strict=True))
+def calendar_lags(lags: Sequence[int] = LAGS, spec: PanelSpec = SALES) -> dict[str, Column]:
+    """`lag_k` is the target exactly k steps earlier, null if there is no such row. Forecasts are made from these."""
+    in_time, span = Window.partitionBy(*spec.keys).orderBy(spec.step.position(spec.time)), spec.step.span
+    frames = (in_time.rangeBetween(-span * lag, -span * lag) for lag in lags)
+    return dict(zip(lag_names(lags), (F.max(spec.target).over(frame) for frame in frames), strict=True))
 
 
 def rolling_statistics(
@@ -91,7 +91,7 @@ def join_tail_statistics(requests: DataFrame, series: DataFrame, windows: Sequen
 
 def join_calendar_lags(requests: DataFrame, series: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add to each request the `calendar_lags` that the packed history can supply."""
-    found = (sales_weeks_earlier(lag).alias(name) for lag, name in zip(lags, lag_names(lags), strict=True))
+    found = (sales_earlier(lag).alias(name) for lag, name in zip(lags, lag_names(lags), strict=True))
     return join_known_sales(requests, series).select(*requests.columns, *found)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType
 
 from tillcast.functions.text import ID_SEPARATOR, series_id
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.panel import DAYS_PER_WEEK, SERIES, TARGET
+from tillcast.operators.keys import dates_are_unique
+from tillcast.panel import SERIES, TARGET, WEEKLY, Panel, PanelSpec, TimeStep
 from tillcast.runtime import store_bucketed
 
 
@@ -30,16 +31,29 @@ def pack(rows: DataFrame, keys: Sequence[str] = SERIES, only: Column | None = No
     return gathered.select(*keys, *(f"rows.`{name}`" for name in fields))
 
 
+def pack_history(rows: DataFrame, keys: Sequence[str] = SERIES, only: Column | None = None) -> DataFrame:
+    """`pack` for rows that lags will count. Reading it fails at a key that is incomplete or has rows that disagree."""
+    return pack(rows, keys, only).where(dates_are_unique(F.col("ds"), keys))
+
+
+def described_panel(rows: DataFrame, spec: PanelSpec) -> Panel:
+    """Any table as a stored `Panel`, under the standard names of its `spec`."""
+    standard = spec.standard()
+    series = pack_history(spec.with_standard_names(rows), standard.keys)
+    return Panel(store_bucketed(series, standard.keys, "series"), spec=standard)
+
+
 def unpack(series: DataFrame) -> DataFrame:
     """The inverse of `pack`: one row per array position, with the other columns repeated."""
     rows = F.inline(F.arrays_zip(*_array_columns(series)))
     return series.select(*scalar_columns(series), rows).select(*series.columns)
 
 
-def distinct_by_series(rows: DataFrame) -> DataFrame:
-    """The distinct rows, partitioned so that windows, joins and aggregates by series need no further shuffle."""
+def distinct_by_series(rows: DataFrame, checked: bool = False) -> DataFrame:
+    """The distinct rows, partitioned so that no work by series shuffles them; `checked` as by `pack_history`."""
     others = F.struct(*(name for name in rows.columns if name not in SERIES))
     gathered = rows.groupBy(*SERIES).agg(F.collect_set(others).alias("rows"))
+    gathered = gathered.where(dates_are_unique(F.col("rows.ds"))) if checked else gathered
     return gathered.select(*SERIES, F.inline("rows")).select(*rows.columns)
 
 
@@ -54,19 +68,19 @@ def length() -> Column:
 
 
 def join_known_sales(
-    rows: DataFrame, series: DataFrame, by: Sequence[str] = (), extras: Sequence[str] = ()
+    rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES, extras: Sequence[str] = ()
 ) -> DataFrame:
     """Put each series' packed history beside its rows, as `known.ds` and `known.sales`; null if it has none.
 
     Both sides grow with the data, so the hint keeps Spark from broadcasting one on a low estimate of its size.
     """
-    known = series.select(*by, *SERIES, F.struct("ds", F.col(TARGET).alias("sales")).alias("known"), *extras)
-    return rows.join(known.hint("merge"), [*by, *SERIES], "left")
+    known = series.select(*keys, F.struct("ds", F.col(TARGET).alias("sales")).alias("known"), *extras)
+    return rows.join(known.hint("merge"), list(keys), "left")
 
 
-def sales_weeks_earlier(weeks: int, ds: Column | str = "ds") -> Column:
-    """After `join_known_sales`, the sales exactly `weeks` before the row's date; null if that week has no row."""
-    position = F.array_position("known.ds", F.date_sub(ds, weeks * DAYS_PER_WEEK))
+def sales_earlier(steps: int, ds: Column | str = "ds", step: TimeStep = WEEKLY) -> Column:
+    """After `join_known_sales`, the sales exactly so many `steps` before the row's date; null without such a row."""
+    position = F.array_position("known.ds", step.shift(ds, -steps))
     return F.get("known.sales", position.cast("int") - 1)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import array_mean, array_median, array_std
-from tillcast.functions.calendar import step_date, step_number
+from tillcast.functions.calendar import step_number
 from tillcast.operators.series import distinct_by_series, length, pack, slice_series
-from tillcast.panel import CONTEXT, HORIZON, ROW_KEY, SERIES, TARGET
+from tillcast.panel import CONTEXT, HORIZON, ROW_KEY, SALES, SERIES, TARGET, PanelSpec
 
 SCALERS = ("standard", "robust")
 TREND_POINTS = 25
@@ -120,10 +120,10 @@ def patch_contexts(
     return patches.withColumns({"patch_mean": array_mean(patch), "patch_std": array_std(patch, sample=False)})
 
 
-def future_grid(contexts: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One row per series and `step`, dated on the Fridays that follow the series' own `last_ds`."""
+def future_grid(contexts: DataFrame, horizon: int = HORIZON, spec: PanelSpec = SALES) -> DataFrame:
+    """One row per series and `step`, with the dates that follow the series' own `last_ds`."""
     steps = contexts.withColumn("step", F.explode(_positions(horizon)))
-    return steps.select(*SERIES, step_date(F.col("last_ds"), F.col("step")).alias("ds"), "step")
+    return steps.select(*spec.keys, spec.step.after(F.col("last_ds"), F.col("step")).alias(spec.time), "step")
 
 
 def answer_requests(requests: DataFrame, forecasts: DataFrame, horizon: int = HORIZON) -> DataFrame:

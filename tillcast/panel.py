@@ -1,15 +1,19 @@
 """The vocabulary that every module shares: key columns, default settings and the `Panel` that models learn from.
 
-A *series* is the weekly sales of one department in one store. A series has at most one row per date, so its size
-is bounded by the calendar however large the chain grows. It is the only group that is ever held in one place;
-stores, departments, dates and the chain as a whole are treated as unbounded.
+A *series* is the weekly sales of one department in one store. A series has at most one row per date, so its size is
+bounded by the calendar however large the chain grows. It is the only group that is ever held in one place; stores,
+departments, dates and the chain as a whole are treated as unbounded. A `PanelSpec` describes a panel with other keys or
+another time step.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SERIES = ("store", "dept")
 ROW_KEY = ("store", "dept", "ds")
@@ -36,17 +40,115 @@ DAYS_PER_WEEK = 7
 WEEK_ENDS_ON = "Fri"
 
 
+@dataclass(frozen=True)
+class TimeStep:
+    """The distance between two rows of a series: `count` times a 'day', 'week', 'month' or 'month_end'.
+
+    Months keep the day of the month, and 'month_end' is for panels dated on the last. `ends_on` is the weekday of a
+    panel's future dates, where they are not simply to follow on from the last one.
+    """
+
+    unit: str = "week"
+    count: int = 1
+    ends_on: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.unit not in ("day", "week", "month", "month_end") or self.count < 1:
+            raise ValueError(f"a step is one or more days, weeks, months or month_ends, not {self.count} {self.unit}")
+
+    @staticmethod
+    def parse(text: str) -> TimeStep:
+        """A step written like 'day' or '3 months'."""
+        count, _, unit = text.rpartition(" ")
+        return TimeStep(unit.removesuffix("s"), int(count or 1))
+
+    @property
+    def span(self) -> int:
+        """How far a step moves the `position`."""
+        return self.count * (DAYS_PER_WEEK if self.unit == "week" else 1)
+
+    def position(self, ds: Column | str) -> Column:
+        """A date's number among all days, or among all months."""
+        return F.year(ds) * 12 + F.month(ds) if self.unit.startswith("month") else F.unix_date(ds)
+
+    def shift(self, ds: Column | str, steps: Column | int) -> Column:
+        """The date so many steps later, or earlier if they are negative."""
+        shifted = (F.add_months if self.unit.startswith("month") else F.date_add)(ds, steps * self.span)
+        return F.last_day(shifted) if self.unit == "month_end" else shifted
+
+    def after(self, last_ds: Column, steps: Column) -> Column:
+        """The date of a forecast so many steps beyond the end of a series."""
+        return self.shift(F.next_day(F.date_sub(last_ds, 1), self.ends_on) if self.ends_on else last_ds, steps)
+
+
+@dataclass(frozen=True)
+class PanelSpec:
+    """A panel's columns, its `step`, and its `season` in steps. Without a `holiday` column all rows weigh the same.
+
+    `fallbacks` are the groups of keys, nearest first, whose median stands in for a series without history. The whole
+    panel is always the last.
+    """
+
+    keys: Sequence[str]
+    time: str = "ds"
+    target: str = TARGET
+    holiday: str | None = None
+    step: TimeStep = TimeStep()
+    season: int = SEASON
+    fallbacks: Sequence[Sequence[str]] = ()
+
+    def __post_init__(self) -> None:
+        if not self.keys or self.season < 1 or not all(level and {*level} <= {*self.keys} for level in self.fallbacks):
+            raise ValueError("a panel needs keys, a season of at least one step, and fallback levels made of its keys")
+
+    @staticmethod
+    def restore(values: Mapping[str, Any]) -> PanelSpec:
+        """The inverse of `dataclasses.asdict`."""
+        return PanelSpec(**{**values, "step": TimeStep(**values["step"])})
+
+    def standard(self) -> PanelSpec:
+        """The same panel under the column names that operators work with, which clash with none of their own."""
+        names = self._standard_names()
+        keys, *fallbacks = ([names[key] for key in level] for level in (self.keys, *self.fallbacks))
+        return replace(self, keys=keys, time="ds", target=TARGET, holiday="is_holiday", fallbacks=fallbacks)
+
+    def with_standard_names(self, rows: DataFrame) -> DataFrame:
+        """The panel's columns as `standard` describes them. A target of NaN becomes null."""
+        own = [*self.keys, self.time, self.target, *filter(None, [self.holiday])]
+        if missing := [name for name in own if name not in rows.columns]:
+            raise ValueError(f"the panel lacks the column(s) {', '.join(missing)}")
+        column = {name: F.col(f"`{name}`") for name in own}
+        target = F.nanvl(column[self.target].cast("double"), F.lit(None))
+        holiday = column.get(self.holiday, F.lit(False)).cast("boolean")
+        typed = rows.select(*map(column.get, self.keys), column[self.time].cast("date"), target, holiday)
+        return typed.toDF(*self._standard_names().values(), "is_holiday")
+
+    def with_own_names(self, rows: DataFrame) -> DataFrame:
+        """Give keys, time and target their names back."""
+        own = {standard: name for name, standard in self._standard_names().items()}
+        return rows.toDF(*(own.get(name, name) for name in rows.columns))
+
+    def _standard_names(self) -> dict[str, str]:
+        return {key: f"key_{number}" for number, key in enumerate(self.keys)} | {self.time: "ds", self.target: TARGET}
+
+
+WEEKLY = TimeStep("week", ends_on=WEEK_ENDS_ON)
+SALES = PanelSpec(SERIES, holiday="is_holiday", step=WEEKLY, fallbacks=(("dept",), ("store",)))
+
+
 @dataclass(frozen=True)
 class Panel:
     """What a forecaster is fitted on.
 
-    `series` is the history with one row per series, as `operators.series.pack` makes it. `covariates` has one row
-    per store and week and `stores` one row per store; forecasters that use neither accept `None`.
+    `series` is the history with one row per series, as `operators.series.pack` makes it. `covariates` has one row per
+    store and week and `stores` one row per store; forecasters that use neither accept `None`. `SeasonalNaive` and
+    `FixedLinear` take any `spec`; the others need the sales.
     """
 
     series: DataFrame
     covariates: DataFrame | None = None
     stores: DataFrame | None = None
+    spec: PanelSpec = SALES
 
     def __post_init__(self) -> None:
         if TARGET not in self.series.columns:
