@@ -1,7 +1,12 @@
-"""Jobs that take in and hand out CSV files."""
+"""Jobs that take in and hand out deliveries.
+
+Those that read delivered lines take either a folder with the table `csv_lines` or one of numbered delivery folders.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,27 +15,74 @@ from tillcast.functions.text import request_id
 from tillcast.models import SeasonalNaive
 from tillcast.operators.forecast_log import summarise_forecasts
 from tillcast.operators.joins import join_lookup
-from tillcast.operators.profiling import inventory
+from tillcast.operators.keys import classify_keys, require_good_keys
+from tillcast.operators.profiling import inventory, union_all
 from tillcast.operators.series import pack
 from tillcast.operators.submission import mismatches_with_own_templates
 from tillcast.panel import SERIES, TARGET, Panel
 from tillcast.plans.steps import FORECAST_METRICS, output_folder, write_submission
 from tillcast.runtime import checkpoint, concurrently, map_concurrently
 from tillcast.sources import csv_files, deliveries
+from tillcast.sources.delivery_folders import read_delivery_folders
 from tillcast.sources.stored_table import rewrite
-from tillcast.sources.tables import BUNDLE, COVARIATES, CSV_LINES, HISTORY, REQUESTS, STORES, Inputs, Table
+from tillcast.sources.tables import BUNDLE, COVARIATES, CSV_LINES, FEED, HISTORY, REQUESTS, STORES, Inputs, Table
 from tillcast.tracking.runs import Run
 
 
+def ingest_delivery_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn numbered folders of untrusted files into the table `ingested/csv_lines`, with a row for every line.
+
+    Empty and unreadable files are listed in `reports/skipped_files`. A rerun replaces both, so it adds no line twice.
+    """
+    delivered, folder = read_delivery_folders(spark, input_dir), output_folder(spark, output_dir)
+    table, _ = concurrently(
+        spark,
+        lambda: rewrite(delivered.lines, f"{folder}/ingested/{CSV_LINES.name}.parquet"),
+        lambda: csv_files.write_csv(delivered.skipped, f"{folder}/reports/skipped_files"),
+    )
+    return spark.read.schema(CSV_LINES.schema).parquet(table)
+
+
+def ingest_typed_panel(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = (HISTORY.name, FEED.name),
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Load typed tables into one with unique keys, setting aside the rows whose key is incomplete or in conflict.
+
+    Returns each distinct row with its `copies` and `status`. The 'ok' ones go to `ingested`, under the name of the
+    first table, and the others to `quarantine`; a rerun replaces both. Sales, requests, covariates and stores know
+    their own `keys` and `values`. With `strict`, a bad key fails the job before anything is written.
+    """
+    inputs, name = Inputs(spark, input_dir), tables[0]
+    known = next((table for table in BUNDLE.values() if table.name == name), None)
+    types = {field.name: field.dataType for field in StructType.fromDDL(known.schema)} if known else {}
+    if not (keys := keys or (known and known.copy_key)):
+        raise ValueError(f"name the key columns of {name}")
+    sources = {table: inputs.read_any(table) for table in tables}
+    columns = [*keys, *(column for column in values or types or sources[name].columns if column not in keys)]
+    if missing := [f"{table}.{each}" for table in tables for each in columns if each not in sources[table].columns]:
+        raise ValueError(f"the input lacks the column(s) {', '.join(missing)}")
+
+    typed = [F.col(column).cast(types[column]) if column in types else F.col(column) for column in columns]
+    classified = checkpoint(classify_keys(union_all(rows.select(*typed) for rows in sources.values()), keys))
+    if strict:
+        require_good_keys(classified, keys)
+    is_ok = F.col("status") == "ok"
+    _write_ingested(classified.where(is_ok).select(*columns), classified.where(~is_ok), output_dir, name)
+    return classified
+
+
 def raw_bundle_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivery for the five expected CSV files and describe each file.
 
     Each incomplete delivery is reported once in `reports/incomplete_bundles`, with all the files it lacks.
     """
-    files = checkpoint(deliveries.bundle_inventory(Inputs(spark, input_dir).read(CSV_LINES)))
-    report_path = f"{output_folder(spark, output_dir)}/reports/incomplete_bundles"
-    csv_files.write_csv(deliveries.incomplete_bundles(files), report_path)
-    return files
+    return _take_inventory(Inputs(spark, input_dir).delivered_lines(), output_folder(spark, output_dir))
 
 
 def ingest_sales_csv(
@@ -77,9 +129,9 @@ def delivery_to_submission(spark: SparkSession, input_dir: str, output_dir: str
     else, and no forecast is missing; `reports/delivery_checks` says why not. All bundles share the same Spark jobs.
     """
     folder, by = output_folder(spark, output_dir), ["bundle_id"]
-    files = raw_bundle_inventory(spark, input_dir, folder)
-    complete = checkpoint(files.where("bundle_complete").select(*by).distinct())
-    lines = join_lookup(Inputs(spark, input_dir).read(CSV_LINES), complete, by, "inner")
+    delivered = Inputs(spark, input_dir).delivered_lines()
+    complete = checkpoint(_take_inventory(delivered, folder).where("bundle_complete").select(*by).distinct())
+    lines = join_lookup(delivered, complete, by, "inner")
 
     def good_rows(table: Table) -> DataFrame:
         classified, is_ok = checkpoint(deliveries.classify_lines(lines, table, by)), F.col("status") == "ok"
@@ -114,17 +166,27 @@ def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, table:
     Both outputs are rebuilt from all lines, so a rerun adds no row twice. With `strict`, any line that is not 'ok'
     fails the job before anything is written.
     """
-    lines = Inputs(spark, input_dir).read(CSV_LINES)
+    lines = Inputs(spark, input_dir).delivered_lines()
     classified = checkpoint(deliveries.classify_lines(lines, table))
     if strict:
         deliveries.require_clean(classified)
 
-    folder, is_ok = output_folder(spark, output_dir), F.col("status") == "ok"
+    is_ok = F.col("status") == "ok"
     accepted = classified.where(is_ok).drop("status", *lines.columns)
-    refused = classified.where(~is_ok).select(*lines.columns, "status")
+    _write_ingested(accepted, classified.where(~is_ok).select(*lines.columns, "status"), output_dir, table.name)
+    return classified.select("line_id", "status", *accepted.columns)
+
+
+def _write_ingested(accepted: DataFrame, refused: DataFrame, output_dir: str | None, name: str) -> None:
+    folder = output_folder(accepted.sparkSession, output_dir)
     concurrently(
-        spark,
-        lambda: rewrite(accepted, f"{folder}/ingested/{table.name}.parquet"),
-        lambda: rewrite(refused, f"{folder}/quarantine/{table.name}"),
+        accepted.sparkSession,
+        lambda: rewrite(accepted, f"{folder}/ingested/{name}.parquet"),
+        lambda: rewrite(refused, f"{folder}/quarantine/{name}"),
     )
-    return classified.select("line_id", "status", *accepted.columns)
+
+
+def _take_inventory(lines: DataFrame, folder: str) -> DataFrame:
+    files = checkpoint(deliveries.bundle_inventory(lines))
+    csv_files.write_csv(deliveries.incomplete_bundles(files), f"{folder}/reports/incomplete_bundles")
+    return files

@@ -1,7 +1,8 @@
 """The input tables: their declared schemas, and how they are read from a folder.
 
-An input folder holds each table as Parquet (`sales_history.parquet`, a file or a folder). The five tables of a
-delivery may instead be the CSV files that stores send (`train.csv` and so on). No schema is ever inferred.
+An input folder holds each table as Parquet (`sales_history.parquet`, a file or a folder). The five tables of a delivery
+may instead be the CSV files that stores send (`train.csv` and so on). No schema is ever inferred. Reading the history,
+covariates or stores for a model fails at a key that is incomplete or has rows that disagree.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.functions.text import DATE_FORMAT
-from tillcast.operators.series import distinct_by_series, pack, store_series
+from tillcast.operators.keys import unique_rows
+from tillcast.operators.series import distinct_by_series, pack_history, store_series
 from tillcast.panel import FIGURE, MEASURES, ROW_KEY, TARGET, Panel
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources import files
+from tillcast.sources.delivery_folders import LINES_SCHEMA, Store, read_delivery_folders
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,7 @@ COVARIATES = Table(
 STORES = Table(
     "stores",
     "store bigint, store_type string, store_size bigint",
+    ("store",),
     csv_file="stores.csv",
     csv_header="Store,Type,Size",
 )
@@ -66,7 +70,7 @@ TEMPLATE = Table(
     csv_file="sampleSubmission.csv",
     csv_header="Id,Weekly_Sales",
 )
-CSV_LINES = Table("csv_lines", "line_id bigint, bundle_id bigint, file_name string, line_no bigint, line_text string")
+CSV_LINES = Table("csv_lines", LINES_SCHEMA)
 FEED = Table(
     "sales_feed",
     "report_id bigint, store bigint, dept bigint, ds date, weekly_sales double, is_holiday boolean, "
@@ -127,6 +131,16 @@ class Inputs:
         self.require(table)
         return read_delivered_csv(self.spark, f"{self.folder}/{table.csv_file}", table)
 
+    def read_any(self, name: str) -> DataFrame:
+        """A Parquet table of the caller's own, with the columns that it was stored with."""
+        return self.spark.read.parquet(files.current_edition(self.spark, f"{self.folder}/{name}.parquet"))
+
+    def delivered_lines(self) -> DataFrame:
+        """The table `csv_lines`, or without one the lines of the folder's numbered delivery folders."""
+        if self.has(CSV_LINES) or all(problem for *_, problem in Store.at(self.spark, self.folder).entries()):
+            return self.read(CSV_LINES)
+        return read_delivery_folders(self.spark, self.folder).lines
+
     def distinct(self, table: Table) -> DataFrame:
         """The rows with copies removed."""
         rows = self.read(table)
@@ -134,18 +148,18 @@ class Inputs:
 
     def history(self, columns: Sequence[str] = FIGURE) -> DataFrame:
         """The keys and `columns` of the distinct history rows, partitioned by series."""
-        return distinct_by_series(self.read(HISTORY).select(*ROW_KEY, *columns))
+        return distinct_by_series(self.read(HISTORY).select(*ROW_KEY, *columns), checked=True)
 
     def series(self, columns: Sequence[str] = FIGURE) -> DataFrame:
         """The history with one row per series. Weeks whose sales are null keep their place."""
-        return pack(self.read(HISTORY).select(*ROW_KEY, *columns))
+        return pack_history(self.read(HISTORY).select(*ROW_KEY, *columns))
 
     def observed_series(self, columns: Sequence[str] = FIGURE, keep_empty: bool = False) -> DataFrame:
         """`series` without the weeks whose sales are null. A series left without any stays only with `keep_empty`."""
         rows, has_sales = self.read(HISTORY), F.isnotnull(TARGET)
         if keep_empty:
-            return pack(rows.select(*ROW_KEY, *columns), only=has_sales)
-        return pack(rows.where(has_sales).select(*ROW_KEY, *columns))
+            return pack_history(rows.select(*ROW_KEY, *columns), only=has_sales)
+        return pack_history(rows.where(has_sales).select(*ROW_KEY, *columns))
 
     def sales_panel(self, series: DataFrame | None = None) -> Panel:
         """The history, or the given part of it, computed once for forecasters that read nothing else."""
@@ -153,10 +167,14 @@ class Inputs:
 
     def panel(self, series: DataFrame | None = None) -> Panel:
         """The history, or the given part of it, computed once and bundled with covariates and stores."""
-        self.require(HISTORY, COVARIATES, STORES)
-        series = self.series() if series is None else series
-        tables = concurrently(self.spark, lambda: store_series(series), lambda: checkpoint(self.distinct(COVARIATES)))
-        return Panel(*tables, self.read(STORES))
+        self.require(*([HISTORY] if series is None else []), COVARIATES, STORES)
+        tables = concurrently(
+            self.spark,
+            lambda: store_series(self.series() if series is None else series),
+            lambda: checkpoint(unique_rows(self.read(COVARIATES), COVARIATES.copy_key)),
+            lambda: checkpoint(unique_rows(self.read(STORES), STORES.copy_key)),
+        )
+        return Panel(*tables)
 
 
 def read_delivered_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
