@@ -60,7 +60,7 @@ class TrainingMatrix:
     @property
     def known_features(self) -> list[str]:
         """The features that are known in advance: every other numeric or boolean column, keys included."""
-        return [name for name in _numeric_columns(self.unfilled) if name not in (TARGET, *self.sales_features)]
+        return [name for name in numeric_columns(self.unfilled) if name not in (TARGET, *self.sales_features)]
 
     @property
     def sales_features(self) -> list[str]:
@@ -80,7 +80,7 @@ def training_matrix(
     `by_calendar` counts the lags in weeks instead of rows, as forecasting always does. The two differ after a gap.
     """
     spark = panel.series.sparkSession
-    own_columns = [name for name in _numeric_columns(unpack(panel.series)) if name not in (*SERIES, *FIGURE)]
+    own_columns = [name for name in numeric_columns(unpack(panel.series)) if name not in (*SERIES, *FIGURE)]
     row_count = panel.series.select(F.sum(length())).first()[0] or 0
 
     def with_medians(rows: DataFrame, columns: Sequence[str], frequency: str | None = None) -> _Features:
@@ -134,5 +134,6 @@ def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) ->
     return join_imputed(rows, covariates, stores).withColumns(calendar_columns(F.col("ds")))
 
 
-def _numeric_columns(rows: DataFrame) -> list[str]:
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that can be features: numbers and flags."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
