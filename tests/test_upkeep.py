@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import friday, moment, write_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import ROW_KEY, history_rows, read_table, to_pandas
+from tests.helpers import ROW_KEY, SERIES, history_rows, read_table, to_pandas
 from tillcast.catalog import equivalent_sql
 from tillcast.models import FixedLinear
 from tillcast.operators.lags import with_lag_features
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
 from tillcast.sources import files, stored_table
-from tillcast.sources.stored_table import BY_SERIES, StoredTable
+from tillcast.sources.stored_table import BY_KEY_RANGE, StoredTable
 from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, REQUESTS, Inputs
 from tillcast.streaming import reports, requests
 from tillcast.tracking.registry import Registry
@@ -179,7 +179,7 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(spark, short_hi
 
     assert job(spark, str(short_history), str(output)).count() == 2
     merged = small_frame(spark, history_rows({(1, 1): [1, 2, 3, 4, 50, 60], (1, 2): [5, None, 7]}), HISTORY.schema)
-    table = StoredTable(spark, f"{output}/tables/lag_features", maintenance.LAG_FEATURES_SCHEMA, ROW_KEY, BY_SERIES)
+    table = StoredTable(spark, f"{output}/tables/lag_features", maintenance.LAG_FEATURES_SCHEMA, ROW_KEY, BY_KEY_RANGE)
     assert_same_rows(table.read().toArrow(), with_lag_features(merged.drop("is_holiday")).toArrow())
 
 
@@ -225,7 +225,7 @@ def test_a_batch_of_requests_cuts_the_history_before_shuffling_it(spark, short_h
     assert requests.stream_request_scoring(spark, str(short_history)).first().yhat == 6
 
     plan = plan_of(upserts["forecasts"])
-    below_last_shuffle = plan[: plan.index("/history]")].rpartition("Exchange hashpartitioning")[2]
+    below_last_shuffle = plan[: plan.index("/history0/")].rpartition("Exchange hashpartitioning")[2]
     assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle)
 
 
@@ -295,3 +295,22 @@ def test_a_lookup_of_few_stores_is_pushed_into_sorted_files(spark, tmp_path, mon
 
     monkeypatch.setattr(stored_table, "MAX_PUSHED_VALUES", 1)
     assert sorted(table.lookup(batch, ["store"]).collect()) == expected
+
+
+def test_a_batch_of_many_stores_opens_only_the_files_that_hold_them(spark, tmp_path, monkeypatch):
+    def open_table():
+        return StoredTable(spark, f"{tmp_path}/table", "store bigint, dept bigint, value int", SERIES, BY_KEY_RANGE)
+
+    monkeypatch.setattr(stored_table, "ROWS_PER_RANGE", 300)
+    # Store 0 holds a third of the rows.
+    rows = spark.range(-3000, 6000).selectExpr("greatest(id DIV 2, 0) AS store", "id AS dept", "0 AS value")
+    open_table().seed(rows)
+    open_table().upsert(rows.where("store = 2900").withColumn("value", F.lit(1)))
+    asked = rows.where("store BETWEEN 1000 AND 1149 OR store >= 2850")
+
+    found = open_table().lookup(asked)
+
+    assert asked.select("store").distinct().count() == 300 > stored_table.MAX_PUSHED_VALUES
+    assert sorted(found.collect()) == [(store, dept, store == 2900) for store, dept, _ in sorted(asked.collect())]
+    assert len(found.inputFiles()) <= 6 and len(open_table().read().inputFiles()) == 31
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 600

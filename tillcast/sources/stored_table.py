@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,12 +17,13 @@ from tillcast.operators.joins import broadcast_if_small
 from tillcast.runtime import checkpoint, small_frame
 from tillcast.sources import files
 
-# Ways to partition a table: SQL that derives an integer of few values from a row's key.
+# Ways to partition a table: SQL that derives an integer of few values from a row's key, or else ranges of the key.
 BY_DATE = "unix_date(ds)"
 BY_MONTH = "year(ds) * 100 + month(ds)"
-BY_SERIES = "pmod(xxhash64(store, dept), 16)"
 UNPARTITIONED = "0"
+BY_KEY_RANGE = "spark_partition_id()"
 
+ROWS_PER_RANGE = 250_000
 MAX_SEGMENTS = 8
 # A lookup hands up to this many values of its first key column to the Parquet reader.
 MAX_PUSHED_VALUES = 256
@@ -50,10 +54,11 @@ def rewrite(rows: DataFrame, path: str) -> str:
 
 
 class _Segment(NamedTuple):
-    """A folder that is written once, with the number of rows in each of its partitions."""
+    """A folder that is written once, with the number of rows and the span of the first key column in each partition."""
 
     folder: str
     sizes: dict[str, int]
+    spans: dict[str, list[int]] | None = None
 
 
 class StoredTable:
@@ -67,7 +72,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: str) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._schema, self._columns = f"{schema}, version int", StructType.fromDDL(schema).names
-        self._partition = F.expr(partitioning).cast("int").alias("part")
+        self._partition, self._ranged = F.expr(partitioning).cast("int").alias("part"), partitioning == BY_KEY_RANGE
         commits = [name for name in files.children(spark, f"{path}/commits") if name.endswith(".json")]
         state = files.read_json(spark, commits[-1]) if commits else {"version": 0, "segments": []}
         self._version, self._segments = state["version"], [_Segment(*each) for each in state["segments"]]
@@ -89,12 +94,16 @@ class StoredTable:
     def lookup(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The rows whose key, or the part of it named in `on`, occurs in `batch`. Others drop out at the scan.
 
-        Files are sorted by key, so a batch of few stores reads only the row groups and pages that hold those stores.
+        Only the partitions that the batch touches are opened. Their files are sorted by key, so a batch of few stores
+        reads only the row groups and pages that hold those stores.
         """
         if self.is_new:
             return self.read()
         keys = batch.select(*(on or self.key)).distinct()
-        rows = self._scan(self._segments, None if on else self.partitions_of(batch))
+        if self._ranged:
+            rows = self._scan(self._ranges_touched_by(keys))
+        else:
+            rows = self._scan(self._segments, None if on else self.partitions_of(batch))
         first = keys.columns[0]
         values = [value for (value,) in batch.select(first).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
         if len(values) <= MAX_PUSHED_VALUES:
@@ -109,7 +118,7 @@ class StoredTable:
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first content, unless an earlier run has done so."""
         if self.is_new:
-            self._commit([self._write(rows)])
+            self._commit([self._write(checkpoint(rows) if self._ranged else rows)])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys, replacing stored ones with the same key. No rows leave no trace."""
@@ -124,6 +133,27 @@ class StoredTable:
         """The rows of `batch` whose key the table lacks."""
         return batch if self.is_new else batch.join(self.lookup(batch).hint("merge"), self.key, "left_anti")
 
+    def _ranges_touched_by(self, keys: DataFrame) -> list[_Segment]:
+        """The segments with just those partitions whose span holds the first column of any of `keys`.
+
+        The keys are binned between the ends of all spans, so what is collected grows with the partitions and not with
+        them.
+        """
+        first = self.key[0]
+        ends = {float(end) for each in self._segments for low, high in each.spans.values() for end in (low, high + 1)}
+        bins = Bucketizer(splits=[-math.inf, *sorted(ends | {0.0}), math.inf], inputCol=first, outputCol="_bin")
+        binned = bins.transform(keys.select(first).dropna()).groupBy("_bin")
+        used = sorted(binned.agg(F.min(first).alias("low"), F.max(first).alias("high")).collect())
+
+        def is_touched(low: int, high: int) -> bool:
+            at = bisect_left(used, low, key=lambda row: row.high)
+            return at < len(used) and used[at].low <= high
+
+        return [
+            each._replace(sizes={part: size for part, size in each.sizes.items() if is_touched(*each.spans[part])})
+            for each in self._segments
+        ]
+
     def _scan(self, segments: Sequence[_Segment], partitions: Sequence[int] | None = None) -> DataFrame:
         folders = [
             f"{self.path}/data/{segment.folder}/part={part}"
@@ -147,12 +177,16 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> _Segment:
         name = uuid.uuid4().hex
         folder = f"{self.path}/data/{name}"
-        stamped = rows.select(*self._columns, F.lit(self._version + 1).alias("version"), self._partition)
-        # Rebalancing gathers each partition into few files, yet splits one that is too large for a single task.
-        ordered = stamped.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
-        ordered.write.partitionBy("part").parquet(folder)
-        sizes = self.spark.read.schema("version int, part int").parquet(folder).groupBy("part").count().collect()
-        return _Segment(name, {str(part): size for part, size in sizes})
+        rows = rows.select(*self._columns, F.lit(self._version + 1).alias("version"))
+        if self._ranged:
+            dealt = rows.repartitionByRange(max(1, math.ceil(rows.count() / ROWS_PER_RANGE)), *self.key)
+            dealt, span = dealt.select("*", self._partition), [F.min(self.key[0]), F.max(self.key[0])]
+        else:
+            # Rebalancing gathers each partition into few files, yet splits one that is too large for a single task.
+            dealt, span = rows.select("*", self._partition).hint("rebalance", "part"), []
+        dealt.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(folder)
+        parts = self.spark.read.schema(dealt.schema).parquet(folder).groupBy("part").agg(F.count("*"), *span).collect()
+        return _Segment(name, {str(row.part): row[1] for row in parts}, {str(row.part): row[2:] for row in parts})
 
     def _commit(self, segments: list[_Segment]) -> None:
         state = {"version": self._version + 1, "segments": segments}

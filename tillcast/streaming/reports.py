@@ -15,7 +15,7 @@ from tillcast.operators.profiling import weekly_means
 from tillcast.panel import FIGURE, ROW_KEY, SERIES
 from tillcast.plans.maintenance import accept_reports
 from tillcast.plans.steps import output_folder
-from tillcast.sources.stored_table import BY_DATE, BY_SERIES, UNPARTITIONED, StoredTable
+from tillcast.sources.stored_table import BY_DATE, BY_KEY_RANGE, UNPARTITIONED, StoredTable
 from tillcast.sources.tables import FEED, FORECAST_LOG, HISTORY, Inputs
 from tillcast.streaming.runner import process_new_files
 
@@ -92,7 +92,7 @@ def stream_tail_stats(
     the series that it reports on.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/tail_stats"
-    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, BY_SERIES)
+    tails = StoredTable(spark, f"{folder}/tails", TAIL_SCHEMA, SERIES, BY_KEY_RANGE)
     history = feed.as_unreported(Inputs(spark, input_dir).read(HISTORY))
     tails.seed(feed.series_tails(history))
 

@@ -7,13 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import SeasonalNaive
-from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.series import distinct_by_series
 from tillcast.panel import ROW_KEY, SERIES
 from tillcast.plans.baselines import BASELINE_MODEL
 from tillcast.plans.steps import output_folder, restore_or_publish
 from tillcast.runtime import checkpoint
-from tillcast.sources.stored_table import BY_DATE, StoredTable
+from tillcast.sources.stored_table import BY_DATE, BY_KEY_RANGE, StoredTable
 from tillcast.sources.tables import REQUESTS, Inputs
 from tillcast.streaming.runner import process_new_files
 from tillcast.tracking.rankings import DEFAULT_ALIAS
@@ -27,17 +26,18 @@ def stream_request_scoring(
     """Answer requests as they arrive with the stored seasonal baseline, writing each forecast exactly once.
 
     The baseline is fitted and registered only if the output folder has none yet. A batch reads the earlier answers of
-    its own dates, and shuffles the history of its own series.
+    its own dates, and the history of its own stores, of which the stream keeps a copy in ranges of stores.
     """
     folder = output_folder(spark, output_dir)
     entry = restore_or_publish(Inputs(spark, input_dir), folder, BASELINE_MODEL, DEFAULT_ALIAS, SeasonalNaive())
     model, place = entry.load(spark), f"{folder}/streams/request_scoring"
     answers = StoredTable(spark, f"{place}/forecasts", ANSWER_SCHEMA, ROW_KEY, BY_DATE)
+    history = StoredTable(spark, f"{place}/history{entry.version}", model.history.schema.toDDL(), SERIES, BY_KEY_RANGE)
+    history.seed(model.history)
 
     def on_batch(requests: DataFrame) -> None:
         unanswered = checkpoint(answers.absent(distinct_by_series(requests)))
-        asked = broadcast_if_small(unanswered.select(*SERIES).distinct())
-        answers.upsert(replace(model, history=model.history.join(asked, list(SERIES), "left_semi")).predict(unanswered))
+        answers.upsert(replace(model, history=history.lookup(unanswered)).predict(unanswered))
 
     process_new_files(spark, input_dir, REQUESTS, f"{place}/progress", on_batch, files_per_batch)
     return answers.read()
