@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import to_pandas, weighted_median
-from tillcast.operators.joins import BROADCAST_SETTING, hot_keys, join_lookup
+from tillcast.operators.joins import BROADCAST_SETTING, fits_broadcast, hot_keys, join_lookup
 from tillcast.operators.quantiles import SORT_LIMIT_SETTING, column_medians, exact_quantiles, weighted_medians
 from tillcast.operators.ranking import count_lower
 from tillcast.runtime import small_frame
@@ -114,3 +114,9 @@ def test_weighted_medians_equal_those_of_the_sorted_groups(spark, configure, sor
     found = weighted_medians(small_frame(spark, rows, "leaf int, miss double, load double"), "leaf", "miss", "load")
 
     assert found == {number: weighted_median(*group) for number, group in enumerate(groups)} and found[4] == 2
+
+
+@pytest.mark.parametrize("content", ["repeat('x', 800)", "sequence(1, 100)", "struct(array(repeat('x', 800)))"])
+def test_a_few_wide_rows_are_not_broadcast(spark, configure, content):
+    configure(BROADCAST_SETTING, 200)
+    assert [fits_broadcast(spark.range(count).selectExpr(f"{content} AS wide")) for count in (0, 1, 2)] == [1, 1, 0]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillcast.runtime import checkpoint
 
@@ -31,9 +32,16 @@ def broadcast_if_small(side: DataFrame, row_count: int | None = None) -> DataFra
 
 
 def fits_broadcast(side: DataFrame, row_count: int | None = None) -> bool:
-    """Whether rows times columns stay within `spark.tillcast.broadcastCells`. Rows are counted unless given."""
+    """Whether the side stays within `spark.tillcast.broadcastCells` cells of 8 bytes.
+
+    It is measured, with the length of its texts and arrays, unless a caller who knows its rows to be narrow counts
+    them.
+    """
     limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_CELLS)))
-    return (side.count() if row_count is None else row_count) * len(side.columns) <= limit
+    if row_count is not None:
+        return row_count * len(side.columns) <= limit
+    cells = sum(_cells(F.col(f"`{field.name}`"), field.dataType) for field in side.schema)
+    return (side.select(F.sum(cells)).first()[0] or 0) <= limit
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,3 +66,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     spread = F.ceil(F.col("_rows") / counts.select(F.sum("_rows")).scalar() * halves).cast("int")
     return checkpoint(counts.select(*keys, spread.alias("_spread")).where(F.col("_spread") > 1))
+
+
+def _cells(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value) / 8
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0.0), lambda total, item: total + _cells(item, data_type.elementType))
+        case StructType():
+            content = sum((_cells(value[field.name], field.dataType) for field in data_type), F.lit(0))
+        case _:
+            content = F.lit(0)
+    return 1 + F.coalesce(content, F.lit(0))
