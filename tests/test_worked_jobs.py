@@ -11,9 +11,18 @@ from tests.helpers import current, logged, read_csv_parts
 from tillcast.models import SeasonalNaive
 from tillcast.operators.series import pack
 from tillcast.panel import Panel
-from tillcast.plans import deliveries, exploration, features, monitoring, windows
+from tillcast.plans import baselines, deliveries, direct, exploration, features, monitoring, windows
 from tillcast.runtime import small_frame
-from tillcast.sources.tables import COVARIATES, CSV_LINES, FORECAST_LOG, HISTORY, REQUESTS, STORES, TEMPLATE
+from tillcast.sources.tables import (
+    COVARIATES,
+    CSV_LINES,
+    FORECAST_LOG,
+    FROZEN_WEIGHTS,
+    HISTORY,
+    REQUESTS,
+    STORES,
+    TEMPLATE,
+)
 
 
 def write_tables(folder, tables):
@@ -243,3 +252,114 @@ def test_each_delivery_is_forecast_from_its_own_lines_and_checked(spark, tmp_pat
     assert len(pd.read_parquet(current(tmp_path / "quarantine" / "deliveries" / "sales_history"))) == 6
     summary = {"rows_predicted": 2, "prediction_min": 5, "prediction_max": 5, "prediction_mean": 5}
     assert logged(tmp_path, "deliveries") == {f"bundle_1_{name}": value for name, value in summary.items()}
+
+
+def test_nulls_are_counted_in_the_rows_as_stored(spark, short_chain):
+    counts = {row[:2]: row[2:] for row in exploration.null_counts(spark, short_chain).collect()}
+    assert counts["sales_history", "weekly_sales"] == (6, 1, 1 / 6) and counts["stores", "store"] == (2, 0, 0)
+    assert counts["store_features", "markdown1"] == (3, 2, 2 / 3) and len(counts) == 5 + 4 + 12 + 3 + 3
+
+
+def test_weekly_means_skip_nulls_and_absent_series(spark, short_chain):
+    means = sorted(exploration.weekly_mean_sales(spark, short_chain).collect())
+    assert means == [(friday(0), 2, 2, 55), (friday(1), 2, 1, 20), (friday(3), 1, 1, 40)]
+
+
+def test_every_level_has_its_mean_and_median(spark, short_chain):
+    assert rows_of(exploration.hierarchy_stats(spark, short_chain)) == [
+        ("dept", "1", 4, 42.5, 30),
+        ("global", "all", 4, 42.5, 30),
+        ("series", "10_1", 1, 100, 100),
+        ("series", "1_1", 3, 70 / 3, 20),
+        ("store", "1", 3, 70 / 3, 20),
+        ("store", "10", 1, 100, 100),
+    ]
+
+
+def test_coverage_counts_the_series_that_are_long_enough(spark, long_chain):
+    assert rows_of(exploration.series_coverage(spark, long_chain)) == [(52, 4, 3, 1, 91 + 60 + 52), (91, 4, 1, 3, 91)]
+
+
+def test_series_are_ranked_by_their_total(spark, short_chain):
+    assert rows_of(exploration.top_series(spark, short_chain)) == [(1, 1, 2, 70, 3), (10, 1, 1, 100, 1)]
+
+
+def test_only_the_history_of_requested_series_is_kept(spark, short_chain):
+    kept = exploration.requested_series_history(spark, short_chain)
+    assert rows_of(kept, "store", "weekly_sales") == [(1, 10), (1, 20), (1, 40)]
+
+
+def test_covariates_are_joined_as_they_are(spark, short_chain):
+    joined = features.join_covariates(spark, short_chain)
+    assert rows_of(joined, "store", "weekly_sales", "is_holiday", "temperature", "store_type") == [
+        (1, 10, False, 50, "B"),
+        (1, 20, True, 70, "B"),
+        (1, 40, False, None, "B"),
+        (10, 100, False, None, "b"),
+        (10, None, True, None, "b"),
+    ]
+
+
+def test_folds_hide_the_sales_that_they_validate_on(spark, short_chain):
+    rows = baselines.fold_datasets(spark, short_chain, folds=2, weeks=1).where("store = 1")
+    assert sorted(rows.select("fold", "ds", "split", "weekly_sales").collect()) == [
+        (1, friday(0), "train", 10),
+        (1, friday(1), "valid", None),
+        (2, friday(0), "train", 10),
+        (2, friday(1), "train", 20),
+        (2, friday(3), "valid", None),
+    ]
+
+
+def test_logged_forecasts_are_scored_against_the_actuals(spark, short_chain):
+    assert sorted(monitoring.metric_report(spark, short_chain).collect(), key=lambda row: row[:2]) == [
+        ("a", friday(-1), 1, 0, 1, 1, None, 1),
+        ("a", friday(0), 2, 0, (5 * 6 + 12) / 6, 9, 6, 7),
+        ("b", friday(0), 1, 1, None, None, None, 0),
+    ]
+
+
+def test_each_fold_of_the_baseline_is_logged_once(spark, long_chain):
+    entries = rows_of(baselines.metrics_log_append(spark, long_chain), "metric", "metric_value")
+    expected = {"fold_1_wmae": 52, "fold_1_train_rows": 67 + 60 + 52 + 51, "cv_wmae_mean": 52, "cv_wmae_std": 0}
+    assert expected.items() <= dict(entries).items() and len(entries) == len(dict(entries)) == 3 * 6 + 2
+
+
+def test_each_alias_answers_from_the_history_of_its_own_version(spark, tmp_path):
+    history = [(1, 1, friday(week), week, False) for week in range(13)]
+    folder = write_tables(tmp_path, {HISTORY: history, REQUESTS: [(1, 1, friday(52 + 10), False)]})
+    scored = baselines.stored_baseline_scoring(spark, folder)
+    assert rows_of(scored, "alias", "version", "yhat") == [("latest", 1, 10), ("production", 0, 2)]
+
+
+def test_the_linear_rule_is_backtested_on_its_own_forecasts(spark, tmp_path):
+    # The rule gives 600 - 100 + 200 - 200 = 500, and then 300 - 100 + 175 - 25 - 200 = 150.
+    folder = write_tables(tmp_path, {HISTORY: [(1, 1, friday(week), 1000, week == 5) for week in range(6)]})
+    (fold,) = baselines.recursive_linear_backtest(spark, folder, folds=1, weeks=2).collect()
+    assert fold[5:] == pytest.approx((4, 2, (500 + 5 * 850) / 6, 675, 850))
+
+
+def test_a_frozen_network_that_repeats_the_newest_value_is_held_out(spark, tmp_path):
+    # The rectifier passes only one of the two mirrored contexts, whose average a weight of 2 makes up for.
+    weights = [(0, 1, 1, 52, 1.0), *((step, 2, step, 1, 2.0) for step in range(1, 40))]
+    history = [(1, 1, friday(week), week, False) for week in range(91)]
+    scored = direct.pretrained_holdout(spark, write_tables(tmp_path, {HISTORY: history, FROZEN_WEIGHTS: weights}))
+    found = sorted(scored.select("step", "weekly_sales", "yhat").collect())
+    assert found == [(step, 51 + step, pytest.approx(51)) for step in range(1, 40)]
+
+
+def test_request_and_store_lines_are_typed_or_set_aside(spark, tmp_path):
+    files = {
+        "test.csv": ["header", '1, "2",2020-06-05,TRUE\r', "1,2,2020-06-05,FALSE", "1,2,2020-13-05,FALSE"],
+        "stores.csv": ["header", "1,A,NA", "1,B,5", "2,C"],
+    }
+    lines = [(1, name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    folder = write_tables(tmp_path, {CSV_LINES: [(line_id, *line) for line_id, line in enumerate(lines)]})
+
+    assert rows_of(deliveries.ingest_requests_csv(spark, folder)) == [
+        (1, "ok", 1, 2, friday(0), True),
+        (2, "duplicate", 1, 2, friday(0), False),
+        (3, "malformed", None, None, None, None),
+    ]
+    stores = [(5, "ok", 1, "A", None), (6, "duplicate", 1, "B", 5), (7, "malformed", None, None, None)]
+    assert rows_of(deliveries.ingest_stores_csv(spark, folder)) == stores
