@@ -4,7 +4,8 @@
 
 The input folder holds the tables `documents`, `labels` and `benchmark`. Each stage gets all that its predecessor kept,
 and all but the last return the columns they were given. Null and empty texts pass every stage and end without tokens,
-repeated rows leave one, and an empty table stays empty.
+repeated rows leave one, and an empty table stays empty. Every stage reads whole texts, however long, and one text must
+fit a task's memory about a hundred times. Extra columns pass through untouched, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,23 +28,35 @@ from tillcast.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labelled documents finds toxic."""
+    """Drop the documents that a model fitted on the folder's labelled documents finds toxic.
+
+    Null and empty texts stay, a long text goes for one toxic window, and repeated rows share their verdict.
+    """
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by sharing 80% of their five-word shingles.
+
+    Of rows that tie in their id one stays. Null and empty texts and rows without an id are linked with nothing.
+    """
     return NearDuplicates().drop_from(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark, wherever in the text it stands.
+
+    Null and empty texts stay, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that give it away, and bring `n_chars` of the changed texts up to date."""
+    """Replace personal data and the terms that give it away, and bring `n_chars` of the changed texts up to date.
+
+    Every row stays, and one without findings, null and empty texts included, stays as it is.
+    """
     findings = f"findings_{uuid.uuid4().hex}"
     cleaned = sanitise(docs, spans_column=findings)
     if "n_chars" in docs.columns:
@@ -53,7 +66,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document, its `token_ids`, their number, and the `text` that they decode to."""
+    """Per document, its `token_ids`, their number, and the `text` that they decode to.
+
+    Every row gives one, and a null or empty text has no tokens. Other columns are left out.
+    """
     ranks = byte_pairs.load_ranks(vocabulary_path(MULTILINGUAL_RANKS))
     return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select(
         "doc_id",

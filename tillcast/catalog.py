@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.plans import (
     baselines,
+    chains,
     comparisons,
     deliveries,
     diagnostics,
@@ -18,7 +19,9 @@ from tillcast.plans import (
     features,
     maintenance,
     monitoring,
+    panels,
     records,
+    scenarios,
     statistical,
     trees,
     windows,
@@ -38,6 +41,9 @@ JOB_MODULES = (
     trees,
     direct,
     comparisons,
+    chains,
+    scenarios,
+    panels,
     monitoring,
     records,
     maintenance,

@@ -22,6 +22,10 @@ def _series_key(text: str) -> tuple[int, int]:
     return int(store), int(dept)
 
 
+def _key_group(text: str) -> list[str]:
+    return text.split(",")
+
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "input_dir": {"help": "folder that holds the input tables"},
     "output_dir": {"help": "folder for reports, logs, models and tables; reuse it to resume"},
@@ -31,6 +35,21 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"metavar": "MODULE:FUNCTION", "help": "a frozen model, or with --weights-path what loads one"},
     "weights_path": {"help": "where the frozen model's weights are"},
     "regressor": {"metavar": "MODULE:CLASS", "help": "an MLlib regressor, such as pyspark.ml.regression:FMRegressor"},
+    "chain": {"help": "path of a saved pyspark.ml Pipeline with a forecaster among its stages"},
+    "grid": {"type": json.loads, "metavar": "JSON", "help": 'values to try, such as {"fit_weight": [5, 1]}'},
+    "scenarios": {"type": json.loads, "metavar": "JSON", "help": "paths of covariate tables by scenario name"},
+    "table": {"help": "name of a Parquet table in the input folder"},
+    "tables": {"nargs": "+", "help": "names of Parquet tables in the input folder"},
+    "keys": {"nargs": "+", "help": "key columns"},
+    "values": {"nargs": "+", "help": "value columns"},
+    "time": {"help": "date column"},
+    "target": {"help": "column to forecast"},
+    "holiday": {"help": "column that marks holidays"},
+    "step": {"help": "time between two rows of a series, such as 'day', '2 weeks', 'month' or 'month_end'"},
+    "season": {"type": int, "help": "length of the season in steps"},
+    "fallbacks": {"type": _key_group, "nargs": "+", "metavar": "KEY[,KEY]", "help": "fallback levels, nearest first"},
+    "fold_length": {"type": int, "help": "number of dates in a fold"},
+    "horizon": {"type": int, "help": "number of steps to forecast"},
     "period": {"type": int, "help": "length of the season in rows"},
     "lags": {"type": int, "nargs": "+", "help": "lags of the sales to use as features"},
     "windows": {"type": int, "nargs": "+", "help": "lengths of the rolling windows"},
