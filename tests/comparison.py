@@ -24,7 +24,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not _holds_doubles(field.type)]
-    order = [(name, "ascending") for name in exact]
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in (*exact, *doubles)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         found, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
