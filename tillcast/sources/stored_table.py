@@ -58,7 +58,7 @@ class _Segment(NamedTuple):
 
     folder: str
     sizes: dict[str, int]
-    spans: dict[str, list[int]] | None = None
+    spans: dict[str, list[int]]
 
 
 class StoredTable:
