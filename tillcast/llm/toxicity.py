@@ -9,6 +9,7 @@ the training texts that have it. A text scores as its worst window, so one insul
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -288,8 +289,7 @@ class _Bags:
             return [views, grams, hashed.positions[kept], of_views[kept], of_grams[rows], *layout]
 
         bags = (bag(label, hashed) for label, texts in classes.items() for hashed in _distinct_examples(texts))
-        fields = map(np.concatenate, zip(*bags, strict=True))
-        *words, of_views, of_grams, labels, lengths, self._windows, self._present = fields
+        *words, of_views, of_grams, labels, lengths, self._windows, self._present = _concatenated(bags)
         self._words, self._evidence, self.sizes = HashedWords(*words), (of_views, of_grams), np.bincount(labels)
         self._first_words, self._first_rows = offsets_of(lengths), offsets_of(self._words.positions)
 
@@ -307,6 +307,16 @@ class _Bags:
         return hashed, (of_views[words], of_grams[rows]), present.reshape(-1, WINDOW_WORDS).T
 
 
+def _concatenated(records: Iterator[list]) -> list[np.ndarray]:
+    """Each field of all records end to end. The buffers grow in place, so the records are never held twice."""
+    buffers = defaultdict(bytearray)
+    for record in records:
+        fields = list(map(np.asarray, record))
+        for at, values in enumerate(fields):
+            buffers[at] += values.tobytes()
+    return [np.frombuffer(buffers[at], like.dtype).reshape(-1, *like.shape[1:]) for at, like in enumerate(fields)]
+
+
 def _score_column(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = share(spark, model)
     return map_texts("text", lambda texts: shared.value.score(texts), "double")
