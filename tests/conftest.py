@@ -92,3 +92,16 @@ def plan_of(capsys: pytest.CaptureFixture, configure: Callable[[str, object], No
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def kept_columns(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """The columns of each DataFrame that a test checkpoints, caches or repartitions."""
+    seen, kind = [], type(spark.range(0))
+
+    def watched(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        return lambda frame, *given, **named: seen.append(frame.columns) or method(frame, *given, **named)
+
+    for name in ("checkpoint", "persist", "repartition", "repartitionByRange"):
+        monkeypatch.setattr(kind, name, watched(getattr(kind, name)))
+    return seen
