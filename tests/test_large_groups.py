@@ -120,3 +120,16 @@ def test_weighted_medians_equal_those_of_the_sorted_groups(spark, configure, sor
 def test_a_few_wide_rows_are_not_broadcast(spark, configure, content):
     configure(BROADCAST_SETTING, 200)
     assert [fits_broadcast(spark.range(count).selectExpr(f"{content} AS wide")) for count in (0, 1, 2)] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("frequency", [None, "times"])
+def test_bracketed_medians_equal_those_of_the_sorted_columns(spark, frequency):
+    groups = [*hard_groups().values(), np.array([-5.0, -4.99, -4.98, np.nan]), np.array([1, np.inf, np.inf])]
+    names, times = [f"column_{number}" for number in range(len(groups))], np.arange(3001) % 3 + 1
+    rows = [(*(each[at] if at < len(each) else None for each in groups), None, times[at]) for at in range(len(times))]
+    table = small_frame(spark, rows, ", ".join(f"{name} double" for name in [*names, "empty"]) + ", times bigint")
+
+    found = column_medians(table, [*names, "empty"], frequency, most_values=10**9)
+
+    counted = (np.repeat(each, times[: len(each)] if frequency else 1) for each in groups)
+    assert found == {name: np.median(np.where(np.isnan(each), np.inf, each)) for name, each in zip(names, counted)}

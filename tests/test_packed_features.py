@@ -6,12 +6,13 @@ import pytest
 from tests.awkward_tables import friday
 from tests.comparison import assert_same_rows
 from tests.helpers import ROW_KEY
-from tillcast.operators import lags
+from tillcast.operators import covariates, features, lags
 from tillcast.operators.series import pack
+from tillcast.panel import Panel
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
 from tillcast.sources import stored_table
-from tillcast.sources.tables import HISTORY
+from tillcast.sources.tables import COVARIATES, HISTORY, STORES
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,19 @@ def history(spark):
     return small_frame(spark, rows, HISTORY.schema)
 
 
+@pytest.fixture(scope="module")
+def panel(spark, history):
+    """The history with covariates that lack some weeks and values, and with only one of its stores listed."""
+    random = np.random.default_rng(22)
+    weeks = [
+        (store, friday(week), *(value if value > 0.2 else None for value in random.random(9)), week % 3 == 0)
+        for store in (1, 2)
+        for week in range(5, 95)
+    ]
+    stores = small_frame(spark, [(1, "B", 900)], STORES.schema)
+    return Panel(pack(history), small_frame(spark, weeks, COVARIATES.schema), stores)
+
+
 def test_a_feature_table_is_seeded_without_a_copy_of_its_features(spark, history, tmp_path, monkeypatch, kept_columns):
     monkeypatch.setattr(stored_table, "ROWS_PER_RANGE", 100)
     schema = maintenance.LAG_FEATURES_SCHEMA
@@ -38,3 +52,17 @@ def test_a_feature_table_is_seeded_without_a_copy_of_its_features(spark, history
     assert_same_rows(table.read().toArrow(), lags.with_lag_features(history.drop("is_holiday")).toArrow(), tolerance=0)
     assert len(list(tmp_path.glob("data/*/part=*"))) > 1
     assert not any("lag_1" in columns for columns in kept_columns)
+
+
+@pytest.mark.parametrize("by_calendar", [False, True])
+def test_the_matrix_equals_row_wise_joins_and_is_never_stored(history, panel, monkeypatch, kept_columns, by_calendar):
+    monkeypatch.setattr(covariates, "SERIES_PER_COPY", 2)
+    monkeypatch.setattr(covariates, "MIN_TASK_ROWS", 100)
+    matrix = features.training_matrix(panel, by_calendar=by_calendar)
+    assert not any("lag_1" in columns for columns in kept_columns)
+
+    lagged = lags.with_lag_features(history, by_calendar=by_calendar)
+    expected = features.base_features(lagged, panel.covariates, panel.stores).toArrow()
+    assert_same_rows(matrix.unfilled.select(*expected.column_names).toArrow(), expected, tolerance=0)
+    for name in matrix.sales_features:
+        assert matrix.medians[name] == np.median(expected[name].drop_null()), name

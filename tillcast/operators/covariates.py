@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import calendar_parts
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.quantiles import column_medians, exact_quantiles, stack_columns
-from tillcast.panel import MARKDOWNS, MEASURES, STORE_TYPES
-from tillcast.runtime import checkpoint
+from tillcast.panel import DAYS_PER_WEEK, MARKDOWNS, MEASURES, SERIES, STORE_TYPES
+from tillcast.runtime import checkpoint, task_count
 
 STORE_WEEK = ("store", "ds")
 ECONOMY = ("cpi", "unemployment")
@@ -24,6 +24,10 @@ MEDIAN_FILLED = ("temperature", "fuel_price", *ECONOMY, "store_size")
 MISSING_FLAGS = tuple(f"{name}_missing" for name in MARKDOWNS)
 IMPUTED_COLUMNS = (*MEASURES, "store_size", *MISSING_FLAGS, "type_ordinal")
 FREQUENCY = "sales_rows"
+PACKED_WEEKS = "store_weeks"
+# So many series of a store share one copy of its weeks.
+SERIES_PER_COPY = 64
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 2_000_000
 
 
 def join_covariates(
@@ -97,6 +101,39 @@ def join_store_weeks(rows: DataFrame, weeks: DataFrame, keys: Sequence[str] = ST
     return join_lookup(rows, weeks.drop(FREQUENCY), keys).select(*rows.columns, *added)
 
 
+def join_packed_weeks(series: DataFrame, weeks: DataFrame, keys: Sequence[str] = STORE_WEEK) -> DataFrame:
+    """`join_store_weeks` for packed series, which get the array `PACKED_WEEKS` with a struct for each of their dates.
+
+    Only series and store weeks are shuffled, never the joined rows. A store of many series is spread over many tasks.
+    """
+    copies = F.ceil(F.max(FREQUENCY) / SERIES_PER_COPY).cast("int").alias("_copies")
+    stores = checkpoint(weeks.groupBy("store").agg(copies, F.sum(FREQUENCY).alias(FREQUENCY)))
+    is_large, copies = F.col("_copies") > 1, F.coalesce("_copies", F.lit(1))
+    row_count, large_count = stores.select(F.sum(FREQUENCY), F.count_if(is_large)).first()
+    tasks, place = task_count(series.sparkSession, row_count or 0, MIN_TASK_ROWS, MAX_TASK_ROWS), ["store", "_copy"]
+
+    def dealt(rows: DataFrame, copy: Column) -> DataFrame:
+        marked = join_lookup(rows, stores.where(is_large).drop(FREQUENCY), ["store"], lookup_rows=large_count)
+        return marked.withColumn("_copy", copy).repartition(tasks, *place)
+
+    def code(row: Column) -> Column:
+        return 2 * F.unix_date(row["ds"]) + (row["is_holiday"].cast("int") if "is_holiday" in keys else 0)
+
+    def week_of(wanted: Column) -> Column:
+        # Up to a store's first missing week, the date tells the position, which spares the search.
+        guess = ((wanted - F.get("_codes", 0) + 1) / (2 * DAYS_PER_WEEK)).cast("int")
+        searched = F.array_position("_codes", wanted).cast("int") - 1
+        return F.get("_weeks", F.when(F.get("_codes", guess) == wanted, guess).otherwise(searched))
+
+    added = F.struct(*(name for name in weeks.columns if name not in (*keys, FREQUENCY)))
+    entries = F.sort_array(F.collect_list(F.struct(code(F.struct(*keys)).alias("_codes"), added.alias("_weeks"))))
+    tables = dealt(weeks, F.explode(F.sequence(F.lit(0), copies - 1))).groupBy(*place).agg(entries.alias("entries"))
+    tables = tables.select(*place, "entries._codes", "entries._weeks").hint("merge")
+    joined = dealt(series, F.pmod(F.xxhash64(*SERIES), copies).cast("int")).join(tables, place, "left")
+    wanted = F.transform(F.arrays_zip(*(name for name in keys if name != "store")), code)
+    return joined.select(*series.columns, F.transform(wanted, week_of).alias(PACKED_WEEKS))
+
+
 def type_ordinal(store_type: Column) -> Column:
     """0, 1 and 2 for exactly 'A', 'B' and 'C'; -1 for anything else."""
     return (F.coalesce(F.array_position(F.lit(list(STORE_TYPES)), store_type), F.lit(0)) - 1).cast("int")

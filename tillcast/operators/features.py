@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
 
+from tillcast.batches import chunks, unpacked
 from tillcast.functions.calendar import calendar_columns
 from tillcast.operators.covariates import (
     FREQUENCY,
     MEDIAN_FILLED,
+    PACKED_WEEKS,
     join_imputed,
+    join_packed_weeks,
     join_store_weeks,
     weeks_imputed_by_date,
     weeks_imputed_by_store,
@@ -26,12 +31,30 @@ from tillcast.operators.hierarchy import (
     target_encode,
     with_series_statistics,
 )
-from tillcast.operators.lags import join_calendar_lags, join_tail_statistics, lag_feature_names, with_lag_features
+from tillcast.operators.lags import (
+    join_calendar_lags,
+    join_tail_statistics,
+    lag_feature_arrays,
+    lag_feature_medians,
+    lag_feature_names,
+    lagged_schema,
+)
 from tillcast.operators.quantiles import column_medians
 from tillcast.operators.series import length, pack, unpack
 from tillcast.panel import FIGURE, LAGS, ROW_KEY, SERIES, TARGET, WINDOWS, Panel
 from tillcast.runtime import checkpoint, concurrently
 
+# Inside a task, lays out some packed series as columns with one element for each of their dates.
+Expansion = Callable[[pa.RecordBatch], dict[str, pa.Array]]
+
+
+class PackedFeatures(NamedTuple):
+    """Packed series with their store weeks, how a task expands them, and the `fields` which that adds to their own."""
+
+    series: DataFrame
+    expand: Expansion
+    fields: list[StructField]
+
 
 class _Features(NamedTuple):
     """The features of one grain, computed once, and their medians over all history rows."""
@@ -42,7 +65,10 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """One row of features per history row of `panel`, the statistics in them, and the medians that fill gaps."""
+    """One row of features per history row of `panel`, the statistics in them, and the medians that fill gaps.
+
+    The rows are never stored: whoever reads `unfilled` expands them from `packed`.
+    """
 
     panel: Panel
     lags: Sequence[int]
@@ -51,6 +77,7 @@ class TrainingMatrix:
     medians: dict[str, float]
     pooled: DataFrame
     row_count: int
+    packed: PackedFeatures
 
     @property
     def rows(self) -> DataFrame:
@@ -75,7 +102,7 @@ def training_matrix(
 
     Statistics and medians come from `panel` alone, so cut a backtest's training part before calling this. Each
     feature that can be missing gets its median over all history rows, or 0 if there is none. Features of a series or
-    of a store's week are prepared at that grain, so that only one join ever meets the individual rows.
+    of a store's week are prepared and joined at that grain, and the individual rows are laid out last.
 
     `by_calendar` counts the lags in weeks instead of rows, as forecasting always does. The two differ after a gap.
     """
@@ -87,25 +114,50 @@ def training_matrix(
         stored = checkpoint(rows)
         return _Features(stored, dict.fromkeys(columns, 0.0) | column_medians(stored, columns, frequency, row_count))
 
-    def from_history() -> tuple[DataFrame, _Features, _Features]:
+    def from_pools() -> tuple[DataFrame, DataFrame, dict[str, float]]:
         pooled = checkpoint(pooled_statistics(panel.series, row_count=row_count))
         encoded = join_pooled_statistics(with_series_statistics(panel.series), pooled)
         per_series = encoded.select(*ENCODED_COLUMNS, length().alias(FREQUENCY))
-        per_row = with_lag_features(unpack(encoded), lags, windows, by_calendar)
-        return pooled, *concurrently(
-            spark,
-            lambda: with_medians(per_series, ENCODED_COLUMNS, FREQUENCY),
-            lambda: with_medians(per_row, [*lag_feature_names(lags, windows), *own_columns]),
-        )
+        return pooled, encoded, with_medians(per_series, ENCODED_COLUMNS, FREQUENCY).medians
+
+    def from_rows() -> dict[str, float]:
+        own = column_medians(unpack(panel.series), own_columns, most_values=row_count) if own_columns else {}
+        return lag_feature_medians(panel.series, lags, windows, by_calendar) | dict.fromkeys(own_columns, 0.0) | own
 
     def from_covariates() -> _Features:
         per_week = weeks_imputed_by_store(unpack(panel.series), panel.covariates, panel.stores, row_count)
         return with_medians(per_week, MEDIAN_FILLED, FREQUENCY)
 
-    (pooled, by_series, lagged), weeks = concurrently(spark, from_history, from_covariates)
-    unfilled = join_store_weeks(lagged.rows, weeks.rows).withColumns(calendar_columns(F.col("ds")))
-    medians = lagged.medians | weeks.medians | by_series.medians
-    return TrainingMatrix(panel, lags, windows, unfilled, medians, pooled, row_count)
+    (pooled, encoded, by_series), by_row, weeks = concurrently(spark, from_pools, from_rows, from_covariates)
+    series, known, fields = with_known_features(encoded, weeks.rows)
+    types = {field.name: field.dataType for field in (*lagged_schema(encoded, lags, windows), *fields)}
+
+    def expand(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
+        return known(chunk) | lag_feature_arrays(chunk, lags, windows, by_calendar)
+
+    def as_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(expand(chunk)).select(list(types)) for chunk in chunks(parts, "ds"))
+
+    unfilled = series.mapInArrow(as_rows, StructType([StructField(*field) for field in types.items()]))
+    packed = PackedFeatures(series, expand, [field for field in unfilled.schema if field.name not in encoded.columns])
+    return TrainingMatrix(panel, lags, windows, unfilled, by_row | weeks.medians | by_series, pooled, row_count, packed)
+
+
+def with_known_features(series: DataFrame, weeks: DataFrame) -> PackedFeatures:
+    """Packed series with the columns of the store `weeks` made from them, and with the calendar.
+
+    The calendar has one row per date, like a single series, so it travels with the tasks.
+    """
+    dates = weeks.select("ds").distinct().withColumns(calendar_columns(F.col("ds")))
+    joined, calendar = concurrently(series.sparkSession, lambda: join_packed_weeks(series, weeks), dates.toArrow)
+
+    def expand(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
+        columns = unpacked(chunk)
+        week, days = columns.pop(PACKED_WEEKS), calendar.take(pc.index_in(columns["ds"], calendar["ds"]))
+        columns |= {field.name: values for field, values in zip(week.type, week.flatten(), strict=True)}
+        return columns | {name: days[name].combine_chunks() for name in days.column_names}
+
+    return PackedFeatures(joined, expand, [*joined.schema[PACKED_WEEKS].dataType.elementType, *dates.drop("ds").schema])
 
 
 def request_features(requests: DataFrame, panel: Panel, pooled: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.batches import chunks, flat_values, list_sizes, unpacked
 from tillcast.functions.arrays import array_mean, array_std, newest
+from tillcast.operators.quantiles import derived_medians
 from tillcast.operators.series import join_known_sales, pack, sales_earlier, unpack
 from tillcast.panel import DAYS_PER_WEEK, LAGS, SALES, SEASON, SERIES, TARGET, WINDOWS, PanelSpec
 
@@ -115,6 +116,18 @@ def lag_feature_arrays(
     return dict(zip(lag_feature_names(lags, windows), columns, strict=True))
 
 
+def lag_feature_medians(
+    series: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS, by_calendar: bool = False
+) -> dict[str, float]:
+    """Each lag feature's exact median over all rows of the packed series, or 0 if it never has a value."""
+
+    def derive(parts: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+        return (lag_feature_arrays(chunk, lags, windows, by_calendar) for chunk in chunks(parts, TARGET))
+
+    names, read = lag_feature_names(lags, windows), ["ds", TARGET] if by_calendar else [TARGET]
+    return dict.fromkeys(names, 0.0) | derived_medians(series.select(*read), derive, names)
+
+
 def with_tail_statistics(rows: DataFrame, values: Column, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Add the `rolling_statistics` of the value that would follow the array `values`."""
     # Each tail gets a column of its own, so that it is cut once and not again for every use of it.

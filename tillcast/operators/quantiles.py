@@ -11,8 +11,10 @@ the bins are small enough to list their values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -26,6 +28,8 @@ DEFAULT_SORT_LIMIT = 1_000_000
 BINS_PER_SCAN = 4096
 # Just under a half, so that an exact tie falls the same way in whatever order the weights were added.
 _HALF = 0.5 - 1e-12
+# Doubles that differ only in these bits lie within 1% of each other.
+_FINE_BITS = (1 << 45) - 1
 
 # Output column names with the quantile that each is to hold.
 Quantiles = Mapping[str, float]
@@ -48,7 +52,7 @@ def exact_quantiles(
     counts. `extras` are further aggregates of the rows with a value, taken in the same scans. Keys must not be null.
     A caller who knows that no group has more than `most_values` may spare the scan that counts them.
     """
-    limit = int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+    limit = _sort_limit(rows)
     chunks = _as_chunks(rows, value, frequency)
     totals = [F.sum(F.size("_values") * F.col("_times")).alias("value_count")]
     totals += [aggregate.alias(name) for name, aggregate in (extras or {}).items()]
@@ -85,11 +89,56 @@ def column_medians(
     rows: DataFrame, columns: Sequence[str], frequency: str | None = None, most_values: int | None = None
 ) -> dict[str, float]:
     """The exact median of each column that has a value. All are found in the same scans."""
+    if (most_values or 0) > _sort_limit(rows):
+        return derived_medians(rows.select(*columns, *filter(None, [frequency])), iter, columns, frequency)
     cells = stack_columns(rows, columns, [frequency] if frequency else [])
     medians = exact_quantiles(cells, ["column_no"], "value", frequency=frequency, most_values=most_values)
     return {columns[row.column_no]: row.median for row in medians.collect()}
 
 
+def derived_medians(
+    rows: DataFrame,
+    derive: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping[str, pa.Array] | pa.RecordBatch]],
+    columns: Sequence[str],
+    frequency: str | None = None,
+) -> dict[str, float]:
+    """`column_medians` of columns that each task makes of its `rows` with `derive`, and that are never stored.
+
+    One scan counts the values by their leading bits, which brackets each median. A second one lists the values in the
+    bracket and counts all others as its ends, which leaves the median exactly what it was.
+    """
+
+    def tallies(simplify: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+        def tally(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in derive(parts):
+                for number, name in enumerate(columns):
+                    values = simplify(number, part[name].drop_null().cast(pa.float64(), safe=False).to_numpy())
+                    distinct, times = np.unique(values, return_counts=True)
+                    if frequency:
+                        each = part[frequency].filter(part[name].is_valid()).fill_null(0).to_numpy()
+                        times = np.bincount(np.searchsorted(distinct, values), each).astype(np.int64)
+                    yield pa.record_batch({"column_no": np.full(len(times), number), "value": distinct, "times": times})
+
+        return rows.mapInArrow(tally, "column_no bigint, value double, times bigint").where(F.col("times") > 0)
+
+    rough = tallies(lambda _, values: (values.view(np.int64) & ~_FINE_BITS).view(np.float64))
+    counted = rough.groupBy("column_no", "value").agg(F.sum("times").alias("times")).toArrow().to_pandas()
+    (low, high), most_inside = np.zeros((2, len(columns))), 0
+    for number, bins in counted.sort_values("value").groupby("column_no"):
+        ends = bins.times.cumsum().to_numpy()
+        middle = bins.iloc[np.unique(np.searchsorted(ends, [(ends[-1] - 1) // 2, ends[-1] // 2], "right"))]
+        nearest = middle.value.to_numpy()
+        widths = np.nan_to_num(np.spacing(np.abs(nearest)) * _FINE_BITS)
+        low[number], high[number] = nearest[0] - widths[0], nearest[-1] + widths[-1]
+        most_inside = max(most_inside, int(middle.times.sum()))
+
+    # NaN counts as the greatest value, so it passes the lower end and stops at the upper one.
+    listed = tallies(lambda number, values: np.fmin(np.maximum(values, low[number]), high[number]))
+    listed = listed if most_inside <= _sort_limit(rows) else checkpoint(listed)
+    medians = exact_quantiles(listed, ["column_no"], "value", frequency="times", most_values=most_inside)
+    return {columns[row.column_no]: row.median for row in medians.collect()}
+
+
 def weighted_medians(rows: DataFrame, group: str, value: str, weight: str) -> dict[int, float]:
     """For each of a few thousand groups at most, the smallest value up to which lies half of the group's weight.
 
@@ -97,7 +146,7 @@ def weighted_medians(rows: DataFrame, group: str, value: str, weight: str) -> di
     bin with the median, until that is small enough to list. One row per group is all that is collected.
     """
     spark, number = rows.sparkSession, F.col(value)
-    limit = int(spark.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+    limit = _sort_limit(rows)
     members, part = rows.withColumn("_wanted", F.lit(None).cast("double")), F.floor(4 * F.asinh(1024 * number))
     medians, whole, bounds = {}, Window.partitionBy(group), (F.min(value).alias("_low"), F.max(value).alias("_high"))
     while True:
@@ -115,6 +164,10 @@ def weighted_medians(rows: DataFrame, group: str, value: str, weight: str) -> di
         members, part = members.where(number.between(F.col("_low"), F.col("_high"))), _part(number, F.col("_n") > limit)
 
 
+def _sort_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+
+
 def _is_array(rows: DataFrame, value: str) -> bool:
     return isinstance(rows.schema[value].dataType, ArrayType)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -73,6 +74,12 @@ def store_bucketed(frame: DataFrame, keys: Sequence[str], label: str, order: Seq
         spark.sql(f"DROP TABLE {name}")
 
 
+def task_count(spark: SparkSession, size: int, least: int, most: int) -> int:
+    """Tasks for `size` items: whole waves of the cores with up to `most` each, or fewer so that each gets `least`."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(size // least, cores * math.ceil(size / most / cores)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A handful of Python rows as a DataFrame. Arrow carries them, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
