@@ -6,6 +6,8 @@ import pytest
 from tests.awkward_tables import friday
 from tests.comparison import assert_same_rows
 from tests.helpers import ROW_KEY
+from tillcast.models import WeekAheadRegression
+from tillcast.models.ridge import StandardisedRidge
 from tillcast.operators import covariates, features, lags
 from tillcast.operators.series import pack
 from tillcast.panel import Panel
@@ -66,3 +68,19 @@ def test_the_matrix_equals_row_wise_joins_and_is_never_stored(history, panel, mo
     assert_same_rows(matrix.unfilled.select(*expected.column_names).toArrow(), expected, tolerance=0)
     for name in matrix.sales_features:
         assert matrix.medians[name] == np.median(expected[name].drop_null()), name
+
+
+@pytest.fixture(scope="module")
+def matrix(panel):
+    return features.training_matrix(panel)
+
+
+@pytest.mark.parametrize("relative", [False, True])
+def test_the_ridge_learns_from_all_examples_without_storing_them(matrix, kept_columns, relative):
+    forecaster = WeekAheadRegression(StandardisedRidge, {}, relative=relative)
+    found = forecaster.fit_matrix(matrix).regressor
+    assert not any({"lag_1", "features"} & set(columns) for columns in kept_columns)
+
+    expected = StandardisedRidge().fit(forecaster.examples(matrix).repartition(7))
+    np.testing.assert_allclose(found["coefficients"], expected.coefficients, rtol=1e-6)
+    assert found["intercept"] == pytest.approx(expected.intercept)
