@@ -6,7 +6,7 @@ import pytest
 from tests.awkward_tables import friday
 from tests.comparison import assert_same_rows
 from tests.helpers import ROW_KEY
-from tillcast.models import WeekAheadRegression
+from tillcast.models import WeekAheadRegression, recursion
 from tillcast.models.ridge import StandardisedRidge
 from tillcast.operators import covariates, features, lags
 from tillcast.operators.series import pack
@@ -14,7 +14,7 @@ from tillcast.panel import Panel
 from tillcast.plans import maintenance
 from tillcast.runtime import small_frame
 from tillcast.sources import stored_table
-from tillcast.sources.tables import COVARIATES, HISTORY, STORES
+from tillcast.sources.tables import COVARIATES, HISTORY, REQUESTS, STORES
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,21 @@ def test_the_ridge_learns_from_all_examples_without_storing_them(matrix, kept_co
     expected = StandardisedRidge().fit(forecaster.examples(matrix).repartition(7))
     np.testing.assert_allclose(found["coefficients"], expected.coefficients, rtol=1e-6)
     assert found["intercept"] == pytest.approx(expected.intercept)
+
+
+@pytest.fixture(scope="module")
+def requests(spark):
+    """Weeks inside and after the history, also of a department and a store that it lacks."""
+    keys = [(store, dept, week) for store in (1, 2, 3) for dept in (0, 3, 9) for week in (70, 90, 91, 93, 96 + dept)]
+    return small_frame(spark, [(store, dept, friday(week), week == 91) for store, dept, week in keys], REQUESTS.schema)
+
+
+def test_forecasts_need_no_shuffle_of_the_requests_features(matrix, requests, monkeypatch, plan_of):
+    monkeypatch.setattr(recursion, "SERIES_PER_CHUNK", 2)
+    model = WeekAheadRegression(StandardisedRidge, {}, relative=False, floor=False).fit_matrix(matrix)
+    found = model.predict(requests)
+    assert not any("collect_set" in step and "features#" in step for step in plan_of(found).splitlines())
+
+    by_row = recursion.Recursion(model._rule(), model.lags, model.windows, model.known_features, floor=False)
+    rows = features.request_features(requests, matrix.panel, matrix.pooled)
+    assert_same_rows(found.toArrow(), by_row.forecast(model.history, rows, requests.columns).toArrow())
