@@ -102,3 +102,10 @@ def test_forecasts_need_no_shuffle_of_the_requests_features(matrix, requests, mo
     by_row = recursion.Recursion(model._rule(), model.lags, model.windows, model.known_features, floor=False)
     rows = features.request_features(requests, matrix.panel, matrix.pooled)
     assert_same_rows(found.toArrow(), by_row.forecast(model.history, rows, requests.columns).toArrow())
+
+
+def test_packed_series_get_the_light_features_of_their_rows(history, panel):
+    found = covariates.light_features(panel.series, panel.covariates, panel.stores, packed=True)
+    expected = covariates.light_features(history, panel.covariates, panel.stores)
+    assert found.columns == expected.columns
+    assert_same_rows(found.toArrow(), expected.toArrow(), tolerance=0)
