@@ -6,7 +6,7 @@ import pytest
 from tests.awkward_tables import friday
 from tests.comparison import assert_same_rows
 from tests.helpers import ROW_KEY
-from tillcast.models import WeekAheadRegression, recursion
+from tillcast.models import FixedLinear, WeekAheadRegression, recursion
 from tillcast.models.ridge import StandardisedRidge
 from tillcast.operators import covariates, features, lags
 from tillcast.operators.series import pack
@@ -109,3 +109,11 @@ def test_packed_series_get_the_light_features_of_their_rows(history, panel):
     expected = covariates.light_features(history, panel.covariates, panel.stores)
     assert found.columns == expected.columns
     assert_same_rows(found.toArrow(), expected.toArrow(), tolerance=0)
+
+
+def test_a_linear_rule_finds_its_medians_without_storing_features(history, panel, kept_columns):
+    model = FixedLinear().fit(panel)
+    assert not any("lag_1" in columns for columns in kept_columns)
+
+    rows = lags.with_lag_features(history, model.lags, model.windows).drop(*history.columns).toArrow()
+    assert model.medians == {name: np.median(rows[name].drop_null()) for name in rows.column_names}

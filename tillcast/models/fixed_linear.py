@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.models.base import FittedModel
 from tillcast.models.recursion import Recursion, fill_gaps
-from tillcast.operators.lags import rolling_statistics, row_lags
-from tillcast.operators.quantiles import column_medians
-from tillcast.operators.series import unpack
+from tillcast.operators.lags import lag_feature_medians
 from tillcast.panel import Panel, PanelSpec
-from tillcast.runtime import checkpoint
 
 DEFAULT_COEFFICIENTS = {"lag_1": 0.6, "lag_2": -0.1, "lag_52": 0.3, "rolling_mean_4": 0.2, "rolling_std_4": -0.1}
 DEFAULT_INTERCEPT = -200.0
@@ -32,9 +29,7 @@ class FixedLinear:
 
     def fit(self, panel: Panel) -> FixedLinearModel:
         """Take each feature's median over the history, or 0 if it never has a value."""
-        features = row_lags(self.lags, keys=panel.spec.keys) | rolling_statistics(self.windows, keys=panel.spec.keys)
-        lagged = checkpoint(unpack(panel.series).withColumns(features).select(*features))
-        medians = dict.fromkeys(features, 0.0) | column_medians(lagged, list(features))
+        medians = lag_feature_medians(panel.series, self.lags, self.windows)
         return FixedLinearModel(panel.series, asdict(panel.spec), medians, **self.settings())
 
     def settings(self) -> dict[str, Any]:
