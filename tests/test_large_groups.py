@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import to_pandas, weighted_median
+from tillcast.operators import profiling
 from tillcast.operators.joins import BROADCAST_SETTING, fits_broadcast, hot_keys, join_lookup
 from tillcast.operators.quantiles import SORT_LIMIT_SETTING, column_medians, exact_quantiles, weighted_medians
 from tillcast.operators.ranking import count_lower
 from tillcast.runtime import small_frame
+from tillcast.sources.tables import COVARIATES, STORES
 
 QUANTILES = {"least": 0.0, "p25": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
 
@@ -133,3 +135,15 @@ def test_bracketed_medians_equal_those_of_the_sorted_columns(spark, frequency):
 
     counted = (np.repeat(each, times[: len(each)] if frequency else 1) for each in groups)
     assert found == {name: np.median(np.where(np.isnan(each), np.inf, each)) for name, each in zip(names, counted)}
+
+
+def test_the_keys_of_an_integrity_report_are_shared_out_by_their_number(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(profiling, "MIN_TASK_KEYS", 100)
+    monkeypatch.setattr(profiling, "MAX_TASK_KEYS", 100)
+    week = "date_add(DATE '2021-01-01', 7 * int(least(id, 999))) AS ds"
+    rows = spark.range(0, 1700, 1, 3).selectExpr("1L AS store", "1L AS dept", week, "false AS is_holiday")
+
+    report = profiling.integrity_report(rows, *(small_frame(spark, [], each.schema) for each in (COVARIATES, STORES)))
+
+    assert ", 17), REPARTITION_BY_NUM" in plan_of(report)
+    assert report.first()[:4] == (1700, 1000, 1, 1)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,11 +15,12 @@ from tillcast.operators.quantiles import exact_quantiles, stack_columns
 from tillcast.operators.ranking import number_rows
 from tillcast.operators.series import length
 from tillcast.panel import ROW_KEY, SERIES, STORE_TYPES, TARGET, WEEK_ENDS_ON
-from tillcast.runtime import small_frame
+from tillcast.runtime import small_frame, task_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A distinct-count sketch of 2^15 buckets has a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
+MIN_TASK_KEYS, MAX_TASK_KEYS = 50_000, 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -84,9 +86,20 @@ def approximate_column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def integrity_report(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
     """One row that counts repeated keys, dates off the weekly grid, and keys without covariates or a known store.
 
-    `rows` is taken as stored. It is reduced to counts per store and week before anything is joined to it.
+    `rows` is taken as stored. It is reduced to counts per store and week before anything is joined to it. Nearly all
+    keys are distinct, so a scan merges copies only batch by batch, and the tasks that merge the rest grow in number.
     """
-    keys = rows.groupBy(*ROW_KEY).agg(F.count("*").alias("copies"), F.max("is_holiday").alias("is_holiday"))
+
+    def count_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            by_key = pa.table(part).group_by(ROW_KEY, use_threads=False)
+            counted = by_key.aggregate([("copies", "sum"), ("is_holiday", "max")])
+            yield from counted.rename_columns(part.schema.names).to_batches()
+
+    single = rows.select(*ROW_KEY, F.lit(1).cast("bigint").alias("copies"), "is_holiday")
+    tasks = task_count(rows.sparkSession, rows.count(), MIN_TASK_KEYS, MAX_TASK_KEYS)
+    dealt = single.mapInArrow(count_copies, single.schema.toNullable()).repartition(tasks, "store", "ds")
+    keys = dealt.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"), F.max("is_holiday").alias("is_holiday"))
     weeks = keys.groupBy("store", "ds", "is_holiday").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("keys"), F.count_if(F.col("copies") > 1).alias("repeated")
     )
