@@ -177,10 +177,20 @@ def seasonal_difference(
     ).where(F.col("sales_diff").isNotNull())
 
 
-def lag_mismatches(rows: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Per lag, how often `row_lags` and `calendar_lags` agree, differ, or exist only one way."""
-    both = zip(lag_names(lags), row_lags(lags).values(), calendar_lags(lags).values(), strict=True)
-    pairs = rows.select(*(F.struct(row.alias("row"), day.alias("calendar")).alias(name) for name, row, day in both))
+def lag_mismatches(series: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Per lag, how often `row_lags` and `calendar_lags` agree, differ, or exist only one way.
+
+    Both are looked up in the packed series, so a task holds one series at a time and sorts no rows.
+    """
+
+    def both(lag: int) -> Column:
+        earlier, wanted = F.col("_row") - lag, F.date_sub("_date", lag * DAYS_PER_WEEK)
+        searched = F.when(wanted >= F.get("ds", 0), F.array_position("ds", wanted).cast("int") - 1)
+        dated = F.when(F.get("ds", earlier) == wanted, earlier).otherwise(searched)
+        return F.struct(F.get(TARGET, earlier).alias("row"), F.get(TARGET, dated).alias("calendar"))
+
+    rows = series.select("ds", TARGET, F.posexplode("ds").alias("_row", "_date"))
+    pairs = rows.select(*(both(lag).alias(name) for lag, name in zip(lags, lag_names(lags), strict=True)))
 
     def tally(lag: int) -> Column:
         by_row, by_day = F.col(f"lag_{lag}.row"), F.col(f"lag_{lag}.calendar")

@@ -48,7 +48,7 @@ def calendar_lags(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lag_mismatch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how often gaps make the training lags, counted in rows, differ from the forecasting lags."""
-    return lags.lag_mismatches(Inputs(spark, input_dir).history())
+    return lags.lag_mismatches(Inputs(spark, input_dir).series([TARGET]))
 
 
 def rolling_stats(spark: SparkSession, input_dir: str) -> DataFrame:
