@@ -117,3 +117,12 @@ def test_a_linear_rule_finds_its_medians_without_storing_features(history, panel
 
     rows = lags.with_lag_features(history, model.lags, model.windows).drop(*history.columns).toArrow()
     assert model.medians == {name: np.median(rows[name].drop_null()) for name in rows.column_names}
+
+
+def test_rolling_statistics_of_packed_series_need_no_sliding_frame(history, plan_of):
+    found = lags.unpack_rolling_statistics(pack(history))
+    assert "Window" not in plan_of(found)
+
+    found, expected = found.toArrow(), history.withColumns(lags.rolling_statistics()).select(*found.columns).toArrow()
+    assert_same_rows(found, expected)
+    assert found["rolling_std_4"].to_pylist().count(0) == expected["rolling_std_4"].to_pylist().count(0) > 0

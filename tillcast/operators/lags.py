@@ -7,6 +7,7 @@ times the size of the sales, so a whole history is best moved as packed series a
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,28 @@ def rolling_statistics(
     return dict(zip(rolling_names(windows), columns, strict=True))
 
 
+def unpack_rolling_statistics(series: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """The keys and `rolling_statistics` of the rows of packed series, for windows of a few dozen rows.
+
+    A sliding frame aggregates all its rows anew for each row. Here the windows are plain sums that share their terms.
+    Deviations count from the newest value, which every window with a value holds, so equal values give exactly 0.
+    """
+    rows = series.select(*SERIES, TARGET, F.posexplode("ds").alias("_row", "ds"))
+    earlier, zero = [F.get(TARGET, F.col("_row") - lag) for lag in range(1, max(windows) + 1)], F.lit(0.0)
+    values, counts = [F.coalesce(each, zero) for each in earlier], [each.isNotNull().cast("double") for each in earlier]
+    offsets = [F.coalesce(each - F.col("_newest"), zero) for each in earlier]
+    sums = [list(accumulate(terms)) for terms in (counts, values, offsets, (each * each for each in offsets))]
+
+    def statistics(size: int) -> tuple[Column, Column]:
+        count, total, offset, squares = (running[size - 1] for running in sums)
+        scatter = F.greatest(squares - offset * offset / F.greatest(count, F.lit(1.0)), zero)
+        return F.try_divide(total, count), F.sqrt(F.try_divide(scatter, F.greatest(count - 1, zero)))
+
+    columns = zip(rolling_names(windows), (column for size in windows for column in statistics(size)), strict=True)
+    anchored = rows.withColumn("_newest", F.coalesce(*earlier))
+    return anchored.select(*SERIES, "ds", *(column.alias(name) for name, column in columns))
+
+
 def with_lag_features(
     rows: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS, by_calendar: bool = False
 ) -> DataFrame:

@@ -53,8 +53,7 @@ def lag_mismatch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rolling means and standard deviations of each series' previous rows, which never include the current one."""
-    rows = Inputs(spark, input_dir).history([TARGET]).withColumns(lags.rolling_statistics())
-    return rows.select(*ROW_KEY, *lags.rolling_names())
+    return lags.unpack_rolling_statistics(Inputs(spark, input_dir).series([TARGET]))
 
 
 def tail_stats(spark: SparkSession, input_dir: str) -> DataFrame:
