@@ -126,3 +126,10 @@ def test_rolling_statistics_of_packed_series_need_no_sliding_frame(history, plan
     found, expected = found.toArrow(), history.withColumns(lags.rolling_statistics()).select(*found.columns).toArrow()
     assert_same_rows(found, expected)
     assert found["rolling_std_4"].to_pylist().count(0) == expected["rolling_std_4"].to_pylist().count(0) > 0
+
+
+def test_the_weeks_of_a_store_reach_a_task_once_however_its_series_are_batched(matrix, configure):
+    assert matrix.packed.series.where(f"{covariates.PACKED_WEEKS} IS NOT NULL").count() == 2
+    expected = matrix.rows.toArrow()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    assert_same_rows(matrix.rows.toArrow(), expected, tolerance=0)
