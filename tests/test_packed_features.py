@@ -133,3 +133,14 @@ def test_the_weeks_of_a_store_reach_a_task_once_however_its_series_are_batched(m
     expected = matrix.rows.toArrow()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     assert_same_rows(matrix.rows.toArrow(), expected, tolerance=0)
+
+
+def test_a_narrowed_matrix_equals_one_built_with_fewer_lags(panel, matrix, kept_columns):
+    found = matrix.narrowed((52, 1), (4,))
+    assert not kept_columns
+
+    expected = features.training_matrix(panel, (52, 1), (4,))
+    assert found.rows.columns == expected.rows.columns and found.medians == pytest.approx(expected.medians, rel=1e-12)
+    assert_same_rows(found.rows.toArrow(), expected.rows.toArrow())
+    with pytest.raises(ValueError, match="without lag_5"):
+        matrix.narrowed((5,), ())
