@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from tillcast.batches import flat_values
 from tillcast.functions.arrays import as_doubles
 from tillcast.operators.joins import join_lookup
 from tillcast.runtime import checkpoint, small_frame
@@ -30,10 +31,13 @@ BINS_PER_SCAN = 4096
 _HALF = 0.5 - 1e-12
 # Doubles that differ only in these bits lie within 1% of each other.
 _FINE_BITS = (1 << 45) - 1
+_RUN_SCHEMA = "_part double, _least double, _most double, _times bigint"
 
 # Output column names with the quantile that each is to hold.
 Quantiles = Mapping[str, float]
 MEDIAN = {"median": 0.5}
+# Maps chunks that are joined to their bins, and the columns that name a bin, to these columns and `_RUN_SCHEMA`.
+_Runs = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def exact_quantiles(
@@ -71,7 +75,8 @@ def exact_quantiles(
         return of_small(chunks)
 
     large = groups.where(is_large)
-    narrowed = _by_narrowing(chunks, large, large_count, keys, quantiles, limit)
+    runs_of = _sorted_runs if _is_array(rows, value) and not frequency else _single_values
+    narrowed = _by_narrowing(chunks, large, large_count, keys, quantiles, limit, runs_of)
     of_large = large.join(narrowed, list(keys)).drop("_low", "_high")
     if large_count == group_count:
         return of_large
@@ -205,7 +210,13 @@ def _by_sorting(groups: GroupedData, gather: Column, totals: Sequence[Column], q
 
 
 def _by_narrowing(
-    chunks: DataFrame, groups: DataFrame, bin_count: int, keys: Sequence[str], quantiles: Quantiles, limit: int
+    chunks: DataFrame,
+    groups: DataFrame,
+    bin_count: int,
+    keys: Sequence[str],
+    quantiles: Quantiles,
+    limit: int,
+    runs_of: _Runs,
 ) -> DataFrame:
     """A bin spans `_low` to `_high`, has `_inside` values, and has `_before` values of its group below it."""
     values = chunks.select(*keys, "_times", "_values")
@@ -216,28 +227,64 @@ def _by_narrowing(
 
     crowded_count = bin_count
     while crowded_count:
-        bins = checkpoint(_split_bins(values, bins, bin_count, keys, crowded).where(wanted))
+        bins = checkpoint(_split_bins(values, bins, bin_count, keys, crowded, runs_of).where(wanted))
         bin_count, crowded_count = bins.agg(F.count("*"), F.count_if(crowded)).first()
 
-    single_values = _split_bins(values, bins, bin_count, keys, crowded).where(wanted)
+    single_values = _split_bins(values, bins, bin_count, keys, crowded, runs_of).where(wanted)
     columns = _quantile_columns(quantiles, lambda rank: F.max(F.when(_holds(rank), F.col("_low"))))
     return single_values.groupBy(*keys, "value_count").agg(*columns).drop("value_count")
 
 
-def _split_bins(chunks: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], crowded: Column) -> DataFrame:
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+def _split_bins(
+    chunks: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], crowded: Column, runs_of: _Runs
+) -> DataFrame:
+    joined = join_lookup(chunks, bins, keys, "inner", bin_count).withColumn("_crowded", crowded)
     parts = (
-        join_lookup(chunks, bins, keys, "inner", bin_count)
-        .withColumn("_value", F.explode("_values"))
-        .where(value.between(low, high))
-        .groupBy(*keys, "value_count", F.col("_before").alias("_offset"), _part(value, crowded).alias("_part"))
-        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_times").alias("_inside"))
+        runs_of(joined, [*keys, "value_count", "_before"])
+        .groupBy(*keys, "value_count", F.col("_before").alias("_offset"), "_part")
+        .agg(F.min("_least").alias("_low"), F.max("_most").alias("_high"), F.sum("_times").alias("_inside"))
         .repartition(*keys)
     )
     up_to_here = F.sum("_inside").over(Window.partitionBy(*keys, "_offset").orderBy("_low"))
     return parts.withColumn("_before", F.col("_offset") + up_to_here - F.col("_inside")).drop("_part", "_offset")
 
 
+def _single_values(joined: DataFrame, names: list[str]) -> DataFrame:
+    """Each value inside a bin as a run of its own."""
+    value = F.col("_least")
+    inside = joined.withColumn("_least", F.explode("_values")).where(value.between(F.col("_low"), F.col("_high")))
+    return inside.select(*names, _part(value, F.col("_crowded")).alias("_part"), value, value.alias("_most"), "_times")
+
+
+def _sorted_runs(joined: DataFrame, names: list[str]) -> DataFrame:
+    """One run for all values that a batch of arrays has in the same part of a bin, so that none becomes a row."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", pa.array(np.arange(len(batch))))
+            for rows in numbered.group_by(names, use_threads=False).aggregate([("_row", "list")])["_row_list"]:
+                alike = batch.take(rows.values)
+                low, high, crowded = (alike[name][0].as_py() for name in ("_low", "_high", "_crowded"))
+                values = np.sort(flat_values(alike["_values"]).astype(np.float64, copy=False))
+                values = values[np.searchsorted(values, low) : np.searchsorted(values, high, "right")]
+                if len(values):
+                    parts = _part_vector(values, low, high) if crowded else values
+                    ends = np.flatnonzero(np.append(parts[1:] != parts[:-1], True))
+                    times = np.diff(ends, prepend=-1)
+                    run = {"_part": parts[ends], "_least": values[ends - times + 1], "_most": values[ends]}
+                    named = {name: pa.repeat(alike[name][0], len(ends)) for name in names}
+                    yield pa.record_batch(named | run | {"_times": times})
+
+    schema = StructType([*joined.select(*names).schema, *StructType.fromDDL(_RUN_SCHEMA)]).toNullable()
+    return joined.select(*names, "_low", "_high", "_crowded", "_values").mapInArrow(runs, schema)
+
+
+def _part_vector(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    """`_part` for the values of one crowded bin."""
+    unit = max(abs(low), abs(high))
+    return np.floor((values / unit - low / unit) / (high / unit - low / unit) * BINS_PER_SCAN)
+
+
 def _part(value: Column, crowded: Column) -> Column:
     """Cuts crowded bins into equal parts, and all others into their distinct values."""
     low, high = F.col("_low"), F.col("_high")
