@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, NumericType, StructField, StructType
 
-from tillcast.batches import unpacked
+from tillcast.batches import chunks, unpacked
 from tillcast.functions.calendar import calendar_columns
 from tillcast.operators.covariates import (
     FREQUENCY,
@@ -35,12 +35,13 @@ from tillcast.operators.hierarchy import (
     with_series_statistics,
 )
 from tillcast.operators.lags import (
-    join_calendar_lags,
-    join_tail_statistics,
     lag_feature_arrays,
     lag_feature_medians,
     lag_feature_names,
+    lag_names,
     lagged_schema,
+    request_lag_arrays,
+    rolling_names,
 )
 from tillcast.operators.quantiles import column_medians
 from tillcast.operators.series import join_known_sales, length, pack, unpack, unpack_dates
@@ -200,13 +201,21 @@ def request_matrix(requests: DataFrame, matrix: TrainingMatrix) -> DataFrame:
     """All of the matrix's features for each distinct request, from the history alone.
 
     This is what a model sees in the first forecast week of a series. In later weeks its own forecasts take the place
-    of the medians that fill the short lags here.
+    of the medians that fill the short lags here. As in training, the individual rows are laid out last.
     """
-    series = matrix.panel.series
-    tails = join_tail_statistics(requests.select(*ROW_KEY), series, matrix.windows)
-    from_sales = join_calendar_lags(tails, series, matrix.lags).hint("merge")
-    rows = request_features(requests, matrix.panel, matrix.pooled).join(from_sales, list(ROW_KEY))
-    return rows.fillna(matrix.medians)
+    series, expand, fields = packed_request_features(requests, matrix.panel, matrix.pooled)
+    lags, windows = matrix.lags, matrix.windows
+    own = unpack(series.drop("known", PACKED_WEEKS)).schema
+    types = {field.name: field.dataType for field in (*(own[name] for name in ROW_KEY), *own, *fields)}
+    types |= dict.fromkeys([*rolling_names(windows), *lag_names(lags)], DoubleType())
+
+    def as_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(parts, "ds"):
+            columns = expand(chunk.drop_columns("known")) | request_lag_arrays(chunk, lags, windows)
+            yield pa.record_batch(columns).select(list(types))
+
+    rows = series.mapInArrow(as_rows, StructType([StructField(*field) for field in types.items()]))
+    return rows.dropna(subset=list(ROW_KEY)).fillna(matrix.medians)
 
 
 def base_features(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:

@@ -187,6 +187,37 @@ def join_calendar_lags(requests: DataFrame, series: DataFrame, lags: Sequence[in
     return join_known_sales(requests, series).select(*requests.columns, *found)
 
 
+def request_lag_arrays(series: pa.RecordBatch, lags: Sequence[int], windows: Sequence[int]) -> dict[str, pa.Array]:
+    """Inside a task, `join_tail_statistics` and `join_calendar_lags` for packed requests after `join_known_sales`."""
+    known_ds, known_sales = series["known"].flatten()
+    numbers, sizes, sales = np.arange(len(series)), list_sizes(known_ds), known_sales.flatten().cast(pa.float64())
+    owners = np.repeat(numbers, list_sizes(series["ds"]))
+    asked = (owners << 33) + flat_values(series["ds"]).astype(np.int64)
+    slots = (np.repeat(numbers, sizes) << 33) + flat_values(known_ds).astype(np.int64)
+    slots = np.append(slots, np.iinfo(np.int64).max)
+    # Requests that see the same rows share one view of them.
+    ends = np.searchsorted(slots, asked)
+    _, first, views = np.unique(ends + owners, return_index=True, return_inverse=True)
+    starts, ends = (np.cumsum(sizes) - sizes)[owners[first]], ends[first]
+
+    def lagged(lag: int) -> pa.Array:
+        found = np.searchsorted(slots, wanted := asked - lag * DAYS_PER_WEEK)
+        return sales.take(pa.array(found, mask=slots[found] != wanted))
+
+    def rolling(size: int) -> tuple[pa.Array, pa.Array]:
+        rows = ends + np.arange(-size, 0)[:, None]
+        cells = sales.take(pa.array(rows.ravel(), mask=(rows < starts).ravel()))
+        present = cells.is_valid().to_numpy(zero_copy_only=False).reshape(rows.shape)
+        values, count = cells.fill_null(0.0).to_numpy().reshape(rows.shape), present.sum(axis=0)
+        mean = sum(values) / np.maximum(count, 1)
+        spread = np.sqrt(sum(np.where(present, values - mean, 0.0) ** 2) / np.maximum(count - 1, 1))
+        varies = (present & ~np.isnan(values) & (values != values.max(0, where=present, initial=-np.inf))).any(axis=0)
+        return pa.array(mean, mask=count < 1), pa.array(np.where(varies, spread, 0.0), mask=count < 2)
+
+    columns = [*map(lagged, lags), *(column.take(views) for size in windows for column in rolling(size))]
+    return dict(zip(lag_feature_names(lags, windows), columns, strict=True))
+
+
 def seasonal_difference(
     rows: DataFrame, period: int = SEASON, value: str = TARGET, keys: Sequence[str] = SERIES
 ) -> DataFrame:
