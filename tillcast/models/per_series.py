@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any, ClassVar, Protocol
 
 import numpy as np
@@ -19,11 +21,17 @@ OK = "ok"
 TOO_SHORT = "skipped_too_short"
 FAILED = "failed: "
 
+# The arguments of one series for `SeriesMethod.forecast`, and the status and any forecasts that come of them.
+_Problem = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Outcome = tuple[str, np.ndarray | None]
+
 
 class SeriesMethod(Protocol):
     """A way to forecast one series. It is tried on series with more than `min_train_rows` rows to fit.
 
     A method that `counts_rows` ignores dates: its forecasts are for the rows that follow, a week apart.
+    One with a `stack_size` also takes up to so many series of equal length at once, as the rows of matrices, and must
+    give each of them what it would get alone.
     """
 
     min_train_rows: int
@@ -43,13 +51,14 @@ def evaluate_series(series: DataFrame, method: SeriesMethod, holdout: int = FOLD
     An exception or a non-finite forecast fails that series alone. Held-out sales never reach the method.
     """
 
-    def attempt(days: np.ndarray, values: np.ndarray) -> tuple[str, np.ndarray | None]:
-        if len(values) <= method.min_train_rows:
-            return TOO_SHORT, None
-        return _try_forecast(method, days[:-holdout], values, days[-holdout:])
-
     def fit_all(dates: pa.Array, values: pa.Array) -> pa.Array:
-        results = [attempt(days.astype(np.int64), sales) for days, sales in zip(to_vectors(dates), to_vectors(values))]
+        problems = {
+            number: (days[:-holdout].astype(np.int64), sales, days[-holdout:].astype(np.int64))
+            for number, (days, sales) in enumerate(zip(to_vectors(dates), to_vectors(values)))
+            if len(sales) > method.min_train_rows
+        }
+        outcomes = dict(_try_forecasts(method, problems))
+        results = [outcomes.get(number, (TOO_SHORT, None)) for number in range(len(dates))]
         return pa.array(results, pa.struct([("status", pa.string()), ("forecasts", pa.list_(pa.float64()))]))
 
     # Marking the fit as non-deterministic keeps the optimiser from running it again for a filter on its result.
@@ -75,18 +84,19 @@ def forecast_with_winners(series: DataFrame, requests: DataFrame, methods: Mappi
     `yhat` is null for a request that is no later than those rows, and where there is no winner or the fit fails.
     """
 
-    def refit(winner: str | None, days: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        days, asked, answers = days.astype(np.int64), asked.astype(np.int64), np.full(len(asked), np.nan)
-        if winner and (later := asked > days[-1]).any():
-            weeks = np.arange(days[-1], asked[-1], DAYS_PER_WEEK) + DAYS_PER_WEEK
-            grid = weeks if methods[winner].counts_rows else asked[later]
-            status, forecasts = _try_forecast(methods[winner], days, values, grid)
-            if status == OK:
-                answers[later] = forecasts[np.searchsorted(grid, asked[later])]
-        return answers
-
-    def refit_all(winners: pa.Array, *lists: pa.Array) -> pa.Array:
-        return from_vectors(list(map(refit, winners.to_pylist(), *map(to_vectors, lists))))
+    def refit_all(winners: pa.Array, dates: pa.Array, values: pa.Array, requested: pa.Array) -> pa.Array:
+        known, asked = ([days.astype(np.int64) for days in to_vectors(lists)] for lists in (dates, requested))
+        answers, problems = [np.full(len(days), np.nan) for days in asked], defaultdict(dict)
+        for number, (winner, days, sales) in enumerate(zip(winners.to_pylist(), known, to_vectors(values))):
+            if winner and len(later := asked[number][asked[number] > days[-1]]):
+                weeks = np.arange(days[-1], later[-1], DAYS_PER_WEEK) + DAYS_PER_WEEK
+                problems[winner][number] = days, sales, weeks if methods[winner].counts_rows else later
+        for winner, won in problems.items():
+            for number, (status, forecasts) in _try_forecasts(methods[winner], won):
+                if status == OK:
+                    later, (*_, grid) = asked[number] > known[number][-1], won[number]
+                    answers[number][later] = forecasts[np.searchsorted(grid, asked[number][later])]
+        return from_vectors(answers)
 
     extras = [name for name in scalar_columns(series) if name not in SERIES]
     joined = join_known_sales(pack(requests.select(*ROW_KEY)), series, extras=extras)
@@ -94,13 +104,25 @@ def forecast_with_winners(series: DataFrame, requests: DataFrame, methods: Mappi
     return unpack(joined.withColumn("yhat", forecasts).drop("known")).withColumn("yhat", F.nanvl("yhat", F.lit(None)))
 
 
-def _try_forecast(
-    method: SeriesMethod, days: np.ndarray, values: np.ndarray, future_days: np.ndarray
-) -> tuple[str, np.ndarray | None]:
+def _try_forecasts(method: SeriesMethod, problems: Mapping[int, _Problem]) -> Iterator[tuple[int, _Outcome]]:
+    """Series are so short that calling NumPy costs more than its arithmetic, so those of one shape go together."""
+    by_shape, size = defaultdict(list), getattr(method, "stack_size", 1)
+    for number, problem in problems.items():
+        by_shape[tuple(map(len, problem))].append(number)
+    for alike in by_shape.values():
+        for numbers in batched(alike, size):
+            yield from zip(numbers, _try_stack(method, [problems[number] for number in numbers]), strict=True)
+
+
+def _try_stack(method: SeriesMethod, problems: Sequence[_Problem]) -> list[_Outcome]:
+    days, values, future_days = problems[0] if len(problems) == 1 else map(np.stack, zip(*problems, strict=True))
     try:
         with np.errstate(all="ignore"):
             forecasts = method.forecast(days, values, future_days)
-        forecasts = np.asarray(forecasts, dtype=float).reshape(len(future_days))
+        forecasts = np.asarray(forecasts, dtype=float).reshape(len(problems), future_days.shape[-1])
     except Exception as error:
-        return FAILED + type(error).__name__, None
-    return (OK, np.maximum(forecasts, 0.0)) if np.isfinite(forecasts).all() else (FAILED + "not finite", None)
+        if len(problems) == 1:
+            return [(FAILED + type(error).__name__, None)]
+        return [outcome for problem in problems for outcome in _try_stack(method, [problem])]
+    outcomes = zip(np.isfinite(forecasts).all(axis=1), np.maximum(forecasts, 0.0), strict=True)
+    return [(OK, floored) if is_finite else (FAILED + "not finite", None) for is_finite, floored in outcomes]

@@ -28,6 +28,7 @@ class Sarima:
     tolerance: float = 1e-4
     min_train_rows: int = 60
     counts_rows: ClassVar[bool] = True
+    stack_size: ClassVar[int] = 256
 
     def settings(self) -> dict[str, Any]:
         """The settings as plain values."""
@@ -36,36 +37,42 @@ class Sarima:
     def forecast(self, days: np.ndarray, values: np.ndarray, future_days: np.ndarray) -> np.ndarray:
         """Fit, then run the model forward with future shocks of zero."""
         differences = np.diff(values)
-        autoregressive, moving_average = np.split(self.fit(differences), 2)
+        autoregressive, moving_average = np.split(self.fit(differences).T[..., None], 2)
         # Future differences of zero would imply these future shocks; the forecasts are the differences that cancel
         # them. Only the horizon passes through the autoregressive inverse, which may be explosive.
-        padded = np.concatenate([differences, np.zeros(len(future_days))])
-        implied = self._times(self._over(padded, *moving_average), *autoregressive)[len(differences) :]
-        return values[-1] - np.cumsum(self._over(self._times(implied, *moving_average), *autoregressive))
+        padded = np.concatenate([differences, np.zeros(np.shape(future_days))], axis=-1)
+        implied = self._times(self._over(padded, *moving_average), *autoregressive)[..., differences.shape[-1] :]
+        return values[..., -1:] - self._over(self._times(implied, *moving_average), *autoregressive).cumsum(axis=-1)
 
     def fit(self, differences: np.ndarray) -> np.ndarray:
-        """The coefficients that minimise the squared shocks, found by Levenberg-Marquardt steps."""
-        coefficients, damping = np.array(STARTING_COEFFICIENTS), 0.01
-        if not differences.any():
-            return coefficients
-        differences = differences / np.abs(differences).max()
-        shocks, slopes = self._shocks_and_slopes(differences, coefficients)
+        """The coefficients that minimise the squared shocks, found by Levenberg-Marquardt steps.
+
+        The series of a stack step together, each with its own damping, and drop out as they converge.
+        """
+        rows = np.atleast_2d(differences)
+        coefficients, active = np.tile(STARTING_COEFFICIENTS, (len(rows), 1)), np.flatnonzero(rows.any(axis=1))
+        rows = rows[active] / np.abs(rows[active]).max(axis=1, keepdims=True, initial=0)
+        damping = np.full(len(active), 0.01)
+        shocks, slopes = self._shocks_and_slopes(rows, coefficients[active])
         for _ in range(self.max_iterations):
-            cost = shocks @ shocks
-            step = np.linalg.solve(slopes @ slopes.T + damping * cost * np.eye(len(slopes)), -slopes @ shocks)
-            trial_shocks, trial_slopes = self._shocks_and_slopes(differences, coefficients + step)
-            gain = 1 - trial_shocks @ trial_shocks / cost
-            if gain >= 0:
-                coefficients, shocks, slopes, damping = coefficients + step, trial_shocks, trial_slopes, damping / 4
-                if gain <= self.tolerance:
-                    break
-            else:
-                damping *= 8
-        return coefficients
+            if not len(active):
+                break
+            cost = np.vecdot(shocks, shocks)
+            damped = slopes @ slopes.mT + np.multiply.outer(damping * cost, np.eye(slopes.shape[1]))
+            trial = coefficients[active] + np.linalg.solve(damped, -slopes @ shocks[..., None])[..., 0]
+            trial_shocks, trial_slopes = self._shocks_and_slopes(rows, trial)
+            gain = 1 - np.vecdot(trial_shocks, trial_shocks) / cost
+            better = gain >= 0
+            coefficients[active[better]] = trial[better]
+            shocks[better], slopes[better] = trial_shocks[better], trial_slopes[better]
+            damping *= np.where(better, 1 / 4, 8)
+            goes_on = ~(better & (gain <= self.tolerance))
+            active, rows, damping, shocks, slopes = (each[goes_on] for each in (active, rows, damping, shocks, slopes))
+        return coefficients.reshape(*differences.shape[:-1], -1)
 
     def _shocks_and_slopes(self, differences: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shocks, and one row per coefficient with their derivatives by it."""
-        ar, seasonal_ar, ma, seasonal_ma = coefficients
+        """Each series' shocks, and one row per coefficient with their derivatives by it."""
+        ar, seasonal_ar, ma, seasonal_ma = coefficients.T[..., None]
         smoothed = self._over(differences, ma, seasonal_ma)
         shocks = self._times(smoothed, ar, seasonal_ar)
         slopes = [
@@ -74,26 +81,27 @@ class Sarima:
             -_shift(_divide(shocks, ma, 1), 1),
             -_shift(_divide(shocks, seasonal_ma, self.season), self.season),
         ]
-        return shocks, np.array(slopes)
+        return shocks, np.stack(slopes, axis=1)
 
-    def _times(self, series: np.ndarray, plain: float, seasonal: float) -> np.ndarray:
+    def _times(self, series: np.ndarray, plain: np.ndarray, seasonal: np.ndarray) -> np.ndarray:
         return _multiply(_multiply(series, plain, 1), seasonal, self.season)
 
-    def _over(self, series: np.ndarray, plain: float, seasonal: float) -> np.ndarray:
+    def _over(self, series: np.ndarray, plain: np.ndarray, seasonal: np.ndarray) -> np.ndarray:
         return _divide(_divide(series, plain, 1), seasonal, self.season)
 
 
 def _shift(series: np.ndarray, lag: int) -> np.ndarray:
-    return np.concatenate([np.zeros(lag), series])[: len(series)]
+    return np.concatenate([np.zeros((*series.shape[:-1], lag)), series], axis=-1)[..., : series.shape[-1]]
 
 
-def _multiply(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+def _multiply(series: np.ndarray, coefficient: np.ndarray, lag: int) -> np.ndarray:
     return series + coefficient * _shift(series, lag)
 
 
-def _divide(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+def _divide(series: np.ndarray, coefficient: np.ndarray, lag: int) -> np.ndarray:
     """The inverse of `_multiply`, as a convolution with the geometric series of its factor."""
-    response = np.zeros(len(series))
-    response[0] = 1.0
-    response[lag::lag] = np.cumprod(np.full((len(series) - 1) // lag, -coefficient))
-    return np.convolve(series, response)[: len(series)]
+    rows = np.atleast_2d(series)
+    (count, length), responses = rows.shape, np.zeros(rows.shape)
+    responses[:, 0] = 1.0
+    responses[:, lag::lag] = np.full((count, (length - 1) // lag), -coefficient).cumprod(axis=1)
+    return np.array([np.convolve(*pair)[:length] for pair in zip(rows, responses, strict=True)]).reshape(series.shape)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any, ClassVar
 
 import numpy as np
@@ -20,6 +21,8 @@ MAX_HOLIDAY_WEEKS = 100_000
 LEVEL_PRIOR, SLOPE_PRIOR, SLOPE_CHANGE_PRIOR, SEASON_PRIOR, HOLIDAY_PRIOR = 10.0, 1.0, 0.05, 0.3, 0.3
 # Residuals beyond this many standard deviations lose weight, so that a spike does not bend the fit.
 HUBER_BOUND = 1.5
+# The normal equations of the series that are fitted together have at most so many cells.
+_CELLS_PER_STACK = 65_536
 
 
 @dataclass(frozen=True)
@@ -54,28 +57,41 @@ class TrendSeasonal:
         """The settings as plain values."""
         return vars(self) | {"holidays": len(self.holidays), "seasonality": "yearly, multiplicative"}
 
+    @property
+    def stack_size(self) -> int:
+        """How many series `forecast` should be given at once."""
+        terms = max(self.changepoints + 2, 2 * self.yearly_waves + self._holiday_count)
+        return max(1, _CELLS_PER_STACK // terms**2)
+
     def forecast(self, days: np.ndarray, values: np.ndarray, future_days: np.ndarray) -> np.ndarray:
         """Fit trend and effects in turn, each a ridge regression given the other, and extend both."""
-        known, size = len(values), np.abs(values).mean() or 1.0
-        sales, all_days = values / size, np.concatenate([days, future_days])
-        trend_terms = self._trend_terms((all_days - days[0]) / (days[-1] - days[0]))
-        effect_terms = self._effect_terms(all_days)
-
-        factor, weights, variance = np.ones(len(all_days)), np.ones(known), sales.var() + 1e-9
+        known, size = values.shape[-1], np.abs(values).mean(axis=-1, keepdims=True)
+        size[size == 0] = 1.0
+        sales, all_days = values / size, np.concatenate([days, future_days], axis=-1)
+        trend_terms = self._trend_terms((all_days - days[..., :1]) / (days[..., -1:] - days[..., :1]))
+        distinct_days, places = np.unique(all_days, return_inverse=True)
+        effect_terms = self._effect_terms(distinct_days)[places.reshape(all_days.shape)]
+
+        factor, weights = np.ones(all_days.shape), np.ones(sales.shape)
+        variance = sales.var(axis=-1, keepdims=True) + 1e-9
         for _ in range(self.passes):
-            trend = trend_terms @ _ridge((trend_terms * factor[:, None])[:known], sales, weights, variance)
-            scaled_terms = (effect_terms * trend[:, None])[:known]
-            factor = 1 + effect_terms @ _ridge(scaled_terms, sales - trend[:known], weights, variance)
-            residuals = np.abs(sales - (trend * factor)[:known])
-            variance = (weights * residuals**2).mean() + 1e-9
+            trend = _ridge_curve(trend_terms, factor, sales, weights, variance)
+            factor = 1 + _ridge_curve(effect_terms, trend, sales - trend[..., :known], weights, variance)
+            residuals = np.abs(sales - (trend * factor)[..., :known])
+            variance = (weights * residuals**2).mean(axis=-1, keepdims=True) + 1e-9
             weights = 1 / np.maximum(1, residuals / (HUBER_BOUND * np.sqrt(variance)))
-        return size * (trend * factor)[known:]
+        return size * (trend * factor)[..., known:]
+
+    @property
+    def _holiday_count(self) -> int:
+        return max(chain.from_iterable(self.holidays.values()), default=-1) + 1
 
     def _trend_terms(self, time: np.ndarray) -> np.ndarray:
         """Level, slope and slope changes, each multiplied by its prior so that one penalty suits them all."""
         knots = np.arange(1, self.changepoints + 1) * self.changepoint_range / max(self.changepoints, 1)
-        changes = SLOPE_CHANGE_PRIOR * np.maximum(time[:, None] - knots, 0)
-        return np.column_stack([np.full(len(time), LEVEL_PRIOR), SLOPE_PRIOR * time, changes])
+        column = time[..., None]
+        changes = SLOPE_CHANGE_PRIOR * np.maximum(column - knots, 0)
+        return np.concatenate([np.full(column.shape, LEVEL_PRIOR), SLOPE_PRIOR * column, changes], axis=-1)
 
     def _effect_terms(self, days: np.ndarray) -> np.ndarray:
         """Yearly waves and one indicator per holiday, likewise multiplied by their priors."""
@@ -83,11 +99,17 @@ class TrendSeasonal:
         angles, priors = 2 * np.pi * days[:, None] * orders / DAYS_PER_YEAR, SEASON_PRIOR / orders**2
         hits = [(row, number) for row, day in enumerate(days.tolist()) for number in self.holidays.get(day, ())]
         rows, numbers = np.array(hits, dtype=int).reshape(-1, 2).T
-        indicators = np.zeros((len(days), numbers.max(initial=-1) + 1))
+        indicators = np.zeros((len(days), self._holiday_count))
         indicators[rows, numbers] = HOLIDAY_PRIOR
         return np.column_stack([priors * np.sin(angles), priors * np.cos(angles), indicators])
 
 
-def _ridge(terms: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
-    weighted = terms.T * weights
-    return np.linalg.solve(weighted @ terms + penalty * np.eye(terms.shape[1]), weighted @ target)
+def _ridge_curve(
+    terms: np.ndarray, scale: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
+    """On all days, the combination of `terms` that, times `scale`, best fits the days which have a `target`."""
+    known, roots = target.shape[-1], np.sqrt(weights)
+    weighted = terms[..., :known, :] * (scale[..., :known] * roots)[..., None]
+    products, diagonal = weighted.mT @ weighted, np.arange(terms.shape[-1])
+    products[..., diagonal, diagonal] += penalty
+    return (terms @ np.linalg.solve(products, weighted.mT @ (target * roots)[..., None]))[..., 0]
